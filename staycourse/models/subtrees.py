@@ -1,0 +1,154 @@
+"""Finishing trees inside one region, whose rows are few enough for a task.
+
+Several trees are grown together, a level at a time, so that NumPy works on long arrays. A sample
+is one drawn row in one tree.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from staycourse.models.training_set import NO_FEATURE, Cells
+from staycourse.models.trees import OUTPUTS, blank_nodes, goes_right
+
+# A split must lower the impurity by more than this share of the node's weight.
+MIN_RELATIVE_GAIN = 1e-12
+
+_CLASSES = len(OUTPUTS)
+_NO_SPLIT = -1
+
+# Leaf shares are whole multiples of this, so that sums over trees are exact in any order.
+_SHARE_UNIT = 2.0**-42
+
+
+class Samples(NamedTuple):
+    """The samples that are still on their way down."""
+
+    node: np.ndarray
+    row: np.ndarray
+    label: np.ndarray
+    draws: np.ndarray
+    records: np.ndarray
+
+    def take(self, positions: np.ndarray) -> Samples:
+        return Samples(*(field.take(positions) for field in self))
+
+
+@dataclass(frozen=True)
+class SubtreeGrower:
+    """Gini trees on binned rows; ``bins`` has one line per input."""
+
+    bins: np.ndarray
+    cells: Cells
+    class_weights: np.ndarray
+    min_leaf: int
+    features_tried: int
+    random_cuts: bool
+    random: np.random.Generator
+
+    def grow(self, samples: Samples, trees: int, max_depth: int) -> list[np.ndarray]:
+        """Grow trees whose roots are the nodes 0 to ``trees`` - 1."""
+        levels, owners, tree_of = [], [], np.arange(trees)
+        while len(tree_of):
+            draws, records = _tally(samples.node, len(tree_of), samples)
+            nodes = self._leaves(draws)
+            mixed = np.count_nonzero(draws, axis=0) > 1
+            is_open = mixed & (records >= 2 * self.min_leaf) & (len(levels) < max_depth)
+            cell, gain = self._best_splits(samples, is_open, draws, records)
+            split = cell != _NO_SPLIT
+            nodes["gain"][split] = gain[split]
+            for name in ("input", "is_code", "cut"):
+                nodes[name][split] = getattr(self.cells, name)[cell[split]]
+            levels.append(nodes)
+            owners.append(tree_of)
+            samples = self._pass_down(samples, cell)
+            tree_of = tree_of[split].repeat(2)
+        nodes, owner = np.concatenate(levels), np.concatenate(owners)
+        return [nodes[owner == tree] for tree in range(trees)]
+
+    def _leaves(self, draws: np.ndarray) -> np.ndarray:
+        weights = draws * self.class_weights[:, None]
+        nodes = blank_nodes(draws.shape[1])
+        nodes["cover"] = weights.sum(axis=0)
+        for name, weight in zip(OUTPUTS, weights):
+            nodes[name] = np.rint(weight / nodes["cover"] / _SHARE_UNIT) * _SHARE_UNIT
+        return nodes
+
+    def _pass_down(self, samples: Samples, cell: np.ndarray) -> Samples:
+        split = cell != _NO_SPLIT
+        moving = samples.take(np.flatnonzero(split[samples.node]))
+        test = cell[moving.node]
+        value = self.bins.take(self.cells.input[test] * self.bins.shape[1] + moving.row)
+        right = goes_right(value, self.cells.is_code[test], self.cells.bin[test])
+        return moving._replace(node=(2 * np.cumsum(split) - 2)[moving.node] + right)
+
+    def _draw_features(self, is_open: np.ndarray) -> np.ndarray:
+        """Which features each node tries. The spare last line answers for ``NO_FEATURE``."""
+        features = self.cells.feature.max() + 1
+        lots = self.random.random((np.count_nonzero(is_open), features), np.float32)
+        last_in = np.partition(lots, self.features_tried - 1)[:, self.features_tried - 1, None]
+        tried = np.zeros((features + 1, len(is_open)), bool)
+        tried[:NO_FEATURE, is_open] = (lots <= last_in).T
+        return tried
+
+    def _best_splits(
+        self, samples: Samples, is_open: np.ndarray, draws: np.ndarray, records: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best cell among the features it tries, and the impurity that removes."""
+        tried = self._draw_features(is_open)
+        unsplit = self._purity(draws)
+        best = unsplit + MIN_RELATIVE_GAIN * (self.class_weights @ draws)
+        best_cell = np.full(len(is_open), _NO_SPLIT)
+        for input_no, (first, end) in enumerate(zip(self.cells.first, self.cells.first[1:])):
+            is_code = self.cells.is_code[first]
+            asking = tried[self.cells.feature[first : end if is_code else first + 1]].any(axis=0)
+            if not asking.any():
+                continue
+            node, position, side, side_records = self._histogram(samples, asking, input_no)
+            if not is_code:
+                side, side_records = _up_to(side, node), _up_to(side_records, node)
+            allowed = np.minimum(side_records, records[node] - side_records) >= self.min_leaf
+            if is_code:
+                allowed &= tried[self.cells.feature[first + position], node]
+            options = np.flatnonzero(allowed)
+            if self.random_cuts and not is_code:
+                _, starts, counts = np.unique(node[options], return_index=True, return_counts=True)
+                options = options[starts + self.random.integers(counts)]
+            node, side = node[options], side.take(options, axis=1)
+            purity = self._purity(side) + self._purity(draws.take(node, axis=1) - side)
+            np.maximum.at(best, node, purity)
+            winners = np.flatnonzero(purity == best[node])
+            best_cell[node[winners]] = first + position[options[winners]]
+        return best_cell, best - unsplit
+
+    def _histogram(self, samples: Samples, asking: np.ndarray, input_no: int) -> tuple:
+        """Node, bin, class draws and records of the non-empty bins of the asking nodes."""
+        nodes = np.flatnonzero(asking)
+        width = self.cells.first[input_no + 1] - self.cells.first[input_no]
+        inside = samples.take(np.flatnonzero(asking[samples.node]))
+        slot = ((np.cumsum(asking) - 1) * width)[inside.node] + self.bins[input_no].take(inside.row)
+        draws, records = _tally(slot, len(nodes) * width, inside)
+        filled = np.flatnonzero(records > 0)
+        node, position = np.divmod(filled, width)
+        return nodes[node], position, draws.take(filled, axis=1), records[filled]
+
+    def _purity(self, draws: np.ndarray) -> np.ndarray:
+        """Weight times (1 - Gini impurity), which a good split raises."""
+        return self.class_weights**2 @ (draws * draws) / (self.class_weights @ draws)
+
+
+def _tally(slot: np.ndarray, slots: int, samples: Samples) -> tuple[np.ndarray, np.ndarray]:
+    """Draws per class and slot, and records per slot."""
+    draws = np.bincount(samples.label * slots + slot, samples.draws, _CLASSES * slots)
+    return draws.reshape(_CLASSES, slots), np.bincount(slot, samples.records, slots)
+
+
+def _up_to(amounts: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Running sums along the last axis that start afresh with every node."""
+    running = amounts.cumsum(axis=-1)
+    starts = np.flatnonzero(np.diff(node, prepend=-1))
+    earlier = running[..., starts] - amounts[..., starts]
+    return running - earlier.repeat(np.diff(starts, append=len(node)), axis=-1)
