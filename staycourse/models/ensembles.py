@@ -39,7 +39,7 @@ BROADCAST_NODES = 500_000
 REGION = ["grove", "region"]
 ROOT = 1
 
-_RECORDS_PER_TASK = 100_000
+RECORDS_PER_TASK = 100_000
 
 TreeFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -148,7 +148,7 @@ class TreeTable:
         ship_package(visits.sparkSession)
         own = visits.drop(*REGION)
         identity = own.drop("inputs").columns
-        shards = F.ceil(F.count("*") / _RECORDS_PER_TASK).alias("shards")
+        shards = F.ceil(F.count("*") / RECORDS_PER_TASK).alias("shards")
         load = materialize(visits.groupBy(*REGION).agg(shards))
         regions, tasks = load.agg(F.count("*"), F.sum("shards")).first()
         load = broadcast_if_small(load, regions)

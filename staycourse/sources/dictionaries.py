@@ -9,33 +9,34 @@ from staycourse.functions.arithmetic import holds
 from staycourse.functions.features import look_up
 from staycourse.schema import OTHER_SPELLINGS, SOURCE_FIELDS
 
-DICTIONARY_SCHEMA = """
+DICTIONARY_TYPE = """struct<
     data struct<
         name string,
         variables array<struct<
             name string, role string, type string, demographic string, units string,
             missing_values string
         >>
-    >,
-    unparsed string
-"""
+    >
+>"""
 
 
 def parse_dictionaries(deliveries: DataFrame) -> DataFrame:
     """Each file's dictionary as ``data``, or the ``reason`` why it gives no variables."""
-    document = F.from_json(
-        "metadata_json",
-        DICTIONARY_SCHEMA,
+    # Spark overlooks whatever follows a JSON value. In an envelope, such text spoils the seal.
+    envelope = F.from_json(
+        F.concat(F.lit('{"document": '), "metadata_json", F.lit(', "sealed": true}')),
+        f"document {DICTIONARY_TYPE}, sealed boolean, unparsed string",
         {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"},
     )
+    data = F.col("envelope.document.data")
     reason = (
-        F.when(F.col("metadata_json").isNull(), "missing")
-        .when(F.col("document").isNull() | F.col("document.unparsed").isNotNull(), "malformed")
-        .when(~holds(F.array_size("document.data.variables") > 0), "no_variables")
+        F.when(F.isnull("metadata_json"), "missing")
+        .when(F.isnull("envelope.sealed") | F.isnotnull("envelope.unparsed"), "malformed")
+        .when(~holds(F.array_size(data["variables"]) > 0), "no_variables")
     )
-    judged = deliveries.withColumn("document", document).withColumn("reason", reason)
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("metadata_json"))
-    return judged.select("file_id", "document.data", "reason", rejected_text.alias("rejected_text"))
+    judged = deliveries.withColumn("envelope", envelope).withColumn("reason", reason)
+    rejected_text = F.when(F.isnotnull("reason"), F.col("metadata_json"))
+    return judged.select("file_id", data, "reason", rejected_text.alias("rejected_text"))
 
 
 def rejected_dictionaries(dictionaries: DataFrame) -> DataFrame:
