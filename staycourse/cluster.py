@@ -71,12 +71,11 @@ def parallelism(frame: DataFrame) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of a few small files among all cores, ahead of heavy work per row.
 
-    A table that already fills the cluster is left alone, so nothing large is shuffled for this.
+    From a few megabytes per core on, Spark splits a scan finely enough by itself. Such a table is
+    left alone, so nothing large is shuffled for this.
     """
     cores = parallelism(scan)
-    if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores:
-        return scan.repartition(cores)
-    return scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
