@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 from collections.abc import Callable, Iterable
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 CONCURRENT_JOBS = 8
 
+# Starting a task costs about as much as learning from this many rows.
+BUSY_ROWS = 4096
+_SMALL_TASKS_PER_CORE = 32
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -78,13 +83,31 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a stored lookup table for broadcast if its row count allows.
+def in_busy_tasks(frame: DataFrame, rows: int) -> DataFrame:
+    """A small frame of known size in as many tasks as it keeps busy; a large one as it is."""
+    tasks, cores = math.ceil(rows / BUSY_ROWS), parallelism(frame)
+    if tasks > _SMALL_TASKS_PER_CORE * cores:
+        return frame
+    return frame.repartition(max(1, min(tasks, cores)))
+
+
+def shuffle_tasks(frame: DataFrame) -> int:
+    """How many tasks a large shuffle has on the frame's cluster."""
+    configured = frame.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return max(parallelism(frame), int(configured))
+
+
+def may_broadcast(rows: int) -> bool:
+    """Whether a narrow table of so many rows may be sent to every executor."""
+    return rows <= BROADCAST_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame, rows: int) -> DataFrame:
+    """Mark a lookup table of at most so many ``rows`` for broadcast, if that is few enough.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    rows = lookup.count() if rows is None else rows
-    return F.broadcast(lookup) if rows <= BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if may_broadcast(rows) else lookup
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

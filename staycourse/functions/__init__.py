@@ -1 +1,4 @@
-"""Column expressions shared by the operators. Nothing here starts a Spark job."""
+"""Column expressions: the definitions that all operators and jobs share.
+
+Every step of building an expression is a call into the JVM, so fixed ones are built only once.
+"""

@@ -62,15 +62,13 @@ def squared_error(probability: Column, happened: Column) -> Column:
     return error * error
 
 
-def wilson_interval(
-    successes: Column | str, trials: Column | str, z: float = 1.96
-) -> tuple[Column, Column]:
+def wilson_interval(successes: str, trials: str, z: float = 1.96) -> tuple[Column, Column]:
     """Bounds of the Wilson score interval for a proportion; null without trials."""
-    n = F.nullif(as_column(trials), F.lit(0)).cast("double")
-    hits = as_column(successes).cast("double")
-    centre = hits + z * z / 2
-    margin = z * F.sqrt(hits * (n - hits) / n + z * z / 4)
-    return clip((centre - margin) / (n + z * z)), clip((centre + margin) / (n + z * z))
+    hits, n = f"double(`{successes}`)", f"nullif(`{trials}`, 0)"
+    centre = f"{hits} + {z * z / 2}D"
+    margin = f"{z}D * sqrt({hits} * ({n} - {hits}) / {n} + {z * z / 4}D)"
+    lower, upper = (F.expr(f"({centre} {sign} {margin}) / ({n} + {z * z}D)") for sign in "-+")
+    return clip(lower), clip(upper)
 
 
 def softmax(scores: list[Column]) -> list[Column]:

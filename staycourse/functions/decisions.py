@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,16 +19,19 @@ def is_probability(value: Column | str) -> Column:
     return as_column(value).between(0.0, 1.0)
 
 
+@cache
 def has_probabilities() -> Column:
     """Whether all three probabilities lie in [0, 1], whatever their sum."""
     return reduce(operator.and_, map(is_probability, PROBABILITIES))
 
 
+@cache
 def is_usable() -> Column:
     """Whether a score row can be evaluated: labelled, with three valid probabilities."""
     return is_labelled() & has_probabilities()
 
 
+@cache
 def is_dropout() -> Column:
     """Whether the true outcome is the risk event."""
     return F.col("outcome") == DROPOUT
@@ -39,6 +42,7 @@ def is_alert(threshold: float | Column = policy.ALERT_THRESHOLD) -> Column:
     return F.col("p_dropout") >= threshold
 
 
+@cache
 def likelier_other_outcome() -> Column:
     """The likelier outcome apart from dropping out, ties to the earlier one."""
     _, enrolled, graduate = OUTCOMES
@@ -50,6 +54,7 @@ def thresholded_prediction(threshold: float | Column = policy.ALERT_THRESHOLD) -
     return F.when(is_alert(threshold), DROPOUT).otherwise(likelier_other_outcome())
 
 
+@cache
 def default_prediction() -> Column:
     """The likeliest outcome, ties to the earlier one."""
     return thresholded_prediction(F.greatest("p_enrolled", "p_graduate"))

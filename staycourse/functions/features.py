@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,16 +27,19 @@ CATEGORICAL_PREFIX = "categorical__"
 POOLED_VALUE = "infrequent"
 
 
+@cache
 def is_labelled() -> Column:
     """Whether ``outcome`` is exactly one of the known outcomes; null for a null outcome."""
     return F.col("outcome").isin(*OUTCOMES)
 
 
+@cache
 def known_outcome() -> Column:
     """``outcome``, with anything but a known outcome turned into null."""
     return F.when(is_labelled(), F.col("outcome"))
 
 
+@cache
 def outcome_index() -> Column:
     """The position of ``outcome`` in the fixed order, from 0; null if unlabelled."""
     return look_up("outcome", {name: index for index, name in enumerate(OUTCOMES)})
@@ -52,7 +56,8 @@ def financial_risk() -> Column:
     return (F.col("debtor") == 1) | (F.col("tuition_paid") == 0)
 
 
-def derived_columns() -> dict[str, Column]:
+@cache
+def derived_columns() -> Mapping[str, Column]:
     """The five measures and four flags that are known after the first semester."""
     approval_rate = clip(safe_divide("sem1_approved", "sem1_enrolled"))
     return {

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ SUBGROUP_LABELS = {
 }
 
 
+@cache
 def is_groupable() -> Column:
     """Whether a student has a group in every dimension; never null."""
     return holds(
@@ -45,7 +49,8 @@ def is_groupable() -> Column:
     )
 
 
-def group_labels() -> dict[str, Column]:
+@cache
+def group_labels() -> Mapping[str, Column]:
     """A student's group in each dimension; null where a code has no meaning."""
     gender = look_up("gender", SUBGROUP_LABELS["gender"])
     young = F.col("age_at_enrollment") < NONTRADITIONAL_AGE

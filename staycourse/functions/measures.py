@@ -7,80 +7,91 @@ formula over those counts, so one pass serves all of them for any grouping.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staycourse.functions.arithmetic import add_up, flag, safe_divide, total_where
+from staycourse.functions.arithmetic import add_up, flag, safe_divide
 from staycourse.schema import DROPOUT, OUTCOMES
 
 
-def tally(actual: Column, predicted: Column, weight: Column | str | None = None) -> list[Column]:
+def tally(actual: str, predicted: str, weight: str) -> list[Column]:
     """Aggregates: the nine counts. ``weight`` is the number of records that a row stands for."""
-    weight = F.lit(1) if weight is None else weight
     counts = []
     for outcome in OUTCOMES:
-        is_true, is_called = actual == outcome, predicted == outcome
+        is_true, is_called = f"{actual} = '{outcome}'", f"{predicted} = '{outcome}'"
+        conditions = {"true": is_true, "called": is_called, "hits": f"{is_true} AND {is_called}"}
         counts += [
-            total_where(is_true, weight).alias(f"true_{outcome}"),
-            total_where(is_called, weight).alias(f"called_{outcome}"),
-            total_where(is_true & is_called, weight).alias(f"hits_{outcome}"),
+            F.expr(f"coalesce(sum(IF({condition}, {weight}, 0)), 0) AS {kind}_{outcome}")
+            for kind, condition in conditions.items()
         ]
     return counts
 
 
+@cache
 def support(outcome: str) -> Column:
     """Records that truly have the outcome."""
     return F.col(f"true_{outcome}")
 
 
+@cache
 def called(outcome: str) -> Column:
     """Records predicted to have the outcome."""
     return F.col(f"called_{outcome}")
 
 
+@cache
 def hits(outcome: str) -> Column:
     """Records rightly predicted to have the outcome."""
     return F.col(f"hits_{outcome}")
 
 
+@cache
 def records() -> Column:
     """All tallied records."""
     return add_up(map(support, OUTCOMES))
 
 
+@cache
 def precision(outcome: str) -> Column:
     """The share of an outcome's predictions that are right."""
     return safe_divide(hits(outcome), called(outcome))
 
 
+@cache
 def recall(outcome: str) -> Column:
     """The share of an outcome's records that are found."""
     return safe_divide(hits(outcome), support(outcome))
 
 
+@cache
 def f_score(outcome: str, beta: int = 1) -> Column:
     """The F-score that counts recall ``beta`` times as much as precision."""
     weight = beta * beta
     return safe_divide((1 + weight) * hits(outcome), weight * support(outcome) + called(outcome))
 
 
+@cache
 def weighted_mean(measure: Callable[[str], Column]) -> Column:
     """A per-outcome measure, averaged by true counts."""
     return safe_divide(add_up(measure(name) * support(name) for name in OUTCOMES), records())
 
 
+@cache
 def macro_mean(measure: Callable[[str], Column]) -> Column:
     """A per-outcome measure, averaged over the outcomes that occur as truth or prediction."""
     occurring = add_up(flag(support(name) + called(name) > 0) for name in OUTCOMES)
     return safe_divide(add_up(map(measure, OUTCOMES)), occurring)
 
 
+@cache
 def accuracy() -> Column:
     """The share of records predicted rightly."""
     return safe_divide(add_up(map(hits, OUTCOMES)), records())
 
 
+@cache
 def balanced_accuracy() -> Column:
     """Mean recall over the outcomes that occur as truth."""
     occurring = add_up(flag(support(name) > 0) for name in OUTCOMES)

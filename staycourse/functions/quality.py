@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staycourse.functions.arithmetic import add_up, flag, holds
 from staycourse.schema import BINARY_COLUMNS, VALUE_RANGES
 
 
@@ -20,12 +19,11 @@ class Rule(NamedTuple):
     low: float
     high: float
 
-    def is_broken(self) -> Column:
-        """A null breaks a binary rule, but is not out of range."""
-        value = F.col(self.column_name)
+    def broken_sql(self) -> str:
+        """Whether a record breaks the rule. A null is not binary, but not out of range either."""
         if self.rule_kind == "binary":
-            return ~holds(value.isin(self.low, self.high))
-        return holds(~value.between(self.low, self.high))
+            return f"(`{self.column_name}` IN ({self.low}, {self.high})) IS NOT TRUE"
+        return f"(`{self.column_name}` BETWEEN {self.low} AND {self.high}) IS FALSE"
 
 
 BINARY_RULES = tuple(Rule(name, "binary", 0, 1) for name in BINARY_COLUMNS)
@@ -34,7 +32,7 @@ RANGE_RULES = tuple(Rule(name, "range", *bounds) for name, bounds in VALUE_RANGE
 
 def broken_rules(rules: Iterable[Rule]) -> Column:
     """How many of the rules a record breaks."""
-    return add_up(flag(rule.is_broken()) for rule in rules)
+    return F.expr(" + ".join(f"int({rule.broken_sql()})" for rule in rules))
 
 
 def missing_cells(columns: Iterable[str]) -> Column:

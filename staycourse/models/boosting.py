@@ -1,8 +1,9 @@
-"""Multiclass gradient boosting on histograms, with one pass over the data per round.
+"""Multiclass gradient boosting on histograms, with one Spark pass over the records per round.
 
 MLlib boosts only two classes and has no penalty on leaf values. Here tasks sum the slope and
-curvature of the log loss per tree node and bin; the sums, whose size does not depend on the data,
-are added up over the cluster and the best splits are read off them.
+curvature of the log loss per tree node and bin; the sums, whose size does not depend on the number
+of records, are added up over the cluster and the best splits are read off them. Several settings
+that are fitted on the same records share their passes.
 
 Growing a tree level by level would cost a pass per level. Instead each outcome keeps one draft
 tree of every depth, and a pass deepens them all. The deepest is then finished, with leaf values
@@ -12,54 +13,33 @@ from the current gradients; only its upper splits were chosen a few rounds earli
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.cluster import materialize, parallelism
-from staycourse.functions.arithmetic import random_share
 from staycourse.models.ensembles import BroadcastTrees
 from staycourse.models.predictors import TreePredictor
-from staycourse.models.training_set import NO_FEATURE, TASK_ROWS, Cells, TrainingSet
-from staycourse.models.trees import (
-    OUTPUTS,
-    TREE_SCHEMA,
-    blank_nodes,
-    goes_right,
-    matrix_from_arrow,
-    matrix_to_arrow,
-    trees_to_arrow,
-)
-from staycourse.operators.array_sums import sum_over_batches
+from staycourse.models.training_set import NO_FEATURE, Cells, TrainingSet
+from staycourse.models.trees import OUTPUTS, blank_nodes, trees_to_arrow
+from staycourse.operators.array_sums import Blocks
 from staycourse.operators.encoding import Feature
+from staycourse.operators.matrices import log_softmax, matrix_from_arrow
+
+# The rows' running scores are stored this often; a pass adds the rounds since then itself.
+CHECKPOINT_ROUNDS = 25
 
 _CLASSES = len(OUTPUTS)
 _NO_SPLIT = -1
-_CHECKPOINT_ROUNDS = 20
-_CHUNK_ROWS = 2048
 
 # Gradients are whole multiples of this, so their sums do not depend on how rows are partitioned.
 _GRADIENT_UNIT = 2.0**-20
 
 
-class _Round(NamedTuple):
-    """One tree per outcome as full heaps. A node without a split sends everything left."""
-
-    splits: np.ndarray
-    leaf_values: np.ndarray
-    leaf_covers: np.ndarray
-
-
-# Given the drafts and the finished rounds: the histograms as one vector, and the loss last.
-_Pass = Callable[[np.ndarray, list[_Round]], np.ndarray]
-
-
 @dataclass(frozen=True)
 class Boosting:
     """Class-balanced boosted trees.
@@ -68,6 +48,8 @@ class Boosting:
     ``patience`` rounds have lowered their mean log loss by less than ``tolerance``.
     """
 
+    shares_passes: ClassVar[bool] = True
+
     learning_rate: float = 0.05
     max_leaves: int = 31
     max_rounds: int = 250
@@ -77,184 +59,201 @@ class Boosting:
     patience: int = 10
     tolerance: float = 1e-4
     seed: int = policy.SEED
-    task_rows: int = TASK_ROWS
 
-    def fit(self, training: TrainingSet, features: Sequence[Feature]) -> TreePredictor:
-        """Boost over the cluster or, to the same trees, within a task if the rows fit one."""
-        cells, rows = training.cells(features), self._weighted_rows(training)
-        if training.binned.count > self.task_rows:
-            trees = pa.table(self._boost(cells, _ClusterPass(rows, cells)))
-        else:
-            trees = rows.coalesce(1).mapInArrow(self._in_one_task(cells), TREE_SCHEMA).toArrow()
-        # The settings bound the model: max_rounds x 3 trees of fewer than 2 x max_leaves nodes.
-        return TreePredictor(BroadcastTrees(rows.sparkSession, trees))
-
-    def _weighted_rows(self, training: TrainingSet) -> DataFrame:
-        weight = F.lit(training.class_weights.tolist())[F.col("label")]
-        lot = random_share(self.seed, "early stopping", "tag")
-        kept_out = F.floor(F.col("copies") * self.check_share + lot)
-        expected_check_weight = max(1.0, self.check_share * float(training.class_counts.sum()))
-        return training.binned.rows.select(
-            "label",
-            "bins",
-            (weight * (F.col("copies") - kept_out)).alias("fit_weight"),
-            (weight * kept_out / expected_check_weight).alias("check_weight"),
-            F.array_repeat(F.lit(0.0), _CLASSES).alias("scores"),
+    @staticmethod
+    def fit_all(
+        training: TrainingSet, fits: Sequence[tuple[Boosting, Sequence[Feature]]]
+    ) -> list[TreePredictor]:
+        """Boost several models side by side, each until it stops improving."""
+        runs = [_Run(number, *fit, training) for number, fit in enumerate(fits)]
+        blocks = Blocks(training.binned.rows, _Block.pack)
+        while active := [run for run in runs if not run.is_finished]:
+            requests = [run.request() for run in active]
+            for run, sums in zip(active, blocks.sum_each(requests)):
+                run.advance(sums)
+            if len(requests[0].recent) >= CHECKPOINT_ROUNDS:
+                blocks = blocks.changed(partial(_Block.rescored, requests=requests))
+                for run, request in zip(active, requests):
+                    run.rounds_stored += len(request.recent)
+        # The settings bound a model: max_rounds x 3 trees of fewer than 2 x max_leaves nodes.
+        spark = training.records.sparkSession
+        return [TreePredictor(BroadcastTrees(spark, run.trees())) for run in runs]
+
+
+class _Round(NamedTuple):
+    """One tree per outcome as full heaps. A node without a split sends everything left."""
+
+    splits: np.ndarray
+    leaf_values: np.ndarray
+    leaf_covers: np.ndarray
+
+
+class _Block(NamedTuple):
+    """Some binned rows, with each model's scores as of the last checkpoint."""
+
+    bins: np.ndarray
+    label: np.ndarray
+    copies: np.ndarray
+    tag: np.ndarray
+    scores: dict[int, np.ndarray]
+
+    @staticmethod
+    def pack(rows: pa.RecordBatch) -> Iterator[_Block]:
+        plain = (rows[name].to_numpy() for name in ("label", "copies", "tag"))
+        yield _Block(matrix_from_arrow(rows["bins"]), *plain, {})
+
+    def rescored(self, requests: Sequence[_Request]) -> _Block:
+        return self._replace(scores={one.model_no: one.scores(self) for one in requests})
+
+
+class _Request(NamedTuple):
+    """What one model asks of every block in a pass."""
+
+    model_no: int
+    settings: Boosting
+    cells: Cells
+    class_weights: np.ndarray
+    drafts: np.ndarray
+    recent: list[_Round]
+
+    @property
+    def length(self) -> int:
+        return 2 * _CLASSES * self.drafts.shape[2] * self.cells.count + 1
+
+    def scores(self, block: _Block) -> np.ndarray:
+        """The block's stored scores plus the rounds since."""
+        scores = np.zeros((_CLASSES, len(block.label))) + block.scores.get(self.model_no, 0)
+        columns = self.cells.of(block.bins).T.copy()
+        for one in self.recent:
+            places = self._places(one.splits, columns)
+            for own, values, place in zip(scores, one.leaf_values, places):
+                own += values.take(place)
+        return scores
+
+    def measure(self, block: _Block) -> np.ndarray:
+        """Slope and curvature per outcome, open node and cell, and the kept-out rows' loss last."""
+        log_p = log_softmax(self.scores(block))
+        is_true = block.label == np.arange(_CLASSES)[:, None]
+        p, weight, kept_out = np.exp(log_p), self.class_weights[block.label], self._kept_out(block)
+        # As the two parts of a complex number, slope and curvature are added in one step.
+        gradients = (p - is_true + 1j * (p * (1 - p))) * (weight * (block.copies - kept_out))
+        gradients = np.rint(gradients / _GRADIENT_UNIT) * _GRADIENT_UNIT
+        loss = -(log_p * is_true).sum(axis=0) @ (weight * kept_out)
+        return np.append(self._histograms(block, gradients).view(float), loss)
+
+    def _kept_out(self, block: _Block) -> np.ndarray:
+        mixer = np.random.default_rng(self.settings.seed).integers(2**63, dtype=np.uint64) | 1
+        lot = (block.tag.view(np.uint64) * mixer >> 11) / 2**53
+        return np.floor(block.copies * self.settings.check_share + lot)
+
+    def _histograms(self, block: _Block, gradients: np.ndarray) -> np.ndarray:
+        row_cells = self.cells.of(block.bins)
+        columns, slots = row_cells.T.copy(), row_cells.astype(np.intp)
+        sums = np.zeros((_CLASSES, self.drafts.shape[2], self.cells.count), complex)
+        for own_sums, drafts, own_gradients in zip(sums, self.drafts, gradients):
+            amounts = own_gradients.repeat(len(columns))
+            for level in range(1, len(drafts)):
+                node = self._places(drafts[None, level, : 2**level], columns).T + np.intp(2**level)
+                np.add.at(own_sums.ravel(), (slots + node * self.cells.count).ravel(), amounts)
+        sums[:, 1] = sums[:, 2] + sums[:, 3]
+        return sums
+
+    def _places(self, heaps: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Per heap of splits and row, the place from the left at which the row comes out."""
+        (low, span), width = self.cells.right, heaps.shape[1]
+        places = np.arange(width, dtype=np.min_scalar_type(width))[None, :, None]
+        while width := width // 2:
+            cell = heaps[:, width : 2 * width]
+            right = columns[self.cells.column[cell]] - low[cell, None] <= span[cell, None]
+            right[cell == _NO_SPLIT] = False
+            places = places[:, ::2] ^ right.view(np.uint8) * (places[:, ::2] ^ places[:, 1::2])
+        return places[:, 0]
+
+
+class _Run:
+    """One model being boosted: its drafts, its finished rounds and their losses."""
+
+    def __init__(
+        self, number: int, settings: Boosting, features: Sequence[Feature], training: TrainingSet
+    ) -> None:
+        self.is_finished, self.rounds_stored = False, 0
+        self._number, self._settings, self._cells = number, settings, training.cells(features)
+        self._class_weights = training.class_weights
+        self._check_weight = max(1.0, settings.check_share * training.size)
+        self._depth = max(2, math.ceil(math.log2(settings.max_leaves)))
+        self._drafts = np.full((_CLASSES, self._depth, 2**self._depth), _NO_SPLIT)
+        self._passes, self._rounds, self._losses = 0, [], []
+
+    def request(self) -> _Request:
+        recent = self._rounds[self.rounds_stored :]
+        return _Request(
+            self._number, self._settings, self._cells, self._class_weights, self._drafts, recent
         )
 
-    def _in_one_task(self, cells: Cells) -> Callable:
-        def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = _Block(pa.Table.from_batches(batches), cells)
-            yield self._boost(cells, lambda drafts, done: block.after(done[-1:]).measure(drafts))
-
-        return boost
-
-    def _boost(self, cells: Cells, run_pass: _Pass) -> pa.RecordBatch:
-        depth = math.ceil(math.log2(self.max_leaves))
-        drafts = np.full((_CLASSES, depth, 2**depth), _NO_SPLIT)
-        rounds, losses = [], []
-        for pass_no in range(1, self.max_rounds + depth):
-            measured = run_pass(drafts, rounds)
-            if pass_no >= depth:
-                losses.append(measured[-1])
-                if self._has_stalled(losses):
-                    break
-            histograms = measured[:-1].reshape(2, _CLASSES, 2**depth, -1)
-            drafts, finished = self._deepen(drafts, histograms, cells)
-            if pass_no >= depth:
-                rounds.append(finished)
-        return trees_to_arrow([_as_tree(one, k, cells) for one in rounds for k in range(_CLASSES)])
-
-    def _has_stalled(self, losses: list[float]) -> bool:
-        earlier, recent = losses[: -self.patience], losses[-self.patience :]
-        return any(earlier) and min(recent) > min(earlier) - self.tolerance
-
-    def _deepen(
-        self, drafts: np.ndarray, histograms: np.ndarray, cells: Cells
-    ) -> tuple[np.ndarray, _Round]:
+    def advance(self, sums: np.ndarray) -> None:
+        """Use a pass: deepen the drafts and, once the deepest are deep enough, add a round."""
+        histograms = np.moveaxis(sums[:-1].reshape(_CLASSES, 2**self._depth, -1, 2), -1, 0)
+        finished = self._deepen(histograms.copy())
+        self._passes += 1
+        if self._passes < self._depth:
+            return
+        self._losses.append(sums[-1] / self._check_weight)
+        if self._has_stalled():
+            self.is_finished = True
+        else:
+            self._rounds.append(finished)
+            self.is_finished = len(self._rounds) >= self._settings.max_rounds
+
+    def trees(self) -> pa.Table:
+        trees = [_as_tree(one, k, self._cells) for one in self._rounds for k in range(_CLASSES)]
+        return pa.table(trees_to_arrow(trees))
+
+    def _has_stalled(self) -> bool:
+        patience = self._settings.patience
+        earlier, recent = self._losses[:-patience], self._losses[-patience:]
+        return any(earlier) and min(recent) > min(earlier) - self._settings.tolerance
+
+    def _deepen(self, histograms: np.ndarray) -> _Round:
         """Give every draft one more level. The deepest ones become this round's trees."""
+        cells, settings = self._cells, self._settings
         # Every input's bins add up to the node, so one running sum serves all inputs.
-        whole = histograms[..., : cells.first[1]].sum(axis=-1, keepdims=True)
-        so_far = histograms.cumsum(axis=-1) - whole * cells.input
-        left = np.where(cells.is_code, whole - histograms, so_far)
+        whole = histograms[..., cells.column == 0].sum(axis=-1, keepdims=True)
+        left = histograms.cumsum(axis=-1) - whole * cells.column
+        np.subtract(whole, histograms, out=left, where=cells.is_code)
         right = whole - left
-        allowed = np.minimum(left[1], right[1]) >= self.min_leaf_curvature
+        allowed = np.minimum(left[1], right[1]) >= settings.min_leaf_curvature
         allowed &= cells.feature != NO_FEATURE
-        gains = np.where(allowed, self._worth(left) + self._worth(right) - self._worth(whole), 0)
+        gains = allowed * (self._worth(left) + self._worth(right) - self._worth(whole))
         gain = gains.max(axis=-1)
         best = np.where(gain > 0, gains.argmax(axis=-1), _NO_SPLIT)
 
-        deeper = drafts.copy()
-        for level in range(drafts.shape[1]):
+        deeper = self._drafts.copy()
+        for level in range(self._depth):
             deeper[:, level, 2**level : 2 ** (level + 1)] = best[:, 2**level : 2 ** (level + 1)]
         splits = self._within_leaf_limit(deeper[:, -1], gain)
-        deeper = np.roll(deeper, 1, axis=1)
-        deeper[:, 0] = _NO_SPLIT
+        self._drafts = np.roll(deeper, 1, axis=1)
+        self._drafts[:, 0] = _NO_SPLIT
 
         chosen = np.take_along_axis(left, splits[None, ..., None], axis=-1)
         to_left = np.where(splits[..., None] == _NO_SPLIT, whole, chosen)
         children = np.concatenate([to_left, whole - to_left], axis=-1)
         slope, curvature = children[:, :, splits.shape[1] // 2 :].reshape(2, _CLASSES, -1)
-        values = -self.learning_rate * slope / (curvature + self.l2_penalty)
-        return deeper, _Round(splits, values, curvature)
+        values = -settings.learning_rate * slope / (curvature + settings.l2_penalty)
+        return _Round(splits, values, curvature)
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
         slope, curvature = sums
-        return slope * slope / (curvature + self.l2_penalty)
+        return slope * slope / (curvature + self._settings.l2_penalty)
 
     def _within_leaf_limit(self, splits: np.ndarray, gain: np.ndarray) -> np.ndarray:
         """Undo the weakest splits of the last level where a tree has too many leaves."""
         splits, last_level = splits.copy(), splits.shape[1] // 2
         for tree, gains in zip(splits, gain):
-            room = self.max_leaves - 1 - np.count_nonzero(tree[:last_level] != _NO_SPLIT)
+            room = self._settings.max_leaves - 1 - np.count_nonzero(tree[:last_level] != _NO_SPLIT)
             tree[last_level + np.argsort(-gains[last_level:], kind="stable")[room:]] = _NO_SPLIT
         return splits
 
 
-class _ClusterPass:
-    """A pass as a Spark job. The running scores are checkpointed every few rounds."""
-
-    def __init__(self, rows: DataFrame, cells: Cells) -> None:
-        cores = parallelism(rows)
-        if rows.rdd.getNumPartitions() < cores:
-            rows = materialize(rows.repartition(cores))
-        self._rows, self._cells, self._rounds_stored = rows, cells, 0
-
-    def __call__(self, drafts: np.ndarray, rounds: list[_Round]) -> np.ndarray:
-        if len(rounds) - self._rounds_stored >= _CHECKPOINT_ROUNDS:
-            self._store(rounds)
-        cells, recent = self._cells, rounds[self._rounds_stored :]
-        return sum_over_batches(
-            self._rows, lambda batch: _Block(batch, cells).after(recent).measure(drafts)
-        )
-
-    def _store(self, rounds: list[_Round]) -> None:
-        cells, recent = self._cells, rounds[self._rounds_stored :]
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                scores = matrix_to_arrow(_Block(batch, cells).after(recent).scores.T)
-                yield batch.drop_columns("scores").append_column("scores", scores)
-
-        schema = ", ".join(f"{name} {kind}" for name, kind in self._rows.dtypes)
-        self._rows = materialize(self._rows.mapInArrow(advance, schema))
-        self._rounds_stored = len(rounds)
-
-
-class _Block:
-    """Some training rows inside a task, with their running score for each outcome."""
-
-    def __init__(self, rows: pa.Table | pa.RecordBatch, cells: Cells) -> None:
-        self.cells = cells
-        self.row_cells = matrix_from_arrow(rows["bins"]) + cells.first[:-1]
-        self.is_true = rows["label"].to_numpy() == np.arange(_CLASSES)[:, None]
-        self.fit_weight = rows["fit_weight"].to_numpy()
-        self.check_weight = rows["check_weight"].to_numpy()
-        self.scores = matrix_from_arrow(rows["scores"]).T.copy()
-
-    def after(self, rounds: Sequence[_Round]) -> _Block:
-        """Add the rounds to the scores."""
-        for one in rounds:
-            for scores, splits, values in zip(self.scores, one.splits, one.leaf_values):
-                scores += values[self._place_at(len(values).bit_length() - 1, splits)]
-        return self
-
-    def measure(self, drafts: np.ndarray) -> np.ndarray:
-        """Slope and curvature per outcome, open node and cell, and the kept-out rows' loss."""
-        shifted = self.scores - self.scores.max(axis=0)
-        log_p = shifted - np.log(np.exp(shifted).sum(axis=0))
-        p = np.exp(log_p)
-        gradients = np.stack([p - self.is_true, p * (1 - p)]) * self.fit_weight
-        gradients = np.rint(gradients / _GRADIENT_UNIT) * _GRADIENT_UNIT
-
-        rows, inputs = self.row_cells.shape
-        width = self.cells.first[-1]
-        sums = np.zeros((2, _CLASSES, drafts.shape[2] * width))
-        for outcome, own_drafts in enumerate(drafts):
-            offsets = [self._place_at(*draft) * width for draft in enumerate(own_drafts)]
-            for start in range(0, rows, _CHUNK_ROWS):
-                chunk = slice(start, start + _CHUNK_ROWS)
-                amounts = gradients[:, outcome, chunk].repeat(inputs, axis=1)
-                for level, offset in enumerate(offsets):
-                    slot = (self.row_cells[chunk] + offset[chunk, None]).ravel()
-                    size = 2**level * width
-                    for target, amount in zip(sums[:, outcome], amounts):
-                        target[size : 2 * size] += np.bincount(slot, amount, size)
-        return np.append(sums, -(log_p * self.is_true).sum(axis=0) @ self.check_weight)
-
-    def _place_at(self, level: int, splits: np.ndarray) -> np.ndarray:
-        """Each row's place, from the left, on one level of a heap."""
-        rows, inputs = self.row_cells.shape
-        row_start, node = np.arange(rows) * inputs, np.ones(rows, np.intp)
-        # No cell lies beyond the last, so that test sends every row left.
-        cut = np.where(splits == _NO_SPLIT, self.cells.first[-1], splits)
-        column, is_code = self.cells.input[splits], self.cells.is_code[splits]
-        for _ in range(level):
-            cell = self.row_cells.take(row_start + column[node])
-            node = 2 * node + goes_right(cell, is_code[node], cut[node])
-        return node - 2**level
-
-
 def _as_tree(one: _Round, outcome: int, cells: Cells) -> np.ndarray:
     """A heap as a tree in level order, leaving out the nodes that do not split."""
     splits, size = one.splits[outcome].tolist(), one.splits.shape[1]
@@ -275,6 +274,4 @@ def _as_tree(one: _Round, outcome: int, cells: Cells) -> np.ndarray:
     tree, inner = blank_nodes(len(order)), order < size
     tree["cover"] = np.take(cover, order)
     tree[OUTPUTS[outcome]][~inner] = one.leaf_values[outcome, order[~inner] - size]
-    for name in ("input", "is_code", "cut"):
-        tree[name][inner] = getattr(cells, name)[one.splits[outcome, order[inner]]]
-    return tree
+    return cells.with_splits(tree, inner, one.splits[outcome, order[inner]])

@@ -19,16 +19,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from staycourse.cluster import broadcast_if_small, materialize
+from staycourse.cluster import broadcast_if_small, shuffle_tasks
 from staycourse.models.shapley import Players, shapley_values
-from staycourse.models.trees import (
-    OUTPUTS,
-    hung_under,
-    leaf_outputs,
-    matrix_from_arrow,
-    matrix_to_arrow,
-    trees_from_arrow,
-)
+from staycourse.models.trees import OUTPUTS, TREE_SCHEMA, hung_under, leaf_outputs, trees_from_arrow
+from staycourse.operators.matrices import matrix_from_arrow, matrix_to_arrow
 from staycourse.shipping import ship_package
 from staycourse.sources.outputs import OutputFolder
 
@@ -39,9 +33,12 @@ BROADCAST_NODES = 500_000
 REGION = ["grove", "region"]
 ROOT = 1
 
+SUBTREE_SCHEMA = f"grove int, region long, tree_no long, {TREE_SCHEMA}"
+
 RECORDS_PER_TASK = 100_000
 
 TreeFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Grow = Callable[[pa.Table], pa.Table]
 
 
 class BroadcastTrees:
@@ -81,21 +78,34 @@ class TreeTable:
     """A forest as two tables.
 
     The trees of a grove share their top ``splits``, the crown, which is ``depth`` levels deep and
-    may be absent. ``subtrees`` holds what each tree does in each region below the crown.
+    may be absent. ``parts`` holds what each tree does in each region below the crown. In a forest
+    that is not saved yet it holds each region's training rows instead, from which ``grow`` makes
+    the subtrees, always the same ones. So a forest that only scores one fold is never stored.
     """
 
-    subtrees: DataFrame
+    parts: DataFrame
     groves: int
     splits: DataFrame | None = None
     split_count: int = 0
     depth: int = 0
+    grow: Grow | None = None
+
+    @property
+    def subtrees(self) -> DataFrame:
+        """One row per tree and region."""
+        if self.grow is None:
+            return self.parts
+        tasks = min(self.groves + self.split_count, shuffle_tasks(self.parts))
+        return _dealt(self.parts, self.groves, tasks, ["region"]).applyInArrow(
+            self.grow, SUBTREE_SCHEMA
+        )
 
     def outputs(self, encoded: DataFrame) -> DataFrame:
         """The sum of the leaves that each record reaches; a record visits one region a grove."""
         visits = in_every_grove(encoded, self.groves)
         for _ in range(self.depth):
             visits = descend(visits, self._crowns(), "inputs", "cut")
-        return self._add_up(visits, self.subtrees, leaf_outputs, len(OUTPUTS))
+        return self._add_up(visits, self.parts, leaf_outputs, len(OUTPUTS), self.grow)
 
     def contributions(self, encoded: DataFrame, players: Players) -> DataFrame:
         """The summed Shapley values of each record, and the expected output last.
@@ -126,7 +136,7 @@ class TreeTable:
         if not self.depth:
             return self.subtrees
         steps = (
-            self.subtrees.selectExpr("grove", "region AS start")
+            self.parts.selectExpr("grove", "region AS start")
             .distinct()
             .selectExpr("*", f"explode(sequence(1, {self.depth})) AS up")
             .selectExpr("*", "shiftright(start, up) AS region")
@@ -142,32 +152,35 @@ class TreeTable:
         return self.subtrees.join(paths, REGION, "left")
 
     def _add_up(
-        self, visits: DataFrame, subtrees: DataFrame, function: TreeFunction, width: int
+        self,
+        visits: DataFrame,
+        parts: DataFrame,
+        function: TreeFunction,
+        width: int,
+        grow: Grow | None = None,
     ) -> DataFrame:
         """Meet records and subtrees by region; a busy region is salted into bounded shards."""
         ship_package(visits.sparkSession)
         own = visits.drop(*REGION)
         identity = own.drop("inputs").columns
-        shards = F.ceil(F.count("*") / RECORDS_PER_TASK).alias("shards")
-        load = materialize(visits.groupBy(*REGION).agg(shards))
-        regions, tasks = load.agg(F.count("*"), F.sum("shards")).first()
-        load = broadcast_if_small(load, regions)
+        load = visits.groupBy(*REGION).agg(F.expr(f"ceil(count(*) / {RECORDS_PER_TASK}) AS shards"))
+        load, tasks = broadcast_if_small(load, self.groves + self.split_count), shuffle_tasks(own)
 
         def in_shards(frame: DataFrame, shard: Column) -> GroupedData:
-            salted = frame.join(load, REGION).withColumn("shard", shard)
-            return one_task_each(salted, self.groves, tasks or 1, ["region", "shard"])
+            salted = frame.join(load, REGION).withColumn("shard", shard).drop("shards")
+            return _dealt(salted, self.groves, tasks, ["region", "shard"])
 
-        def apply(records: pa.Table, trees: pa.Table) -> pa.Table:
-            rows = records.select([*identity, "inputs"])
-            return _with_totals(rows, _whole_trees(trees.sort_by("tree_no")), function, width)
+        def apply(records: pa.Table, region: pa.Table) -> pa.Table:
+            trees = _whole_trees((grow(region) if grow else region).sort_by("tree_no"))
+            return _with_totals(records.select([*identity, "inputs"]), trees, function, width)
 
         partial_sums = (
             in_shards(visits, F.pmod(F.xxhash64(*identity), F.col("shards")))
-            .cogroup(in_shards(subtrees, F.expr("explode(sequence(0L, shards - 1))")))
+            .cogroup(in_shards(parts, F.expr("explode(sequence(0L, shards - 1))")))
             .applyInArrow(apply, _totals_schema(own))
         )
         sums = ", ".join(f"sum(totals[{position}])" for position in range(width))
-        return partial_sums.groupBy(*identity).agg(F.expr(f"array({sums})").alias("totals"))
+        return partial_sums.groupBy(*identity).agg(F.expr(f"array({sums}) AS totals"))
 
 
 def load_trees(folder: OutputFolder, document: dict) -> BroadcastTrees | TreeTable:
@@ -188,13 +201,13 @@ def in_every_grove(rows: DataFrame, groves: int) -> DataFrame:
 
 def descend(rows: DataFrame, splits: DataFrame, values: str, cut: str) -> DataFrame:
     """Move rows one level down the crowns, by comparing their ``values`` with a split's ``cut``."""
-    value = f"{values}[input]"
+    value = f"get({values}, input)"
     child = f"2 * region + int(IF(is_code, {value} = {cut}, {value} > {cut}))"
     moved = rows.join(splits, REGION, "left").withColumn("region", F.expr(f"nvl({child}, region)"))
     return moved.select(*rows.columns)
 
 
-def one_task_each(rows: DataFrame, groves: int, tasks: int, keys: list[str]) -> GroupedData:
+def _dealt(rows: DataFrame, groves: int, tasks: int, keys: list[str]) -> GroupedData:
     """Group by grove and keys, dealing the groves evenly to the tasks.
 
     These groups are few bytes but much work, so Spark must not merge or pile them up by hash.
@@ -213,9 +226,9 @@ def _whole_trees(trees: pa.Table) -> Iterator[np.ndarray]:
 def _with_totals(rows, trees: Iterable[np.ndarray], function: TreeFunction, width: int):
     totals = np.zeros((rows.num_rows, width))
     if rows.num_rows:
-        inputs = matrix_from_arrow(rows["inputs"])
+        columns = matrix_from_arrow(rows["inputs"]).T.copy()
         for tree in trees:
-            totals += function(tree, inputs)
+            totals += function(tree, columns)
     return rows.append_column("totals", matrix_to_arrow(totals)).drop_columns("inputs")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from staycourse.functions.features import look_up
 from staycourse.functions.groups import DIMENSIONS, group_labels, is_groupable
 from staycourse.models.linear import Logistic
 from staycourse.models.risk_model import RiskModel
-from staycourse.models.training_set import training_sets
+from staycourse.models.training_set import TrainingSet, training_sets
 from staycourse.operators import fairness, thresholds
 from staycourse.operators.calibration import reliability_bands
 from staycourse.operators.classification import alert_quality
@@ -55,7 +55,7 @@ def mitigation_scores(
     keep = ["record_id", "outcome", "fold", "groupable", *DIMENSIONS]
 
     def prepared(students: DataFrame) -> DataFrame:
-        grouped = students.withColumns(group_labels() | {"groupable": is_groupable()})
+        grouped = students.withColumns({**group_labels(), "groupable": is_groupable()})
         return materialize(grouped.select(*keep, *STUDENT_ROLES.model_inputs))
 
     known = prepared(with_folds(records, folds))
@@ -66,22 +66,24 @@ def mitigation_scores(
     left_out = [set(out) for size in range(3) for out in combinations(range(folds), size)]
     sets, _ = training_sets(known, "fold", [set(range(folds)) - out for out in left_out])
 
-    def fit_and_score(job: tuple[str, int]) -> DataFrame:
-        strategy, set_no = job
-        out = left_out[set_no]
-        weight = _strategy_weight(strategy, group, [row for row in cells if row.fold not in out])
-        model = RiskModel.fit(Logistic(weight=weight), sets[set_no])
+    def fit_and_score(job: tuple[set[int], TrainingSet]) -> DataFrame:
+        out, training = job
+        counts = [row for row in cells if row.fold not in out]
+        fits = [(Logistic(weight=_strategy_weight(one, group, counts)), None) for one in STRATEGIES]
         unseen = known.where(F.col("fold").isin(*out)) if out else fresh
+        scored = stack(
+            model.score(unseen, keep).withColumn("strategy", F.lit(strategy))
+            for strategy, model in zip(STRATEGIES, RiskModel.fit_all(training, fits))
+        )
         # The outer fold whose threshold these scores help to choose.
         tunes = {0: F.lit(None), 1: F.lit(_NEW_COHORT), 2: sum(out) - F.col("fold")}[len(out)]
-        roles = {"strategy": F.lit(strategy), "tunes": tunes, "is_inner": F.lit(len(out) == 2)}
-        return materialize(model.score(unseen, keep).withColumns(roles))
+        return materialize(scored.withColumns({"tunes": tunes, "is_inner": F.lit(len(out) == 2)}))
 
-    jobs = product(STRATEGIES, range(len(left_out)))
-    scores = stack(map_concurrently(records.sparkSession, fit_and_score, jobs))
+    scores = stack(map_concurrently(records.sparkSession, fit_and_score, zip(left_out, sets)))
 
     tuned = ["strategy", "tunes"]
-    chosen = thresholds.choose_threshold(thresholds.sweep(scores.dropna(subset="tunes"), tuned), tuned)
+    swept = thresholds.sweep(scores.dropna(subset="tunes"), tuned)
+    chosen = thresholds.choose_threshold(swept, tuned)
     per_fold = chosen.select("strategy", F.col("tunes").alias("fold"), "alert_threshold")
     evaluation = F.when(F.col("fold") == _NEW_COHORT, "new_cohort").otherwise("nested_cv")
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staycourse.functions.arithmetic import softmax
 from staycourse.models.ensembles import BroadcastTrees, TreeTable, load_trees
-from staycourse.operators.encoding import Feature, feature_sql, linear_score
+from staycourse.operators.encoding import Feature, feature_array, linear_score
 from staycourse.schema import OUTCOMES, PROBABILITIES
 from staycourse.sources.outputs import OutputFolder
 
@@ -60,14 +60,12 @@ class LinearPredictor:
             for outcome, weights, intercept in zip(OUTCOMES, self.coefficients, self.intercepts)
         }
         named = [F.col(name) for name in scores]
-        return _scored(encoded.withColumns(scores), softmax(named), named[0]).drop("inputs", *scores)
+        scored = _scored(encoded.withColumns(scores), softmax(named), named[0])
+        return scored.drop("inputs", *scores)
 
     def explain(self, encoded: DataFrame, features: Sequence[Feature]) -> DataFrame:
-        values = [
-            f"({feature_sql(feature)} - ({mean!r}D)) * ({weight!r}D)"
-            for feature, weight, mean in zip(features, self.coefficients[0], self.feature_means)
-        ]
-        totals = F.expr(f"array({', '.join(values)}, {self.expected_score!r}D)")
+        values = feature_array(features, self.feature_means, self.coefficients[0])
+        totals = F.array_append(values, self.expected_score)
         return encoded.withColumn("totals", totals).drop("inputs")
 
     def save(self, folder: OutputFolder) -> dict:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,17 @@ from staycourse.sources.outputs import OutputFolder
 
 
 class Learner(Protocol):
-    """A model family with its settings."""
+    """A model family with its settings.
 
-    def fit(self, training: TrainingSet, features: Sequence[Feature]) -> Predictor: ...
+    If the family ``shares_passes``, several fits together read the records no more often than one.
+    """
+
+    shares_passes: ClassVar[bool]
+
+    @staticmethod
+    def fit_all(
+        training: TrainingSet, fits: Sequence[tuple[Learner, Sequence[Feature]]]
+    ) -> Sequence[Predictor]: ...
 
 
 @dataclass(frozen=True)
@@ -39,8 +47,17 @@ class RiskModel:
         cls, learner: Learner, training: TrainingSet, only: Sequence[str] | None = None
     ) -> RiskModel:
         """Fit on all encoded features, or ``only`` on the named ones."""
-        features = _features_named(training.encoder, only)
-        return cls(training.encoder, features, learner.fit(training, features))
+        return cls.fit_all(training, [(learner, only)])[0]
+
+    @classmethod
+    def fit_all(
+        cls, training: TrainingSet, fits: Sequence[tuple[Learner, Sequence[str] | None]]
+    ) -> list[RiskModel]:
+        """Fit several learners of one family, each on its own features, on the same records."""
+        (family,) = {type(learner) for learner, _ in fits}
+        wanted = [(learner, _features_named(training.encoder, only)) for learner, only in fits]
+        fitted = zip(wanted, family.fit_all(training, wanted))
+        return [cls(training.encoder, features, predictor) for (_, features), predictor in fitted]
 
     @classmethod
     def load(cls, folder: OutputFolder) -> RiskModel:
@@ -67,7 +84,7 @@ class RiskModel:
         return sorted({feature.column for feature in self.features})
 
     def score(self, records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-        """The ``keep`` columns, which must identify a row, the probabilities and ``dropout_score``."""
+        """Probabilities and ``dropout_score``, after ``keep`` columns that identify a row."""
         return self.predictor.predict(self.encoder.encode(records, keep), self.features)
 
     def explain(self, records: DataFrame) -> DataFrame:
@@ -80,7 +97,7 @@ class RiskModel:
         )
         return (
             self.predictor.explain(encoded, self.features)
-            .select("*", F.posexplode("totals").alias("position", "shap_value"))
+            .select("*", F.posexplode_outer("totals").alias("position", "shap_value"))
             .join(F.broadcast(names), "position")
             .selectExpr(
                 "record_id",

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.cluster import map_concurrently, materialize
+from staycourse.cluster import in_busy_tasks, map_concurrently, materialize
 from staycourse.models.boosting import Boosting
 from staycourse.models.forest import UNLIMITED_DEPTH, Forest
 from staycourse.models.linear import Logistic, Prior
 from staycourse.models.risk_model import Learner, RiskModel
 from staycourse.models.training_set import training_sets
-from staycourse.operators.frames import fingerprint
+from staycourse.operators.frames import fingerprint, stack
 from staycourse.operators.information import information_ranking, selected_names
 from staycourse.operators.sampling import with_folds
 from staycourse.schema import STUDENT_ROLES
@@ -84,42 +84,59 @@ class CrossValidation:
         # Set f leaves out fold f. The last set leaves out nothing and serves the final refit.
         parts = [set(range(folds)) - {left_out} for left_out in range(folds + 1)]
         self._sets, counts = training_sets(self.records, "fold", parts)
+        self.size = self._sets[folds].size
         selecting = any(candidate.selects_features for candidate in candidates)
         self._selected = selected_names(information_ranking(counts)) if selecting else {}
 
     def out_of_fold_scores(self, folder: OutputFolder) -> DataFrame:
         """Every candidate's probabilities for every record, from fits that never saw the record.
 
-        Each fit's scores are stored under a name made from the data and the settings. A restart
-        keeps those that are finished, and can never take over scores of other data.
+        Fits that finish together store their scores under a name made from the data and their
+        settings. A restart keeps the finished ones, and can never take over scores of other data.
         """
         spark = self.records.sparkSession
         fits = folder.child(fingerprint(self.records))
         finished = set(fits.finished_tables())
 
-        def fit_and_score(job: tuple[Candidate, int]) -> str:
-            candidate, fold = job
-            name = f"{hashlib.sha256(repr(candidate).encode()).hexdigest()[:16]}-fold{fold}"
+        def fit_and_score(job: tuple[list[Candidate], int]) -> str:
+            team, fold = job
+            settings = hashlib.sha256(repr(team).encode()).hexdigest()[:16]
+            name = f"{settings}-fold{fold}-of{self._folds}"
             if name not in finished:
-                fits.write_table(name, self._score_fold(candidate, fold))
+                fits.write_table(name, self._score_fold(team, fold))
             return fits.path(name)
 
-        paths = map_concurrently(spark, fit_and_score, product(self.candidates, range(self._folds)))
+        paths = map_concurrently(spark, fit_and_score, product(self._teams(), range(self._folds)))
         return spark.read.schema(SCHEMAS["cv_scores"]).parquet(*paths)
 
     def refit(self, candidate: Candidate) -> RiskModel:
         """Fit a candidate on all folds together."""
-        return self._fit(candidate, self._folds)
-
-    def _fit(self, candidate: Candidate, set_no: int) -> RiskModel:
-        only = self._selected[set_no] if candidate.selects_features else None
-        return RiskModel.fit(candidate.learner, self._sets[set_no], only)
-
-    def _score_fold(self, candidate: Candidate, fold: int) -> DataFrame:
-        unseen = self.records.where(F.col("fold") == fold)
-        scores = self._fit(candidate, fold).score(unseen, ["record_id", "outcome", "fold"])
-        names = {"model_name": F.lit(candidate.model_name), "params": F.lit(candidate.params)}
-        return scores.drop("dropout_score").withColumns(names)
+        return self._fit([candidate], self._folds)[0]
+
+    def _teams(self) -> list[list[Candidate]]:
+        """The candidates in groups that share their passes, the largest groups first."""
+        teams: dict[object, list[Candidate]] = {}
+        for number, one in enumerate(self.candidates):
+            team = type(one.learner) if one.learner.shares_passes else number
+            teams.setdefault(team, []).append(one)
+        return sorted(teams.values(), key=len, reverse=True)
+
+    def _fit(self, team: Sequence[Candidate], set_no: int) -> list[RiskModel]:
+        selected = self._selected.get(set_no)
+        fits = [(one.learner, selected if one.selects_features else None) for one in team]
+        return RiskModel.fit_all(self._sets[set_no], fits)
+
+    def _score_fold(self, team: Sequence[Candidate], fold: int) -> DataFrame:
+        training, own = self._sets[fold], self.records.where(f"fold = {fold}")
+        unseen = training.encoder.encode(own, ["record_id", "outcome", "fold"])
+        if len(team) > 1:
+            unseen = materialize(in_busy_tasks(unseen, self.size - training.size))
+        return stack(
+            model.predictor.predict(unseen, model.features)
+            .drop("dropout_score")
+            .withColumns({"model_name": F.lit(one.model_name), "params": F.lit(one.params)})
+            for one, model in zip(team, self._fit(team, fold))
+        )
 
 
 def _combinations(**choices: Sequence) -> list[dict]:

@@ -1,138 +1,76 @@
 """Exact path-dependent Shapley values of one tree's dropout output, for a batch of records.
 
-A leaf is reached with a weight that is a product over the features on its path: for a feature in
-the coalition 1 or 0 (``follows``), otherwise its share of the cover. If each feature joins with
-probability t, a Shapley value is the integral over t of the expected gain from adding the feature
-(Owen, 1972). The integrand is a polynomial, so a few Gauss-Legendre points give it exactly. As in
-Linear TreeSHAP (Yu et al., 2022), one sweep down and one up share the products among the leaves.
+A leaf is reached with a weight that is a product over the players on its path: 1 or 0 for a player
+in the coalition, as the record follows the path or strays from it, and otherwise the player's share
+of the cover. If each player joins with probability t, a Shapley value is the integral over t of the
+expected gain from adding the player (Owen, 1972). The integrand is a polynomial, so a few
+Gauss-Legendre points give it exactly. A leaf sees nothing of a record but where it strays, so the
+values are worked out once per such pattern and looked up (Yang, 2021).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from functools import cache
 
 import numpy as np
 
-from staycourse.models.trees import LEAF, OUTPUTS, goes_right
-
-# Records are taken in chunks that keep about this many numbers alive.
-_WORKING_SET = 2**21
+from staycourse.models.trees import LEAF, OUTPUTS, TEST, sent_right
 
 Players = Mapping[tuple[int, int | None], int]
 
 
-class _Edges(NamedTuple):
-    """Per node, facts about the edge that leads to it. The root's entries are neutral."""
-
-    parent: np.ndarray
-    player: np.ndarray
-    previous: np.ndarray  # the nearest edge above with the same player, else the root
-    share: np.ndarray  # the product of the player's cover shares, down to this edge
-    reach: np.ndarray  # the product of all cover shares
-    levels: list[slice]
-    most_players: int
-
-
-def shapley_values(tree: np.ndarray, inputs: np.ndarray, players: Players) -> np.ndarray:
+def shapley_values(tree: np.ndarray, columns: np.ndarray, players: Players) -> np.ndarray:
     """One row per record: a value per player, and the tree's expected output last.
 
     ``players`` numbers each pair of an input and a code; the code is None for a threshold.
     """
-    edges = _describe_edges(tree, players)
-    inner = tree["input"] != LEAF
-    output = np.where(inner, 0.0, tree[OUTPUTS[0]])
-    result = np.zeros((len(players) + 1, len(inputs)))
-    result[-1] = edges.reach @ output
-    if not edges.levels:
-        return result.T
-
-    factor, credit = _edge_tables(edges)
-    by_player = np.argsort(edges.player[1:], kind="stable") + 1
-    present, firsts = np.unique(edges.player[by_player], return_index=True)
-    chunk = max(32, _WORKING_SET // factor[..., 0].size)
-    for start in range(0, len(inputs), chunk):
-        state = _edge_states(tree, edges, inputs[start : start + chunk])
-        gains = _sweep(edges, inner, output, factor, credit, state)
-        result[present, start : start + chunk] = np.add.reduceat(gains[by_player], firsts)
+    tests, cover, output = (tree[fields].tolist() for fields in (TEST, "cover", OUTPUTS[0]))
+    left_child = (2 * np.cumsum(tree["input"] != LEAF) - 1).tolist()
+    result, expected = np.zeros((len(players) + 1, columns.shape[1])), 0.0
+
+    # A path is the cover share of each of its players, and per record a bit for each it strays at.
+    paths = [(0, {}, np.zeros(columns.shape[1], np.int64))]
+    while paths:
+        node, shares, strays = paths.pop()
+        column, is_code, cut, _ = tests[node]
+        if column != LEAF:
+            player = players[column, cut if is_code else None]
+            right = sent_right(columns, *tests[node])
+            bit = np.int64(1 << [*shares, player].index(player))
+            for child, elsewhere in enumerate((right, ~right), start=left_child[node]):
+                share = shares.get(player, 1.0) * cover[child] / cover[node]
+                paths.append((child, shares | {player: share}, strays | elsewhere * bit))
+        elif output[node]:
+            expected += output[node] * cover[node] / cover[0]
+            patterns, position = _patterns(strays, len(shares))
+            values = output[node] * _leaf_values(np.array([*shares.values()]), patterns)
+            for player, by_pattern in zip(shares, values):
+                result[player] += by_pattern.take(position)
+    result[-1] = expected
     return result.T
 
 
-def _describe_edges(tree: np.ndarray, players: Players) -> _Edges:
-    inner = np.flatnonzero(tree["input"] != LEAF)
-    tests = tree[["input", "is_code", "cut"]][inner].tolist()
-    tested = [players[column, cut if is_code else None] for column, is_code, cut in tests]
-    parent = np.r_[0, inner.repeat(2)]
-    player = np.r_[-1, np.array(tested, np.intp).repeat(2)]
+def _patterns(strays: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns to work out, and each record's position among them."""
+    if 2**bits <= len(strays):
+        return np.arange(2**bits), strays
+    return np.unique(strays, return_inverse=True)
 
-    levels, start = [], 1
-    while start < len(tree):
-        levels.append(slice(start, 1 + 2 * inner.searchsorted(start)))
-        start = levels[-1].stop
 
-    previous, ancestor = np.zeros_like(parent), parent
-    for _ in levels:
-        previous = np.where((previous == 0) & (player[ancestor] == player), ancestor, previous)
-        ancestor = parent[ancestor]
+def _leaf_values(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """Per player and pattern, the Shapley value for a leaf whose output is 1."""
+    t, weights = _integration_points(len(shares) // 2 + 1)
+    strayed = (patterns >> np.arange(len(shares))[:, None] & 1).astype(float)
+    if_strays = shares[:, None] * (1 - t)
+    if_follows = if_strays + t
+    reach = np.exp(np.log(if_strays / if_follows).T @ strayed)
+    weights = weights * if_follows.prod(axis=0)
+    gain, loss = (1 - shares[:, None]) * weights / if_follows @ reach, weights / (1 - t) @ reach
+    return gain - strayed * (gain + loss)
 
-    share = tree["cover"] / tree["cover"][parent]
-    on_path = np.zeros_like(parent)
-    for level in levels:
-        share[level] *= share[previous[level]]
-        on_path[level] = on_path[parent[level]] + (previous[level] == 0)
-    reach = tree["cover"] / tree["cover"][0]
-    return _Edges(parent, player, previous, share, reach, levels, on_path.max())
 
-
-def _edge_tables(edges: _Edges) -> tuple[np.ndarray, np.ndarray]:
-    """What an edge multiplies the path weight by, and credits to its player, in each state.
-
-    An edge takes over from the previous edge of its player, so that one's part is taken out.
-    """
-    points, weights = np.polynomial.legendre.leggauss((edges.most_players + 1) // 2)
-    t, share = (points + 1) / 2, edges.share[:, None]
-    strayed, followed = share * (1 - t), share * (1 - t) + t
-    before = followed[edges.previous]
-    factor = np.stack([followed / before, strayed / before, strayed / strayed[edges.previous]], 2)
-    gain = (1 - share) / followed
-    credit = np.stack([gain - gain[edges.previous], -1 / (1 - t) - gain[edges.previous]], 1)
-    return factor, credit * weights / 2
-
-
-def _edge_states(tree: np.ndarray, edges: _Edges, inputs: np.ndarray) -> np.ndarray:
-    """One-hot per edge and record: follows the player so far, strays here, strayed before."""
-    test = tree[edges.parent, None]
-    value = inputs.T[test["input"][:, 0]]
-    right = goes_right(value, test["is_code"], test["cut"]) | np.isnan(value) & test["null_right"]
-    follows = right == (np.arange(len(tree)) % 2 == 0)[:, None]
-    follows[0] = True
-    for level in edges.levels:
-        follows[level] &= follows[edges.previous[level]]
-    before = follows[edges.previous]
-    return np.stack([follows, before & ~follows, ~before], 1).astype(float)
-
-
-def _sweep(
-    edges: _Edges,
-    inner: np.ndarray,
-    output: np.ndarray,
-    factor: np.ndarray,
-    credit: np.ndarray,
-    state: np.ndarray,
-) -> np.ndarray:
-    """Carry path weights down and weighted outputs up; return each edge's gain per record."""
-    weights, first = [np.ones((1, 1, 1))], 0
-    for level in edges.levels:
-        weight = factor[level] @ state[level]
-        weight *= weights[-1][edges.parent[level] - first]
-        weights.append(weight)
-        first = level.start
-
-    gains, from_children = np.zeros_like(state[:, 0]), 0.0
-    for level in reversed(edges.levels):
-        below = weights.pop()
-        below *= output[level, None, None]
-        below[inner[level]] = from_children
-        gains[level] = np.einsum("esr,esr->er", credit[level] @ below, state[level, :2])
-        from_children = below[0::2] + below[1::2]
-    return gains
+@cache
+def _integration_points(count: int) -> tuple[np.ndarray, np.ndarray]:
+    points, weights = np.polynomial.legendre.leggauss(count)
+    return (points + 1) / 2, weights / 2

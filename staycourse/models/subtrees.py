@@ -1,154 +1,214 @@
-"""Finishing trees inside one region, whose rows are few enough for a task.
+"""The Gini split rule, and finishing trees inside one region whose rows are few enough for a task.
 
-Several trees are grown together, a level at a time, so that NumPy works on long arrays. A sample
-is one drawn row in one tree.
+A tally is four counters: the draws of each outcome, and the records drawn at all. The counters are
+as narrow as the region allows and are read together as 64-bit words, so one addition serves all.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from staycourse.models.training_set import NO_FEATURE, Cells
-from staycourse.models.trees import OUTPUTS, blank_nodes, goes_right
+from staycourse.models.trees import OUTPUTS, blank_nodes
 
 # A split must lower the impurity by more than this share of the node's weight.
-MIN_RELATIVE_GAIN = 1e-12
-
-_CLASSES = len(OUTPUTS)
-_NO_SPLIT = -1
+_MIN_RELATIVE_GAIN = 1e-12
 
 # Leaf shares are whole multiples of this, so that sums over trees are exact in any order.
 _SHARE_UNIT = 2.0**-42
 
 
+class Splits(NamedTuple):
+    """The nodes that have a split: its cell, the impurity it removes, and both sides' tallies."""
+
+    node: np.ndarray
+    cell: np.ndarray
+    gain: np.ndarray
+    sides: np.ndarray
+
+
 class Samples(NamedTuple):
-    """The samples that are still on their way down."""
+    """The drawn rows of several trees that are still on their way down."""
 
     node: np.ndarray
     row: np.ndarray
-    label: np.ndarray
-    draws: np.ndarray
-    records: np.ndarray
+    tally: np.ndarray
 
-    def take(self, positions: np.ndarray) -> Samples:
-        return Samples(*(field.take(positions) for field in self))
+    def moved_to(self, node: np.ndarray) -> Samples:
+        """The samples under new node numbers, without those whose number is negative."""
+        kept = np.flatnonzero(node >= 0)
+        return Samples(node.take(kept), self.row.take(kept), self.tally.take(kept, axis=0))
 
 
 @dataclass(frozen=True)
-class SubtreeGrower:
-    """Gini trees on binned rows; ``bins`` has one line per input."""
+class GiniRule:
+    """Chooses splits from histograms of tallies, for nodes of at most ``records`` records."""
 
-    bins: np.ndarray
     cells: Cells
     class_weights: np.ndarray
     min_leaf: int
     features_tried: int
     random_cuts: bool
+    records: int
     random: np.random.Generator
 
-    def grow(self, samples: Samples, trees: int, max_depth: int) -> list[np.ndarray]:
-        """Grow trees whose roots are the nodes 0 to ``trees`` - 1."""
-        levels, owners, tree_of = [], [], np.arange(trees)
-        while len(tree_of):
-            draws, records = _tally(samples.node, len(tree_of), samples)
-            nodes = self._leaves(draws)
-            mixed = np.count_nonzero(draws, axis=0) > 1
-            is_open = mixed & (records >= 2 * self.min_leaf) & (len(levels) < max_depth)
-            cell, gain = self._best_splits(samples, is_open, draws, records)
-            split = cell != _NO_SPLIT
-            nodes["gain"][split] = gain[split]
-            for name in ("input", "is_code", "cut"):
-                nodes[name][split] = getattr(self.cells, name)[cell[split]]
-            levels.append(nodes)
-            owners.append(tree_of)
-            samples = self._pass_down(samples, cell)
-            tree_of = tree_of[split].repeat(2)
-        nodes, owner = np.concatenate(levels), np.concatenate(owners)
-        return [nodes[owner == tree] for tree in range(trees)]
-
-    def _leaves(self, draws: np.ndarray) -> np.ndarray:
-        weights = draws * self.class_weights[:, None]
-        nodes = blank_nodes(draws.shape[1])
-        nodes["cover"] = weights.sum(axis=0)
+    def tallies(self, label: np.ndarray, draws: np.ndarray, records: np.ndarray) -> np.ndarray:
+        """One packed tally for each entry: so many ``draws`` of ``records`` with this label."""
+        counters = np.zeros((len(label), len(OUTPUTS) + 1), self._counter)
+        counters[np.arange(len(label)), label], counters[:, -1] = draws, records
+        return counters.view(np.uint64)
+
+    def counters(self, tallies: np.ndarray) -> np.ndarray:
+        """Packed tallies as rows of four counters."""
+        return tallies.view(self._counter)
+
+    def weights(self, tallies: np.ndarray) -> np.ndarray:
+        """The class-weighted draws of each outcome."""
+        return self.counters(tallies)[..., :-1] * self.class_weights
+
+    def draw_menus(self, count: int) -> np.ndarray:
+        """Random sets of features for nodes to try, each as a mask of the cells."""
+        feature = self.cells.feature
+        lots = self.random.random((count, feature.max() + 1), np.float32).argsort(axis=1)
+        return (lots < self.features_tried).take(feature, axis=1) & (feature != NO_FEATURE)
+
+    def best(self, histograms: np.ndarray, totals: np.ndarray, menus: np.ndarray) -> Splits:
+        """Each node's best split on its menu, given its tally per cell and in all."""
+        filled = np.flatnonzero((histograms[..., -1] != 0) & menus)
+        node = filled // self.cells.count
+        cell = filled - node * self.cells.count
+        # A one-hot feature has one cell, so running sums per feature give one side of any split.
+        run = filled - cell + self.cells.feature.take(cell)
+        side = _running_sums(histograms.reshape(-1, totals.shape[1]).take(filled, axis=0), run)
+        rest = totals.take(node, axis=0) - side
+
+        smaller = np.minimum(self.counters(side)[:, -1], self.counters(rest)[:, -1])
+        options = np.flatnonzero(smaller >= self.min_leaf)
+        if self.random_cuts:
+            starts, lengths = _runs(run.take(options))
+            options = options[starts + self.random.integers(lengths)]
+        purity = sum(self._purity(part.take(options, axis=0)) for part in (side, rest))
+        unsplit, owner = self._purity(totals), node.take(options)
+        best = unsplit + _MIN_RELATIVE_GAIN * self.weights(totals).sum(axis=1)
+        np.maximum.at(best, owner, purity)
+
+        winners = options[purity == best.take(owner)]
+        if self.features_tried <= self.cells.feature.max():
+            winners = self.random.permutation(winners)
+        split, first_winner = np.unique(node[winners], return_index=True)
+        chosen = winners[first_winner]
+        sides = np.stack([side[chosen], rest[chosen]], axis=1)
+        sides = np.where(self.cells.is_code[cell[chosen], None, None], sides[:, ::-1], sides)
+        return Splits(split, cell[chosen], (best - unsplit)[split], sides)
+
+    @cached_property
+    def _counter(self) -> np.dtype:
+        return np.promote_types(np.min_scalar_type(self.records), np.uint16)
+
+    def _purity(self, tallies: np.ndarray) -> np.ndarray:
+        """Weight times (1 - Gini impurity), which a good split raises."""
+        draws, weights = self.counters(tallies).astype(float), np.append(self.class_weights, 0)
+        return (draws * draws) @ weights**2 / (draws @ weights)
+
+
+class SubtreeGrower:
+    """Grows trees on one region's rows, several at once and a level at a time."""
+
+    # Nodes draw their features from this many random menus, which is cheaper than one each.
+    _MENUS = 1024
+
+    def __init__(self, rule: GiniRule, bins: np.ndarray, max_depth: int) -> None:
+        self._rule, self._cells, self._max_depth = rule, rule.cells, max_depth
+        self._row_cells = rule.cells.of(bins)
+        self._menus = rule.draw_menus(self._MENUS)
+
+    def grow(self, samples: Samples, trees: int) -> list[np.ndarray]:
+        """Grow the trees whose roots are the nodes 0 to ``trees`` - 1."""
+        rule = self._rule
+        histograms = self._histograms(samples, trees)
+        totals = histograms[:, self._cells.column == 0].sum(axis=1)
+        levels, owners = [], [np.arange(trees)]
+        open_nodes = np.arange(trees)
+        while len(open_nodes) and len(levels) < self._max_depth:
+            menus = self._menus[rule.random.integers(self._MENUS, size=len(open_nodes))]
+            found = rule.best(histograms, totals[open_nodes], menus)
+            level_order = open_nodes[found.node].argsort()
+            splits = Splits(*(field[level_order] for field in found))
+            parents = open_nodes[splits.node]
+            levels.append(self._cells.with_splits(self._leaves(totals), parents, splits.cell))
+            levels[-1]["gain"][parents] = splits.gain
+            owners.append(owners[-1][parents].repeat(2))
+            totals = splits.sides.reshape(-1, totals.shape[1])
+            open_nodes, samples, histograms = self._descend(splits, totals, samples, histograms)
+        owner = np.concatenate(owners)
+        nodes = np.concatenate([*levels, self._leaves(totals)]).take(owner.argsort(kind="stable"))
+        return np.split(nodes, np.bincount(owner).cumsum()[:-1])
+
+    def _descend(
+        self, splits: Splits, totals: np.ndarray, samples: Samples, histograms: np.ndarray
+    ) -> tuple[np.ndarray, Samples, np.ndarray]:
+        """The children that may split again, with their samples and histograms.
+
+        Only the smaller of two children is counted; the larger is its parent less the smaller.
+        """
+        *draws, records = self._rule.counters(totals).T
+        is_open = (sum(one > 0 for one in draws) > 1) & (records >= 2 * self._rule.min_leaf)
+        smaller = np.arange(0, len(totals), 2) + (records[1::2] < records[::2])
+        derived = smaller[is_open[smaller ^ 1]] ^ 1
+        open_nodes = np.concatenate([derived, smaller[is_open[smaller]]])
+        needed = np.concatenate([open_nodes, derived[~is_open[derived ^ 1]] ^ 1])
+
+        # Where each side of each parent is found among the new histograms.
+        place = np.full(2 * len(histograms), -1)
+        side = 2 * splits.node[needed // 2] + needed % 2
+        place[side] = np.arange(len(needed))
+        cell = np.zeros(len(histograms), np.intp)
+        cell[splits.node] = splits.cell
+        taken = 2 * samples.node + self._go_right(samples, cell)
+
+        counted = samples.moved_to(np.where(place >= len(derived), place, -1).take(taken))
+        children, larger = self._histograms(counted, len(needed)), side[: len(derived)]
+        siblings = children.take(place[larger ^ 1], axis=0)
+        np.subtract(histograms.take(larger // 2, axis=0), siblings, out=children[: len(derived)])
+        moving = samples.moved_to(np.where(place < len(open_nodes), place, -1).take(taken))
+        return open_nodes, moving, children[: len(open_nodes)]
+
+    def _go_right(self, samples: Samples, cell: np.ndarray) -> np.ndarray:
+        cells = self._cells
+        column, low, span = (one[cell].take(samples.node) for one in (cells.column, *cells.right))
+        return self._row_cells.take(samples.row * self._row_cells.shape[1] + column) - low <= span
+
+    def _histograms(self, samples: Samples, nodes: int) -> np.ndarray:
+        slots = self._row_cells.take(samples.row, axis=0).astype(np.intp)
+        slots += (samples.node * self._cells.count)[:, None]
+        sums = np.zeros((nodes * self._cells.count, samples.tally.shape[1]), np.uint64)
+        for word, amounts in zip(sums.T, samples.tally.T):
+            np.add.at(word, slots.ravel(), amounts.repeat(slots.shape[1]))
+        return sums.reshape(nodes, self._cells.count, sums.shape[1])
+
+    def _leaves(self, totals: np.ndarray) -> np.ndarray:
+        weights = self._rule.weights(totals).T
+        nodes = blank_nodes(len(totals))
+        nodes["cover"] = cover = sum(weights)
         for name, weight in zip(OUTPUTS, weights):
-            nodes[name] = np.rint(weight / nodes["cover"] / _SHARE_UNIT) * _SHARE_UNIT
+            nodes[name] = np.rint(weight / cover / _SHARE_UNIT) * _SHARE_UNIT
         return nodes
 
-    def _pass_down(self, samples: Samples, cell: np.ndarray) -> Samples:
-        split = cell != _NO_SPLIT
-        moving = samples.take(np.flatnonzero(split[samples.node]))
-        test = cell[moving.node]
-        value = self.bins.take(self.cells.input[test] * self.bins.shape[1] + moving.row)
-        right = goes_right(value, self.cells.is_code[test], self.cells.bin[test])
-        return moving._replace(node=(2 * np.cumsum(split) - 2)[moving.node] + right)
-
-    def _draw_features(self, is_open: np.ndarray) -> np.ndarray:
-        """Which features each node tries. The spare last line answers for ``NO_FEATURE``."""
-        features = self.cells.feature.max() + 1
-        lots = self.random.random((np.count_nonzero(is_open), features), np.float32)
-        last_in = np.partition(lots, self.features_tried - 1)[:, self.features_tried - 1, None]
-        tried = np.zeros((features + 1, len(is_open)), bool)
-        tried[:NO_FEATURE, is_open] = (lots <= last_in).T
-        return tried
-
-    def _best_splits(
-        self, samples: Samples, is_open: np.ndarray, draws: np.ndarray, records: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best cell among the features it tries, and the impurity that removes."""
-        tried = self._draw_features(is_open)
-        unsplit = self._purity(draws)
-        best = unsplit + MIN_RELATIVE_GAIN * (self.class_weights @ draws)
-        best_cell = np.full(len(is_open), _NO_SPLIT)
-        for input_no, (first, end) in enumerate(zip(self.cells.first, self.cells.first[1:])):
-            is_code = self.cells.is_code[first]
-            asking = tried[self.cells.feature[first : end if is_code else first + 1]].any(axis=0)
-            if not asking.any():
-                continue
-            node, position, side, side_records = self._histogram(samples, asking, input_no)
-            if not is_code:
-                side, side_records = _up_to(side, node), _up_to(side_records, node)
-            allowed = np.minimum(side_records, records[node] - side_records) >= self.min_leaf
-            if is_code:
-                allowed &= tried[self.cells.feature[first + position], node]
-            options = np.flatnonzero(allowed)
-            if self.random_cuts and not is_code:
-                _, starts, counts = np.unique(node[options], return_index=True, return_counts=True)
-                options = options[starts + self.random.integers(counts)]
-            node, side = node[options], side.take(options, axis=1)
-            purity = self._purity(side) + self._purity(draws.take(node, axis=1) - side)
-            np.maximum.at(best, node, purity)
-            winners = np.flatnonzero(purity == best[node])
-            best_cell[node[winners]] = first + position[options[winners]]
-        return best_cell, best - unsplit
-
-    def _histogram(self, samples: Samples, asking: np.ndarray, input_no: int) -> tuple:
-        """Node, bin, class draws and records of the non-empty bins of the asking nodes."""
-        nodes = np.flatnonzero(asking)
-        width = self.cells.first[input_no + 1] - self.cells.first[input_no]
-        inside = samples.take(np.flatnonzero(asking[samples.node]))
-        slot = ((np.cumsum(asking) - 1) * width)[inside.node] + self.bins[input_no].take(inside.row)
-        draws, records = _tally(slot, len(nodes) * width, inside)
-        filled = np.flatnonzero(records > 0)
-        node, position = np.divmod(filled, width)
-        return nodes[node], position, draws.take(filled, axis=1), records[filled]
-
-    def _purity(self, draws: np.ndarray) -> np.ndarray:
-        """Weight times (1 - Gini impurity), which a good split raises."""
-        return self.class_weights**2 @ (draws * draws) / (self.class_weights @ draws)
-
 
-def _tally(slot: np.ndarray, slots: int, samples: Samples) -> tuple[np.ndarray, np.ndarray]:
-    """Draws per class and slot, and records per slot."""
-    draws = np.bincount(samples.label * slots + slot, samples.draws, _CLASSES * slots)
-    return draws.reshape(_CLASSES, slots), np.bincount(slot, samples.records, slots)
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and how long it is."""
+    is_border = np.ones(len(keys) + 1, bool)
+    is_border[1:-1] = keys[1:] != keys[:-1]
+    borders = np.flatnonzero(is_border)
+    return borders[:-1], borders[1:] - borders[:-1]
 
 
-def _up_to(amounts: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Running sums along the last axis that start afresh with every node."""
-    running = amounts.cumsum(axis=-1)
-    starts = np.flatnonzero(np.diff(node, prepend=-1))
-    earlier = running[..., starts] - amounts[..., starts]
-    return running - earlier.repeat(np.diff(starts, append=len(node)), axis=-1)
+def _running_sums(amounts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Running sums that start afresh with every run of equal keys."""
+    starts, lengths = _runs(keys)
+    running = amounts.cumsum(axis=0)
+    return running - (running - amounts).take(starts, axis=0).repeat(lengths, axis=0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,93 +11,107 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.cluster import materialize
+from staycourse.cluster import in_busy_tasks, materialize
 from staycourse.functions.features import outcome_index
-from staycourse.models.trees import matrix_from_arrow, matrix_to_arrow
-from staycourse.operators.components import Moments
 from staycourse.operators.encoding import Encoder, Feature, TrainingCounts
+from staycourse.operators.matrices import matrix_from_arrow, matrix_to_arrow
 from staycourse.operators.records import labelled
-from staycourse.operators.sampling import outcome_counts
 from staycourse.shipping import ship_package
 
-# No task is given more distinct binned rows (about 100 bytes each) than this to learn from.
-TASK_ROWS = 65_536
-
 NO_FEATURE = -1
 
 
 class BinnedRows(NamedTuple):
-    """Distinct rows of ``bins`` and ``label``, with the number of ``copies`` and a random ``tag``."""
+    """Distinct rows of ``bins`` and ``label``, with their ``copies`` and a random ``tag``."""
 
     rows: DataFrame
     count: int
 
 
 class Cells(NamedTuple):
-    """The bins of all inputs, laid end to end. A cell with a ``feature`` is a possible split."""
+    """The bins of the inputs that a tree may read, laid end to end, one entry per bin.
+
+    A cell with a ``feature`` is a possible split. ``column`` numbers the inputs that are present.
+    """
 
-    first: np.ndarray  # per input its first cell, and the number of cells last
     input: np.ndarray
     bin: np.ndarray
     is_code: np.ndarray
     cut: np.ndarray
     feature: np.ndarray
+    column: np.ndarray
+
+    @property
+    def count(self) -> int:
+        """The number of cells."""
+        return len(self.input)
+
+    @property
+    def right(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per split ``low`` and ``span``: a cell goes right if ``cell - low <= span``, unsigned."""
+        low = np.arange(self.count) + ~self.is_code
+        return low.astype(np.uint16), np.where(self.is_code, 0, self.count).astype(np.uint16)
+
+    def of(self, bins: np.ndarray) -> np.ndarray:
+        """For rows of bins, the cell that each falls into in every column."""
+        first = np.flatnonzero(self.bin == 0)
+        return (bins.take(self.input[first], axis=1) + first).astype(np.uint16)
+
+    def with_splits(self, nodes: np.ndarray, inner: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """Tree nodes, the ``inner`` ones filled in with the tests of the given cells."""
+        for name in ("input", "is_code", "cut"):
+            nodes[name][inner] = getattr(self, name)[cell]
+        return nodes
 
 
 class TrainingSet:
     """Labelled records with the preprocessing fitted on them.
 
-    Each derived form is computed once, even when several fits ask for it at the same time.
+    ``counts`` may come from a scan that served several sets; this one is number ``set_no`` there.
     """
 
-    def __init__(self, records: DataFrame, encoder: Encoder | None = None) -> None:
+    def __init__(
+        self, records: DataFrame, counts: TrainingCounts | None = None, set_no: int = 0
+    ) -> None:
+        counts = counts or TrainingCounts(records)
         self.records = labelled(records).withColumn("label", outcome_index())
-        self.encoder = encoder or Encoder.fit(records)
-        self._known: dict[str, object] = {}
-        self._lock = threading.Lock()
+        self.encoder: Encoder = counts.encoders[set_no]
+        self.class_counts = np.array(counts.class_counts[set_no])
+        self._binned: BinnedRows | None = None
+        self._binning = threading.Lock()
 
     @property
-    def class_counts(self) -> np.ndarray:
-        """The number of records of each outcome."""
-        return self._once("class_counts", lambda: np.array(outcome_counts(self.records)))
+    def size(self) -> int:
+        """The number of records."""
+        return int(self.class_counts.sum())
 
     @property
     def class_weights(self) -> np.ndarray:
         """The weight per outcome that makes the outcomes that occur count equally."""
-        counts = self.class_counts
-        if np.count_nonzero(counts) < 2:
+        occurring = np.count_nonzero(self.class_counts)
+        if occurring < 2:
             raise ValueError("a model needs training records of at least two outcomes")
-        return counts.sum() / (np.count_nonzero(counts) * np.maximum(counts, 1))
-
-    @property
-    def moments(self) -> Moments:
-        """Mean and deviation of every encoded feature."""
-        return self._once("moments", lambda: Moments.measure(self.encoded(), self.encoder.features))
+        return self.size / (occurring * np.maximum(self.class_counts, 1))
 
     @property
     def binned(self) -> BinnedRows:
-        """The records as trees see them. Equal rows are merged, however many there are."""
-        return self._once("binned", self._bin)
-
-    def encoded(self) -> DataFrame:
-        """The ``label`` and ``inputs`` of every record."""
-        return self.encoder.encode(self.records, ["label"])
+        """The records as trees see them, computed once for all fits. Equal rows are merged."""
+        with self._binning:
+            self._binned = self._binned or self._bin()
+        return self._binned
 
     def cells(self, features: Sequence[Feature]) -> Cells:
         """The layout of the bins, offering splits on the given features only."""
         number = {(one.input_no, one.level): index for index, one in enumerate(features)}
-        coded = len(self.encoder.categories)
-        cells = [
-            (input_no, level, True, float(level), number.get((input_no, level), NO_FEATURE))
-            for input_no, coding in enumerate(self.encoder.categories)
-            for level in range(len(coding.codes) + 1)
-        ]
-        for input_no, scaling in enumerate(self.encoder.numbers, start=coded):
-            ends = [*scaling.encoded_bin_ends(), np.inf]
-            feature = number.get((input_no, None), NO_FEATURE)
-            cells += [(input_no, position, False, end, feature) for position, end in enumerate(ends)]
-        inputs, *others = map(np.array, zip(*cells))
-        return Cells(np.cumsum([0, *np.bincount(inputs)]), inputs, *others)
+        cells = []
+        for column, input_no in enumerate(sorted({one.input_no for one in features})):
+            coding = self.encoder.codings[input_no]
+            is_code = input_no < len(self.encoder.categories)
+            cuts = range(len(coding.codes) + 1) if is_code else [*coding.encoded_bin_ends(), np.inf]
+            for position, cut in enumerate(cuts):
+                feature = number.get((input_no, position if is_code else None), NO_FEATURE)
+                cells.append((input_no, position, is_code, float(cut), feature, column))
+        return Cells(*map(np.array, zip(*cells)))
 
     def _bin(self) -> BinnedRows:
         ship_package(self.records.sparkSession)
@@ -111,20 +125,15 @@ class TrainingSet:
                 packed = matrix_to_arrow(np.column_stack(bins).astype(np.int16))
                 yield pa.record_batch({"label": batch["label"], "bins": packed})
 
-        rows = materialize(
-            self.encoded()
+        merged = (
+            self.encoder.encode(self.records, ["label"])
             .mapInArrow(to_bins, "label int, bins array<smallint>")
             .groupBy("label", "bins")
             .agg(F.count("*").alias("copies"), F.xxhash64("label", "bins").alias("tag"))
         )
+        rows = materialize(in_busy_tasks(merged, self.size))
         return BinnedRows(rows, rows.count())
 
-    def _once(self, name: str, compute: Callable):
-        with self._lock:
-            if name not in self._known:
-                self._known[name] = compute()
-            return self._known[name]
-
 
 def training_sets(
     records: DataFrame, part: str, sets: Sequence[Collection[int]]
@@ -132,4 +141,4 @@ def training_sets(
     """One training set per collection of parts, each with preprocessing fitted on it alone."""
     counts = TrainingCounts(records, part=part, sets=sets)
     members = (records.where(F.col(part).isin(*parts)) for parts in sets)
-    return list(map(TrainingSet, members, counts.encoders)), counts
+    return [TrainingSet(rows, counts, no) for no, rows in enumerate(members)], counts

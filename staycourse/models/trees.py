@@ -1,7 +1,8 @@
 """One decision tree as a task sees it, and as a table row stores it.
 
 A tree is an array of nodes in level order, so it needs no child pointers: the children of the
-i-th inner node are at 2i + 1 and 2i + 2. In a table, each node field is an array column.
+i-th inner node are at 2i + 1 and 2i + 2. In a table, each node field is an array column. Functions
+of a tree take the records as ``columns``: a matrix with one line per input.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _FIELDS = (
     *[(name, "f8", "double") for name in OUTPUTS],
 )
 NODE = np.dtype([(name, kind) for name, kind, _ in _FIELDS], align=True)
+TEST = ["input", "is_code", "cut", "null_right"]
 TREE_SCHEMA = ", ".join(f"{name} array<{kind}>" for name, _, kind in _FIELDS)
 
 
@@ -39,7 +41,7 @@ def blank_nodes(count: int) -> np.ndarray:
 
 def trees_to_arrow(trees: Sequence[np.ndarray], **keys: pa.Array) -> pa.RecordBatch:
     """One row per tree, after the given key columns."""
-    nodes = np.concatenate([blank_nodes(0), *trees])
+    nodes = np.concatenate([blank_nodes(0), *trees], dtype=NODE)
     offsets = pa.array(np.cumsum([0, *map(len, trees)]), pa.int32())
     fields = {name: pa.ListArray.from_arrays(offsets, nodes[name].copy()) for name in NODE.names}
     return pa.record_batch(keys | fields)
@@ -47,49 +49,32 @@ def trees_to_arrow(trees: Sequence[np.ndarray], **keys: pa.Array) -> pa.RecordBa
 
 def trees_from_arrow(table: pa.Table) -> Iterator[np.ndarray]:
     """The trees of a table, row by row."""
-    for row in range(table.num_rows):
-        nodes = blank_nodes(len(table["input"][row]))
+    for batch in table.to_batches():
+        ends = batch["input"].value_lengths().to_numpy().cumsum()
+        nodes = blank_nodes(ends.max(initial=0))
         for name in NODE.names:
-            nodes[name] = table[name][row].values.to_numpy(zero_copy_only=False)
-        yield nodes
-
-
-def matrix_from_arrow(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix; null becomes NaN."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-def matrix_to_arrow(matrix: np.ndarray) -> pa.ListArray:
-    """A matrix as a column with one array per row."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+            nodes[name] = batch[name].flatten().to_numpy(zero_copy_only=False)
+        yield from np.split(nodes, ends)[:-1]
 
 
 def goes_right(value: np.ndarray, is_code: np.ndarray, cut: np.ndarray) -> np.ndarray:
     """The split rule for known values."""
-    return np.where(is_code, value == cut, value > cut)
+    return is_code & (value == cut) | ~is_code & (value > cut)
 
 
-def leaf_outputs(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The outputs of the leaf that each row of ``inputs`` reaches."""
-    column, is_code, cut = tree["input"].astype(np.intp), tree["is_code"], tree["cut"]
-    inner = column != LEAF
-    left = 2 * np.cumsum(inner) - 1
-    nulls_matter = tree["null_right"].any()
+def sent_right(
+    columns: np.ndarray, column: int, is_code: bool, cut: float, null_right: bool
+) -> np.ndarray:
+    """Which records one node's test sends right."""
+    right = columns[column] == cut if is_code else columns[column] > cut
+    return right | np.isnan(columns[column]) if null_right else right
 
-    reached = np.zeros(len(inputs), np.intp)
-    moving = np.flatnonzero(inner[reached])
-    while len(moving):
-        node = reached[moving]
-        value = inputs.take(moving * inputs.shape[1] + column[node])
-        right = goes_right(value, is_code[node], cut[node])
-        if nulls_matter:
-            right |= np.isnan(value) & tree["null_right"][node]
-        reached[moving] = node = left[node] + right
-        moving = moving[inner[node]]
-    return np.column_stack([tree[name] for name in OUTPUTS]).take(reached, axis=0)
+
+def leaf_outputs(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """One row per record with the outputs of the leaf that it reaches."""
+    find_leaves = _by_testing_all if len(tree) <= np.iinfo(np.uint8).max else _by_walking
+    outputs = np.column_stack([tree[name] for name in OUTPUTS])
+    return outputs.take(find_leaves(tree, columns), axis=0)
 
 
 def hung_under(tree: np.ndarray, split: dict) -> np.ndarray:
@@ -101,3 +86,32 @@ def hung_under(tree: np.ndarray, split: dict) -> np.ndarray:
     sibling["cover"] = parent["cover"] - tree["cover"][0]
     children = [sibling, tree[:1]] if split["went_right"] else [tree[:1], sibling]
     return np.concatenate([parent, *children, tree[1:]])
+
+
+def _by_testing_all(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """In a small tree, testing whole columns at every node beats following each record."""
+    reached = list(np.arange(len(tree), dtype=np.uint8))
+    inner = np.flatnonzero(tree["input"] != LEAF)[::-1]
+    for node, test in zip(inner, tree[TEST][inner].tolist()):
+        right, if_right, if_left = sent_right(columns, *test), reached.pop(), reached.pop()
+        reached[node] = if_left ^ right.view(np.uint8) * (if_left ^ if_right)
+    return np.broadcast_to(reached[0], columns.shape[1])
+
+
+def _by_walking(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    records = columns.shape[1]
+    is_code, cut, null_right = (tree[name].copy() for name in ("is_code", "cut", "null_right"))
+    start, inner = tree["input"].astype(np.intp) * records, tree["input"] != LEAF
+    left, nulls_matter = 2 * np.cumsum(inner) - 1, null_right.any()
+
+    reached = np.empty(records, np.intp)
+    moving, node = np.arange(records), np.zeros(records, np.intp)
+    while len(moving):
+        value = columns.take(start.take(node) + moving)
+        right = goes_right(value, is_code.take(node), cut.take(node))
+        if nulls_matter:
+            right |= np.isnan(value) & null_right.take(node)
+        reached[moving] = node = left.take(node) + right
+        unfinished = np.flatnonzero(inner.take(node))
+        moving, node = moving.take(unfinished), node.take(unfinished)
+    return reached

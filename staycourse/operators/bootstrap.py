@@ -49,7 +49,7 @@ def confidence_intervals(
         .groupBy("prediction_rule")
         .applyInPandas(resample, "resample long, actual string, predicted string, students long")
         .groupBy("resample")
-        .agg(*measures.tally(F.col("actual"), F.col("predicted"), "students"))
+        .agg(*measures.tally("actual", "predicted", "students"))
         .select("resample", *measures.named(*names))
         .unpivot("resample", list(names), "metric", "value")
     )

@@ -8,9 +8,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.functions.arithmetic import add_up, flag
 from staycourse.functions.decisions import is_dropout
-from staycourse.operators.frames import attach
+from staycourse.operators.frames import with_group_figures
 from staycourse.operators.quantiles import quantile, ranked_values
 
 # A score this close to a band edge counts as lying on it, and so in the lower band.
@@ -30,6 +29,12 @@ def brier_score(forecast: str) -> Column:
     return F.sum(dropouts * (1 - p) * (1 - p) + (students - dropouts) * p * p) / F.sum(students)
 
 
+def brier_change() -> list[Column]:
+    """Aggregates over calibrated score counts: the Brier score before and after."""
+    before, after = brier_score("score"), brier_score("calibrated")
+    return [before.alias("brier_before"), after.alias("brier_after")]
+
+
 def reliability_bands(scores: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
     """Predicted against observed dropout rate in equally filled bands of each group.
 
@@ -39,13 +44,12 @@ def reliability_bands(scores: DataFrame, by: Sequence[str] = (), bands: int = 10
     counts = score_counts(scores, by).withColumns(
         {"value": F.col("score"), "rows": F.col("students")}
     )
-    ranked = ranked_values(counts, by)
-    inner = {f"edge_{edge}": quantile(edge / bands) for edge in range(1, bands)}
-    edges = ranked.groupBy(*by).agg(*[edge.alias(name) for name, edge in inner.items()])
-    band = add_up(flag(F.col("score") - F.col(name) > _EDGE_TOLERANCE) for name in inner)
+    edges = {f"edge_{edge}": quantile(edge / bands) for edge in range(1, bands)}
+    figures = [edge.alias(name) for name, edge in edges.items()]
+    band = F.expr(" + ".join(f"int(score - {name} > {_EDGE_TOLERANCE})" for name in edges))
     students, dropouts = F.sum("students"), F.sum("dropouts")
     return (
-        attach(ranked, edges, by)
+        with_group_figures(ranked_values(counts, by), by, *figures)
         .withColumn("bin_no", band)
         .groupBy(*by, "bin_no")
         .agg(

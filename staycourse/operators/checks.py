@@ -6,6 +6,7 @@ Checks report rather than raise. A ``*_offences`` function lists each ``record_i
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -73,10 +74,8 @@ def count_report(offences: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def partition_offences(stored: Mapping[str, DataFrame], lost: DataFrame) -> DataFrame:
     """Ids that repeat within a dataset, occur in several, or are among the ``lost`` records."""
-    ids = stack(rows.select("record_id", F.lit(name).alias("home")) for name, rows in stored.items())
-    copies = ids.groupBy("record_id").agg(
-        *[F.count_if(F.col("home") == name).alias(name) for name in stored]
-    )
+    per_home = [F.count_if(F.col("home") == name).alias(name) for name in stored]
+    copies = _pooled(stored, "record_id").groupBy("record_id").agg(*per_home)
     found = _offences(
         copies,
         repeated_ids=add_up(F.greatest(F.col(name) - 1, F.lit(0)) for name in stored),
@@ -99,7 +98,7 @@ def partition_report(stored: Mapping[str, DataFrame], offences: DataFrame) -> Da
         gaps = [F.abs(F.avg(F.when(F.col("home") == name, one)) - F.avg(one)) for one in indicators]
         return F.greatest(*gaps).alias(f"{name}_share_drift")
 
-    both = stack(rows.select("outcome", F.lit(name).alias("home")) for name, rows in stored.items())
+    both = _pooled(stored, "outcome")
     return stack(
         [
             count_report(offences, ["repeated_ids", "shared_ids", "lost_ids"]),
@@ -114,6 +113,11 @@ def selected_columns_match(table: DataFrame, names: Sequence[str]) -> bool:
     return len(set(names)) == len(names) and table.columns == ["record_id", *names, "outcome"]
 
 
+def not_finite(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows in which one of the named numbers is null, NaN or infinite."""
+    return table.where(F.exists(F.array(*names), lambda value: ~holds(F.abs(value) < math.inf)))
+
+
 def probability_offences(scores: DataFrame) -> DataFrame:
     """Rows whose probabilities are invalid, or valid but do not add up to 1."""
     valid = holds(has_probabilities())
@@ -147,10 +151,10 @@ def decision_offences(predictions: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def rank_report(predictions: DataFrame) -> DataFrame:
+def rank_report(ranked: DataFrame, rank: str = "risk_rank") -> DataFrame:
     """How many of the numbers 1 to n are absent from the n stored ranks."""
-    sized = attach(predictions, predictions.agg(F.count("*").alias("rows")))
-    in_range = F.when(F.col("risk_rank").between(1, F.col("rows")), F.col("risk_rank"))
+    sized = attach(ranked, ranked.agg(F.count("*").alias("rows")))
+    in_range = F.when(F.col(rank).between(1, F.col("rows")), F.col(rank))
     missing = sized.agg((F.count("*") - F.count_distinct(in_range)).alias("missing_ranks"))
     return _as_report(missing, F.col("observed") == 0)
 
@@ -256,6 +260,10 @@ def checked_and_failed(verdicts: DataFrame) -> tuple[int, int]:
     return tuple(verdicts.agg(F.count("*"), F.count_if(~F.col("ok"))).first())
 
 
+def _pooled(datasets: Mapping[str, DataFrame], column: str) -> DataFrame:
+    return stack(rows.select(column, F.lit(name).alias("home")) for name, rows in datasets.items())
+
+
 def _verdicts(items: DataFrame, ok: Column) -> DataFrame:
     return items.select(holds(ok).alias("ok"))
 

@@ -56,7 +56,7 @@ def confusion_counts(scores: DataFrame, threshold: float = policy.ALERT_THRESHOL
         product(rules, OUTCOMES, OUTCOMES),
         "prediction_rule string, actual string, predicted string",
     )
-    return cells.join(counts, cell, "left").fillna(0, ["students"])
+    return cells.join(F.broadcast(counts), cell, "left").fillna(0, ["students"])
 
 
 def rule_measures(confusion: DataFrame, names: Sequence[str] = PANEL_MEASURES) -> DataFrame:
@@ -112,8 +112,8 @@ def alert_quality(
         F.avg(squared_error(F.col("p_dropout"), dropout)).alias("brier_score"),
     )
     areas = roc_areas(dropout_against_rest(scores, by), by)
-    return attach(rates, areas.select(*by, F.col("auc").alias("dropout_auc")), by)
+    return rates.join(areas.selectExpr(*by, "auc AS dropout_auc"), list(by))
 
 
 def _tally_cells() -> list[Column]:
-    return measures.tally(F.col("actual"), F.col("predicted"), "students")
+    return measures.tally("actual", "predicted", "students")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.cluster import broadcast_if_small, materialize
-from staycourse.operators.frames import literal_frame
+from staycourse.cluster import materialize
+from staycourse.operators.frames import join_uneven, literal_frame
 from staycourse.operators.ordering import with_running_totals
 
 
@@ -35,28 +34,27 @@ def spearman(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     mirrored = squares.selectExpr("b AS a", "a AS b", "squares AS partner_squares")
     pairs = literal_frame(
         frame.sparkSession,
-        [(a, b, min(a, b), max(a, b), columns[a], columns[b]) for a in numbered for b in numbered],
-        "a int, b int, low int, high int, column_a string, column_b string",
+        [(a, b, columns[a], columns[b]) for a in numbered for b in numbered],
+        "a int, b int, column_a string, column_b string",
     )
-    covariation = F.when(F.col("a") == F.col("b"), F.col("squares")).otherwise(F.col("products"))
-    rho = F.try_divide(covariation, F.sqrt(F.col("squares") * F.col("partner_squares")))
-    return (
-        pairs.join(squares, ["a", "b"], "left")
-        .join(mirrored, ["a", "b"], "left")
-        .join(_rank_products(values, ranks, numbered), ["low", "high"], "left")
-        .fillna(0, ["pair_rows"])
-        .select("column_a", "column_b", "pair_rows", rho.alias("rho"))
+    for per_pair in (squares, mirrored, _rank_products(values, ranks, numbered)):
+        pairs = pairs.join(F.broadcast(per_pair), ["a", "b"], "left")
+    return pairs.selectExpr(
+        "column_a",
+        "column_b",
+        "coalesce(pair_rows, 0) AS pair_rows",
+        "try_divide(IF(a = b, squares, products), sqrt(squares * partner_squares)) AS rho",
     )
 
 
 def _centred_ranks(values: DataFrame, numbered: range) -> DataFrame:
-    """Per column ``a`` and value: for every partner, its count and its mean rank less the middle."""
+    """Per column ``a``, value and partner: its count, and its mean rank less the middle one."""
     partners = [f"with_{b}" for b in numbered]
     cells = values.select("*", F.posexplode(F.array(*values.columns)).alias("a", "value"))
     counts = (
         cells.where(F.col("value").isNotNull())
         .groupBy("a", "value")
-        .agg(*[F.count(f"value_{b}").alias(partners[b]) for b in numbered])
+        .agg(*[F.expr(f"count(value_{b}) AS {partners[b]}") for b in numbered])
     )
     centred = ", ".join(f"{name}_upto - ({name} + {name}_total) / 2" for name in partners)
     return with_running_totals(counts, partners, ["value"], ["a"]).selectExpr(
@@ -69,15 +67,14 @@ def _rank_products(values: DataFrame, ranks: DataFrame, numbered: range) -> Data
     sizes = dict(ranks.groupBy("a").count().collect())
     # Columns that need a shuffle join come first, while the rows are still narrow.
     for a in sorted(numbered, key=lambda column: -sizes.get(column, 0)):
-        lookup = ranks.where(f"a = {a}").selectExpr(f"value AS value_{a}", f"ranks AS ranks_{a}")
-        values = values.join(broadcast_if_small(lookup, sizes.get(a, 0)), f"value_{a}", "left")
-    pairs = list(combinations(numbered, 2))
-    products = ", ".join(f"ranks_{a}[{b}] * ranks_{b}[{a}]" for a, b in pairs)
-    sums = (
-        values.selectExpr(f"posexplode(array({products})) AS (pair, product)")
-        .groupBy("pair")
-        .agg(F.sum("product").alias("products"))
+        own = [f"value AS value_{a}", f"ranks AS ranks_{a}", f"counts[{a}] AS uses_{a}"]
+        lookup = ranks.where(f"a = {a}").selectExpr(*own)
+        values = join_uneven(values, lookup, [f"value_{a}"], f"uses_{a}", sizes.get(a, 0))
+    every_rank = ", ".join(f"ranks_{a}" for a in numbered)
+    sums = ", ".join(f"sum(get(own, {b}) * get(ranks_{b}, a))" for b in numbered)
+    return (
+        values.selectExpr("*", f"posexplode(array({every_rank})) AS (a, own)")
+        .groupBy("a")
+        .agg(F.expr(f"array({sums}) AS sums"))
+        .selectExpr("a", "posexplode(sums) AS (b, products)")
     )
-    members = [(number, *pair) for number, pair in enumerate(pairs)]
-    named = literal_frame(values.sparkSession, members, "pair int, low int, high int")
-    return sums.join(named, "pair")

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.cluster import BROADCAST_ROWS, materialize
+from staycourse.cluster import broadcast_if_small, materialize
 from staycourse.functions.decisions import is_dropout
-from staycourse.operators.frames import attach
-from staycourse.operators.ordering import with_running_totals
+from staycourse.operators.ordering import ordered_pairs, with_running_totals
 from staycourse.schema import OUTCOMES, PROBABILITIES
 
 # The sketched area cuts the positives' scores into 2 ** 9 bands, placed with a rank error of 1e-4.
@@ -25,15 +24,12 @@ _SKETCH_ACCURACY = 10_000
 
 def one_against_rest(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each record once per ``outcome``: its ``score`` for it and whether it is a ``positive``."""
-    views = [
-        F.struct(
-            F.lit(outcome).alias("outcome"),
-            F.col(probability).alias("score"),
-            (F.col("outcome") == outcome).alias("positive"),
-        )
-        for outcome, probability in zip(OUTCOMES, PROBABILITIES)
-    ]
-    return scores.select(*by, F.inline(F.array(*views)))
+    renamed = [f"{probability} AS {name}" for probability, name in zip(PROBABILITIES, OUTCOMES)]
+    return (
+        scores.selectExpr(*by, "outcome AS actual", *renamed)
+        .unpivot([*by, "actual"], None, "outcome", "score")
+        .selectExpr(*by, "outcome", "score", "actual = outcome AS positive")
+    )
 
 
 def dropout_against_rest(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,16 +45,16 @@ def score_steps(binary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_areas(binary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group the exact chance that a positive outscores a negative, ties counting half."""
-    return _areas(score_steps(binary, by), by)
+    counts = binary.groupBy(*by, "score").agg(*_class_counts())
+    return _as_areas(ordered_pairs(counts, "negatives", "positives", ["score"], by), by)
 
 
 def mean_roc_areas(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The defined one-against-rest areas of each group, averaged plainly and by true counts."""
     areas = roc_areas(one_against_rest(scores, by), [*by, "outcome"])
-    weight = F.when(F.col("auc").isNotNull(), F.col("positives"))
     return areas.groupBy(*by).agg(
-        F.avg("auc").alias("roc_auc_macro"),
-        (F.sum(F.col("auc") * weight) / F.sum(weight)).alias("roc_auc_weighted"),
+        F.expr("avg(auc) AS roc_auc_macro"),
+        F.expr("sum(auc * positives) / sum(nvl2(auc, positives, NULL)) AS roc_auc_weighted"),
     )
 
 
@@ -73,11 +69,10 @@ def sketched_roc_areas(binary: DataFrame, by: Sequence[str]) -> DataFrame:
     shares = ", ".join(f"{edge / bands}D" for edge in range(1, bands))
     sketch = f"percentile_approx(IF(positive, score, NULL), array({shares}), {_SKETCH_ACCURACY})"
     edges = materialize(binary.groupBy(*by).agg(F.expr(sketch).alias("edges")))
-    if edges.count() * bands <= BROADCAST_ROWS:
-        edges = F.broadcast(edges)
+    edges = broadcast_if_small(edges, edges.count() * bands)
 
     # A binary search for the number of edges below the score.
-    located = attach(binary, edges, by).withColumn("below", F.lit(0))
+    located = binary.join(edges, list(by)).withColumn("below", F.lit(0))
     for bit in reversed(range(_BAND_BITS)):
         step = f"IF(get(edges, below + {2**bit - 1}) < score, {2**bit}, 0)"
         located = located.withColumn("below", F.expr(f"below + {step}"))
@@ -93,7 +88,7 @@ def roc_points(scores: DataFrame) -> DataFrame:
     by = ["outcome"]
     steps = score_steps(one_against_rest(scores), by)
     areas = _areas(steps, by).select(*by, "auc")
-    return attach(steps, F.broadcast(areas), by).select(
+    return steps.join(F.broadcast(areas), by).select(
         "outcome",
         F.col("points_upto").alias("point_no"),
         "score",
@@ -127,16 +122,18 @@ def precision_recall_points(
 
 
 def _class_counts() -> list[Column]:
-    positive = F.col("positive")
-    return [F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")]
+    return [F.expr("count_if(positive) AS positives"), F.expr("count_if(!positive) AS negatives")]
 
 
 def _areas(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    # In doubles: the number of pairs outgrows a bigint from a few billion records on.
-    won = F.sum(F.col("negatives") * (F.col("positives_upto") - F.col("positives") / 2))
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    return steps.groupBy(*by).agg(
-        positives.alias("positives"),
-        negatives.alias("negatives"),
-        F.try_divide(won, positives.cast("double") * negatives).alias("auc"),
+    sums = steps.groupBy(*by).agg(
+        F.expr("sum(positives) AS positives"),
+        F.expr("sum(negatives) AS negatives"),
+        F.expr("sum(negatives * (positives_upto - positives / 2)) AS pairs"),
     )
+    return _as_areas(sums, by)
+
+
+def _as_areas(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    area = "try_divide(pairs, double(positives) * negatives) AS auc"
+    return sums.selectExpr(*by, "positives", "negatives", area)

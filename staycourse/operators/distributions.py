@@ -8,9 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.cluster import broadcast_if_small, materialize
+from staycourse.cluster import materialize
 from staycourse.functions.arithmetic import total_where
-from staycourse.operators.frames import attach, long_form, one_row_each, stack
+from staycourse.operators.frames import (
+    join_uneven,
+    long_form,
+    one_row_each,
+    stack,
+    with_group_figures,
+)
 from staycourse.operators.ordering import with_running_totals
 from staycourse.operators.quantiles import quartiles, ranked_values, value_counts
 from staycourse.schema import STUDENT_ROLES, ColumnRoles
@@ -30,7 +36,7 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     means = ranked.groupBy(*by).agg(F.try_divide(F.sum(value * known), F.sum(known)).alias("mean"))
     squares = F.sum((value - F.col("mean")) ** 2 * known)
     summary = (
-        attach(ranked, F.broadcast(means), by)
+        ranked.join(F.broadcast(means), by)
         .groupBy(*by)
         .agg(
             F.sum(known).alias("n"),
@@ -50,7 +56,7 @@ def outlier_fences(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     fences = ranked.groupBy(*by).agg(*_five_numbers()).withColumns(_fences())
     flagged = total_where(_is_outlier(F.col("value")), "rows")
     review = (
-        attach(ranked, F.broadcast(fences), by)
+        ranked.join(F.broadcast(fences), by)
         .groupBy(*fences.columns)
         .agg(flagged.alias("flag_count"), (flagged / F.sum("rows")).alias("flag_share"))
     )
@@ -65,25 +71,27 @@ def sketched_outlier_fences(
     Only sketches are shuffled, so a group of any size is fine. They are stored before counting,
     because a sketch merged again in another order may answer slightly differently.
     """
+    accuracy = math.ceil(1 / rank_error)
     sketches = [
-        f"named_struct('n', count(`{name}`), 'minimum', double(min(`{name}`)),"
-        f" 'maximum', double(max(`{name}`)), 'quartiles', percentile_approx(double(`{name}`),"
-        f" array(0.25, 0.5, 0.75), {math.ceil(1 / rank_error)})) AS `{name}`"
+        f"named_struct('column_name', '{name}', 'n', count(`{name}`), 'minimum', min(`{name}`),"
+        f" 'maximum', max(`{name}`), 'quartiles', percentile_approx(`{name}`,"
+        f" array(0.25, 0.5, 0.75), {accuracy}))"
         for name in columns
     ]
-    wide = frame.groupBy(*by).agg(*map(F.expr, sketches))
+    values = frame.selectExpr(*by, *[f"double(`{name}`) AS `{name}`" for name in columns])
     picked = {name: F.col("quartiles")[i] for i, name in enumerate(["q1", "median", "q3"])}
     fences = materialize(
-        wide.unpivot(list(by), None, "column_name", "sketch")
-        .select(*by, "column_name", "sketch.*")
-        .where(F.col("n") > 0)
+        values.groupBy(*by)
+        .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
+        .selectExpr(*by, "inline(sketches)")
+        .where("n > 0")
         .withColumns(picked)
         .withColumns(_fences())
         .drop("quartiles")
     )
-    key = [*by, "column_name"]
+    key, cells = [*by, "column_name"], long_form(values, columns, keep=by).dropna(subset="value")
     flagged = (
-        attach(long_form(frame, columns, keep=by), broadcast_if_small(fences), key)
+        join_uneven(cells, fences, key, "n", fences.count())
         .where(_is_outlier(F.col("value")))
         .groupBy(*key)
         .agg(F.count("*").alias("flag_count"))
@@ -95,12 +103,11 @@ def box_statistics(frame: DataFrame, columns: Sequence[str], by: Sequence[str])
     """Quartiles, whiskers and outlier count of each column in each group that has values."""
     key = ["column_name", *by]
     counts = value_counts(frame, columns, by).where(F.col("value").isNotNull())
-    ranked = ranked_values(counts, key)
-    boxes = ranked.groupBy(*key).agg(*quartiles()).withColumns(_fences())
     outside = _is_outlier(F.col("value"))
     inside = F.when(~outside, F.col("value"))
     return (
-        attach(ranked, boxes, key)
+        with_group_figures(ranked_values(counts, key), key, *quartiles())
+        .withColumns(_fences())
         .groupBy(F.col("column_name").alias("feature"), *by)
         .agg(
             F.sum("rows").alias("n"),
@@ -121,26 +128,23 @@ def kernel_density(
     distinct value rather than per record. A group with a single distinct value has no density.
     """
     known = frame.select(*by, F.col(column).cast("double").alias("value")).dropna(subset="value")
-    counts = materialize(known.groupBy(*by, "value").agg(F.count("*").alias("rows")))
-    value, rows, bandwidth = F.col("value"), F.col("rows"), F.col("bandwidth")
-    means = counts.groupBy(*by).agg((F.sum(value * rows) / F.sum(rows)).alias("mean"))
-    variance = F.try_divide(F.sum((value - F.col("mean")) ** 2 * rows), F.sum(rows) - 1)
-    groups = (
-        attach(counts, means, by)
-        .groupBy(*by)
-        .agg(
-            (F.sqrt(variance) * F.sum(rows) ** -0.2).alias("bandwidth"),
-            F.min(value).alias("lowest"),
-            F.max(value).alias("highest"),
+    counts = known.groupBy(*by, "value").agg(F.count("*").alias("rows"))
+    groups = materialize(
+        known.groupBy(*by).agg(
+            F.expr("count(*) AS n"),
+            F.expr("stddev_samp(value) * power(count(*), -0.2) AS bandwidth"),
+            F.expr("min(value) AS lowest"),
+            F.expr("max(value) AS highest"),
         )
-        .where(F.col("highest") > F.col("lowest"))
     )
+    value, rows, bandwidth = F.col("value"), F.col("rows"), F.col("bandwidth")
     start, end = F.col("lowest") - reach * bandwidth, F.col("highest") + reach * bandwidth
     distance = (F.col("grid_value") - value) / bandwidth
     kernel = F.exp(-distance * distance / 2) / (bandwidth * math.sqrt(2 * math.pi))
     density = F.sum(kernel * rows) / F.sum(rows)
     return (
-        attach(counts, groups, by)
+        join_uneven(counts, groups, by, "n", groups.count())
+        .where("highest > lowest")
         .withColumn("grid_index", F.explode(F.sequence(F.lit(1), F.lit(points))))
         .withColumn("grid_value", start + (end - start) * (F.col("grid_index") - 1) / (points - 1))
         .groupBy(*by, "grid_index")

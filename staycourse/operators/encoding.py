@@ -9,9 +9,10 @@ numbers per feature, applied as plain column expressions.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import repeat
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,17 +20,18 @@ from pyspark.sql import functions as F
 
 from staycourse import policy
 from staycourse.cluster import collect_at_most, materialize, run_concurrently
-from staycourse.functions.arithmetic import add_up, whole_divide
+from staycourse.functions.arithmetic import add_up
 from staycourse.functions.features import (
     NUMERIC_PREFIX,
     POOLED_VALUE,
     category_feature,
     code_text,
+    look_up,
     outcome_index,
 )
-from staycourse.operators.frames import long_form
+from staycourse.operators.frames import join_uneven, long_form
 from staycourse.operators.ordering import with_running_totals
-from staycourse.operators.quantiles import value_at
+from staycourse.operators.quantiles import interpolated, value_at
 from staycourse.operators.records import labelled
 from staycourse.schema import OUTCOMES, STUDENT_ROLES, ColumnRoles, require_columns
 
@@ -42,6 +44,8 @@ TREE_BINS = 64
 CLASS_COUNTS = tuple(f"rows_{outcome.lower()}" for outcome in OUTCOMES)
 SERIES = ("set_no", "column_name")
 
+_MEDIAN = f"({value_at('(known_total - 1) DIV 2')} + {value_at('known_total DIV 2')}) / 2"
+
 
 class Feature(NamedTuple):
     """An encoded feature: input ``input_no`` itself, or whether it equals ``level``."""
@@ -54,10 +58,9 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class CategoryCoding:
-    """One categorical input. Its level is the position in ``codes``; all else is one level more.
+    """One categorical input. Its level is the position in ``codes``, from 1, and 0 for all else.
 
-    ``names`` are the features of the levels. The last level has one only if training had rare
-    values.
+    ``names`` are the features of the codes and, if training had rare values, that of level 0.
     """
 
     column: str
@@ -71,10 +74,12 @@ class CategoryCoding:
 
     def encoded_sql(self) -> str:
         """The input's level."""
-        if not self.codes:
-            return "0D"
-        place = f"array_position(array({', '.join(map(str, self.codes))}), {self.filled_sql()})"
-        return f"double(pmod({place} - 1, {len(self.codes) + 1}))"
+        codes = ", ".join(map(str, self.codes))
+        return f"double(array_position(array({codes}), {self.filled_sql()}))" if codes else "0D"
+
+    def features_by_level(self) -> dict[int, str]:
+        """The feature that each level sets, if it sets one."""
+        return dict(zip([*range(1, len(self.codes) + 1), 0], self.names))
 
 
 @dataclass(frozen=True)
@@ -92,7 +97,7 @@ class NumericScaling:
 
     def encoded_sql(self) -> str:
         """The input in interquartile ranges from the median."""
-        return f"({self.filled_sql()} - {_exact(self.median)}) / {_exact(self.scale)}"
+        return f"coalesce((`{self.column}` - {_exact(self.median)}) / {_exact(self.scale)}, 0D)"
 
     def encoded_bin_ends(self) -> list[float]:
         """The bin ends on the encoded scale."""
@@ -143,7 +148,7 @@ class Encoder:
         one_hot = [
             Feature(name, coding.column, input_no, level)
             for input_no, coding in enumerate(self.categories)
-            for level, name in enumerate(coding.names)
+            for level, name in coding.features_by_level().items()
         ]
         scaled = [
             Feature(NUMERIC_PREFIX + scaling.column, scaling.column, input_no, None)
@@ -151,6 +156,14 @@ class Encoder:
         ]
         return sorted(one_hot + scaled)
 
+    def feature_column(self, name: str) -> Column:
+        """One encoded feature as a column of that name, read from a record."""
+        (feature,) = (one for one in self.features if one.name == name)
+        value = self.codings[feature.input_no].encoded_sql()
+        if feature.level is not None:
+            value = f"double({value} = {feature.level})"
+        return F.expr(value).alias(name)
+
     def encode(self, records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
         """The ``keep`` columns and the array ``inputs``. Records must have every input column."""
         require_columns(records.columns, self.input_columns, "records to encode")
@@ -171,34 +184,43 @@ class RawInputs:
         return records.select(*keep, F.expr(f"array({inputs})").alias("inputs"))
 
 
-def feature_sql(feature: Feature) -> str:
-    """A feature's value, read from ``inputs``."""
-    value = f"inputs[{feature.input_no}]"
-    return value if feature.level is None else f"double({value} = {feature.level})"
-
-
-def feature_array(features: Sequence[Feature]) -> Column:
-    """The values of the features as one array, read from ``inputs``."""
-    return F.expr(f"array({', '.join(map(feature_sql, features))})")
-
+def feature_array(
+    features: Sequence[Feature],
+    centres: Iterable[float] = repeat(0.0),
+    factors: Iterable[float] = repeat(1.0),
+) -> Column:
+    """The features, one-hot ones first, as one array of (value - centre) x factor.
 
-def linear_terms(features: Sequence[Feature], weights: Sequence[float]) -> dict[str, str]:
-    """Per input column, SQL for the weighted sum of its features: one lookup or one product."""
-    terms, levels = {}, {}
-    for feature, weight in zip(features, weights, strict=True):
+    The numeric part is a lambda here and in ``linear_score``. That keeps the projection out of
+    whole-stage code generation, where it would be one method too long for the JVM to compile.
+    """
+    one_hot, numbers = [], []
+    for feature, centre, factor in zip(features, centres, factors):
         if feature.level is None:
-            terms[feature.column] = f"{_exact(weight)} * inputs[{feature.input_no}]"
+            numbers.append(f"({feature.input_no}, {_exact(centre)}, {_exact(factor)})")
         else:
-            levels.setdefault((feature.column, feature.input_no), {})[feature.level] = weight
-    for (column, input_no), weight_of in levels.items():
-        table = ", ".join(_exact(weight_of.get(level, 0)) for level in range(max(weight_of) + 1))
-        terms[column] = f"coalesce(get(array({table}), int(inputs[{input_no}])), 0D)"
-    return terms
+            on, off = (_exact((value - centre) * factor) for value in (1, 0))
+            one_hot.append(f"IF(inputs[{feature.input_no}] = {feature.level}, {on}, {off})")
+    table = _struct_array(numbers, "input int, centre double, factor double")
+    scaled = f"transform({table}, one -> (inputs[one.input] - one.centre) * one.factor)"
+    return F.expr(f"concat(array({', '.join(one_hot)}), {scaled})")
 
 
 def linear_score(features: Sequence[Feature], weights: Sequence[float], offset: float) -> Column:
-    """A weighted sum of features plus an offset, without spelling out the one-hot vector."""
-    return F.expr(" + ".join([_exact(offset), *linear_terms(features, weights).values()]))
+    """A weighted sum of features plus an offset, with one lookup or product per input."""
+    numbers, levels = [], {}
+    for feature, weight in zip(features, weights, strict=True):
+        if feature.level is None:
+            numbers.append(f"({feature.input_no}, {_exact(weight)})")
+        else:
+            levels.setdefault(feature.input_no, {})[feature.level] = weight
+    table = _struct_array(numbers, "input int, weight double")
+    add_product = "(sum, one) -> sum + inputs[one.input] * one.weight"
+    terms = [f"reduce({table}, {_exact(offset)}, {add_product})"]
+    for input_no, weight_of in levels.items():
+        by_level = ", ".join(_exact(weight_of.get(level, 0)) for level in range(max(weight_of) + 1))
+        terms.append(f"coalesce(get(array({by_level}), int(inputs[{input_no}])), 0D)")
+    return F.expr(" + ".join(terms))
 
 
 class TrainingCounts:
@@ -222,7 +244,7 @@ class TrainingCounts:
         marked = labelled(records).withColumns(
             {"set_no": F.col(part) if part else F.lit(0), "label": outcome_index()}
         )
-        per_class = [F.count_if(F.col("label") == i).alias(n) for i, n in enumerate(CLASS_COUNTS)]
+        per_class = [F.expr(f"count_if(label = {i}) AS {n}") for i, n in enumerate(CLASS_COUNTS)]
         cells = long_form(marked, roles.model_inputs, keep=["set_no", "label"])
         counts = cells.groupBy(*SERIES, "value").agg(*per_class)
         if part:
@@ -238,19 +260,15 @@ class TrainingCounts:
     def vocabulary(self) -> DataFrame:
         """Every categorical ``code`` after filling, with its counts and its ``encoded_feature``."""
         counts = self.of_columns(self.roles.categorical)
-        value, column, code = F.col("value"), F.col("column_name"), F.col("code")
-        commonest = F.min_by(value, F.when(value.isNotNull(), F.struct(-F.col("rows"), value)))
-        fills = counts.groupBy(*SERIES).agg(F.coalesce(commonest, F.lit(0)).alias("fill"))
-        frequent = F.col("training_rows") >= self._min_category_rows
-        text = F.when(frequent, code_text(column, code)).otherwise(POOLED_VALUE)
+        commonest = "min_by(int(value), struct(-rows, value)) FILTER (WHERE value IS NOT NULL)"
+        fills = counts.groupBy(*SERIES).agg(F.expr(f"nvl({commonest}, 0) AS fill"))
+        column = F.col("column_name")
+        frequent = F.expr(f"training_rows >= {self._min_category_rows}")
+        text = F.when(frequent, code_text(column, F.col("code"))).otherwise(POOLED_VALUE)
         return (
             counts.join(F.broadcast(fills), list(SERIES))
-            .groupBy(*SERIES, F.coalesce(value, "fill").cast("int").alias("code"))
-            .agg(
-                F.max("fill").cast("int").alias("fill"),
-                F.sum("rows").alias("training_rows"),
-                *sum_class_counts(),
-            )
+            .groupBy(*SERIES, F.expr("nvl(int(value), fill) AS code"), "fill")
+            .agg(F.expr("sum(rows) AS training_rows"), *sum_class_counts())
             .withColumns({"frequent": frequent, "encoded_feature": category_feature(column, text)})
         )
 
@@ -268,6 +286,13 @@ class TrainingCounts:
             for no in range(self.set_count)
         ]
 
+    @cached_property
+    def class_counts(self) -> list[list[int]]:
+        """The number of records of each outcome in each training set."""
+        per_set = self.of_columns(self.roles.model_inputs[:1]).groupBy("set_no")
+        found = {no: counts for no, *counts in per_set.sum(*CLASS_COUNTS).collect()}
+        return [found.get(no, [0] * len(OUTCOMES)) for no in range(self.set_count)]
+
     def _fit_categories(self) -> dict[tuple, list[Row]]:
         if not self.roles.categorical:
             return {}
@@ -281,73 +306,52 @@ class TrainingCounts:
     def _fit_numbers(self) -> dict[tuple, Row]:
         if not self.roles.numeric:
             return {}
-        missing = F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)
-        counts = self.of_columns(self.roles.numeric).select(
-            *SERIES, "value", missing.alias("missing"), (F.col("rows") - missing).alias("known")
+        counts = self.of_columns(self.roles.numeric).selectExpr(
+            *SERIES, "value", "nvl2(value, rows, 0) AS known", "nvl2(value, 0, rows) AS missing"
         )
         ranked = with_running_totals(counts, ["known", "missing"], ["value"], SERIES)
-        known, upto = F.col("known_total"), F.col("known_upto")
-        median = (value_at(whole_divide(known - 1, 2)) + value_at(whole_divide(known, 2))) / 2
-
-        def bins_filled(position: Column) -> Column:
-            return F.floor(F.try_divide(position * TREE_BINS, known))
-
-        ends_bin = bins_filled(upto) > bins_filled(upto - F.col("known"))
+        q1, q3 = (interpolated(q, "known_total + missing_total", _filled_at) for q in (0.25, 0.75))
+        below_top, bins = "known_upto < known_total", f"* {TREE_BINS} DIV known_total"
+        ends_bin = f"{below_top} AND known_upto {bins} > (known_upto - known) {bins}"
         statistics = ranked.groupBy(*SERIES).agg(
-            median.alias("median"),
-            (_filled_quantile(0.75, median) - _filled_quantile(0.25, median)).alias("spread"),
-            F.collect_list(F.when(ends_bin & (upto < known), F.col("value"))).alias("bin_ends"),
-            F.max(F.when(upto < known, F.col("value"))).alias("second_highest"),
+            F.expr(f"{_MEDIAN} AS median"),
+            F.expr(f"{q3} - {q1} AS spread"),
+            F.expr(f"collect_list(value) FILTER (WHERE {ends_bin}) AS bin_ends"),
+            F.expr(f"max(value) FILTER (WHERE {below_top}) AS second_highest"),
         )
         return {(row.set_no, row.column_name): row for row in statistics.collect()}
 
 
 def sum_class_counts() -> list[Column]:
     """Aggregates: the per-outcome counts added up under their own names."""
-    return [F.sum(name).alias(name) for name in CLASS_COUNTS]
+    return [F.expr(f"sum({name}) AS {name}") for name in CLASS_COUNTS]
 
 
 def one_hot_long(records: DataFrame, encoder: Encoder, vocabulary: DataFrame) -> DataFrame:
     """Per record and categorical input, the feature that is 1 and whether the value is new.
 
-    Frequent values are settled by the encoder. Only the others are looked up in the vocabulary,
-    whose rare codes grow with the data, so the popular codes never meet in a join.
+    ``vocabulary`` is stored and holds every training code, so it grows with the rare ones.
     """
-    cells = []
-    for coding in encoder.categories:
-        names = ", ".join(f"'{name}'" for name in coding.names)
-        level = f"int({coding.encoded_sql()})"
-        cells.append(
-            f"named_struct('column_name', '{coding.column}', 'code', {coding.filled_sql()},"
-            f" 'encoded_feature', string(get(array({names}), {level})),"
-            f" 'frequent', {level} < {len(coding.codes)})"
-        )
-    long = records.selectExpr("record_id", f"inline(array({', '.join(cells)}))")
-    rare_codes = vocabulary.where(~F.col("frequent")).select("column_name", "code", "training_rows")
-    frequent = long.where("frequent").withColumn("unseen", F.lit(False))
-    others = (
-        long.where(~F.col("frequent"))
-        .join(rare_codes, ["column_name", "code"], "left")
-        .withColumn("unseen", F.col("training_rows").isNull())
+    filled = [f"{coding.filled_sql()} AS `{coding.column}`" for coding in encoder.categories]
+    key = ["column_name", "code"]
+    cells = records.selectExpr("record_id", *filled).unpivot("record_id", None, *key)
+    known = vocabulary.select(*key, "training_rows", "encoded_feature")
+    pooled = {coding.column: coding.features_by_level().get(0) for coding in encoder.categories}
+    return join_uneven(cells, known, key, "training_rows", known.count()).select(
+        "record_id",
+        "column_name",
+        F.coalesce("encoded_feature", look_up("column_name", pooled)).alias("encoded_feature"),
+        F.isnull("training_rows").alias("unseen"),
     )
-    shown = ["record_id", "column_name", "encoded_feature", "unseen"]
-    return frequent.select(*shown).unionByName(others.select(*shown))
-
 
-def _filled_quantile(q: float, median: Column) -> Column:
-    """Aggregate: a quantile after filling, which puts all missing values amid the known ones."""
-    known, missing = F.col("known_total"), F.col("missing_total")
-    lower_half = whole_divide(known, 2)
 
-    def filled_value_at(position: Column) -> Column:
-        among_known = F.when(position < lower_half, position).when(
-            position >= lower_half + missing, position - missing
-        )
-        return F.coalesce(value_at(among_known), median)
-
-    position = q * (known + missing - 1)
-    lower, upper = filled_value_at(F.floor(position)), filled_value_at(F.ceil(position))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+def _filled_at(position: str) -> str:
+    """``value_at`` after filling, which puts all missing values amid the known ones."""
+    among_known = (
+        f"CASE WHEN {position} < known_total DIV 2 THEN {position}"
+        f" WHEN {position} >= known_total DIV 2 + missing_total THEN {position} - missing_total END"
+    )
+    return f"nvl({value_at(among_known)}, {_MEDIAN})"
 
 
 def _coding(column: str, features: list[Row]) -> CategoryCoding:
@@ -368,6 +372,10 @@ def _scaling(column: str, found: Row | None) -> NumericScaling:
     return NumericScaling(column, found.median, found.spread or 1.0, ends)
 
 
+def _struct_array(rows: Sequence[str], fields: str) -> str:
+    return f"CAST(array({', '.join(rows)}) AS array<struct<{fields}>>)"
+
+
 def _exact(number: float) -> str:
     """A double as SQL, to the last bit."""
-    return f"double('{float(number)!r}')"
+    return f"({float(number)!r}D)" if math.isfinite(number) else f"double('{number}')"

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.functions.arithmetic import holds, squared_error, wilson_interval
+from staycourse.functions.arithmetic import wilson_interval
 from staycourse.functions.decisions import is_alert, is_dropout
 from staycourse.functions.features import look_up
 from staycourse.functions.groups import (
@@ -24,7 +25,7 @@ from staycourse.functions.groups import (
     is_small_sample,
 )
 from staycourse.operators import thresholds
-from staycourse.operators.calibration import reliability_bands
+from staycourse.operators.calibration import brier_change, reliability_bands, score_counts
 from staycourse.operators.records import unusable_reason, usable_scores
 
 GROUP = ("dimension", "group_name")
@@ -109,48 +110,42 @@ def group_metrics(
     dimensions: Sequence[str] = DIMENSIONS,
 ) -> DataFrame:
     """Alert rates, error rates and probability quality of every group; null where undefined."""
-    alert, dropout = is_alert(threshold), is_dropout()
+    judged = audited.withColumns({"alert": is_alert(threshold), "dropout": is_dropout()})
     sums = {
-        "n": F.count("*"),
-        "dropouts": F.count_if(dropout),
-        "alerts": F.count_if(alert),
-        "found": F.count_if(alert & dropout),
-        "risk": F.sum("p_dropout"),
-        "error": F.sum(squared_error(F.col("p_dropout"), dropout)),
+        "n": "count(*)",
+        "dropouts": "count_if(dropout)",
+        "alerts": "count_if(alert)",
+        "found": "count_if(alert AND dropout)",
+        "rightly_quiet": "count_if(NOT alert AND NOT dropout)",
+        "risk": "sum(p_dropout)",
+        "error": "sum(power(p_dropout - int(dropout), 2))",
     }
-    cells = audited.groupBy(*by, *dimensions).agg(*[one.alias(name) for name, one in sums.items()])
-    groups = (
-        per_dimension(cells, dimensions)
-        .groupBy(*by, *GROUP)
-        .agg(*[F.sum(name).alias(name) for name in sums])
-    )
+    cells = judged.groupBy(*by, *dimensions).agg(*map(F.expr, sums.values()))
+    groups = per_dimension(cells.toDF(*by, *dimensions, *sums), dimensions).groupBy(*by, *GROUP)
 
-    n, dropouts, alerts, found = map(F.col, ("n", "dropouts", "alerts", "found"))
-    false_alerts = alerts - found
-    rightly_quiet = n - dropouts - false_alerts
-    alert_rate_lower, alert_rate_upper = wilson_interval(alerts, n)
-    recall_lower, recall_upper = wilson_interval(found, dropouts)
-    return groups.select(
+    alert_rate_lower, alert_rate_upper = wilson_interval("alerts", "n")
+    recall_lower, recall_upper = wilson_interval("found", "dropouts")
+    return groups.agg(*[F.expr(f"sum({name}) AS {name}") for name in sums]).select(
         *by,
         *GROUP,
-        n,
-        dropouts,
-        alerts,
-        (dropouts / n).alias("dropout_rate"),
-        (alerts / n).alias("alert_rate"),
+        "n",
+        "dropouts",
+        "alerts",
+        F.expr("dropouts / n AS dropout_rate"),
+        F.expr("alerts / n AS alert_rate"),
         alert_rate_lower.alias("alert_rate_lower"),
         alert_rate_upper.alias("alert_rate_upper"),
-        F.try_divide(found, alerts).alias("dropout_precision"),
-        F.try_divide(found, dropouts).alias("dropout_recall"),
+        F.expr("try_divide(found, alerts) AS dropout_precision"),
+        F.expr("try_divide(found, dropouts) AS dropout_recall"),
         recall_lower.alias("recall_lower"),
         recall_upper.alias("recall_upper"),
-        F.try_divide(false_alerts, n - dropouts).alias("false_positive_rate"),
-        F.try_divide(dropouts - found, dropouts).alias("false_negative_rate"),
-        F.try_divide(rightly_quiet, n - dropouts).alias("specificity"),
-        ((found + rightly_quiet) / n).alias("accuracy"),
-        (F.col("risk") / n).alias("mean_probability"),
-        (F.col("error") / n).alias("brier_score"),
-        is_small_sample(n, dropouts).alias("small_sample"),
+        F.expr("try_divide(alerts - found, n - dropouts) AS false_positive_rate"),
+        F.expr("try_divide(dropouts - found, dropouts) AS false_negative_rate"),
+        F.expr("try_divide(rightly_quiet, n - dropouts) AS specificity"),
+        F.expr("(found + rightly_quiet) / n AS accuracy"),
+        F.expr("risk / n AS mean_probability"),
+        F.expr("error / n AS brier_score"),
+        is_small_sample("n", "dropouts").alias("small_sample"),
     )
 
 
@@ -243,6 +238,20 @@ def group_reliability(audited: DataFrame) -> DataFrame:
     return bands.withColumn("small", small).where(~F.col("small")).drop("small", "brier_score")
 
 
+def recalibration_effects(audited: DataFrame, correction: IsotonicRegressionModel) -> DataFrame:
+    """Per group, the mean probability and the Brier score before and after a correction."""
+    counts = correction.transform(score_counts(audited, DIMENSIONS))
+    groups = per_dimension(counts).groupBy(*GROUP)
+    return groups.agg(
+        F.expr("sum(students) AS n"),
+        F.expr("sum(dropouts) AS dropouts"),
+        F.expr("sum(dropouts) / sum(students) AS dropout_rate"),
+        F.expr("sum(score * students) / sum(students) AS mean_before"),
+        F.expr("sum(calibrated * students) / sum(students) AS mean_after"),
+        *brier_change(),
+    ).withColumn("small_sample", is_small_sample("n", "dropouts"))
+
+
 def own_thresholds(audited: DataFrame, common: float = policy.ALERT_THRESHOLD) -> DataFrame:
     """The threshold each group would get alone, beside its results at the common threshold.
 
@@ -283,17 +292,22 @@ def _with_gaps(metrics: DataFrame, by: Sequence[str], references: Mapping[str, s
         "reference", F.when(F.col("reference.group_name") != name, F.col("reference"))
     )
 
-    gaps = {gap: F.col(rate) - F.col(f"reference.{rate}") for gap, rate in _COMPARED_RATES.items()}
-    tpr, fpr = gaps["tpr_difference"], gaps["fpr_difference"]
-    impact = F.try_divide("alert_rate", "reference.alert_rate")
-    parity = F.when(impact > 0, F.least(impact, F.try_divide(F.lit(1.0), impact)))
-    odds_gap = F.when((tpr + fpr).isNotNull(), F.greatest(F.abs(tpr), F.abs(fpr)))
-    gaps |= {
-        "impact_ratio": impact,
-        "parity_ratio": parity,
-        "average_odds_difference": (tpr + fpr) / 2,
-        "equalized_odds_gap": odds_gap,
-        "four_fifths_flag": holds(parity < policy.PARITY_FLOOR),
-        "equalized_odds_flag": holds(odds_gap > policy.ODDS_GAP_LIMIT),
-    }
-    return paired.withColumns(gaps)
+    tpr, fpr = "tpr_difference", "fpr_difference"
+    return (
+        paired.selectExpr(
+            "*",
+            *[f"{rate} - reference.{rate} AS {gap}" for gap, rate in _COMPARED_RATES.items()],
+            "try_divide(alert_rate, reference.alert_rate) AS impact_ratio",
+        )
+        .selectExpr(
+            "*",
+            "IF(impact_ratio > 0, least(impact_ratio, 1 / impact_ratio), NULL) AS parity_ratio",
+            f"({tpr} + {fpr}) / 2 AS average_odds_difference",
+            f"nvl2({tpr} + {fpr}, greatest(abs({tpr}), abs({fpr})), NULL) AS equalized_odds_gap",
+        )
+        .selectExpr(
+            "*",
+            f"(parity_ratio < {policy.PARITY_FLOOR}D) IS TRUE AS four_fifths_flag",
+            f"(equalized_odds_gap > {policy.ODDS_GAP_LIMIT}D) IS TRUE AS equalized_odds_flag",
+        )
+    )

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staycourse.cluster import materialize, may_broadcast
+
+# Outside this many commonest keys, none can have more than the inverse share of all rows.
+COMMON_KEYS = 20_000
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few known rows. Spark sees its true size and starts no Python task for it."""
@@ -33,18 +39,50 @@ def long_form(
     return narrow.unpivot(list(keep), None, "column_name", "value")
 
 
-def attach(frame: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Put a summary beside every row: that of the row's group, or the only one there is."""
-    if by:
-        return frame.join(summary, list(by))
+def attach(frame: DataFrame, summary: DataFrame) -> DataFrame:
+    """Put the only row of a summary beside every row."""
     whole = summary.select(F.struct(*summary.columns)).scalar()
     return frame.withColumn("_summary", whole).select(*frame.columns, "_summary.*")
 
 
-def one_row_each(frame: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+def with_group_figures(frame: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
+    """Put aggregates of its group beside every row. Unlike a window, this gathers no group."""
+    if not by:
+        return attach(frame, frame.agg(*figures))
+    summary = materialize(frame.groupBy(*by).agg(*figures, F.count("*").alias("_members")))
+    return join_uneven(frame, summary, by, "_members", summary.count()).drop("_members")
+
+
+def join_uneven(
+    frame: DataFrame, lookup: DataFrame, key: Sequence[str], uses: str, rows: int
+) -> DataFrame:
+    """Left-join a stored lookup of so many ``rows`` to a frame in which some keys are very common.
+
+    A small lookup is broadcast. Of a larger one only the entries with the most ``uses`` are, and
+    the other keys, each of them rare, are joined by shuffle.
+    """
+    if may_broadcast(rows):
+        return frame.join(F.broadcast(lookup), list(key), "left")
+    values = [name for name in lookup.columns if name not in key]
+    commonest = lookup.orderBy(F.desc(uses), *key).limit(COMMON_KEYS)
+    common = commonest.select(*key, F.struct(*values).alias("_common"))
+    others = lookup.select(*key, F.hash(*key).alias("_salt"), F.struct(*values).alias("_rare"))
+    # Rows that have their match, or a null key, are scattered instead of meeting at their key.
+    unmatched = reduce(operator.and_, map(F.isnotnull, key), F.isnull("_common"))
+    salt = F.when(unmatched, F.hash(*key)).otherwise(F.spark_partition_id())
+    return (
+        frame.join(F.broadcast(common), list(key), "left")
+        .withColumn("_salt", salt)
+        .join(others, [*key, "_salt"], "left")
+        .withColumn("_found", F.coalesce("_common", "_rare"))
+        .select(*frame.columns, "_found.*")
+    )
+
+
+def one_row_each(frame: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Exactly the named rows of a report, with nulls for those that the data did not produce."""
     wanted = literal_frame(frame.sparkSession, [[name] for name in names], f"{column} string")
-    return wanted.join(frame, column, "left")
+    return wanted.join(F.broadcast(frame.where(F.col(column).isin(*names))), column, "left")
 
 
 def fingerprint(frame: DataFrame) -> str:

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staycourse.cluster import materialize
 
 Order = Sequence[Column | str]
 
+# If all groups together have no more rows than this, plain windows are cheaper than slices.
+WINDOW_ROWS = 100_000
+
 _PIECE = ["_group", "_slice"]
 
 
@@ -27,19 +30,42 @@ def with_running_totals(
 
     ``order`` must tell all rows of a group apart.
     """
+    if by:
+        frame = materialize(frame)
+        if frame.count() <= WINDOW_ROWS:
+            return _accumulated(frame, amounts, order, by)
     sliced = materialize(_sliced(frame, order, by))
-    group = Window.partitionBy("_group")
-    subtotals = sliced.groupBy(*_PIECE).agg(*[F.sum(name).alias(name) for name in amounts])
-    offsets = subtotals.select(
+    subtotals = sliced.groupBy(*_PIECE).sum(*amounts).toDF(*_PIECE, *amounts)
+    offsets = _accumulated(subtotals, amounts, ["_slice"], ["_group"]).selectExpr(
         *_PIECE,
-        *[_sum_of_earlier_slices(name).alias(f"{name}_upto") for name in amounts],
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
+        *[f"{name}_upto - {name} AS {name}_upto" for name in amounts],
+        *[f"{name}_total" for name in amounts],
     )
-    so_far = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _so_far(_PIECE, order)
     running = {f"{name}_upto": F.col(f"{name}_upto") + F.sum(name).over(so_far) for name in amounts}
     return _with_offsets(sliced, offsets, by).withColumns(running).drop(*_PIECE)
 
 
+def ordered_pairs(
+    frame: DataFrame, first: str, second: str, order: Order, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, the sums of two counts and the ``pairs`` of a ``first`` before a ``second``.
+
+    Pairs within one row count half. The slices are read only once, so they need no checkpoint.
+    """
+
+    def pairs(rows: DataFrame, order: Order, key: Sequence[str], own: str) -> DataFrame:
+        earlier = F.sum(first).over(_so_far(key, order)) - F.col(first)
+        # In doubles: the number of pairs outgrows a bigint from a few billion records on.
+        sums = {first: first, second: second, "pairs": f"double(earlier) * {second} + {own}"}
+        totals = [F.expr(f"sum({amount}) AS {name}") for name, amount in sums.items()]
+        return rows.withColumn("earlier", earlier).groupBy(*key).agg(*totals)
+
+    sliced = frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    per_slice = pairs(sliced, order, [*by, "_slice"], f"{first} / 2 * {second}")
+    return pairs(per_slice, ["_slice"], by, "pairs")
+
+
 def with_position(
     frame: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
@@ -50,13 +76,11 @@ def with_position(
     """
     in_order = _sliced(frame, order, by).sortWithinPartitions(*by, *order)
     sliced = materialize(in_order.withColumn("_row", F.monotonically_increasing_id()))
-    pieces = sliced.groupBy(*_PIECE).agg(F.count("*").alias("rows"), F.min("_row").alias("first"))
-    offsets = pieces.select(
-        *_PIECE,
-        (_sum_of_earlier_slices("rows") + 1 - F.col("first")).alias("_shift"),
-        F.sum("rows").over(Window.partitionBy("_group")).alias("group_size"),
+    pieces = sliced.groupBy(*_PIECE).agg(F.expr("count(*) AS rows"), F.expr("min(_row) AS first"))
+    offsets = _accumulated(pieces, ["rows"], ["_slice"], ["_group"]).selectExpr(
+        *_PIECE, "rows_upto - rows + 1 - first AS _shift", "rows_total AS group_size"
     )
-    numbered = _with_offsets(sliced, offsets, by).withColumn(name, F.col("_row") + F.col("_shift"))
+    numbered = _with_offsets(sliced, offsets, by).withColumn(name, F.expr("_row + _shift"))
     return numbered.drop(*_PIECE, "_row", "_shift")
 
 
@@ -88,8 +112,19 @@ def _sliced(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
     return ranged.withColumns({"_group": group, "_slice": F.spark_partition_id()})
 
 
-def _sum_of_earlier_slices(amount: str) -> Column:
-    return F.sum(amount).over(Window.partitionBy("_group").orderBy("_slice")) - F.col(amount)
+def _so_far(by: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _accumulated(
+    frame: DataFrame, amounts: Sequence[str], order: Order, by: Sequence[str]
+) -> DataFrame:
+    so_far = _so_far(by, order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {name: F.sum(name) for name in amounts}
+    upto = {f"{name}_upto": amount.over(so_far) for name, amount in sums.items()}
+    total = {f"{name}_total": amount.over(whole) for name, amount in sums.items()}
+    return frame.withColumns(upto | total)
 
 
 def _with_offsets(sliced: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -56,19 +56,14 @@ def rule_violations(
     students: DataFrame, rules: Sequence[Rule] = BINARY_RULES + RANGE_RULES
 ) -> DataFrame:
     """One row per rule with the records checked, null and in breach, from a single pass."""
-    verdicts = [
-        F.struct(
-            F.lit(rule.column_name).alias("column_name"),
-            F.lit(rule.rule_kind).alias("rule_kind"),
-            F.lit(float(rule.low)).alias("low"),
-            F.lit(float(rule.high)).alias("high"),
-            F.count("*").alias("checked"),
-            F.count_if(F.isnull(rule.column_name)).alias("null_values"),
-            F.count_if(rule.is_broken()).alias("violations"),
-        )
+    verdicts = ", ".join(
+        f"named_struct('column_name', '{rule.column_name}', 'rule_kind', '{rule.rule_kind}',"
+        f" 'low', {rule.low}D, 'high', {rule.high}D, 'checked', count(*),"
+        f" 'null_values', count_if(`{rule.column_name}` IS NULL),"
+        f" 'violations', count_if({rule.broken_sql()}))"
         for rule in rules
-    ]
-    return students.agg(F.array(*verdicts).alias("rules")).select(F.inline("rules"))
+    )
+    return students.selectExpr(f"array({verdicts}) AS rules").select(F.inline("rules"))
 
 
 def column_profile(

@@ -6,7 +6,7 @@ are counted first, which also absorbs any hot value, and the counts are accumula
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,20 +26,25 @@ def ranked_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Adds ``known`` (the rows, or 0 for the null value), ``known_upto`` and ``known_total``.
     """
-    known = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
-    return with_running_totals(counts.withColumn("known", known), ["known"], ["value"], by)
+    known = counts.selectExpr("*", "IF(value IS NULL, 0, rows) AS known")
+    return with_running_totals(known, ["known"], ["value"], by)
 
 
-def value_at(position: Column) -> Column:
-    """Aggregate over ranked values: the value at a position of the sorted list, from 0."""
-    return F.min(F.when(F.col("known_upto") > position, F.col("value")))
+def value_at(position: str) -> str:
+    """SQL aggregate over ranked values: the value at a position of the sorted list, from 0."""
+    return f"min(value) FILTER (WHERE known_upto > {position})"
+
+
+def interpolated(q: float, size: str = "known_total", at: Callable[[str], str] = value_at) -> str:
+    """SQL aggregate: the point at position q(size - 1) of a sorted list that ``at`` reads."""
+    position = f"({q!r}D * ({size} - 1))"
+    lower, upper = at(f"floor({position})"), at(f"ceil({position})")
+    return f"({lower} + ({upper} - {lower}) * max({position} - floor({position})))"
 
 
 def quantile(q: float) -> Column:
     """Aggregate over ranked values: the quantile, interpolated linearly at position q(n - 1)."""
-    position = q * (F.col("known_total") - 1)
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+    return F.expr(interpolated(q))
 
 
 def quartiles() -> list[Column]:

@@ -14,6 +14,7 @@ from staycourse.schema import (
     BINARY_COLUMNS,
     CODED_COLUMNS,
     DERIVED_FLAGS,
+    OCCUPATION_COLUMNS,
     STUDENT_ROLES,
     require_columns,
 )
@@ -46,7 +47,9 @@ def readable(
     records: DataFrame, coded: Sequence[str] = CODED_COLUMNS + BINARY_COLUMNS + DERIVED_FLAGS
 ) -> DataFrame:
     """Records for analysts: codes and flags as text, and only known outcomes."""
-    texts = {name: code_text(F.lit(name), F.col(name)) for name in coded}
+    texts = {name: F.expr(f"string(`{name}`)") for name in coded}
+    for name in set(coded) & set(OCCUPATION_COLUMNS):
+        texts[name] = code_text(F.lit(name), F.col(name))
     return records.withColumns(texts | {"outcome": known_outcome()})
 
 

@@ -51,8 +51,9 @@ def sweep_bands(bands: DataFrame, by: Sequence[str], names: Sequence[str]) -> Da
     predicted = F.when(alerted, DROPOUT).otherwise(F.col("fallback"))
     return (
         bands.withColumn("threshold_pct", steps)
+        .withColumn("predicted", predicted)
         .groupBy(*by, "threshold_pct")
-        .agg(*measures.tally(F.col("outcome"), predicted, "students"))
+        .agg(*measures.tally("outcome", "predicted", "students"))
         .select(*by, "threshold_pct", *measures.named(*names))
     )
 

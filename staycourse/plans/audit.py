@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 # What reading a missing or damaged table or document can raise.
 UNREADABLE = (OSError, ValueError, KeyError, PySparkException, Py4JJavaError)
 
+_REPORT_SCHEMA = "check_name string, checked long, failed long, passed boolean"
 _SUMMARY_COLUMNS = (
     "records_explained",
     "records_audited",
@@ -53,15 +54,17 @@ def run_locked_model_audit(
 
 
 def validate_audit_outputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, validate_only: bool = False
 ) -> DataFrame:
     """Run the locked forest's audit, then prove its stored tables consistent with fresh scores.
 
-    Writes the verdicts to ``check_report``.
+    Writes the verdicts to ``check_report``. With ``validate_only`` it checks the audit that an
+    earlier run left in ``output_dir``.
     """
     output = OutputFolder.for_job(spark, "validate_audit_outputs", output_dir)
     forest, records = locked_forest(spark, data_dir), holdout_students(spark, data_dir)
-    audit_model(forest, records, output)
+    if not validate_only:
+        audit_model(forest, records, output)
     return output.write_table("check_report", check_audit(forest, records, output))
 
 
@@ -116,19 +119,19 @@ def check_audit(
         curves = min(response.INDIVIDUAL_CURVES, fresh.count())
         return checks.curve_points(stored("average_curves"), stored("individual_curves"), curves)
 
-    features = len(model.features)
+    features, key = len(model.features), ["record_id"]
     verdicts = {
         "model_inputs": model_inputs,
         "shap_additivity": lambda: checks.additivity(stored("shap_values"), fresh, features),
         "curve_points": curve_points,
-        "audit_probabilities": lambda: checks.same_rows(stored("audit_frame"), frame, ["record_id"]),
+        "audit_probabilities": lambda: checks.same_rows(stored("audit_frame"), frame, key),
         "group_totals": lambda: checks.group_totals(stored("group_metrics"), frame.count()),
         "group_rates": lambda: checks.group_rates(stored("group_metrics")),
         "gaps": lambda: checks.gap_rows(stored("gaps"), stored("group_metrics")),
         "flag_counts": lambda: checks.flag_counts(stored("gaps"), output.read_json("summary.json")),
     }
     rows = map_concurrently(spark, lambda item: _run_check(*item), verdicts.items())
-    return literal_frame(spark, rows, "check_name string, checked long, failed long, passed boolean")
+    return literal_frame(spark, rows, _REPORT_SCHEMA)
 
 
 def _run_check(name: str, verdicts: Callable[[], DataFrame]) -> tuple[str, int, int, bool]:

@@ -137,7 +137,9 @@ def rule_measures(predictions: str, key: str) -> str:
             alerts / n AS alert_share,
             sum(tp) / n AS accuracy,
             avg(recall_score) FILTER (support > 0) AS balanced_accuracy,
-            {each("avg(@_score) FILTER (support + fp > 0) AS macro_@", ["precision", "recall", "f1"])},
+            {each(
+                "avg(@_score) FILTER (support + fp > 0) AS macro_@", ["precision", "recall", "f1"]
+            )},
             sum(f1_score * support) / n AS weighted_f1,
             {each(
                 "max(@_score) FILTER (class = 'Dropout') AS dropout_@",
@@ -151,7 +153,8 @@ def rule_measures(predictions: str, key: str) -> str:
 def one_against_rest(scores: str) -> str:
     """Each score row once per ``class``, with its ``score`` and whether it is ``positive``."""
     return f"""(
-        SELECT *, [p_dropout, p_enrolled, p_graduate][class_no] AS score, outcome = class AS positive
+        SELECT *, [p_dropout, p_enrolled, p_graduate][class_no] AS score,
+            outcome = class AS positive
         FROM {scores}, {OUTCOME_LIST}
     )"""
 
@@ -212,7 +215,8 @@ def chosen_thresholds(sweep: str, key: str) -> str:
         FROM {sweep}
         QUALIFY row_number() OVER (
             PARTITION BY {key}
-            ORDER BY pool, {each("round(@, 12) DESC", ["dropout_f2", "macro_f1", "dropout_recall"])},
+            ORDER BY pool,
+                {each("round(@, 12) DESC", ["dropout_f2", "macro_f1", "dropout_recall"])},
                 threshold_pct
         ) = 1
     )"""

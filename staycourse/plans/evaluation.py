@@ -140,10 +140,7 @@ def recalibrate_probabilities(
     points = with_position(counts, ["score"], name="point_no").select("point_no", *counts.columns)
     correction = calibration.fit_recalibration(points)
     corrected = correction.transform(points)
-    brier = corrected.agg(
-        calibration.brier_score("score").alias("brier_before"),
-        calibration.brier_score("calibrated").alias("brier_after"),
-    )
+    brier = corrected.agg(*calibration.brier_change())
     run_concurrently(
         spark,
         lambda: correction.write().overwrite().save(output.path("isotonic_map")),

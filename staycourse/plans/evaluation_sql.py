@@ -63,7 +63,8 @@ FROM {risk_ranked(HELDOUT_SCORES)}
 """
 
 INSTITUTION_OUTREACH_LISTS = f"""
-SELECT record_id, institution_id, risk_rank, n AS scored_students, p_dropout, {ALERT} AS dropout_alert
+SELECT record_id, institution_id, risk_rank, n AS scored_students, p_dropout,
+    {ALERT} AS dropout_alert
 FROM {risk_ranked(
     f"risk_scores {_WITH_INSTITUTION} WHERE p_dropout BETWEEN 0 AND 1", "institution_id"
 )}
@@ -71,7 +72,8 @@ WHERE top_risk_flag
 """
 
 INSTITUTION_SCORECARD = f"""
-SELECT institution_id, n, {count_where(DROPOUT)} AS dropouts, {count_where(ALERT)} / n AS alert_rate,
+SELECT institution_id, n, {count_where(DROPOUT)} AS dropouts,
+    {count_where(ALERT)} / n AS alert_rate,
     avg(({ALERT})::INT) FILTER ({DROPOUT}) AS dropout_recall,
     avg(({DROPOUT})::INT) FILTER ({ALERT}) AS dropout_precision,
     avg(top_risk_flag::INT) FILTER ({DROPOUT}) AS capture_rate,
@@ -90,7 +92,8 @@ CONFUSION_MATRICES = f"""
 SELECT prediction_rule, outcome AS actual, predicted, count(record_id) AS students
 FROM (
     SELECT * FROM (VALUES ('default'), ('thresholded')) rules(prediction_rule),
-        (SELECT class AS outcome FROM {OUTCOME_LIST}), (SELECT class AS predicted FROM {OUTCOME_LIST})
+        (SELECT class AS outcome FROM {OUTCOME_LIST}),
+        (SELECT class AS predicted FROM {OUTCOME_LIST})
 )
 LEFT JOIN {_BY_RULE} USING (prediction_rule, outcome, predicted)
 GROUP BY ALL
@@ -110,7 +113,8 @@ CLASSIFICATION_REPORT = f"""
 WITH line AS (
     SELECT * FROM {per_class(_BY_RULE, "prediction_rule")} WHERE prediction_rule = 'thresholded'
 )
-SELECT class AS class_or_average, precision_score, recall_score, f1_score, support::DOUBLE AS support
+SELECT class AS class_or_average, precision_score, recall_score, f1_score,
+    support::DOUBLE AS support
 FROM line
 UNION ALL
 SELECT 'accuracy', {each("sum(tp) / sum(support)", "1234")} FROM line

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.models import mitigation
-from staycourse.operators import fairness
-from staycourse.plans.inputs import holdout_students, training_students
+from staycourse.operators import calibration, comparison, fairness
+from staycourse.plans.inputs import holdout_students, training_students, tuning_scores
+from staycourse.plans.tuning import cv_model_comparison
 from staycourse.sources.outputs import OutputFolder
 from staycourse.sources.tables import read_table
 
@@ -66,6 +67,24 @@ def group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.own_thresholds(_audited(spark, data_dir))
 
 
+def out_of_fold_recalibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recalibrate on training scores alone, and show per group what that does to held-out ones.
+
+    The correction is fitted on the selected candidate's out-of-fold scores, so the held-out Brier
+    scores are honest. Saves it as the MLlib model ``isotonic_map``.
+    """
+    output = OutputFolder.for_job(spark, "out_of_fold_recalibration", output_dir)
+    families = output.write_table("model_comparison", cv_model_comparison(spark, data_dir))
+    if families.where("selected").isEmpty():
+        raise ValueError("recalibration needs a candidate besides the baseline")
+    out_of_fold = comparison.selected_scores(tuning_scores(spark, data_dir), families)
+    correction = calibration.fit_recalibration(calibration.score_counts(out_of_fold))
+    correction.write().overwrite().save(output.path("isotonic_map"))
+    return fairness.recalibration_effects(_audited(spark, data_dir), correction)
+
+
 def reweighting_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

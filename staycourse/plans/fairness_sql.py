@@ -60,10 +60,12 @@ def _metrics(key: str) -> str:
         SELECT {key}, {_GROUP}, n, tp + fn AS dropouts, tp + fp AS alerts,
             dropouts / n AS dropout_rate, alerts / n AS alert_rate,
             {_wilson("alert_rate", "n", "alert_rate")},
-            {ratio("tp", "alerts")} AS dropout_precision, {ratio("tp", "dropouts")} AS dropout_recall,
+            {ratio("tp", "alerts")} AS dropout_precision,
+            {ratio("tp", "dropouts")} AS dropout_recall,
             {_wilson("dropout_recall", "dropouts", "recall")},
             {ratio("fp", "fp + tn")} AS false_positive_rate,
-            {ratio("fn", "dropouts")} AS false_negative_rate, {ratio("tn", "fp + tn")} AS specificity,
+            {ratio("fn", "dropouts")} AS false_negative_rate,
+            {ratio("tn", "fp + tn")} AS specificity,
             (tp + tn) / n AS accuracy, mean_probability, brier_score,
             n < 50 OR dropouts < 25 AS small_sample
         FROM (
@@ -86,7 +88,8 @@ def _gaps(key: str) -> str:
             WHERE dimension = 'gender_financial_group' OR group_name IN (
                 'Female', 'Under 25', 'Domestic', 'No immediate financial risk', 'No scholarship'
             )
-            QUALIFY row_number() OVER (PARTITION BY {key}, dimension ORDER BY n DESC, group_name) = 1
+            QUALIFY
+                row_number() OVER (PARTITION BY {key}, dimension ORDER BY n DESC, group_name) = 1
         )
         SELECT {key}, dimension, own.group_name, other.group_name AS reference_group,
             own.n AS group_n, other.n AS reference_n,
@@ -143,8 +146,9 @@ FAIRNESS_ROLLUP_BY_INSTITUTION = _rollup("institution_id")
 
 FAIRNESS_RATES_LONG = f"""
 SELECT {_GROUP},
-    unnest(['Observed dropout rate', 'Model alert rate', 'True-positive rate', 'False-positive rate'])
-        AS rate_type,
+    unnest([
+        'Observed dropout rate', 'Model alert rate', 'True-positive rate', 'False-positive rate'
+    ]) AS rate_type,
     group_name || IF(small_sample, '*', '') AS group_label,
     unnest([dropout_rate, alert_rate, dropout_recall, false_positive_rate]) AS rate
 FROM {_metrics("scope")} WHERE dimension <> 'gender_financial_group'

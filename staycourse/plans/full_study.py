@@ -11,11 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycourse import policy
 from staycourse.models.risk_model import ModelBundle
 from staycourse.models.search import Candidate, candidate_grid
 from staycourse.operators import checks
-from staycourse.operators.encoding import Encoder
 from staycourse.operators.frames import fingerprint, literal_frame, stack
 from staycourse.operators.sampling import held_back, outcome_counts
 from staycourse.plans.audit import UNREADABLE, audit_model, check_audit
@@ -23,8 +21,7 @@ from staycourse.plans.feature_study import study_features
 from staycourse.plans.inputs import training_students
 from staycourse.plans.preparation import SPLITS
 from staycourse.plans.release import compare_with_training, select_model
-from staycourse.plans.validation import check_predictions
-from staycourse.schema import STUDENT_ROLES
+from staycourse.plans.validation import check_predictions, check_selection
 from staycourse.sources.outputs import OutputFolder
 
 logger = logging.getLogger(__name__)
@@ -125,18 +122,8 @@ class _Study:
         stored = {name: self._dataset(name) for name in SPLITS}
         lost = self.records.join(stack(stored.values()), "record_id", "left_anti")
         partitions = checks.partition_report(stored, checks.partition_offences(stored, lost))
-
-        encoder = Encoder.from_document(self.output.read_json("features/preprocessing.json"))
-        names = self.output.read_json("features/selected_features.json")
-        expected = min(policy.SELECTED_FEATURES, len(encoder.features))
-        narrowed = [self._dataset(f"{name}_selected") for name in SPLITS]
-        features = checks.zero_report(
-            self.output.spark,
-            forbidden_inputs=len(set(encoder.input_columns) - set(STUDENT_ROLES.model_inputs)),
-            selected_count_error=abs(len(names) - expected),
-            wrong_selected_tables=sum(not checks.selected_columns_match(t, names) for t in narrowed),
-        )
-        self._conclude("features", partitions, features)
+        selection = check_selection(stored, self.output.child("features"))
+        self._conclude("features", partitions, selection)
 
     def check_models(self) -> None:
         bundle, test = self._bundle(), self._dataset("test")

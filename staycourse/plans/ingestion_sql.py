@@ -10,13 +10,16 @@ _ALL_PLAIN = " AND ".join(
     f" AND try_cast(fields[{at}] AS {kind}) IS NOT NULL)"
     for at, (_, kind, _) in _NUMBERS
 )
-_TYPED = ", ".join(f"try_cast(fields[{at}] AS {kind}) AS {name}" for at, (name, kind, _) in _NUMBERS)
+_TYPED = ", ".join(
+    f"try_cast(fields[{at}] AS {kind}) AS {name}" for at, (name, kind, _) in _NUMBERS
+)
 _USES = " ".join(f"WHEN '{name}' THEN '{role}'" for name, _, role in SOURCE_FIELDS)
 
 # Defines ``good_file`` and ``data_line``.
 DELIVERED_LINES = rf"""
 WITH split AS (
-    SELECT file_id, regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+    SELECT file_id,
+        regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
     FROM extract_files
 ),
 numbered AS (
@@ -43,7 +46,8 @@ data_line AS (
 
 INGEST_STUDENT_EXTRACTS = f"""
 {DELIVERED_LINES}
-SELECT file_id, line_no, row_number() OVER (ORDER BY file_id, line_no) AS record_id, {_TYPED}, outcome
+SELECT file_id, line_no, row_number() OVER (ORDER BY file_id, line_no) AS record_id,
+    {_TYPED}, outcome
 FROM data_line WHERE accepted
 """
 

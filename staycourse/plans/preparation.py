@@ -180,8 +180,8 @@ def standardize_feature_matrix(
         spark, lambda rows: Moments.measure(rows, encoder.features), encoded.values()
     )
     output.write_json("standardization.json", fitted.to_document())
-    standardized = fitted.standardized().alias("features")
-    output.write_tables({name: one.select("record_id", standardized) for name, one in encoded.items()})
+    matrix = ["record_id", fitted.standardized().alias("features")]
+    output.write_tables({name: rows.select(matrix) for name, rows in encoded.items()})
 
     shift: Sequence = [None] * len(encoder.features)
     stretch: Sequence = shift

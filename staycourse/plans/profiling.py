@@ -100,7 +100,8 @@ def rank_correlations(records: DataFrame) -> DataFrame:
 
 def box_stats_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of first-semester approval, grade and progress for each outcome."""
-    return distributions.box_statistics(training_students(spark, data_dir), BOX_PLOTTED, ["outcome"])
+    records = training_students(spark, data_dir)
+    return distributions.box_statistics(records, BOX_PLOTTED, ["outcome"])
 
 
 def age_density_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +132,8 @@ def publish_data_summary(
         *[f"{name} AS `quality.{name}`" for name in headline]
     )
     wide = {"quality_figures": quality, "outcome_figures": _outcome_figures(labelled(students))}
-    tables = output.write_tables(
-        {name: long_form(row, row.columns).toDF("json_path", "figure") for name, row in wide.items()}
-    )
+    long = (long_form(row, row.columns).toDF("json_path", "figure") for row in wide.values())
+    tables = output.write_tables(dict(zip(wide, long)))
     output.write_json("summary.json", _nested(dict(stack(tables.values()).collect())))
     figures = _flattened(output.read_json("summary.json"))
     return literal_frame(spark, figures, "json_path string, figure double")

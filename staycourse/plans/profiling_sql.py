@@ -29,12 +29,16 @@ _QUARTILES = """quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS m
     quantile_cont(value, 0.75) AS q3"""
 _FENCES = "q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence"
 _OUTSIDE = "(value < lower_fence - 1e-9 OR value > upper_fence + 1e-9)"
-_RATES = f"count(*) AS students, {count_where(DROPOUT)} AS dropouts, dropouts / count(*) AS dropout_rate"
+_RATES = (
+    f"count(*) AS students, {count_where(DROPOUT)} AS dropouts, dropouts / count(*) AS dropout_rate"
+)
 _SUBGROUPS = ("gender", "tuition_paid", "debtor", "scholarship_holder")
 _ROLES = " ".join(
     f"WHEN '{name}' THEN '{STUDENT_ROLES.role_of(name)}'" for name in PREDICTORS + DERIVED_COLUMNS
 )
-_RANGES = ", ".join(f"('{name}', 'range', {low}, {high})" for name, (low, high) in VALUE_RANGES.items())
+_RANGES = ", ".join(
+    f"('{name}', 'range', {low}, {high})" for name, (low, high) in VALUE_RANGES.items()
+)
 
 QUALITY_SUMMARY = rf"""
 SELECT count(*) AS raw_rows, 37 AS raw_columns,
@@ -113,7 +117,8 @@ fence AS (
     SELECT column_name, min(value) AS minimum, {_QUARTILES}, max(value) AS maximum, {_FENCES}
     FROM cell GROUP BY column_name
 )
-SELECT fence.*, {count_where(_OUTSIDE)} AS flag_count, {count_where(_OUTSIDE)} / count(*) AS flag_share
+SELECT fence.*, {count_where(_OUTSIDE)} AS flag_count,
+    {count_where(_OUTSIDE)} / count(*) AS flag_share
 FROM fence JOIN cell USING (column_name)
 GROUP BY ALL
 """

@@ -132,7 +132,7 @@ def select_model(
         "cv_dropout_f2",
         "cv_dropout_precision",
         "cv_macro_f1",
-        F.lit(folds.records.count()).cast("bigint").alias("train_rows"),
+        F.lit(folds.size).cast("bigint").alias("train_rows"),
         F.lit(verdict["holdout_rows"]).cast("bigint").alias("holdout_rows"),
         *[F.when(F.col("selected"), verdict[key]).alias(name) for name, key in if_selected.items()],
     )
@@ -205,7 +205,7 @@ def _choose_from_log(tuning: DataFrame, output: OutputFolder) -> tuple[DataFrame
 def _choose(
     tuning: DataFrame, grid: DataFrame, output: OutputFolder
 ) -> tuple[DataFrame, Choice | None]:
-    """Write the family comparison and the winner's threshold search; return the first and the choice."""
+    """The stored family comparison and the choice. Also writes the winner's threshold search."""
     families = output.write_table("model_comparison", comparison.family_comparison(grid))
     swept = thresholds.sweep(comparison.selected_scores(tuning, families), comparison.CANDIDATE)
     search = output.write_table("threshold_search", swept)

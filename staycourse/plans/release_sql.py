@@ -24,7 +24,8 @@ SELECT model_name, params, choice.alert_threshold, reason, n AS holdout_rows, al
     alerted.dropout_recall >= 0.75 AS meets_recall,
     alerted.dropout_precision >= 0.5 AS meets_precision, capture_rate >= 0.6 AS meets_capture
 FROM choice, alerted, (
-    SELECT coalesce(capture_rate, 0) AS capture_rate FROM ({CAPACITY_METRICS}) WHERE scope = 'holdout'
+    SELECT coalesce(capture_rate, 0) AS capture_rate
+    FROM ({CAPACITY_METRICS}) WHERE scope = 'holdout'
 )
 """
 

@@ -41,7 +41,9 @@ family AS (
     FROM best
 )
 SELECT *, model_rank = (
-    SELECT coalesce(min(model_rank) FILTER (round(cv_dropout_precision, 9) >= 0.5), min(model_rank), 0)
+    SELECT coalesce(
+        min(model_rank) FILTER (round(cv_dropout_precision, 9) >= 0.5), min(model_rank), 0
+    )
     FROM family WHERE model_name <> 'Dummy Baseline'
 ) AS selected
 FROM family

@@ -1,15 +1,25 @@
-"""Jobs that check stored datasets, predictions and attributions. They report; they do not raise."""
+"""Jobs that check stored datasets, features, predictions and attributions.
+
+They report; they do not raise. With ``validate_only`` a job writes nothing but its report, and
+checks what an earlier run left in ``output_dir``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse import policy
+from staycourse.cluster import run_concurrently
 from staycourse.operators import attribution, checks, outreach
 from staycourse.operators.frames import stack
 from staycourse.operators.records import first_semester_view, usable_scores
-from staycourse.plans.inputs import all_students, holdout_students
+from staycourse.plans.feature_study import select_top_features
+from staycourse.plans.inputs import all_students, holdout_students, training_students
+from staycourse.schema import STUDENT_ROLES
 from staycourse.sources.outputs import OutputFolder
 from staycourse.sources.tables import read_table
 
@@ -28,7 +38,7 @@ _PREDICTION_COUNTS = (
 
 
 def validate_prepared_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, validate_only: bool = False
 ) -> DataFrame:
     """Write the development records as ``train`` and the later ones as ``test``, and check both.
 
@@ -40,15 +50,54 @@ def validate_prepared_data(
         "train": first_semester_view(all_students(spark, data_dir)),
         "test": first_semester_view(holdout_students(spark, data_dir)),
     }
-    output.write_tables(given)
+    if not validate_only:
+        output.write_tables(given)
     stored = {name: output.read_table(name) for name in given}
     lost = stack(given[name].join(stored[name], "record_id", "left_anti") for name in given)
     offences = output.write_table("offending_ids", checks.partition_offences(stored, lost))
     return output.write_table("check_report", checks.partition_report(stored, offences))
 
 
+def validate_selected_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, validate_only: bool = False
+) -> DataFrame:
+    """Select the most informative features, and check the stored ranking, names and tables.
+
+    Writes the ``check_report`` beside the outputs of ``select_top_features``.
+    """
+    output = OutputFolder.for_job(spark, "validate_selected_features", output_dir)
+    if not validate_only:
+        select_top_features(spark, data_dir, output.root)
+    train, holdout = training_students(spark, data_dir), holdout_students(spark, data_dir)
+    report = check_selection({"train": train, "holdout": holdout}, output)
+    return output.write_table("check_report", report)
+
+
+def check_selection(datasets: Mapping[str, DataFrame], output: OutputFolder) -> DataFrame:
+    """Six checks of a stored feature selection and of the datasets that were narrowed to it."""
+    names = output.read_json("selected_features.json")
+    ranking = output.read_table("information_ranking").orderBy("feature_rank")
+    best = [row.encoded_feature for row in ranking.head(policy.SELECTED_FEATURES)]
+    narrowed = {name: output.read_table(f"{name}_selected") for name in datasets}
+    matching = [one for one in narrowed.values() if checks.selected_columns_match(one, names)]
+    lost = stack(datasets[name].join(narrowed[name], "record_id", "left_anti") for name in datasets)
+    forbidden = ranking.where(~F.col("source_column").isin(*STUDENT_ROLES.model_inputs))
+    counters = {
+        "forbidden_features": forbidden.count,
+        "lost_records": lost.count,
+        "unfilled_records": lambda: sum(checks.not_finite(one, names).count() for one in matching),
+    }
+    counts = checks.zero_report(
+        output.spark,
+        wrong_names=sum(saved != ranked for saved, ranked in zip_longest(names, best)),
+        wrong_tables=len(narrowed) - len(matching),
+        **dict(zip(counters, run_concurrently(output.spark, *counters.values()))),
+    )
+    return counts.unionByName(checks.rank_report(ranking, "feature_rank"))
+
+
 def validate_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, validate_only: bool = False
 ) -> DataFrame:
     """Write the ranked ``predictions``, reconcile them with the students, and recompute them.
 
@@ -56,8 +105,10 @@ def validate_predictions(
     """
     output = OutputFolder.for_job(spark, "validate_predictions", output_dir)
     logged, students = (read_table(spark, data_dir, name) for name in ("risk_scores", "students"))
-    predictions = output.write_table("predictions", outreach.prediction_table(usable_scores(logged)))
-    return output.write_table("check_report", check_predictions(predictions, logged, students, output))
+    if not validate_only:
+        output.write_table("predictions", outreach.prediction_table(usable_scores(logged)))
+    stored = output.read_table("predictions")
+    return output.write_table("check_report", check_predictions(stored, logged, students, output))
 
 
 def check_predictions(

@@ -38,7 +38,8 @@ SELECT name || '_share_drift', max(gap), (max(gap) < 0.002) IS TRUE FROM drift G
 
 VALIDATE_PREDICTIONS = f"""
 WITH paired AS (
-    SELECT * FROM (SELECT *, IF({LABELLED}, outcome, NULL) AS logged, true AS scored FROM risk_scores)
+    SELECT *
+    FROM (SELECT *, IF({LABELLED}, outcome, NULL) AS logged, true AS scored FROM risk_scores)
     FULL JOIN (
         SELECT record_id, IF({LABELLED}, outcome, NULL) AS recorded, true AS known FROM students
     ) USING (record_id)
@@ -47,7 +48,8 @@ SELECT check_name, observed::DOUBLE AS observed, observed = 0 AS passed
 FROM (
     SELECT unnest([
         ('bad_probabilities', {count_where(f"scored AND ({VALID}) IS NOT TRUE")}),
-        ('bad_sums', {count_where(f"{VALID} AND abs(p_dropout + p_enrolled + p_graduate - 1) > 1e-5")}),
+        ('bad_sums',
+            {count_where(f"{VALID} AND abs(p_dropout + p_enrolled + p_graduate - 1) > 1e-5")}),
         ('unknown_records', {count_where("known IS NULL")}),
         ('unscored_students', {count_where("scored IS NULL")}),
         ('outcome_mismatches', {count_where("logged <> recorded")}),

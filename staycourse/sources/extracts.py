@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from staycourse.cluster import materialize
 from staycourse.functions.features import is_labelled
 from staycourse.functions.quality import is_blank
+from staycourse.operators.ordering import with_position
 from staycourse.schema import (
     OTHER_SPELLINGS,
     PREDICTORS,
+    RECORD_SCHEMA,
     SOURCE_COLUMNS,
     SOURCE_FIELDS,
     SOURCE_SCHEMA,
 )
+from staycourse.sources.tables import conform
 
 _LINE_END = r"\r?\n"
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -91,6 +94,23 @@ def read_csv_deliveries(spark: SparkSession, path: str, institution_id: int) ->
     )
 
 
+def read_record_csv(spark: SparkSession, path: str, institution_id: int) -> DataFrame:
+    """Trusted CSV files of any size as a student table, numbered in file order.
+
+    The files are split among tasks. Columns are taken in delivery order, whatever the header calls
+    them, and a line that does not fit the schema fails the job.
+    """
+    reader = spark.read.schema(SOURCE_SCHEMA).options(header=True, escape='"', mode="FAILFAST")
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    # Stored first: the counter would differ if the files were ever divided among tasks anew.
+    lines = materialize(reader.csv(path).withColumn("place", place))
+    numbered = with_position(lines, ["place"], name="record_id")
+    origin = {"institution_id": F.lit(institution_id), "cohort_year": F.lit(None).cast("int")}
+    return conform(numbered.withColumns(origin), RECORD_SCHEMA, path)
+
+
 def _parse_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.withColumn("fields", F.from_csv("line", _line_schema(), _CSV_OPTIONS))
     line = F.col("line")

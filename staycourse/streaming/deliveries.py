@@ -14,7 +14,7 @@ from staycourse.streaming import runner
 
 
 class ExtractIngestion:
-    """Appends each delivery's ``records``, its ``quarantine`` rows and its line in the ``ledger``."""
+    """Appends each delivery's ``records``, its ``quarantine`` rows and its ``ledger`` line."""
 
     def __init__(self, output: OutputFolder) -> None:
         self._output = output
@@ -51,7 +51,7 @@ class ExtractIngestion:
 def stream_ingest_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the CSV deliveries as a stream, and return the ledger of what each file contributed."""
+    """Ingest the CSV deliveries as a stream, and return what each file contributed."""
     output = OutputFolder.for_job(spark, "stream_ingest_extracts", output_dir)
     job = ExtractIngestion(output)
     runner.finish(job.start(runner.replay(data_dir, "extract_files", output)))

@@ -4,7 +4,9 @@ from staycourse.plans.common_sql import THRESHOLDED, count_where, derived, each,
 from staycourse.schema import BINARY_COLUMNS, PREDICTORS, VALUE_RANGES
 
 _UPDATES = "(SELECT DISTINCT *, is_deleted IS NOT TRUE AS kept FROM student_updates)"
-_OUT_OF_RANGE = [f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in VALUE_RANGES.items()]
+_OUT_OF_RANGE = [
+    f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in VALUE_RANGES.items()
+]
 
 STREAM_SCORE_UPDATES = f"""
 SELECT *, {THRESHOLDED} AS thresholded_prediction

@@ -51,10 +51,11 @@ class LatestRisk:
             F.count_if(is_alert()).alias("alert_events"),
             F.max("p_dropout").alias("peak_probability"),
         ]
+        latest = F.max(F.struct("scored_at", *event))
         students = (
             _valid_once(events)
             .groupBy("record_id")
-            .agg(F.max(F.struct("scored_at", *event)).alias("now"), F.struct(*history).alias("ever"))
+            .agg(latest.alias("now"), F.struct(*history).alias("ever"))
             .select("record_id", "now.*", "ever.*")
             .drop("scored_at")
         )
@@ -141,8 +142,8 @@ class FairnessMonitor:
 
     def _store(self, events: DataFrame, batch_no: int) -> None:
         self.events.append(events, batch_no)
-        groupable = F.col("groupable")
-        reason = _invalid_reason().when(groupable.isNull(), "unknown").when(~groupable, "ungroupable")
+        unknown, ungroupable = F.isnull("groupable"), ~F.col("groupable")
+        reason = _invalid_reason().when(unknown, "unknown").when(ungroupable, "ungroupable")
         joined = self.events.read([batch_no]).join(self._groups, "record_id", "left")
         judged = materialize(joined.withColumn("reason", reason))
         rejected = judged.dropna(subset="reason").select(*events.columns, "reason")

@@ -20,7 +20,8 @@ QUALIFY row_number() OVER (student ORDER BY scored_at DESC, event_id DESC) = 1
 STREAM_WEEKLY_ALERT_RATES = f"""
 SELECT institution_id, date_trunc('week', scored_on)::DATE AS week_start, count(*) AS valid_events,
     {count_where(ALERT)} AS alerts, alerts / valid_events AS alert_rate,
-    avg(p_dropout) AS mean_probability, count(DISTINCT record_id) FILTER ({ALERT}) AS students_alerted
+    avg(p_dropout) AS mean_probability,
+    count(DISTINCT record_id) FILTER ({ALERT}) AS students_alerted
 FROM {_VALID_EVENTS} GROUP BY institution_id, week_start
 """
 

@@ -1,7 +1,8 @@
 import pytest
 
-from staycourse.cluster import build_session
+from staycourse import cluster
 from staycourse.models.training_set import TrainingSet
+from staycourse.operators import frames, ordering
 from staycourse.plans.inputs import holdout_students, training_students
 from staycourse.sources.outputs import OutputFolder
 from tests.awkward import awkward_tables
@@ -18,7 +19,7 @@ def spark():
         # Far from UTC, so that a date taken in the session's zone would show.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[8]", settings)
+    session = cluster.build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -39,6 +40,17 @@ def holdout(spark):
     return holdout_students(spark, SMALL)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make every size check fail, so that small tables take the way of large ones."""
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 0)
+    monkeypatch.setattr(frames, "COMMON_KEYS", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))

@@ -23,5 +23,5 @@ def test_standard_tables(spark, job):
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_awkward_tables(spark, awkward, job):
+def test_awkward_tables(spark, awkward, as_if_large, job):
     assert_same_rows(job(spark, awkward), ask_duckdb(statement_for(job), awkward))

@@ -64,6 +64,27 @@ def test_a_damaged_prediction_fails_its_check(spark, output, column, value, chec
     assert after - before == {check}
 
 
+def test_each_damage_to_a_feature_selection_fails_its_check(spark, output):
+    report = validation.validate_selected_features(spark, SMALL, output.root)
+    assert report.count() == 6 and not failures(report)
+
+    names = output.read_json("selected_features.json")
+    train, ranking = (
+        materialize(output.read_table(name)) for name in ("train_selected", "information_ranking")
+    )
+    gone, spoilt = (f"record_id = {row.record_id}" for row in train.head(2))
+    ranking = changed(ranking, "source_column", "feature_rank = 40", "gender")
+    output.write_tables(
+        {
+            "train_selected": changed(train.where(f"NOT {gone}"), names[3], spoilt, float("nan")),
+            "holdout_selected": materialize(output.read_table("holdout_selected")).drop(names[0]),
+            "information_ranking": changed(ranking, "feature_rank", "feature_rank = 30", 999),
+        }
+    )
+    report = validation.validate_selected_features(spark, SMALL, output.root, validate_only=True)
+    assert [row.observed for row in report.collect()] == [1] * 6
+
+
 def test_the_audit_summary_agrees_with_its_parts(spark, tmp_path, awkward):
     summary = audit.run_locked_model_audit(spark, awkward).first().asDict()
 
@@ -72,9 +93,8 @@ def test_the_audit_summary_agrees_with_its_parts(spark, tmp_path, awkward):
     importance = values["shap_value"].abs().groupby(values["original_feature"]).sum() / records
     scores = f"""SELECT record_id, outcome, p_dropout, p_enrolled, p_graduate
         FROM ({scoring_sql.SCORE_LOCKED_MODEL}) JOIN holdout_students USING (record_id)"""
-    as_logged = make_data(
-        tmp_path, risk_scores=ask_duckdb(scores, awkward), students=load("holdout_students", awkward)
-    )
+    students = load("holdout_students", awkward)
+    as_logged = make_data(tmp_path, risk_scores=ask_duckdb(scores, awkward), students=students)
     frame = ask_duckdb(fairness_sql.AUDIT_FRAME, as_logged).to_pandas()
     expected = ask_duckdb(fairness_sql.FAIRNESS_ROLLUP, as_logged).to_pylist()[0] | {
         "records_explained": records,
@@ -103,14 +123,14 @@ def test_each_damage_to_an_audit_fails_the_matching_checks(spark, holdout, outpu
 
     forest = inputs.locked_forest(spark, SMALL)
     one_record = f"record_id = {output.read_table('audit_frame').first().record_id}"
-    one_group = "group_name = 'Male'"
+    one_group, flipped = "group_name = 'Male'", ~F.col("four_fifths_flag")
     damages = [
         ("shap_values", "shap_value", one_record, float("nan"), {"shap_additivity"}),
         ("individual_curves", "p_dropout", "curve_no = 3", 1.5, {"curve_points"}),
         ("audit_frame", "p_dropout", one_record, 0.123, {"audit_probabilities"}),
         ("group_metrics", "n", one_group, 1, {"group_totals", "gaps"}),
         ("group_metrics", "dropout_recall", one_group, -0.1, {"group_rates", "gaps"}),
-        ("gaps", "four_fifths_flag", one_group, ~F.col("four_fifths_flag"), {"gaps", "flag_counts"}),
+        ("gaps", "four_fifths_flag", one_group, flipped, {"gaps", "flag_counts"}),
     ]
     for table, column, where, value, expected in damages:
         whole = materialize(output.read_table(table))
@@ -120,5 +140,6 @@ def test_each_damage_to_an_audit_fails_the_matching_checks(spark, holdout, outpu
 
     for part in Path(output.path("average_curves")).glob("part-*"):
         part.write_text("no longer Parquet")
-    assert failures(audit.check_audit(forest, holdout, output)) == {"curve_points"}
+    rechecked = audit.validate_audit_outputs(spark, SMALL, output.root, validate_only=True)
+    assert failures(rechecked) == {"curve_points"}
     assert failures(audit.check_audit(forest, holdout, output.child("absent"))) == set(checked)

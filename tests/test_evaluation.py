@@ -10,8 +10,11 @@ from staycourse.functions.arithmetic import wilson_interval
 from staycourse.operators import classification, comparison, curves, fairness, thresholds
 from staycourse.operators.frames import literal_frame
 from staycourse.plans import common_sql, evaluation
+from staycourse.plans.fairness import out_of_fold_recalibration
+from staycourse.plans.fairness_sql import AUDIT_FRAME
 from staycourse.plans.profiling import REVIEWED_FOR_OUTLIERS, approx_outlier_review
 from staycourse.plans.tuning import approx_roc_auc
+from staycourse.plans.tuning_sql import CV_MODEL_COMPARISON
 from staycourse.schema import OUTCOMES
 from tests.helpers import MEDIUM, SMALL, ask_duckdb, roc_area
 
@@ -149,12 +152,35 @@ def test_recalibration_is_the_best_monotone_fit(spark, awkward, output):
     assert saved.predict(1.0) == found["calibrated"].max()
 
 
+def test_recalibration_from_training_scores_is_judged_on_held_out_ones(spark, output):
+    found = out_of_fold_recalibration(spark, SMALL, output.root).toPandas().set_index("group_name")
+    saved = IsotonicRegressionModel.load(output.path("isotonic_map"))
+
+    def corrected(scores):
+        return np.interp(scores["p_dropout"], saved.boundaries, saved.predictions)
+
+    winner = f"""FROM {common_sql.TUNING_SCORES} SEMI JOIN (
+        SELECT model_name, best_params AS params FROM ({CV_MODEL_COMPARISON}) WHERE selected
+    ) USING (model_name, params)"""
+    training = ask_duckdb(winner, SMALL).to_pandas()
+    assert corrected(training).mean() == pytest.approx((training["outcome"] == "Dropout").mean())
+
+    women = ask_duckdb(AUDIT_FRAME, SMALL).to_pandas().query("gender_group == 'Female'")
+    forecasts = {"brier_before": women["p_dropout"], "brier_after": corrected(women)}
+    for name, forecast in forecasts.items():
+        expected = ((forecast - women["actual_dropout"]) ** 2).mean()
+        assert found.loc["Female", name] == pytest.approx(expected)
+    assert len(found) == 14 and found.loc["Female", "n"] == len(women)
+
+
 def test_bootstrap_agrees_with_resampling_the_records(spark):
     scores, random = usable(SMALL), np.random.default_rng(0)
-    actual, predicted = (scores[name].values[:, None] == OUTCOMES for name in ("outcome", "predicted"))
+    actual = scores["outcome"].values[:, None] == OUTCOMES
+    predicted = scores["predicted"].values[:, None] == OUTCOMES
+    agreed = actual & predicted
 
     def measured(rows):
-        true, called, hit = (one[rows].sum(axis=0) for one in (actual, predicted, actual & predicted))
+        true, called, hit = (one[rows].sum(axis=0) for one in (actual, predicted, agreed))
         return {
             "dropout_precision": hit[0] / called[0],
             "dropout_recall": hit[0] / true[0],
@@ -192,7 +218,10 @@ def test_sketched_areas_withstand_tied_and_crowded_scores(spark):
         "just apart": np.where(positive, 0.5, 0.5 - 1e-15),
         "constant": np.full(6000, 0.2),
     }
-    parts = [pd.DataFrame({"shape": k, "score": v, "positive": positive}) for k, v in shapes.items()]
+    parts = [
+        pd.DataFrame({"shape": shape, "score": score, "positive": positive})
+        for shape, score in shapes.items()
+    ]
     parts.append(pd.DataFrame({"shape": "one kind", "score": [0.1], "positive": False}))
     areas = curves.sketched_roc_areas(spark.createDataFrame(pd.concat(parts)), ["shape"])
     found = dict(areas.select("shape", "auc").collect())

@@ -62,7 +62,8 @@ def test_tree_values_equal_the_definition_of_shapley_values(spark, tmp_path, awk
     for record in ask_duckdb(f"FROM {HOLDOUT}", data).to_pylist():
         by_tree = [shapley_by_coalitions(nodes, record) for nodes in trees]
         expected = {name: np.mean([one.get(name, 0) for one in by_tree]) for name in players}
-        assert found["shap_value"][record["record_id"]].to_dict() == pytest.approx(expected, abs=1e-12)
+        own = found["shap_value"][record["record_id"]]
+        assert own.to_dict() == pytest.approx(expected, abs=1e-12)
     assert np.allclose(found["expected_value"], np.mean([tree_value(t, {}, ()) for t in trees]))
 
 
@@ -87,7 +88,13 @@ def test_a_tree_is_explained_alike_whether_stored_whole_or_in_pieces(training, h
 
 @pytest.mark.parametrize(
     "learner",
-    [Prior(), Logistic(), Forest(trees=20), Forest(trees=5, task_rows=500), Boosting(max_rounds=15)],
+    [
+        Prior(),
+        Logistic(),
+        Forest(trees=20),
+        Forest(trees=5, task_rows=500),
+        Boosting(max_rounds=15),
+    ],
     ids=["prior", "logistic", "forest", "crowned_forest", "boosting"],
 )
 def test_every_saved_model_family_is_explained_additively(training, holdout, output, learner):

@@ -27,7 +27,8 @@ def test_sets_fitted_together_equal_sets_fitted_alone(spark, awkward):
 
 def test_filling_can_make_a_rare_value_frequent(spark):
     codes = [5] * 4 + [3] * 4 + [None] * 6
-    records = literal_frame(spark, [(code, "Dropout") for code in codes], "kind int, outcome string")
+    rows = [(code, "Dropout") for code in codes]
+    records = literal_frame(spark, rows, "kind int, outcome string")
     encoder = Encoder.fit(records, ColumnRoles(categorical=("kind",)))
     names = [feature.name for feature in encoder.features]
     assert names == ["categorical__kind_3", "categorical__kind_infrequent"]
@@ -63,7 +64,8 @@ def test_neighbour_estimate_is_exact_however_the_line_is_sliced(spark, slice_rec
         for series, (ticks, labels) in enumerate(samples)
         for tick in np.unique(ticks)
     ]
-    counts = literal_frame(spark, rows, "series long, tick double, first long, second long, third long")
+    schema = "series long, tick double, first long, second long, third long"
+    counts = literal_frame(spark, rows, schema)
     found = neighbours.neighbour_information(counts, CLASSES, 5, slice_records).toPandas()
 
     ranked = with_running_totals(counts, CLASSES, ["tick"], ["series"])
@@ -86,9 +88,10 @@ def test_numeric_information_agrees_with_another_draw_of_noise(spark, tmp_path):
     found = feature_study.mutual_information_continuous(spark, SMALL)
     matrix, labels, _ = brute_force.model_matrices(SMALL)
     noise = np.random.default_rng(0).normal(0, 1e-10, len(labels))
+    noisy = matrix.add(noise, axis=0)
     errors = [
         row.mutual_information
-        - brute_force.neighbour_information(matrix[f"numeric__{row.column_name}"].values + noise, labels)
+        - brute_force.neighbour_information(noisy[f"numeric__{row.column_name}"].values, labels)
         for row in found.collect()
     ]
     assert len(errors) == 17 and np.abs(errors).max() < 2.5 / len(labels) ** 0.5

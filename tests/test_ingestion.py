@@ -5,8 +5,14 @@ import json
 import pytest
 
 from staycourse.plans.ingestion import ingest_student_extracts, read_variable_metadata
-from staycourse.schema import SOURCE_COLUMNS, STUDENT_ROLES, ColumnRoles, SchemaError
-from staycourse.sources.extracts import parse_deliveries, read_csv_deliveries
+from staycourse.schema import (
+    RECORD_COLUMNS,
+    SOURCE_COLUMNS,
+    STUDENT_ROLES,
+    ColumnRoles,
+    SchemaError,
+)
+from staycourse.sources.extracts import parse_deliveries, read_csv_deliveries, read_record_csv
 from staycourse.sources.tables import read_table
 from tests.helpers import load, make_data
 
@@ -85,12 +91,24 @@ def test_files_on_disk_are_deliveries_too(spark, tmp_path):
     assert ledger.drop("file_id").collect() == [(4, "loaded", 1, 1, 1)]
 
 
+def test_a_large_file_is_numbered_in_file_order_across_tasks(spark, tmp_path):
+    lines = [line(course=str(number)) for number in range(1, 601)]
+    for name, own in {"b.csv": lines[500:], "a.csv": lines[:500]}.items():
+        (tmp_path / name).write_text("\n".join([HEADER.title(), *own]), "utf-8-sig")
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "5k")
+    students = read_record_csv(splitting, str(tmp_path), institution_id=4)
+    assert tuple(students.columns) == RECORD_COLUMNS
+    assert students.where("record_id = course AND institution_id = 4").count() == 600
+
+
 def test_only_whole_dictionaries_give_variables(spark, tmp_path, output):
     listed = [{"name": " nacionality\t", "missing_values": "yes"}, {}, None, {"name": "Gender"}]
     whole = json.dumps({"data": {"name": "ñ", "variables": listed}, "status": 200}, indent=1)
     broken = [whole[:-5], whole.replace('"', "'"), whole + " and more", "", "[]"]
     texts = [whole, None, '{"data": {}}', *broken]
-    catalogue = read_variable_metadata(spark, deliveries(tmp_path, "metadata_json", texts), output.root)
+    data = deliveries(tmp_path, "metadata_json", texts)
+    catalogue = read_variable_metadata(spark, data, output.root)
     shown = catalogue.orderBy("variable_no").select("column_name", "has_missing", "model_use")
     assert shown.collect() == [
         ("nationality", True, "audit_only"),

@@ -1,14 +1,17 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from staycourse.models import linear
 from staycourse.models.linear import Logistic
 from staycourse.models.risk_model import ModelBundle, RiskModel
+from staycourse.models.training_set import TrainingSet
 from staycourse.plans import training as jobs
 from staycourse.plans.explanation import linear_shap_values
 from staycourse.schema import OUTCOMES, PROBABILITIES, STUDENT_ROLES, LeakageError, SchemaError
 from staycourse.sources.tables import read_table
 from tests.brute_force import gain_over_approval_rate, logistic_minimiser, model_matrices, softmax
-from tests.helpers import MEDIUM, SMALL, load, make_data, roc_area
+from tests.helpers import MEDIUM, SMALL, assert_same_rows, load, make_data, roc_area
 
 
 def exact_fit(data_dir):
@@ -17,7 +20,9 @@ def exact_fit(data_dir):
     return beta, train, holdout, holdout.to_numpy() @ beta[:, :-1].T + beta[:, -1]
 
 
-def test_probabilities_are_those_of_the_true_minimiser(spark, awkward, output):
+@pytest.mark.parametrize("widest", [linear.NEWTON_FEATURES, 0], ids=["newton", "mllib"])
+def test_probabilities_are_those_of_the_true_minimiser(spark, awkward, output, monkeypatch, widest):
+    monkeypatch.setattr(linear, "NEWTON_FEATURES", widest)
     found = jobs.train_logistic_regression(spark, awkward, output.root).toPandas()
     found = found.sort_values("record_id")
     *_, scores = exact_fit(awkward)
@@ -30,6 +35,23 @@ def test_a_fit_that_runs_out_of_iterations_says_so(training):
     assert not RiskModel.fit(Logistic(max_iterations=2), training).predictor.converged
 
 
+def test_fits_that_share_their_passes_equal_fits_made_alone(training, holdout):
+    fits = [(Logistic(10.0), None), (Logistic(), ["numeric__gdp", "categorical__debtor_1"])]
+    for (learner, only), shared in zip(fits, RiskModel.fit_all(training, fits)):
+        alone = RiskModel.fit(learner, training, only)
+        assert_same_rows(shared.score(holdout), alone.score(holdout))
+
+
+def test_wild_outliers_and_a_missing_outcome_do_not_stop_convergence(training):
+    wild = F.expr("IF(record_id % 97 = 0, 1e7 * (record_id % 5 - 2), sem1_grade)")
+    records = training.records.withColumn("sem1_grade", wild).where("outcome <> 'Enrolled'")
+    model = RiskModel.fit(Logistic(10.0), TrainingSet(records))
+    scores = model.score(records, ["record_id", "outcome"]).toPandas()
+    assert model.predictor.converged and scores["p_enrolled"].mean() < 1e-4
+    # At the minimum, the balanced mean of a probability is its outcome's balanced share.
+    assert scores.groupby("outcome")["p_dropout"].mean().mean() == pytest.approx(0.5, abs=1e-4)
+
+
 def test_contributions_are_coefficients_times_distances_from_the_mean(spark):
     found = linear_shap_values(spark, SMALL).toPandas()
     beta, train, holdout, scores = exact_fit(SMALL)

@@ -3,8 +3,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staycourse.operators.frames import fingerprint, literal_frame
-from staycourse.operators.ordering import latest_per_key, with_position, with_running_totals
+from staycourse.operators.frames import fingerprint, join_uneven, literal_frame
+from staycourse.operators.ordering import (
+    latest_per_key,
+    ordered_pairs,
+    with_position,
+    with_running_totals,
+)
 from staycourse.operators.quantiles import quantile, ranked_values, value_counts
 from tests.helpers import assert_same_rows
 
@@ -30,13 +35,33 @@ def test_positions_equal_a_plain_window(rows, by):
 
 
 @pytest.mark.parametrize("by", [[], ["team"]])
-def test_running_totals_equal_a_plain_window(rows, by):
+def test_running_totals_equal_a_plain_window(rows, as_if_large, by):
     order, group = [F.desc("score"), "id"], Window.partitionBy(*by)
     expected = rows.withColumn("amount_upto", F.sum("amount").over(group.orderBy(*order)))
     expected = expected.withColumn("amount_total", F.sum("amount").over(group))
     assert_same_rows(with_running_totals(rows, ["amount"], order, by), expected)
 
 
+@pytest.mark.parametrize("by", [[], ["team"]])
+def test_ordered_pairs_equal_a_plain_window(rows, by):
+    order = [F.desc("score"), "id"]
+    upto = F.sum("amount").over(Window.partitionBy(*by).orderBy(*order))
+    expected = (
+        rows.withColumn("pairs", (upto - F.col("amount") / 2) * F.col("score"))
+        .groupBy(*by)
+        .agg(*[F.sum(name).alias(name) for name in ("amount", "score", "pairs")])
+    )
+    assert_same_rows(ordered_pairs(rows, "amount", "score", order, by), expected)
+
+
+def test_a_lookup_too_large_to_broadcast_meets_a_hot_key_in_several_tasks(rows, as_if_large):
+    lookup = rows.where("team < 40").groupBy("team").agg(F.count("*").alias("uses"))
+    joined = join_uneven(rows, lookup, ["team"], "uses", lookup.count())
+    assert_same_rows(joined, rows.join(lookup, "team", "left").select(*joined.columns))
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.query("team == 0")["task"].nunique() > 2
+
+
 def test_a_hot_group_is_ranked_in_several_tasks(rows):
     ranked = with_position(rows, ["score", "id"], ["team"]).where("team = 0")
     assert ranked.select(F.spark_partition_id()).distinct().count() > 2
@@ -59,7 +84,8 @@ def test_quantiles_interpolate_like_numpy(spark, size):
 def test_latest_per_key_takes_null_as_oldest(spark):
     versions = [(1, None, 9), (1, 5, 1), (1, 5, 2), (2, None, 3), (2, None, 4)]
     frame = literal_frame(spark, versions, "key int, at int, id int")
-    assert sorted(latest_per_key(frame, ["key"], ["at", "id"]).collect()) == [(1, 5, 2), (2, None, 4)]
+    latest = latest_per_key(frame, ["key"], ["at", "id"])
+    assert sorted(latest.collect()) == [(1, 5, 2), (2, None, 4)]
 
 
 def test_fingerprint_sees_content_but_not_layout(spark, rows):

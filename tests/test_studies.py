@@ -39,9 +39,11 @@ def test_the_grid_has_29_different_candidates():
     assert len({(one.model_name, one.params) for one in grid}) == 29
 
 
-def test_a_restarted_search_keeps_its_fits_but_not_for_other_data(spark, awkward, output, monkeypatch):
+def test_a_restarted_search_keeps_its_fits_but_not_for_other_data(
+    spark, awkward, output, monkeypatch
+):
     first = release.grid_search_cv(spark, SMALL, output.root, CANDIDATES).toArrow()
-    monkeypatch.setattr(RiskModel, "fit", refuse)
+    monkeypatch.setattr(RiskModel, "fit_all", refuse)
     assert_same_rows(release.grid_search_cv(spark, SMALL, output.root, CANDIDATES), first)
     with pytest.raises(RuntimeError, match="made-up failure"):
         release.grid_search_cv(spark, awkward, output.root, CANDIDATES)
@@ -52,7 +54,8 @@ def test_nothing_that_scores_a_fold_is_fitted_on_it(spark, output):
     before = CrossValidation(records, CANDIDATES[1:2]).out_of_fold_scores(output).where("fold = 0")
     altered = F.col("record_id").isin([row.record_id for row in before.head(120)])
     nonsense = {name: F.when(altered, 777).otherwise(F.col(name)) for name in PREDICTORS}
-    after = CrossValidation(records.withColumns(nonsense), CANDIDATES[1:2]).out_of_fold_scores(output)
+    spoilt = CrossValidation(records.withColumns(nonsense), CANDIDATES[1:2])
+    after = spoilt.out_of_fold_scores(output)
     assert_same_rows(after.where("fold = 0").where(~altered), before.where(~altered))
 
 
@@ -64,7 +67,8 @@ def test_model_selection_agrees_with_what_it_wrote(spark, tmp_path, output):
     assert_same_rows(output.read_table("model_comparison"), expected)
 
     (chosen,) = families[families["selected"]].itertuples()
-    assert families["holdout_capture"].notna().sum() == 1 and json.loads(chosen.best_params) is not None
+    assert families["holdout_capture"].notna().sum() == 1
+    assert json.loads(chosen.best_params) is not None
     thresholds = ask_duckdb(tuning_sql.THRESHOLD_SELECTION, as_logged).to_pandas()
     thresholds = thresholds.set_index(["model_name", "params"])["alert_threshold"]
     assert chosen.alert_threshold == thresholds[chosen.model_name, chosen.best_params]
@@ -89,19 +93,23 @@ def test_the_feature_study_learns_nothing_from_its_test_records(spark, tmp_path,
     row = summary.first()
     assert row.asDict() == output.read_json("summary.json")
     assert row.components_80 <= row.components_90 <= row.components_95 <= row.encoded_features
-    assert row.components_90 == output.read_table("explained_variance").where("needed_for_90").count()
+    variance = output.read_table("explained_variance")
+    assert row.components_90 == variance.where("needed_for_90").count()
     assert row.encoded_features == output.read_table("importance_ranking").count()
 
     students = load("students").to_pandas()
     tested = students["record_id"].isin(output.read_table("test").toPandas()["record_id"])
     assert tested.sum() == row.test_rows
     students.loc[tested, list(PREDICTORS)] = 777
-    assert_same_rows(run_feature_study(spark, make_data(tmp_path / "data", students=students)), summary)
+    spoilt = make_data(tmp_path / "data", students=students)
+    assert_same_rows(run_feature_study(spark, spoilt), summary)
 
 
 def test_the_full_study_stops_restarts_and_validates(spark, awkward, output, monkeypatch):
     def statuses(data=SMALL, **options):
-        stages = full_study.run_full_study(spark, data, output.root, candidates=CANDIDATES, **options)
+        stages = full_study.run_full_study(
+            spark, data, output.root, candidates=CANDIDATES, **options
+        )
         return [row.status for row in stages.collect()]
 
     assert statuses(validate_only=True) == ["failed"] + ["not_run"] * 5
@@ -109,7 +117,7 @@ def test_the_full_study_stops_restarts_and_validates(spark, awkward, output, mon
         patch.setattr(full_study, "compare_with_training", refuse)
         assert statuses() == ["ok", "ok", "failed"] + ["not_run"] * 3
 
-    monkeypatch.setattr(RiskModel, "fit", refuse)
+    monkeypatch.setattr(RiskModel, "fit_all", refuse)
     assert statuses(validate_only=True)[2] == "failed"
     assert statuses() == statuses(validate_only=True) == ["ok"] * 6
     labelled, tested = 984, output.read_table("features/test").count()
@@ -130,11 +138,12 @@ def test_reweighting_narrows_the_gap_of_the_groups_it_balances(spark, output):
     assert narrowed == {"class_balanced": False, "reweighted": True, "resampled": True}
 
     scores = output.read_table("scores").toPandas()
+    by_trial = report.set_index(["strategy", "evaluation", "dimension"])
     for trial, own in scores.groupby(["strategy", "evaluation"]):
         assert own["record_id"].is_unique
         dropouts = own[own["outcome"] == "Dropout"]
         found = dropouts["p_dropout"] >= dropouts["alert_threshold"]
         by_gender = found[dropouts["groupable"]].groupby(dropouts["gender_group"]).mean()
-        row = report.set_index(["strategy", "evaluation", "dimension"]).loc[(*trial, "gender_group")]
+        row = by_trial.loc[(*trial, "gender_group")]
         assert (row.n, row.dropout_recall) == pytest.approx((len(own), found.mean()))
         assert row.recall_gap == pytest.approx(np.ptp(by_gender))

@@ -4,16 +4,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staycourse import cluster
+from staycourse.models import boosting
 from staycourse.models.boosting import Boosting
 from staycourse.models.forest import Forest, gini_importance
 from staycourse.models.risk_model import RiskModel
 from staycourse.models.training_set import TrainingSet
 from staycourse.operators.array_sums import sum_over_batches
+from staycourse.operators.encoding import TrainingCounts
 from staycourse.plans import training as jobs
 from staycourse.plans.common_sql import TRAIN
 from staycourse.plans.feature_study import extra_trees_importance, select_top_features
 from staycourse.plans.inputs import training_students
-from staycourse.schema import OUTCOMES, PROBABILITIES
+from staycourse.schema import OUTCOMES, PROBABILITIES, ColumnRoles
 from tests.brute_force import gain_over_approval_rate, softmax
 from tests.helpers import MEDIUM, assert_same_rows, load
 
@@ -77,15 +80,35 @@ def test_the_first_boosting_round_is_a_penalised_newton_step(training):
     assert np.allclose(probabilities(model.score(training.records)), softmax(scores), atol=1e-6)
 
 
-def test_boosting_over_the_cluster_equals_boosting_in_one_task(training, holdout, output):
+def test_boosting_is_the_same_alone_or_shared_and_in_few_tasks_or_many(
+    training, holdout, output, monkeypatch
+):
     settings = Boosting(max_rounds=24, max_leaves=7)
-    in_task = RiskModel.fit(settings, training)
-    spread_out = RiskModel.fit(replace(settings, task_rows=100), training).save(output)
-    assert_same_rows(spread_out.score(holdout), in_task.score(holdout))
+    alone = RiskModel.fit(settings, training)
+
+    monkeypatch.setattr(cluster, "BUSY_ROWS", 100)
+    monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 5)
+    partner = Boosting(max_rounds=8, learning_rate=0.1), ["numeric__approval_rate"]
+    _, shared = RiskModel.fit_all(TrainingSet(training.records), [partner, (settings, None)])
+    assert_same_rows(shared.save(output).score(holdout), alone.score(holdout))
     nodes = output.read_table("trees").select(F.size("input")).toPandas().squeeze()
     assert len(nodes) == 24 * 3 and nodes.max() == 2 * 7 - 1
 
 
+def test_a_record_with_more_copies_than_a_narrow_counter_holds_counts_in_full(spark):
+    records = spark.range(100_000).selectExpr(
+        "id AS record_id",
+        "IF(id < 90000, 0, id % 50) AS sem1_grade",
+        "IF(id < 80000, 'Dropout', 'Graduate') AS outcome",
+    )
+    training = TrainingSet(records, TrainingCounts(records, ColumnRoles(numeric=("sem1_grade",))))
+    tree = RiskModel.fit(Forest.single_tree(4), training)
+    dropouts, graduates = 80_000 / 80_000, 10_200 / 20_000
+    assert tree.score(records.limit(1)).first().p_dropout == pytest.approx(
+        dropouts / (dropouts + graduates)
+    )
+
+
 def test_sums_are_whole_through_several_tiers_of_tasks(spark):
     def count_and_total(batch):
         return np.array([batch.num_rows, batch["id"].to_numpy().sum()], float)

@@ -59,7 +59,8 @@ def test_a_late_older_update_does_not_revive_a_withdrawn_record(spark, tmp_path,
 
 def test_stored_scores_equal_scoring_the_merged_table_afresh(spark, tmp_path, output):
     feed = load("student_updates")
-    rescore_changed_students(spark, make_data(tmp_path / "early", student_updates=feed[:70]), output.root)
+    early = make_data(tmp_path / "early", student_updates=feed[:70])
+    rescore_changed_students(spark, early, output.root)
     reports = [rescore_changed_students(spark, SMALL, output.root).toArrow() for _ in range(2)]
     assert_same_rows(*reports)
     assert_same_rows(reports[0], rescore_changed_students(spark, SMALL))
