@@ -7,7 +7,6 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,9 +20,6 @@ CONCURRENT_JOBS = 8
 BUSY_ROWS = 4096
 _SMALL_TASKS_PER_CORE = 32
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _checkpoint_setup = threading.Lock()
 
 
@@ -38,6 +34,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -73,14 +70,14 @@ def parallelism(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, unique_key: str = "record_id") -> DataFrame:
     """Share a scan of a few small files among all cores, ahead of heavy work per row.
 
     From a few megabytes per core on, Spark splits a scan finely enough by itself. Such a table is
     left alone, so nothing large is shuffled for this.
     """
     cores = parallelism(scan)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def in_busy_tasks(frame: DataFrame, rows: int) -> DataFrame:
@@ -97,17 +94,24 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return max(parallelism(frame), int(configured))
 
 
-def may_broadcast(rows: int) -> bool:
-    """Whether a narrow table of so many rows may be sent to every executor."""
-    return rows <= BROADCAST_ROWS
+def has_at_most(stored: DataFrame, rows: int) -> bool:
+    """Whether a stored frame has no more than so many rows. A large one is not read to its end."""
+    return not stored.select().offset(rows).head(1)
+
+
+def may_broadcast(lookup: DataFrame | int) -> bool:
+    """Whether a narrow stored table, or one of at most so many rows, may go to every executor."""
+    if isinstance(lookup, DataFrame):
+        return has_at_most(lookup, BROADCAST_ROWS)
+    return lookup <= BROADCAST_ROWS
 
 
-def broadcast_if_small(lookup: DataFrame, rows: int) -> DataFrame:
-    """Mark a lookup table of at most so many ``rows`` for broadcast, if that is few enough.
+def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a lookup for broadcast if it is small. It must be stored, or have at most ``rows``.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    return F.broadcast(lookup) if may_broadcast(rows) else lookup
+    return F.broadcast(lookup) if may_broadcast(lookup if rows is None else rows) else lookup
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -118,7 +122,7 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def map_concurrently(
+def map_concurrently[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit independent Spark actions side by side. The first failure fails them all."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.functions.arithmetic import as_column, holds
+from staycourse.functions.arithmetic import as_column
 from staycourse.functions.features import NONTRADITIONAL_AGE, financial_risk, look_up
 
 SINGLE_DIMENSIONS = (
@@ -41,8 +41,8 @@ SUBGROUP_LABELS = {
 
 @cache
 def is_groupable() -> Column:
-    """Whether a student has a group in every dimension; never null."""
-    return holds(
+    """Whether a student has a group in every dimension; a missing code may give null."""
+    return (
         F.col("gender").isin(0, 1)
         & F.col("international").isin(0, 1)
         & F.col("scholarship_holder").isin(0, 1)

@@ -37,6 +37,9 @@ SUBTREE_SCHEMA = f"grove int, region long, tree_no long, {TREE_SCHEMA}"
 
 RECORDS_PER_TASK = 100_000
 
+# Many more joins than this would be generated as one method too long for the JVM to compile.
+JOINS_IN_A_ROW = 5
+
 TreeFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Grow = Callable[[pa.Table], pa.Table]
 
@@ -60,7 +63,7 @@ class BroadcastTrees:
     def save(self, folder: OutputFolder) -> dict:
         """Store the trees; return what ``load_trees`` needs besides."""
         numbered = self._table.append_column("position", pa.array(range(len(self._table)), "int32"))
-        folder.write_table("trees", folder.spark.createDataFrame(numbered).coalesce(1))
+        folder.write_table("trees", folder.spark.createDataFrame(numbered))
         return {"layout": "broadcast"}
 
     def _add_up(self, encoded: DataFrame, function: TreeFunction, width: int) -> DataFrame:
@@ -103,7 +106,10 @@ class TreeTable:
     def outputs(self, encoded: DataFrame) -> DataFrame:
         """The sum of the leaves that each record reaches; a record visits one region a grove."""
         visits = in_every_grove(encoded, self.groves)
-        for _ in range(self.depth):
+        for level in range(self.depth):
+            if level % JOINS_IN_A_ROW == 0:
+                # Merges no partitions, but starts a new generated method.
+                visits = visits.coalesce(np.iinfo(np.int32).max)
             visits = descend(visits, self._crowns(), "inputs", "cut")
         return self._add_up(visits, self.parts, leaf_outputs, len(OUTPUTS), self.grow)
 

@@ -8,9 +8,10 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycourse.cluster import materialize
 from staycourse.functions.decisions import is_dropout
-from staycourse.operators.frames import with_group_figures
-from staycourse.operators.quantiles import quantile, ranked_values
+from staycourse.operators.frames import attach, join_uneven
+from staycourse.operators.quantiles import quantiles
 
 # A score this close to a band edge counts as lying on it, and so in the lower band.
 _EDGE_TOLERANCE = 1e-12
@@ -41,16 +42,14 @@ def reliability_bands(scores: DataFrame, by: Sequence[str] = (), bands: int = 10
     Edges are exact quantiles of the group's own scores; equal scores share a band, and bands left
     empty by ties give no row.
     """
-    counts = score_counts(scores, by).withColumns(
-        {"value": F.col("score"), "rows": F.col("students")}
-    )
-    edges = {f"edge_{edge}": quantile(edge / bands) for edge in range(1, bands)}
-    figures = [edge.alias(name) for name, edge in edges.items()]
+    counts = materialize(score_counts(scores, by))
+    edges = {f"edge_{edge}": edge / bands for edge in range(1, bands)}
+    found = quantiles(counts.selectExpr(*by, "score AS value", "students AS rows"), edges, by)
+    located = join_uneven(counts, materialize(found), by, "n") if by else attach(counts, found)
     band = F.expr(" + ".join(f"int(score - {name} > {_EDGE_TOLERANCE})" for name in edges))
     students, dropouts = F.sum("students"), F.sum("dropouts")
     return (
-        with_group_figures(ranked_values(counts, by), by, *figures)
-        .withColumn("bin_no", band)
+        located.withColumn("bin_no", band)
         .groupBy(*by, "bin_no")
         .agg(
             students.alias("students"),

@@ -112,7 +112,7 @@ def alert_quality(
         F.avg(squared_error(F.col("p_dropout"), dropout)).alias("brier_score"),
     )
     areas = roc_areas(dropout_against_rest(scores, by), by)
-    return rates.join(areas.selectExpr(*by, "auc AS dropout_auc"), list(by))
+    return rates.join(areas.selectExpr(*by, "auc AS dropout_auc"), list(by), "left")
 
 
 def _tally_cells() -> list[Column]:

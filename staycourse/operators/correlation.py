@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.cluster import materialize
+from staycourse.cluster import materialize, may_broadcast
 from staycourse.operators.frames import join_uneven, literal_frame
-from staycourse.operators.ordering import with_running_totals
+from staycourse.operators.ordering import fits_window, with_running_totals
 
 
 def spearman(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,25 +52,28 @@ def _centred_ranks(values: DataFrame, numbered: range) -> DataFrame:
     """Per column ``a``, value and partner: its count, and its mean rank less the middle one."""
     partners = [f"with_{b}" for b in numbered]
     cells = values.select("*", F.posexplode(F.array(*values.columns)).alias("a", "value"))
-    counts = (
+    counts = materialize(
         cells.where(F.col("value").isNotNull())
         .groupBy("a", "value")
         .agg(*[F.expr(f"count(value_{b}) AS {partners[b]}") for b in numbered])
     )
     centred = ", ".join(f"{name}_upto - ({name} + {name}_total) / 2" for name in partners)
-    return with_running_totals(counts, partners, ["value"], ["a"]).selectExpr(
+    return with_running_totals(counts, partners, ["value"], ["a"], fits_window(counts)).selectExpr(
         "a", "value", f"array({', '.join(partners)}) AS counts", f"array({centred}) AS ranks"
     )
 
 
 def _rank_products(values: DataFrame, ranks: DataFrame, numbered: range) -> DataFrame:
     """The sum over records of the product of both ranks, for each unordered pair."""
-    sizes = dict(ranks.groupBy("a").count().collect())
+    sizes = Counter(dict(ranks.groupBy("a").count().collect()))
+    short = [a for a in numbered if may_broadcast(sizes[a])]
+    # Set apart, so that each short lookup does not have to read through the long ones.
+    apart = ranks if short == list(numbered) else materialize(ranks.where(F.col("a").isin(short)))
     # Columns that need a shuffle join come first, while the rows are still narrow.
-    for a in sorted(numbered, key=lambda column: -sizes.get(column, 0)):
+    for a in sorted(numbered, key=lambda column: -sizes[column]):
         own = [f"value AS value_{a}", f"ranks AS ranks_{a}", f"counts[{a}] AS uses_{a}"]
-        lookup = ranks.where(f"a = {a}").selectExpr(*own)
-        values = join_uneven(values, lookup, [f"value_{a}"], f"uses_{a}", sizes.get(a, 0))
+        lookup = (apart if a in short else ranks).where(f"a = {a}").selectExpr(*own)
+        values = join_uneven(values, lookup, [f"value_{a}"], f"uses_{a}", sizes[a])
     every_rank = ", ".join(f"ranks_{a}" for a in numbered)
     sums = ", ".join(f"sum(get(own, {b}) * get(ranks_{b}, a))" for b in numbered)
     return (

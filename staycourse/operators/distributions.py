@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 
 from staycourse.cluster import materialize
 from staycourse.functions.arithmetic import total_where
-from staycourse.operators.frames import (
-    join_uneven,
-    long_form,
-    one_row_each,
-    stack,
-    with_group_figures,
-)
-from staycourse.operators.ordering import with_running_totals
-from staycourse.operators.quantiles import quartiles, ranked_values, value_counts
+from staycourse.operators.frames import join_uneven, long_form, one_row_each, stack
+from staycourse.operators.ordering import fits_window, with_running_totals
+from staycourse.operators.quantiles import FIVE_NUMBERS, QUARTILES, quantiles, value_counts
 from staycourse.schema import STUDENT_ROLES, ColumnRoles
 
 # Fences lie this many interquartile ranges beyond the quartiles; rounding never makes an outlier.
@@ -30,33 +24,27 @@ _NEGLIGIBLE_DENSITY = 1e-12
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation and exact five-number summary of each column."""
-    by = ["column_name"]
-    ranked = ranked_values(value_counts(frame, columns), by)
-    value, known = F.col("value"), F.col("known")
-    means = ranked.groupBy(*by).agg(F.try_divide(F.sum(value * known), F.sum(known)).alias("mean"))
-    squares = F.sum((value - F.col("mean")) ** 2 * known)
-    summary = (
-        ranked.join(F.broadcast(means), by)
-        .groupBy(*by)
-        .agg(
-            F.sum(known).alias("n"),
-            F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum(known) - 1)).alias("std"),
-            *_five_numbers(),
-        )
+    counts, summary = _five_numbers(frame, columns)
+    # Moments are taken around the median, so that little cancels in the variance.
+    first, second = (f"sum(power(value - median, {k}) * rows)" for k in (1, 2))
+    spread = f"sqrt(try_divide(abs({second} - power({first}, 2) / n), n - 1))"
+    described = (
+        counts.join(F.broadcast(summary), "column_name")
+        .groupBy(*summary.columns)
+        .agg(F.expr(f"median + {first} / n AS mean"), F.expr(f"{spread} AS std"))
+    )
+    return one_row_each(described, "column_name", columns).selectExpr(
+        "column_name AS feature", "coalesce(n, 0) AS n", "mean", "std", *FIVE_NUMBERS
     )
-    complete = one_row_each(summary, "column_name", columns).fillna(0, ["n"])
-    return complete.withColumnRenamed("column_name", "feature")
 
 
 def outlier_fences(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact quartiles and fences of each column, and how many records lie outside them."""
-    by = ["column_name"]
-    ranked = ranked_values(value_counts(frame, columns), by)
-    fences = ranked.groupBy(*by).agg(*_five_numbers()).withColumns(_fences())
+    counts, summary = _five_numbers(frame, columns)
+    fences = summary.drop("n").withColumns(_fences())
     flagged = total_where(_is_outlier(F.col("value")), "rows")
     review = (
-        ranked.join(F.broadcast(fences), by)
+        counts.join(F.broadcast(fences), "column_name")
         .groupBy(*fences.columns)
         .agg(flagged.alias("flag_count"), (flagged / F.sum("rows")).alias("flag_share"))
     )
@@ -91,7 +79,7 @@ def sketched_outlier_fences(
     )
     key, cells = [*by, "column_name"], long_form(values, columns, keep=by).dropna(subset="value")
     flagged = (
-        join_uneven(cells, fences, key, "n", fences.count())
+        join_uneven(cells, fences, key, "n")
         .where(_is_outlier(F.col("value")))
         .groupBy(*key)
         .agg(F.count("*").alias("flag_count"))
@@ -102,12 +90,12 @@ def sketched_outlier_fences(
 def box_statistics(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier count of each column in each group that has values."""
     key = ["column_name", *by]
-    counts = value_counts(frame, columns, by).where(F.col("value").isNotNull())
+    counts = materialize(value_counts(frame, columns, by).dropna(subset="value"))
+    boxes = materialize(quantiles(counts, QUARTILES, key).withColumns(_fences()))
     outside = _is_outlier(F.col("value"))
     inside = F.when(~outside, F.col("value"))
     return (
-        with_group_figures(ranked_values(counts, key), key, *quartiles())
-        .withColumns(_fences())
+        join_uneven(counts, boxes, key, "n")
         .groupBy(F.col("column_name").alias("feature"), *by)
         .agg(
             F.sum("rows").alias("n"),
@@ -143,7 +131,7 @@ def kernel_density(
     kernel = F.exp(-distance * distance / 2) / (bandwidth * math.sqrt(2 * math.pi))
     density = F.sum(kernel * rows) / F.sum(rows)
     return (
-        join_uneven(counts, groups, by, "n", groups.count())
+        join_uneven(counts, groups, by, "n")
         .where("highest > lowest")
         .withColumn("grid_index", F.explode(F.sequence(F.lit(1), F.lit(points))))
         .withColumn("grid_value", start + (end - start) * (F.col("grid_index") - 1) / (points - 1))
@@ -174,8 +162,9 @@ def input_drift(
         own, missing = F.col("side") == side, F.col("value").isNull()
         amounts.append(total_where(own & ~missing, "rows").alias(side))
         amounts.append(total_where(own & missing, "rows").alias(f"{side}_nulls"))
-    counts = counted.groupBy("column_name", "value").agg(*amounts)
-    ranked = with_running_totals(counts, list(sides), ["value"], ["column_name"])
+    counts = materialize(counted.groupBy("column_name", "value").agg(*amounts))
+    small = fits_window(counts)
+    ranked = with_running_totals(counts, list(sides), ["value"], ["column_name"], small)
 
     categorical = F.col("column_name").isin(*roles.categorical)
 
@@ -198,8 +187,10 @@ def input_drift(
     return complete.select("column_name", kind.alias("feature_kind"), *drift.columns[1:])
 
 
-def _five_numbers() -> list[Column]:
-    return [F.min("value").alias("minimum"), *quartiles(), F.max("value").alias("maximum")]
+def _five_numbers(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored value counts, and one row per column with its five-number summary."""
+    counts = materialize(value_counts(frame, columns))
+    return counts, quantiles(counts, FIVE_NUMBERS, ["column_name"])
 
 
 def _fences() -> dict[str, Column]:

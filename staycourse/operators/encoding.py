@@ -12,7 +12,7 @@ import math
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from itertools import repeat
+from itertools import product, repeat
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -30,8 +30,7 @@ from staycourse.functions.features import (
     outcome_index,
 )
 from staycourse.operators.frames import join_uneven, long_form
-from staycourse.operators.ordering import with_running_totals
-from staycourse.operators.quantiles import interpolated, value_at
+from staycourse.operators.quantiles import interpolated, ranked_near, value_at
 from staycourse.operators.records import labelled
 from staycourse.schema import OUTCOMES, STUDENT_ROLES, ColumnRoles, require_columns
 
@@ -309,8 +308,13 @@ class TrainingCounts:
         counts = self.of_columns(self.roles.numeric).selectExpr(
             *SERIES, "value", "nvl2(value, rows, 0) AS known", "nvl2(value, 0, rows) AS missing"
         )
-        ranked = with_running_totals(counts, ["known", "missing"], ["value"], SERIES)
-        q1, q3 = (interpolated(q, "known_total + missing_total", _filled_at) for q in (0.25, 0.75))
+        filled = "known_total + missing_total"
+        q1, q3 = (interpolated(q, filled, _filled_at) for q in (0.25, 0.75))
+        # The bin ends include the median; a quartile lies before or after the filled values.
+        positions = [f"known_total * {end / TREE_BINS}D - 0.5" for end in range(1, TREE_BINS + 1)]
+        for q, skipped in product((0.25, 0.75), ("0", "missing_total")):
+            positions.append(f"{q}D * ({filled} - 1) - {skipped}")
+        ranked = ranked_near(counts, positions, SERIES)
         below_top, bins = "known_upto < known_total", f"* {TREE_BINS} DIV known_total"
         ends_bin = f"{below_top} AND known_upto {bins} > (known_upto - known) {bins}"
         statistics = ranked.groupBy(*SERIES).agg(
@@ -337,7 +341,7 @@ def one_hot_long(records: DataFrame, encoder: Encoder, vocabulary: DataFrame) ->
     cells = records.selectExpr("record_id", *filled).unpivot("record_id", None, *key)
     known = vocabulary.select(*key, "training_rows", "encoded_feature")
     pooled = {coding.column: coding.features_by_level().get(0) for coding in encoder.categories}
-    return join_uneven(cells, known, key, "training_rows", known.count()).select(
+    return join_uneven(cells, known, key, "training_rows").select(
         "record_id",
         "column_name",
         F.coalesce("encoded_feature", look_up("column_name", pooled)).alias("encoded_feature"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.functions.arithmetic import wilson_interval
+from staycourse.functions.arithmetic import holds, wilson_interval
 from staycourse.functions.decisions import is_alert, is_dropout
 from staycourse.functions.features import look_up
 from staycourse.functions.groups import (
@@ -63,7 +63,7 @@ GAP_FLAGS = ("four_fifths_flag", "equalized_odds_flag")
 def student_groups(students: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every student's group labels and whether all of them are there (``groupable``)."""
     labels = [label.alias(name) for name, label in group_labels().items()]
-    return students.select("record_id", *keep, is_groupable().alias("groupable"), *labels)
+    return students.select("record_id", *keep, holds(is_groupable()).alias("groupable"), *labels)
 
 
 def audited_scores(scores: DataFrame, students: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

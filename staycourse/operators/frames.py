@@ -7,12 +7,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staycourse.cluster import materialize, may_broadcast
+from staycourse.cluster import may_broadcast
 
 # Outside this many commonest keys, none can have more than the inverse share of all rows.
 COMMON_KEYS = 20_000
@@ -45,23 +45,15 @@ def attach(frame: DataFrame, summary: DataFrame) -> DataFrame:
     return frame.withColumn("_summary", whole).select(*frame.columns, "_summary.*")
 
 
-def with_group_figures(frame: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
-    """Put aggregates of its group beside every row. Unlike a window, this gathers no group."""
-    if not by:
-        return attach(frame, frame.agg(*figures))
-    summary = materialize(frame.groupBy(*by).agg(*figures, F.count("*").alias("_members")))
-    return join_uneven(frame, summary, by, "_members", summary.count()).drop("_members")
-
-
 def join_uneven(
-    frame: DataFrame, lookup: DataFrame, key: Sequence[str], uses: str, rows: int
+    frame: DataFrame, lookup: DataFrame, key: Sequence[str], uses: str, rows: int | None = None
 ) -> DataFrame:
-    """Left-join a stored lookup of so many ``rows`` to a frame in which some keys are very common.
+    """Left-join a stored lookup, of ``rows`` if known, to a frame with some very common keys.
 
     A small lookup is broadcast. Of a larger one only the entries with the most ``uses`` are, and
     the other keys, each of them rare, are joined by shuffle.
     """
-    if may_broadcast(rows):
+    if may_broadcast(lookup if rows is None else rows):
         return frame.join(F.broadcast(lookup), list(key), "left")
     values = [name for name in lookup.columns if name not in key]
     commonest = lookup.orderBy(F.desc(uses), *key).limit(COMMON_KEYS)

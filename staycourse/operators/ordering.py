@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staycourse.cluster import materialize
+from staycourse.cluster import broadcast_if_small, has_at_most, materialize, shuffle_tasks
 
 Order = Sequence[Column | str]
 
@@ -23,27 +23,38 @@ WINDOW_ROWS = 100_000
 _PIECE = ["_group", "_slice"]
 
 
+def fits_window(stored: DataFrame) -> bool:
+    """Whether a stored frame is so small that its groups may be ordered without slicing."""
+    return has_at_most(stored, WINDOW_ROWS)
+
+
 def with_running_totals(
-    frame: DataFrame, amounts: Sequence[str], order: Order, by: Sequence[str] = ()
+    frame: DataFrame,
+    amounts: Sequence[str],
+    order: Order,
+    by: Sequence[str] = (),
+    small: bool = False,
 ) -> DataFrame:
     """Add ``<amount>_upto`` (this row included) and ``<amount>_total`` within each group.
 
-    ``order`` must tell all rows of a group apart.
+    ``order`` must tell all rows of a group apart. ``small`` is what ``fits_window`` found.
     """
-    if by:
-        frame = materialize(frame)
-        if frame.count() <= WINDOW_ROWS:
-            return _accumulated(frame, amounts, order, by)
+    if by and small:
+        return _accumulated(frame, amounts, order, by)
     sliced = materialize(_sliced(frame, order, by))
     subtotals = sliced.groupBy(*_PIECE).sum(*amounts).toDF(*_PIECE, *amounts)
     offsets = _accumulated(subtotals, amounts, ["_slice"], ["_group"]).selectExpr(
         *_PIECE,
-        *[f"{name}_upto - {name} AS {name}_upto" for name in amounts],
+        *[f"{name}_upto - {name} AS {name}_before" for name in amounts],
         *[f"{name}_total" for name in amounts],
     )
     so_far = _so_far(_PIECE, order)
-    running = {f"{name}_upto": F.col(f"{name}_upto") + F.sum(name).over(so_far) for name in amounts}
-    return _with_offsets(sliced, offsets, by).withColumns(running).drop(*_PIECE)
+    within_slice = _task_per_slice(sliced, max(1, sliced.rdd.getNumPartitions())).withColumns(
+        {f"{name}_upto": F.sum(name).over(so_far) for name in amounts}
+    )
+    shifted = {f"{name}_upto": F.expr(f"{name}_upto + {name}_before") for name in amounts}
+    totals = _with_offsets(within_slice, offsets, by).withColumns(shifted)
+    return totals.drop(*_PIECE, *[f"{name}_before" for name in amounts])
 
 
 def ordered_pairs(
@@ -62,6 +73,7 @@ def ordered_pairs(
         return rows.withColumn("earlier", earlier).groupBy(*key).agg(*totals)
 
     sliced = frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = _task_per_slice(sliced, shuffle_tasks(frame))
     per_slice = pairs(sliced, order, [*by, "_slice"], f"{first} / 2 * {second}")
     return pairs(per_slice, ["_slice"], by, "pairs")
 
@@ -127,6 +139,13 @@ def _accumulated(
     return frame.withColumns(upto | total)
 
 
+def _task_per_slice(sliced: DataFrame, tasks: int) -> DataFrame:
+    # Hashed, as a window would do by itself, several slices would pile up in some tasks.
+    return sliced.repartitionById(tasks, "_slice")
+
+
 def _with_offsets(sliced: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Without groups there is one offset per partition. With groups, Spark goes by measured size.
-    return sliced.join(offsets if by else F.broadcast(offsets), _PIECE)
+    if not by:
+        # One offset per partition.
+        return sliced.join(F.broadcast(offsets), _PIECE)
+    return sliced.join(broadcast_if_small(materialize(offsets)), _PIECE)

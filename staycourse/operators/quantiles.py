@@ -1,18 +1,26 @@
 """Exact quantiles of any number of values.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here equal values
-are counted first, which also absorbs any hot value, and the counts are accumulated in slices.
+are counted first, which also absorbs any hot value. If that leaves many, they are counted again in
+narrow bands, and only the bands that hold a wanted position are put in order value by value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.operators.frames import long_form
-from staycourse.operators.ordering import with_running_totals
+from staycourse.cluster import broadcast_if_small, materialize
+from staycourse.operators.frames import long_form, stack
+from staycourse.operators.ordering import fits_window, with_running_totals
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+FIVE_NUMBERS = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
+
+# Any function that never falls gives the same quantiles; this one suits values of any size.
+_BAND = "rint(signum(value) * log1p(abs(value)) * 2048)"
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -21,13 +29,43 @@ def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     return cells.groupBy(*by, "column_name", "value").agg(F.count("*").alias("rows"))
 
 
-def ranked_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Prepare counts of ``rows`` per ``value`` for ``quantile`` and ``value_at``.
+def quantiles(counts: DataFrame, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """Per group ``n`` and the named quantiles, from stored counts of ``rows`` per ``value``.
 
-    Adds ``known`` (the rows, or 0 for the null value), ``known_upto`` and ``known_total``.
+    Quantile q is interpolated linearly at position q(n - 1) of the n values that are not null.
     """
-    known = counts.selectExpr("*", "IF(value IS NULL, 0, rows) AS known")
-    return with_running_totals(known, ["known"], ["value"], by)
+    known = counts.selectExpr(*by, "value", "nvl2(value, rows, 0) AS known")
+    positions = [f"{q!r}D * (known_total - 1)" for q in shares.values()]
+    figures = [F.expr(f"{interpolated(q)} AS {name}") for name, q in shares.items()]
+    ranked = ranked_near(known, positions, by)
+    return ranked.groupBy(*by).agg(F.expr("sum(known) AS n"), *figures)
+
+
+def ranked_near(counts: DataFrame, positions: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Running totals of stored counts per ``value``, on which ``value_at`` is exact at positions.
+
+    The counts are all other columns, and ``known`` is that of the values that are not null. The
+    positions are SQL over the totals. Away from them, a row may stand for a band of values.
+    """
+    amounts = [name for name in counts.columns if name not in (*by, "value")]
+
+    def in_order(stored: DataFrame, small: bool) -> DataFrame:
+        return with_running_totals(stored, amounts, ["value"], by, small)
+
+    if fits_window(counts):
+        return in_order(counts, small=True)
+    banded, key = counts.selectExpr("*", f"{_BAND} AS band"), [*by, "band"]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in amounts]
+    bands = materialize(banded.groupBy(*key).agg(F.expr("max(value) AS value"), *sums))
+    holds_one = "position -> position BETWEEN known_upto - known - 1 AND known_upto"
+    wanted = F.expr(f"known > 0 AND exists(array({', '.join(positions)}), {holds_one})")
+    judged = materialize(in_order(bands, fits_window(bands)).withColumn("wanted", wanted))
+
+    opened = judged.where("wanted").select(*key)
+    detail = banded.join(broadcast_if_small(opened), key, "left_semi")
+    closed = judged.where("NOT wanted")
+    reduced = materialize(stack(part.select(*counts.columns) for part in (detail, closed)))
+    return in_order(reduced, fits_window(reduced))
 
 
 def value_at(position: str) -> str:
@@ -39,14 +77,5 @@ def interpolated(q: float, size: str = "known_total", at: Callable[[str], str] =
     """SQL aggregate: the point at position q(size - 1) of a sorted list that ``at`` reads."""
     position = f"({q!r}D * ({size} - 1))"
     lower, upper = at(f"floor({position})"), at(f"ceil({position})")
-    return f"({lower} + ({upper} - {lower}) * max({position} - floor({position})))"
-
-
-def quantile(q: float) -> Column:
-    """Aggregate over ranked values: the quantile, interpolated linearly at position q(n - 1)."""
-    return F.expr(interpolated(q))
-
-
-def quartiles() -> list[Column]:
-    """Aggregates over ranked values: ``q1``, ``median`` and ``q3``."""
-    return [quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")]
+    between = f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
+    return f"IF({lower} = {upper}, {lower}, {between})"

@@ -8,12 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycourse.operators.quantiles import quantile, ranked_values, value_counts
+from staycourse.cluster import materialize
+from staycourse.operators.quantiles import quantiles, value_counts
 from staycourse.operators.sampling import random_records
 
 VARIED_FEATURES = ("progress_index", "approval_rate")
 GRID_POINTS = 25
-GRID_QUANTILES = (0.05, 0.95)
+GRID_SPAN = {"low": 0.05, "high": 0.95}
 INDIVIDUAL_CURVES = 60
 
 POINT = ("feature", "grid_index", "feature_value")
@@ -24,11 +25,9 @@ Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 def response_grids(records: DataFrame, features: Sequence[str] = VARIED_FEATURES) -> Grids:
     """Evenly spaced values across the bulk of each feature; none for a feature without values."""
-    by = ["column_name"]
-    ranked = ranked_values(value_counts(records, features), by)
-    spans = ranked.groupBy(*by).agg(*map(quantile, GRID_QUANTILES)).toDF("name", "low", "high")
+    spans = quantiles(materialize(value_counts(records, features)), GRID_SPAN, ["column_name"])
     grids = {name: [] for name in features}
-    for name, low, high in spans.dropna().collect():
+    for name, _, low, high in spans.dropna().collect():
         grids[name] = np.linspace(low, high, GRID_POINTS).tolist()
     return grids
 

@@ -148,10 +148,11 @@ def run_release_evaluation(
     """
     output = OutputFolder.for_job(spark, "run_release_evaluation", output_dir)
     logs = {name: read_table(spark, data_dir, name) for name in ("cv_scores", "risk_scores")}
-    output.write_tables({f"quarantine_{name}": unusable_scores(log) for name, log in logs.items()})
-
+    unusable = {f"quarantine_{name}": unusable_scores(log) for name, log in logs.items()}
     tuning = materialize(tuning_scores(spark, data_dir))
-    families, choice = _choose_from_log(tuning, output)
+    _, (families, choice) = run_concurrently(
+        spark, lambda: output.write_tables(unusable), lambda: _choose_from_log(tuning, output)
+    )
     output.write_json("configuration.json", _TARGETS | (choice._asdict() if choice else {}))
     if choice is None:
         output.write_json("summary.json", {})

@@ -41,7 +41,7 @@ class UpdateScoring:
         self, updates: DataFrame, trigger: runner.Trigger = runner.UNTIL_CAUGHT_UP
     ) -> list[StreamingQuery]:
         """Start, or resume where an earlier run stopped."""
-        fresh = updates.where(~is_withdrawal()).dropDuplicates(["update_id"])
+        fresh = runner.each_once(updates.where(~is_withdrawal()), ["update_id"])
         return [runner.start(fresh, self._store, self._output.path("checkpoint"), trigger)]
 
     def _store(self, updates: DataFrame, batch_no: int) -> None:
@@ -78,10 +78,9 @@ class QualityMonitor:
             "binary_violations": has_content * broken_rules(BINARY_RULES),
             "range_violations": has_content * broken_rules(RANGE_RULES),
         }
+        judged = updates.withColumns(figures | {"arrival_day": utc_date("arrived_at")})
         days = (
-            updates.withColumns(figures | {"arrival_day": utc_date("arrived_at")})
-            .select("update_id", "arrival_day", *figures)
-            .dropDuplicates(["update_id"])
+            runner.each_once(judged.select("update_id", "arrival_day", *figures), ["update_id"])
             .groupBy("arrival_day")
             .agg(*[F.sum(name).alias(name) for name in figures])
         )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,6 +50,21 @@ def replay(
     return landing_stream(output.spark, table, folder, math.ceil(files / batches))
 
 
+def each_once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its copies come. Copies must be equal rows.
+
+    A stream does not combine copies before it shuffles them, so each task first drops those that
+    it sees together. A row that is repeated endlessly then cannot flood one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key))
+
+
 def start(
     stream: DataFrame,
     handle: BatchHandler,

@@ -60,7 +60,7 @@ class LatestRisk:
             .drop("scored_at")
         )
         judged = events.withColumn("reason", _invalid_reason())
-        invalid = judged.dropna(subset="reason").dropDuplicates(["event_id"])
+        invalid = runner.each_once(judged.dropna(subset="reason"), ["event_id"])
         at = self._checkpoints.path
         return [
             runner.start(students, self.latest_risk.upsert, at("latest_risk"), trigger, "update"),
@@ -89,7 +89,7 @@ class WeeklyAlertRates:
         counted = _valid_once(dated).select(*week, "p_dropout")
         # Streams cannot count distinct values, but they can pass on each student's first alert.
         alerted = dated.where(_invalid_reason().isNull() & is_alert())
-        first_alerts = alerted.select(*week, "record_id").dropDuplicates()
+        first_alerts = runner.each_once(alerted.select(*week, "record_id"), [*week, "record_id"])
         weeks = (
             counted.unionByName(first_alerts, allowMissingColumns=True)
             .groupBy(*week)
@@ -133,7 +133,7 @@ class FairnessMonitor:
         self, events: DataFrame, trigger: runner.Trigger = runner.UNTIL_CAUGHT_UP
     ) -> list[StreamingQuery]:
         """Start, or resume where an earlier run stopped."""
-        fresh = events.dropDuplicates(["event_id"])
+        fresh = runner.each_once(events, ["event_id"])
         return [runner.start(fresh, self._store, self._output.path("checkpoint"), trigger)]
 
     def figures(self) -> DataFrame:
@@ -223,4 +223,4 @@ def _invalid_reason() -> Column:
 
 
 def _valid_once(events: DataFrame) -> DataFrame:
-    return events.where(_invalid_reason().isNull()).dropDuplicates(["event_id"])
+    return runner.each_once(events.where(_invalid_reason().isNull()), ["event_id"])

@@ -13,7 +13,10 @@ from tests.helpers import SMALL, make_data
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "2000",
         # Small shuffles stay in several partitions, so results must hold across their borders.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # Far from UTC, so that a date taken in the session's zone would show.

@@ -25,6 +25,14 @@ def test_sets_fitted_together_equal_sets_fitted_alone(spark, awkward):
     assert together == [Encoder.fit(records.where(F.col("cohort_year").isin(s))) for s in sets]
 
 
+def test_preprocessing_is_the_same_when_numbers_have_too_many_values_to_sort(spark, request):
+    crowded = F.expr("gdp + hash(record_id) / 1e12")
+    records = training_students(spark, SMALL).withColumn("gdp", crowded)
+    fitted_by_sorting = Encoder.fit(records)
+    request.getfixturevalue("as_if_large")
+    assert Encoder.fit(records) == fitted_by_sorting
+
+
 def test_filling_can_make_a_rare_value_frequent(spark):
     codes = [5] * 4 + [3] * 4 + [None] * 6
     rows = [(code, "Dropout") for code in codes]

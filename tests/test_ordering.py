@@ -10,7 +10,7 @@ from staycourse.operators.ordering import (
     with_position,
     with_running_totals,
 )
-from staycourse.operators.quantiles import quantile, ranked_values, value_counts
+from staycourse.operators.quantiles import quantiles, value_counts
 from tests.helpers import assert_same_rows
 
 
@@ -72,13 +72,23 @@ def test_no_rows_give_no_rows(rows):
     assert with_running_totals(rows.limit(0), ["amount"], ["id"]).isEmpty()
 
 
+def assert_quantiles_like_numpy(spark, values):
+    frame = literal_frame(spark, [[None], *values[:, None].tolist()], "x double")
+    shares = {f"q{no}": q for no, q in enumerate([0.0, 0.05, 0.25, 0.3, 0.5, 0.95, 1.0])}
+    n, *found = quantiles(value_counts(frame, ["x"]), shares).first()
+    assert n == len(values)
+    assert found == pytest.approx(np.quantile(values, list(shares.values())), rel=1e-14, abs=1e-15)
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 400])
 def test_quantiles_interpolate_like_numpy(spark, size):
-    values = np.random.default_rng(size).normal(size=size).round(1)
-    frame = literal_frame(spark, [[None], *values[:, None].tolist()], "x double")
-    shares = [0.0, 0.05, 0.25, 0.3, 0.5, 0.95, 1.0]
-    found = ranked_values(value_counts(frame, ["x"])).agg(*map(quantile, shares)).first()
-    assert list(found) == pytest.approx(np.quantile(values, shares))
+    assert_quantiles_like_numpy(spark, np.random.default_rng(size).normal(size=size).round(1))
+
+
+def test_quantiles_of_many_crowded_and_far_flung_values_stay_exact(spark, as_if_large):
+    random = np.random.default_rng(0)
+    crowded, dense = 5 + 1e-9 * random.random(700), random.uniform(-0.02, 0.02, 1500)
+    assert_quantiles_like_numpy(spark, np.r_[crowded, dense, np.zeros(300), -1e300, 1e300])
 
 
 def test_latest_per_key_takes_null_as_oldest(spark):
