@@ -9,9 +9,10 @@ which is replaced by the array ``totals``; the remaining columns must identify a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,15 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from staycourse.cluster import broadcast_if_small, shuffle_tasks
 from staycourse.models.shapley import Players, shapley_values
-from staycourse.models.trees import OUTPUTS, TREE_SCHEMA, hung_under, leaf_outputs, trees_from_arrow
+from staycourse.models.trees import (
+    OUTPUTS,
+    SMALL_TREE,
+    TREE_SCHEMA,
+    hung_under,
+    leaf_outputs,
+    trees_from_arrow,
+    varied_outputs,
+)
 from staycourse.operators.matrices import matrix_from_arrow, matrix_to_arrow
 from staycourse.shipping import ship_package
 from staycourse.sources.outputs import OutputFolder
@@ -50,12 +59,19 @@ class BroadcastTrees:
     def __init__(self, spark: SparkSession, trees: pa.Table) -> None:
         ship_package(spark)
         self._table = trees
-        self._shared = spark.sparkContext.broadcast(list(trees_from_arrow(trees)))
+        unpacked = list(trees_from_arrow(trees))
+        self._shared = spark.sparkContext.broadcast(unpacked)
+        self.can_vary = all(len(tree) <= SMALL_TREE for tree in unpacked)
 
     def outputs(self, encoded: DataFrame) -> DataFrame:
         """The sum of the leaves that each record reaches."""
         return self._add_up(encoded, leaf_outputs, len(OUTPUTS))
 
+    def varied_outputs(self, encoded: DataFrame, grids: Mapping[int, np.ndarray]) -> DataFrame:
+        """If the trees ``can_vary``: ``outputs`` at every grid value of some inputs, end to end."""
+        width = len(OUTPUTS) * sum(map(len, grids.values()))
+        return self._add_up(encoded, partial(varied_outputs, grids=grids), width)
+
     def contributions(self, encoded: DataFrame, players: Players) -> DataFrame:
         """The summed Shapley values of each record, and the expected output last."""
         return self._add_up(encoded, partial(shapley_values, players=players), len(players) + 1)
@@ -86,6 +102,8 @@ class TreeTable:
     the subtrees, always the same ones. So a forest that only scores one fold is never stored.
     """
 
+    can_vary: ClassVar[bool] = False
+
     parts: DataFrame
     groves: int
     splits: DataFrame | None = None

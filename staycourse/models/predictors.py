@@ -80,9 +80,13 @@ class TreePredictor:
     averaged: int | None = None
 
     def predict(self, encoded: DataFrame, features: Sequence[Feature]) -> DataFrame:
+        return self.from_totals(self.trees.outputs(encoded))
+
+    def from_totals(self, rows: DataFrame) -> DataFrame:
+        """Scores in place of ``totals``, the summed outputs of the trees."""
         scores = [F.col("totals")[index] / (self.averaged or 1) for index in range(len(OUTCOMES))]
         probabilities = scores if self.averaged else softmax(scores)
-        return _scored(self.trees.outputs(encoded), probabilities, scores[0]).drop("totals")
+        return _scored(rows, probabilities, scores[0]).drop("totals")
 
     def explain(self, encoded: DataFrame, features: Sequence[Feature]) -> DataFrame:
         players = {(one.input_no, one.level): number for number, one in enumerate(features)}

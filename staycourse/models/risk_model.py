@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse import policy
 from staycourse.functions.decisions import thresholded_prediction
-from staycourse.models.predictors import Predictor, load_predictor
+from staycourse.models.predictors import Predictor, TreePredictor, load_predictor
 from staycourse.models.training_set import TrainingSet
+from staycourse.operators import response
 from staycourse.operators.encoding import Encoder, Feature, RawInputs
 from staycourse.operators.frames import literal_frame
 from staycourse.operators.records import with_derived_inputs
@@ -87,6 +89,21 @@ class RiskModel:
         """Probabilities and ``dropout_score``, after ``keep`` columns that identify a row."""
         return self.predictor.predict(self.encoder.encode(records, keep), self.features)
 
+    def responses(self, records: DataFrame, grids: response.Grids) -> DataFrame:
+        """``score`` for every record with one numeric input at a time set to each grid value.
+
+        Small trees answer for all grid points in one visit; other models score every variant.
+        """
+        predictor, encoder = self.predictor, self.encoder
+        if not (isinstance(predictor, TreePredictor) and predictor.trees.can_vary):
+            return self.score(response.variants(records, grids), ["record_id", *response.POINT])
+        numbered = zip(map(encoder.input_columns.index, grids), grids.values())
+        scaled = {no: np.array(encoder.scaled(no, grid)) for no, grid in numbered}
+        totals = predictor.trees.varied_outputs(encoder.encode(records), scaled)
+        own = F.slice("totals", F.col("point_no") * len(OUTCOMES) + 1, len(OUTCOMES))
+        points = response.at_every_point(totals, grids).withColumn("totals", own)
+        return predictor.from_totals(points.drop("point_no"))
+
     def explain(self, records: DataFrame) -> DataFrame:
         """One row per record and feature with its SHAP value for the dropout score."""
         encoded = self.encoder.encode(records).withColumn("seen", F.col("inputs"))

@@ -7,7 +7,7 @@ of a tree take the records as ``columns``: a matrix with one line per input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ from staycourse.schema import OUTCOMES
 LEAF = -1
 OUTPUTS = tuple(f"for_{outcome.lower()}" for outcome in OUTCOMES)
 
+# Up to this many nodes, testing whole columns at every node beats following each record.
+SMALL_TREE = 511
+
 # A record goes right if its input equals a code ``cut``, or exceeds a threshold ``cut``.
 _FIELDS = (
     ("input", "i2", "smallint"),
@@ -63,7 +66,7 @@ def goes_right(value: np.ndarray, is_code: np.ndarray, cut: np.ndarray) -> np.nd
 
 
 def sent_right(
-    columns: np.ndarray, column: int, is_code: bool, cut: float, null_right: bool
+    columns: Sequence[np.ndarray], column: int, is_code: bool, cut: float, null_right: bool
 ) -> np.ndarray:
     """Which records one node's test sends right."""
     right = columns[column] == cut if is_code else columns[column] > cut
@@ -72,9 +75,22 @@ def sent_right(
 
 def leaf_outputs(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """One row per record with the outputs of the leaf that it reaches."""
-    find_leaves = _by_testing_all if len(tree) <= np.iinfo(np.uint8).max else _by_walking
-    outputs = np.column_stack([tree[name] for name in OUTPUTS])
-    return outputs.take(find_leaves(tree, columns), axis=0)
+    find_leaves = _by_testing_all if len(tree) <= SMALL_TREE else _by_walking
+    return _outputs_at(tree, np.broadcast_to(find_leaves(tree, columns), columns.shape[1]))
+
+
+def varied_outputs(
+    tree: np.ndarray, columns: np.ndarray, grids: Mapping[int, np.ndarray]
+) -> np.ndarray:
+    """A small tree's ``leaf_outputs`` side by side, with each input in turn at each grid value.
+
+    Only the nodes at and above a test of the varied input are worked out more than once.
+    """
+    records, reached = columns.shape[1], []
+    for input_no, grid in grids.items():
+        varied = [*columns[:input_no], grid[:, None], *columns[input_no + 1 :]]
+        reached.append(np.broadcast_to(_by_testing_all(tree, varied), (len(grid), records)))
+    return _outputs_at(tree, np.concatenate(reached).T).reshape(records, -1)
 
 
 def hung_under(tree: np.ndarray, split: dict) -> np.ndarray:
@@ -88,14 +104,18 @@ def hung_under(tree: np.ndarray, split: dict) -> np.ndarray:
     return np.concatenate([parent, *children, tree[1:]])
 
 
-def _by_testing_all(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """In a small tree, testing whole columns at every node beats following each record."""
-    reached = list(np.arange(len(tree), dtype=np.uint8))
+def _outputs_at(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return np.column_stack([tree[name] for name in OUTPUTS]).take(nodes, axis=0)
+
+
+def _by_testing_all(tree: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
+    """From the leaves up, the leaf that each record would reach from each node."""
+    reached = list(np.arange(len(tree), dtype=np.min_scalar_type(len(tree))))
     inner = np.flatnonzero(tree["input"] != LEAF)[::-1]
     for node, test in zip(inner, tree[TEST][inner].tolist()):
         right, if_right, if_left = sent_right(columns, *test), reached.pop(), reached.pop()
         reached[node] = if_left ^ right.view(np.uint8) * (if_left ^ if_right)
-    return np.broadcast_to(reached[0], columns.shape[1])
+    return reached[0]
 
 
 def _by_walking(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:

@@ -98,9 +98,13 @@ class NumericScaling:
         """The input in interquartile ranges from the median."""
         return f"coalesce((`{self.column}` - {_exact(self.median)}) / {_exact(self.scale)}, 0D)"
 
+    def scaled(self, values: Iterable[float]) -> list[float]:
+        """Values of the input on the encoded scale."""
+        return [(value - self.median) / self.scale for value in values]
+
     def encoded_bin_ends(self) -> list[float]:
         """The bin ends on the encoded scale."""
-        return [(end - self.median) / self.scale for end in self.bin_ends]
+        return self.scaled(self.bin_ends)
 
 
 @dataclass(frozen=True)
@@ -155,6 +159,10 @@ class Encoder:
         ]
         return sorted(one_hot + scaled)
 
+    def scaled(self, input_no: int, values: Iterable[float]) -> list[float]:
+        """Values of a numeric input as they would stand in ``inputs``."""
+        return self.codings[input_no].scaled(values)
+
     def feature_column(self, name: str) -> Column:
         """One encoded feature as a column of that name, read from a record."""
         (feature,) = (one for one in self.features if one.name == name)
@@ -176,6 +184,10 @@ class RawInputs:
 
     input_columns: list[str]
 
+    def scaled(self, input_no: int, values: Iterable[float]) -> list[float]:
+        """Values of a numeric input as they would stand in ``inputs``."""
+        return list(values)
+
     def encode(self, records: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
         """The ``keep`` columns and the array ``inputs``. Records must have every input column."""
         require_columns(records.columns, self.input_columns, "records to encode")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from staycourse.cluster import may_broadcast
 
-# Outside this many commonest keys, none can have more than the inverse share of all rows.
+# A key is common if it has more than one in so many uses. So fewer keys than this can be common.
 COMMON_KEYS = 20_000
 
 
@@ -50,13 +50,13 @@ def join_uneven(
 ) -> DataFrame:
     """Left-join a stored lookup, of ``rows`` if known, to a frame with some very common keys.
 
-    A small lookup is broadcast. Of a larger one only the entries with the most ``uses`` are, and
-    the other keys, each of them rare, are joined by shuffle.
+    A small lookup is broadcast. Of a larger one only the entries that are common by their ``uses``
+    are, and the other keys, each of them rare, are joined by shuffle.
     """
     if may_broadcast(lookup if rows is None else rows):
         return frame.join(F.broadcast(lookup), list(key), "left")
     values = [name for name in lookup.columns if name not in key]
-    commonest = lookup.orderBy(F.desc(uses), *key).limit(COMMON_KEYS)
+    commonest = lookup.where(F.col(uses) > lookup.agg(F.sum(uses) / COMMON_KEYS).scalar())
     common = commonest.select(*key, F.struct(*values).alias("_common"))
     others = lookup.select(*key, F.hash(*key).alias("_salt"), F.struct(*values).alias("_rare"))
     # Rows that have their match, or a null key, are scattered instead of meeting at their key.

@@ -2,8 +2,8 @@
 
 A plain window sends a whole group to one task. Here the rows are range-partitioned by group and
 order together, so a large group spans many slices. Each slice is handled on its own and shifted
-by the totals of the slices before it. The slices are checkpointed, because their bounds come from
-a sample and must not move when a lost task is run again.
+by the totals of the slices before it. Slices that are read twice are checkpointed, because their
+bounds come from a sample and would move if they were computed again.
 """
 
 from __future__ import annotations

@@ -20,7 +20,9 @@ INDIVIDUAL_CURVES = 60
 POINT = ("feature", "grid_index", "feature_value")
 
 Grids = Mapping[str, Sequence[float]]
-Scorer = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+# A model's ``responses``: ``p_dropout`` per ``record_id`` and grid point.
+Responses = Callable[[DataFrame, Grids], DataFrame]
 
 
 def response_grids(records: DataFrame, features: Sequence[str] = VARIED_FEATURES) -> Grids:
@@ -32,11 +34,11 @@ def response_grids(records: DataFrame, features: Sequence[str] = VARIED_FEATURES
     return grids
 
 
-def average_curves(records: DataFrame, score: Scorer, grids: Grids) -> DataFrame:
+def average_curves(records: DataFrame, responses: Responses, grids: Grids) -> DataFrame:
     """Partial dependence: the mean probability over all records at every grid point."""
     curve = Window.partitionBy("feature")
     return (
-        _scored_variants(records, score, grids)
+        responses(records, grids)
         .groupBy(*POINT)
         .agg(F.count("*").alias("records"), F.avg("p_dropout").alias("mean_probability"))
         .withColumn("curve_minimum", F.min("mean_probability").over(curve))
@@ -45,11 +47,11 @@ def average_curves(records: DataFrame, score: Scorer, grids: Grids) -> DataFrame
 
 
 def individual_curves(
-    records: DataFrame, score: Scorer, grids: Grids, curves: int = INDIVIDUAL_CURVES
+    records: DataFrame, responses: Responses, grids: Grids, curves: int = INDIVIDUAL_CURVES
 ) -> DataFrame:
     """Individual conditional expectation: the curves of a few randomly drawn records."""
     curve_no = F.row_number().over(Window.partitionBy("feature", "grid_index").orderBy("record_id"))
-    return _scored_variants(random_records(records, curves), score, grids).select(
+    return responses(random_records(records, curves), grids).select(
         "feature",
         curve_no.alias("curve_no"),
         "grid_index",
@@ -59,17 +61,22 @@ def individual_curves(
     )
 
 
-def _scored_variants(records: DataFrame, score: Scorer, grids: Grids) -> DataFrame:
-    """Score each record at every grid point. The variants are made and used up in its task."""
+def at_every_point(rows: DataFrame, grids: Grids) -> DataFrame:
+    """Each row once per grid point; ``point_no`` counts through all grids from 0."""
     points = ", ".join(
         f"('{feature}', {index}, {value!r}D)"
         for feature, grid in grids.items()
         for index, value in enumerate(grid, start=1)
     )
     kind = "array<struct<feature string, grid_index int, feature_value double>>"
-    variants = records.selectExpr("*", f"inline(CAST(array({points}) AS {kind}))")
+    numbered = f"posexplode(CAST(array({points}) AS {kind})) AS (point_no, point)"
+    return rows.selectExpr("*", numbered).select(*rows.columns, "point_no", "point.*")
+
+
+def variants(records: DataFrame, grids: Grids) -> DataFrame:
+    """Each record once per grid point, with that point's feature set to its value."""
     varied = {
         name: F.when(F.col("feature") == name, F.col("feature_value")).otherwise(F.col(name))
         for name in grids
     }
-    return score(variants.withColumns(varied), ["record_id", *POINT])
+    return at_every_point(records, grids).withColumns(varied)

@@ -187,7 +187,7 @@ def _write_fairness(
 def _write_curves(model: RiskModel, records: DataFrame, output: OutputFolder) -> None:
     grids = response.response_grids(records)
     curves = {
-        "average_curves": response.average_curves(records, model.score, grids),
-        "individual_curves": response.individual_curves(records, model.score, grids),
+        "average_curves": response.average_curves(records, model.responses, grids),
+        "individual_curves": response.individual_curves(records, model.responses, grids),
     }
     output.write_tables(curves)

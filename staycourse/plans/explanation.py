@@ -59,15 +59,15 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locked forest's mean dropout risk as progress or approval rate is varied."""
     records = holdout_students(spark, data_dir)
-    score = locked_forest(spark, data_dir).score
-    return response.average_curves(records, score, response.response_grids(records))
+    responses = locked_forest(spark, data_dir).responses
+    return response.average_curves(records, responses, response.response_grids(records))
 
 
 def ice_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropout risk of 60 random held-out students as progress or approval rate is varied."""
     records = holdout_students(spark, data_dir)
-    score = locked_forest(spark, data_dir).score
-    return response.individual_curves(records, score, response.response_grids(records))
+    responses = locked_forest(spark, data_dir).responses
+    return response.individual_curves(records, responses, response.response_grids(records))
 
 
 def _logged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

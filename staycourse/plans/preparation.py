@@ -179,6 +179,8 @@ def standardize_feature_matrix(
     fitted, later = map_concurrently(
         spark, lambda rows: Moments.measure(rows, encoder.features), encoded.values()
     )
+    if fitted is None:
+        raise ValueError("standardising needs labelled training records")
     output.write_json("standardization.json", fitted.to_document())
     matrix = ["record_id", fitted.standardized().alias("features")]
     output.write_tables({name: rows.select(matrix) for name, rows in encoded.items()})

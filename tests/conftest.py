@@ -1,12 +1,11 @@
 import pytest
 
-from staycourse import cluster
+from staycourse.cluster import build_session
 from staycourse.models.training_set import TrainingSet
-from staycourse.operators import frames, ordering
 from staycourse.plans.inputs import holdout_students, training_students
 from staycourse.sources.outputs import OutputFolder
 from tests.awkward import awkward_tables
-from tests.helpers import SMALL, make_data
+from tests.helpers import SMALL, make_data, size_checks_failing
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +21,7 @@ def spark():
         # Far from UTC, so that a date taken in the session's zone would show.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = cluster.build_session("local[8]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -44,14 +43,9 @@ def holdout(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make every size check fail, so that small tables take the way of large ones."""
-    monkeypatch.setattr(cluster, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ordering, "WINDOW_ROWS", 0)
-    monkeypatch.setattr(frames, "COMMON_KEYS", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with size_checks_failing(spark):
+        yield
 
 
 @pytest.fixture

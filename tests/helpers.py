@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,8 +13,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from staycourse import cluster
+from staycourse.operators import frames, ordering
 from staycourse.sources.tables import SCHEMAS, table_path
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
@@ -49,6 +53,20 @@ def make_data(folder: Path, **tables: pa.Table | pd.DataFrame | Iterable[dict])
     return str(folder)
 
 
+@contextmanager
+def size_checks_failing(spark: SparkSession) -> Iterator[None]:
+    """Send small tables the way of large ones: nothing is broadcast or ordered in one piece."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cluster, "BROADCAST_ROWS", 0)
+        patch.setattr(ordering, "WINDOW_ROWS", 0)
+        patch.setattr(frames, "COMMON_KEYS", 3)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order; doubles may differ by rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

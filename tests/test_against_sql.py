@@ -1,12 +1,14 @@
 """Every job that has a statement in a ``*_sql`` module must return exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from staycourse.catalog import all_jobs
-from tests.helpers import SMALL, ask_duckdb, assert_same_rows
+from tests.helpers import SMALL, ask_duckdb, assert_same_rows, size_checks_failing
 
 
 def statement_for(job) -> str | None:
@@ -17,11 +19,21 @@ def statement_for(job) -> str | None:
 STATED_JOBS = [job for job in all_jobs().values() if statement_for(job)]
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_standard_tables(spark, job):
-    assert_same_rows(job(spark, SMALL), ask_duckdb(statement_for(job), SMALL))
+@pytest.fixture(scope="module", params=["standard", "awkward"])
+def data_dir(request):
+    return SMALL if request.param == "standard" else request.getfixturevalue("awkward")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, run side by side. The awkward tables are treated as large ones."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = {test.callspec.params["job"] for test in tests}
+    sizes = nullcontext() if data_dir == SMALL else size_checks_failing(spark)
+    with sizes, ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job) for job in jobs}
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_awkward_tables(spark, awkward, as_if_large, job):
-    assert_same_rows(job(spark, awkward), ask_duckdb(statement_for(job), awkward))
+def test_a_job_returns_what_its_statement_says(data_dir, results, job):
+    assert_same_rows(results[job].result(), ask_duckdb(statement_for(job), data_dir))

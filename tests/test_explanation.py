@@ -7,7 +7,7 @@ from staycourse.models.forest import Forest
 from staycourse.models.linear import Logistic, Prior
 from staycourse.models.locked import load_locked_forest
 from staycourse.models.risk_model import RiskModel
-from staycourse.operators import checks
+from staycourse.operators import checks, response
 from staycourse.plans.common_sql import HOLDOUT
 from staycourse.plans.explanation import ice_curves, partial_dependence, tree_shap_values
 from staycourse.plans.scoring import score_locked_model
@@ -118,6 +118,13 @@ def test_individual_curves_vary_one_input_of_sixty_records(spark, awkward):
         assert point.p_dropout == pytest.approx(np.mean([tree_value(t, varied) for t in trees]))
 
 
+def test_small_trees_respond_as_if_every_variant_were_scored(training, holdout):
+    model = RiskModel.fit(Boosting(max_rounds=5), training)
+    grids = response.response_grids(holdout)
+    one_by_one = model.score(response.variants(holdout, grids), ["record_id", *response.POINT])
+    assert_same_rows(model.responses(holdout, grids), one_by_one)
+
+
 def test_a_feature_without_values_has_no_curve(spark, tmp_path):
     ungraded = load("holdout_students")[:7].to_pandas().assign(sem1_grade=None)
     data = make_data(tmp_path / "one", holdout_students=ungraded)

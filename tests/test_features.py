@@ -13,7 +13,7 @@ from staycourse.plans.inputs import training_students
 from staycourse.plans.preparation import standardize_feature_matrix
 from staycourse.schema import ColumnRoles
 from tests import brute_force
-from tests.helpers import SMALL, assert_same_rows, load, make_data
+from tests.helpers import SMALL, assert_same_rows, load, make_data, size_checks_failing
 
 CLASSES = ["first", "second", "third"]
 
@@ -25,12 +25,12 @@ def test_sets_fitted_together_equal_sets_fitted_alone(spark, awkward):
     assert together == [Encoder.fit(records.where(F.col("cohort_year").isin(s))) for s in sets]
 
 
-def test_preprocessing_is_the_same_when_numbers_have_too_many_values_to_sort(spark, request):
+def test_preprocessing_is_the_same_when_numbers_have_too_many_values_to_sort(spark):
     crowded = F.expr("gdp + hash(record_id) / 1e12")
     records = training_students(spark, SMALL).withColumn("gdp", crowded)
     fitted_by_sorting = Encoder.fit(records)
-    request.getfixturevalue("as_if_large")
-    assert Encoder.fit(records) == fitted_by_sorting
+    with size_checks_failing(spark):
+        assert Encoder.fit(records) == fitted_by_sorting
 
 
 def test_filling_can_make_a_rare_value_frequent(spark):
