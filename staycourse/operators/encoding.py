@@ -29,8 +29,8 @@ from staycourse.functions.features import (
     look_up,
     outcome_index,
 )
-from staycourse.operators.frames import join_uneven, long_form
-from staycourse.operators.quantiles import interpolated, ranked_near, value_at
+from staycourse.operators.frames import join_uneven
+from staycourse.operators.quantiles import interpolated, ranked_near, value_at, value_counts
 from staycourse.operators.records import labelled
 from staycourse.schema import OUTCOMES, STUDENT_ROLES, ColumnRoles, require_columns
 
@@ -255,9 +255,8 @@ class TrainingCounts:
         marked = labelled(records).withColumns(
             {"set_no": F.col(part) if part else F.lit(0), "label": outcome_index()}
         )
-        per_class = [F.expr(f"count_if(label = {i}) AS {n}") for i, n in enumerate(CLASS_COUNTS)]
-        cells = long_form(marked, roles.model_inputs, keep=["set_no", "label"])
-        counts = cells.groupBy(*SERIES, "value").agg(*per_class)
+        per_class = [f"count_if(label = {no}) AS {name}" for no, name in enumerate(CLASS_COUNTS)]
+        counts = value_counts(marked, roles.model_inputs, ["set_no"], per_class)
         if part:
             homes = [F.when(F.col("set_no").isin(*parts), no) for no, parts in enumerate(sets)]
             counts = counts.withColumn("set_no", F.explode(F.array_compact(F.array(*homes))))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.cluster import broadcast_if_small, materialize
-from staycourse.operators.frames import long_form, stack
+from staycourse.operators.frames import stack
 from staycourse.operators.ordering import fits_window, with_running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -23,10 +23,24 @@ FIVE_NUMBERS = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
 _BAND = "rint(signum(value) * log1p(abs(value)) * 2048)"
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How many ``rows`` hold each ``value`` of each ``column_name``, null included."""
-    cells = long_form(frame, columns, keep=by)
-    return cells.groupBy(*by, "column_name", "value").agg(F.count("*").alias("rows"))
+def value_counts(
+    frame: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    counts: Sequence[str] = ("count(*) AS rows",),
+) -> DataFrame:
+    """How many ``rows``, or other ``counts``, each ``value`` of each ``column_name`` has.
+
+    Null is counted as a value. Columns go by number until then, which is faster to group by.
+    """
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    names = ", ".join(f"'{name}'" for name in columns)
+    return (
+        frame.selectExpr("*", f"posexplode(array({values})) AS (column_no, value)")
+        .groupBy(*by, "column_no", "value")
+        .agg(*map(F.expr, counts))
+        .selectExpr(f"get(array({names}), column_no) AS column_name", "* EXCEPT (column_no)")
+    )
 
 
 def quantiles(counts: DataFrame, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
