@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staycourse import policy
 from staycourse.cluster import map_concurrently, materialize
-from staycourse.functions.arithmetic import random_share
+from staycourse.functions.arithmetic import holds, random_share
 from staycourse.functions.features import look_up
 from staycourse.functions.groups import DIMENSIONS, group_labels, is_groupable
 from staycourse.models.linear import Logistic
@@ -55,7 +55,7 @@ def mitigation_scores(
     keep = ["record_id", "outcome", "fold", "groupable", *DIMENSIONS]
 
     def prepared(students: DataFrame) -> DataFrame:
-        grouped = students.withColumns({**group_labels(), "groupable": is_groupable()})
+        grouped = students.withColumns({**group_labels(), "groupable": holds(is_groupable())})
         return materialize(grouped.select(*keep, *STUDENT_ROLES.model_inputs))
 
     known = prepared(with_folds(records, folds))

@@ -7,7 +7,8 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import functions as F
 
 from staycourse.functions.arithmetic import wilson_interval
-from staycourse.operators import classification, comparison, curves, fairness, thresholds
+from staycourse.functions.groups import group_labels
+from staycourse.operators import classification, comparison, curves, fairness, outreach, thresholds
 from staycourse.operators.frames import literal_frame
 from staycourse.plans import common_sql, evaluation
 from staycourse.plans.fairness import out_of_fold_recalibration
@@ -47,6 +48,48 @@ def test_measures_of_a_worked_example(spark):
     assert found.asDict() == pytest.approx(expected, abs=1e-6)
 
 
+def test_fairness_gaps_of_a_worked_example(spark):
+    # Per gender and debt: alerted dropouts, missed dropouts, false alerts and the rest.
+    cells = {
+        (0, 1): (53, 0, 24, 13),
+        (0, 0): (57, 29, 71, 323),
+        (1, 1): (59, 2, 12, 10),
+        (1, 0): (69, 15, 35, 113),
+    }
+    # Their known parity ratios and equalised-odds gaps.
+    expected = {
+        "Male": (0.647368, 0.091392),
+        "Financial risk indicated": (0.380884, 0.414598),
+        "Female | Financial risk indicated": (0.311688, 0.468446),
+        "Male | Financial risk indicated": (0.311737, 0.365251),
+        "Male | No immediate financial risk": (0.594872, 0.158638),
+    }
+    kinds = list(product(("Dropout", "Graduate"), (0.9, 0.1)))
+    rows = [
+        (*codes, *kind)
+        for codes, counts in cells.items()
+        for kind, count in zip(kinds, counts)
+        for _ in range(count)
+    ]
+    scores = literal_frame(spark, rows, "gender int, debtor int, outcome string, p_dropout double")
+    alike = ("tuition_paid", "age_at_enrollment", "international", "scholarship_holder")
+    audited = scores.withColumns(dict.fromkeys(alike, F.lit(1))).withColumns(group_labels())
+    gaps = fairness.group_gaps(fairness.group_metrics(audited)).collect()
+    assert {row.group_name: (row.parity_ratio, row.equalized_odds_gap) for row in gaps} == {
+        group: pytest.approx(figures, abs=1e-6) for group, figures in expected.items()
+    }
+
+
+def test_outreach_yield_of_a_worked_example(spark):
+    scores = spark.range(885).selectExpr(
+        "id AS record_id",
+        "1 - id / 885 AS p_dropout",
+        "IF(id BETWEEN 59 AND 342, 'Dropout', 'Graduate') AS outcome",
+    )
+    expected = (885, 266, 207, 284, 0.728873, 0.778195, 0.320904, 2.425011)
+    assert tuple(outreach.capacity_yield(scores).first()) == pytest.approx(expected, abs=1e-6)
+
+
 def test_wilson_intervals(spark):
     trials = literal_frame(spark, [(205, 570), (0, 10), (10, 10), (0, 0)], "hits long, n long")
     usual, none, every, untried = trials.select(*wilson_interval("hits", "n")).collect()

@@ -3,6 +3,8 @@ from pyspark.errors import StreamingQueryException
 
 from staycourse.plans.ingestion_sql import INGEST_STUDENT_EXTRACTS
 from staycourse.sources.incremental import AppendTable
+from staycourse.sources.outputs import OutputFolder
+from staycourse.sources.tables import SCHEMAS
 from staycourse.streaming import deliveries, record_feed, runner, score_log
 from staycourse.streaming.score_log_sql import STREAM_WEEKLY_ALERT_RATES
 from tests.helpers import SMALL, ask_duckdb, assert_same_rows, load, make_data
@@ -52,6 +54,19 @@ def test_files_that_land_later_correct_their_own_weeks(spark, tmp_path, output):
     assert_same_rows(job.weekly_rates.read(), ask_duckdb(STREAM_WEEKLY_ALERT_RATES, SMALL))
 
 
+def test_an_endlessly_repeated_event_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    events = load("score_events")
+    data = make_data(tmp_path / "data", score_events=events.take([0] * 30_000 + [1, 2]))
+    output = OutputFolder(spark, str(tmp_path / "output"))
+    kept = AppendTable(output.child("kept"), SCHEMAS["score_events"])
+    once = runner.each_once(runner.replay(data, "score_events", output), ["event_id"])
+    query = runner.start(once, kept.append, output.path("checkpoint"), runner.UNTIL_CAUGHT_UP)
+    runner.finish([query])
+    assert kept.read().count() == 3
+    states = [batch.stateOperators[0].customMetrics for batch in query.recentProgress]
+    assert sum(state["numDroppedDuplicateRows"] for state in states) < 10
+
+
 def test_streamed_records_equal_those_of_the_batch_job(spark, output):
     deliveries.stream_ingest_extracts(spark, SMALL, output.root)
     stored = deliveries.ExtractIngestion(output).records
