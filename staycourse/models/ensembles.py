@@ -27,8 +27,10 @@ from staycourse.models.trees import (
     SMALL_TREE,
     TREE_SCHEMA,
     hung_under,
+    joined,
     leaf_outputs,
     trees_from_arrow,
+    trees_to_arrow,
     varied_outputs,
 )
 from staycourse.operators.matrices import matrix_from_arrow, matrix_to_arrow
@@ -146,11 +148,29 @@ class TreeTable:
 
     def save(self, folder: OutputFolder) -> dict:
         """Store both tables; return what ``load_trees`` needs besides."""
-        folder.write_table("trees", self.subtrees)
+        stored = folder.write_table("trees", self.subtrees)
+        (nodes,) = stored.selectExpr("sum(size(input))").first()
         if self.depth:
             folder.write_table("crowns", self.splits)
         shape = {"groves": self.groves, "split_count": self.split_count, "depth": self.depth}
-        return {"layout": "table", "shape": shape}
+        return {"layout": "table", "shape": shape, "nodes": nodes}
+
+    def broadcast(self) -> BroadcastTrees:
+        """A forest of few nodes as whole trees on every executor."""
+        crowns = self.splits.toArrow().to_pylist() if self.depth else []
+        splits = {(split["grove"], split["region"]): split for split in crowns}
+        table = self.subtrees.toArrow()
+        places = zip(*(table[name].to_pylist() for name in ("tree_no", *REGION)))
+        subtrees = dict(zip(places, trees_from_arrow(table)))
+
+        def whole(tree_no: int, grove: int, region: int = ROOT) -> np.ndarray:
+            if (grove, region) not in splits:
+                return subtrees[tree_no, grove, region]
+            sides = (whole(tree_no, grove, 2 * region + side) for side in (0, 1))
+            return joined(splits[grove, region], *sides)
+
+        trees = [whole(*tree) for tree in sorted({place[:2] for place in subtrees})]
+        return BroadcastTrees(self.parts.sparkSession, pa.table(trees_to_arrow(trees)))
 
     def _crowns(self) -> DataFrame:
         return broadcast_if_small(self.splits, self.split_count)
@@ -208,13 +228,19 @@ class TreeTable:
 
 
 def load_trees(folder: OutputFolder, document: dict) -> BroadcastTrees | TreeTable:
-    """The ensemble that ``save`` stored."""
-    trees = folder.read_table("trees")
+    """The ensemble that ``save`` stored, broadcast if it has few enough nodes."""
     if document["layout"] == "broadcast":
-        in_order = trees.toArrow().sort_by("position").drop_columns("position")
-        return BroadcastTrees(folder.spark, in_order)
+        in_order = folder.read_table("trees").toArrow().sort_by("position")
+        return BroadcastTrees(folder.spark, in_order.drop_columns("position"))
+    table = load_tree_table(folder, document)
+    return table.broadcast() if document["nodes"] <= BROADCAST_NODES else table
+
+
+def load_tree_table(folder: OutputFolder, document: dict) -> TreeTable:
+    """The forest that ``TreeTable.save`` stored, as tables whatever its size."""
     shape = document["shape"]
-    return TreeTable(trees, splits=folder.read_table("crowns") if shape["depth"] else None, **shape)
+    splits = folder.read_table("crowns") if shape["depth"] else None
+    return TreeTable(folder.read_table("trees"), splits=splits, **shape)
 
 
 def in_every_grove(rows: DataFrame, groves: int) -> DataFrame:

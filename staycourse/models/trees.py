@@ -8,6 +8,7 @@ of a tree take the records as ``columns``: a matrix with one line per input.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -93,15 +94,28 @@ def varied_outputs(
     return _outputs_at(tree, np.concatenate(reached).T).reshape(records, -1)
 
 
+def joined(split: dict, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Two trees as the sides of a split."""
+    root = blank_nodes(1)
+    for name in ("input", "is_code", "cut"):
+        root[name] = split[name]
+    root["cover"] = left["cover"][0] + right["cover"][0]
+    below = zip_longest(_levels(left), _levels(right), fillvalue=blank_nodes(0))
+    return np.concatenate([root, *chain.from_iterable(below)], dtype=NODE)
+
+
 def hung_under(tree: np.ndarray, split: dict) -> np.ndarray:
     """The tree as one side of a split whose other side contributes nothing."""
-    parent, sibling = blank_nodes(1), blank_nodes(1)
-    for name in ("input", "is_code", "cut"):
-        parent[name] = split[name]
-    parent["cover"] = tree["cover"][0] / split["share"]
-    sibling["cover"] = parent["cover"] - tree["cover"][0]
-    children = [sibling, tree[:1]] if split["went_right"] else [tree[:1], sibling]
-    return np.concatenate([parent, *children, tree[1:]])
+    sibling = blank_nodes(1)
+    sibling["cover"] = tree["cover"][0] * (1 / split["share"] - 1)
+    return joined(split, sibling, tree) if split["went_right"] else joined(split, tree, sibling)
+
+
+def _levels(tree: np.ndarray) -> Iterator[np.ndarray]:
+    start, width = 0, 1
+    while width:
+        yield (level := tree[start : start + width])
+        start, width = start + width, 2 * np.count_nonzero(level["input"] != LEAF)
 
 
 def _outputs_at(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:

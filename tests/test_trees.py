@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycourse import cluster
-from staycourse.models import boosting
+from staycourse.models import boosting, ensembles
 from staycourse.models.boosting import Boosting
 from staycourse.models.forest import Forest, gini_importance
 from staycourse.models.risk_model import RiskModel
@@ -128,12 +128,26 @@ def test_a_forest_ignores_row_order_and_respects_its_leaf_size(training, holdout
 
 def test_a_forest_with_shared_crowns_is_as_good_as_one_without(training, holdout, output):
     plain = RiskModel.fit(Forest(trees=60), training)
-    crowned = RiskModel.fit(Forest(trees=60, task_rows=400), training).save(output)
+    crowned = RiskModel.fit(Forest(trees=60, task_rows=400), training)
     assert crowned.predictor.trees.depth > 1
     one, other = (probabilities(model.score(holdout)) for model in (plain, crowned))
     assert np.allclose(other.sum(axis=1), 1)
     assert np.corrcoef(one[:, 0], other[:, 0])[0, 1] > 0.9
-    assert gini_importance(crowned).toPandas()["importance"].sum() == pytest.approx(1)
+    importance = gini_importance(crowned.save(output), output)
+    assert importance.toPandas()["importance"].sum() == pytest.approx(1)
+
+
+def test_a_saved_forest_scores_alike_whether_broadcast_or_joined(
+    training, holdout, output, monkeypatch
+):
+    fitted = RiskModel.fit(Forest(trees=4, max_groves=2, task_rows=500), training)
+    broadcast = fitted.save(output)
+    monkeypatch.setattr(ensembles, "BROADCAST_NODES", 0)
+    as_tables = RiskModel.load(output)
+    assert isinstance(broadcast.predictor.trees, ensembles.BroadcastTrees)
+    assert as_tables.predictor.trees.depth > 0
+    for saved in (broadcast, as_tables):
+        assert_same_rows(saved.score(holdout), fitted.score(holdout))
 
 
 def test_one_outcome_is_not_enough_to_learn_from(training):
