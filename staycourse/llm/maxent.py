@@ -1,25 +1,26 @@
 """A hashed maximum-entropy model of the next word, with a class-factored softmax.
 
-A word is reached through nested classes (Goodman, 2001), each a choice among at most ``CHOICES``
-members, so a token costs a few small softmaxes instead of one over the vocabulary. The logits of a
-choice are the log frequencies of its members plus one row of weights per feature of the context.
-Rows are found by hashing feature and class (Mikolov et al., 2011), so the model has a fixed size.
-With all weights zero it is the unigram model.
+A word is reached through nested classes (Goodman, 2001), each level a softmax over ``CHOICES``
+subclasses, so a token costs a few small softmaxes instead of one over the vocabulary. The logits of
+a choice are the log frequencies of the subclasses plus one row of weights per feature of the
+context. Rows are found by hashing feature and class (Mikolov et al., 2011), so the model has a
+fixed size. The innermost classes have about equal mass: a common word has one to itself, and rarer
+neighbours share one by their frequencies. With all weights zero this is the unigram model.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
-from staycourse.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges
+from staycourse.llm.arrays import GOLDEN, mix, ranges
 
 CHOICES = 16
-# Each feature is the words so many places back: a bigram, a trigram and two skips.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# Each feature is the words so many places back: a bigram, a trigram and a skip.
+FEATURES = ((1,), (1, 2), (2,))
 
 # A row's step is 1 / (PRECISION + CURVATURE * visits): a Gaussian prior, and what a visit adds.
 PRECISION = 8.0
@@ -29,47 +30,10 @@ _BATCH_TOKENS = 2048
 _LARGEST_WEIGHT = 8.0
 
 
-@dataclass(frozen=True)
-class ClassTree:
-    """Nested word classes: for every word, a run of classes and the member chosen in each."""
-
-    bounds: np.ndarray
-    classes: np.ndarray
-    members: np.ndarray
-    # Per class and member; minus infinity where a class has fewer members.
-    log_priors: np.ndarray
-
-    @classmethod
-    def of(cls, masses: np.ndarray) -> ClassTree:
-        """Put each word as deep as its Shannon code is long, in a class with its neighbours."""
-        depths = np.ceil(np.log(masses.sum() / masses) / math.log(CHOICES) + 1e-9).astype(int)
-        priors, steps = [], []
-        # The nodes of the current level, and for each word at or below it, its node.
-        nodes, (words, places) = np.empty(0), np.empty((2, 0), int)
-        for depth in range(depths.max(), 0, -1):
-            own = np.flatnonzero(depths == depth)
-            words = np.concatenate([words, own])
-            places = np.concatenate([places, len(nodes) + np.arange(len(own))])
-            nodes = np.concatenate([nodes, masses[own]])
-            grouped = np.pad(nodes, (0, -len(nodes) % CHOICES)).reshape(-1, CHOICES)
-            places, members = np.divmod(places, CHOICES)
-            steps.append((words, sum(map(len, priors)) + places, members))
-            nodes = grouped.sum(axis=1)
-            priors.append(grouped / nodes[:, None])
-        words, classes, members = map(np.concatenate, zip(*steps))
-        order = np.argsort(words, kind="stable")
-        with np.errstate(divide="ignore"):
-            log_priors = np.log(np.concatenate(priors)).astype(np.float32)
-        classes, members = classes[order].astype(np.int32), members[order].astype(np.uint8)
-        return cls(bounds_of(depths), classes, members, log_priors)
-
-
-@dataclass(frozen=True)
-class _Choices:
-    """The choices that spell a batch of tokens, and the model's probabilities at each."""
+class _Choices(NamedTuple):
+    """One level of the classes of a batch of tokens, and the model's probabilities there."""
 
     tokens: slice
-    owners: np.ndarray
     rows: np.ndarray
     taken: np.ndarray
     chances: np.ndarray
@@ -77,38 +41,54 @@ class _Choices:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The classes and the hashed weights, one equal share of rows for each feature."""
+    """The classes of the words, and the hashed weights with an equal share of rows per feature.
+
+    Classes are numbered as in a heap: the subclasses of ``c`` start at ``CHOICES * c + 1``.
+    """
 
-    tree: ClassTree
+    levels: int
+    # Per word: its innermost class, and the log10 of its share there.
+    classes: np.ndarray
+    log10_shares: np.ndarray
+    # Per class and subclass; minus infinity for an empty one.
+    log_priors: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
-        """The unigram model of words with these positive masses."""
-        return cls(ClassTree.of(masses), np.zeros((len(FEATURES) << hash_bits, CHOICES), "f4"))
+    def untrained(cls, masses: np.ndarray, levels: int, hash_bits: int) -> MaxEnt:
+        """The unigram model of words with these positive masses. Neighbours share classes."""
+        chances, innermost = masses / masses.sum(), CHOICES**levels
+        places = ((chances.cumsum() - chances / 2) * innermost).astype(int).clip(0, innermost - 1)
+        totals = np.bincount(places, chances, innermost)
+        nested = [totals.reshape(CHOICES**n, CHOICES, -1).sum(axis=2) for n in range(levels)]
+        with np.errstate(divide="ignore"):
+            log_priors = np.log(np.concatenate(nested)).astype(np.float32)
+        classes, shares = (len(log_priors) + places).astype(np.int32), chances / totals[places]
+        weights = np.zeros((len(FEATURES) << hash_bits, CHOICES), np.float32)
+        return cls(levels, classes, np.log10(shares), log_priors, weights)
 
     def log10_chances(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log probability of every token of texts of these sizes, given those before it."""
-        logs = np.empty(len(tokens))
+        logs = self.log10_shares.take(tokens)
         for batch in self._batches(tokens, sizes):
-            taken = batch.chances.ravel()[batch.taken].astype(np.float64)
-            logs[batch.tokens] = np.bincount(batch.owners, np.log10(taken.clip(1e-37, 1)))
+            logs[batch.tokens] += np.log10(batch.chances.take(batch.taken).clip(1e-37, 1))
         return logs
 
     def descend(self, tokens: np.ndarray, sizes: np.ndarray, visits: np.ndarray) -> None:
         """Take a gradient step for every batch of tokens, and count each row's ``visits``."""
         # Seen as complex numbers, two weights are added at once.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(CHOICES // 2)
+        columns = self.weights.view(np.complex64).T
         for batch in self._batches(tokens, sizes):
             slopes = batch.chances
             slopes.ravel()[batch.taken] -= 1
             for rows in batch.rows:
-                before = visits[rows]
+                before = visits.take(rows)
                 np.add.at(visits, rows, 1)
                 # Visits within a batch see the same weights, so together they step at most 1.
-                steps = -1 / (PRECISION + CURVATURE * before + (visits[rows] - before))
+                steps = -1 / (PRECISION + CURVATURE * before + (visits.take(rows) - before))
                 change = (slopes * steps.astype(np.float32)[:, None]).view(np.complex64)
-                np.add.at(pairs, (rows[:, None] * len(columns) + columns).ravel(), change.ravel())
+                for column, amounts in zip(columns, change.T):
+                    np.add.at(column, rows, amounts)
         self.weights.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self.weights)
 
     def evidence_against(self, start: MaxEnt, visits: np.ndarray) -> np.ndarray:
@@ -120,38 +100,39 @@ class MaxEnt:
         """After the summed evidence of all tasks: rare rows add their changes, common ones mix."""
         change = evidence[:, :-1] / (PRECISION + CURVATURE * evidence[:, -1:])
         weights = (self.weights + change).clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT)
-        return MaxEnt(self.tree, weights.astype(np.float32))
+        return replace(self, weights=weights.astype(np.float32))
 
     def _batches(self, tokens: np.ndarray, sizes: np.ndarray) -> Iterator[_Choices]:
-        tree, contexts = self.tree, _contexts(tokens, sizes)
-        share = len(self.weights) // len(FEATURES)
+        share, history = len(self.weights) // len(FEATURES), _history(tokens, sizes)
         firsts, ones = share * np.arange(len(FEATURES))[:, None], np.ones(CHOICES, np.float32)
         for begin in range(0, len(tokens), _BATCH_TOKENS):
             part = slice(begin, begin + _BATCH_TOKENS)
-            starts = tree.bounds[tokens[part]]
-            depths = tree.bounds[tokens[part] + 1] - starts
-            steps, owners = ranges(starts, depths), owners_of(depths)
-            classes = tree.classes[steps]
-            hashes = contexts[:, part].take(owners, axis=1) + mix(classes.astype(np.uint64))
-            rows = (hashes.view(np.int64) & (share - 1)) + firsts
-            chances = tree.log_priors.take(classes, axis=0)
-            for feature_rows in rows:
-                chances += self.weights.take(feature_rows, axis=0)
-            np.exp(chances, out=chances)
-            chances *= (1 / (chances @ ones))[:, None]
-            taken = CHOICES * np.arange(len(steps)) + tree.members[steps]
-            yield _Choices(part, owners, rows, taken, chances)
-
-
-def _contexts(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash of every feature before every token. Nothing stands before a text's start."""
-    reach = max(map(max, FEATURES))
-    places = np.arange(len(tokens)) + reach * (owners_of(sizes) + 1)
-    spaced = np.zeros(len(tokens) + reach * len(sizes), np.uint64)
-    spaced[places] = tokens + 1
-    contexts = np.ones((len(FEATURES), len(tokens)), np.uint64)
+            contexts, classes = _contexts(history[:, part]), self.classes.take(tokens[part])
+            for _ in range(self.levels):
+                classes, chosen = (classes - 1) // CHOICES, classes - 1
+                hashes = contexts + mix(classes.astype(np.uint64))
+                rows = (hashes.view(np.int64) & (share - 1)) + firsts
+                chances = self.log_priors.take(classes, axis=0)
+                for feature_rows in rows:
+                    chances += self.weights.take(feature_rows, axis=0)
+                np.exp(chances, out=chances)
+                chances /= (chances @ ones)[:, None]
+                taken = CHOICES * (np.arange(len(classes)) - classes) + chosen
+                yield _Choices(part, rows, taken, chances)
+
+
+def _history(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Line d - 1 holds the token d places back, counted from 1; before a text's start, 0."""
+    history, places = np.zeros((max(map(max, FEATURES)), len(tokens)), np.uint32), ranges(0, sizes)
+    for distance, line in enumerate(history, start=1):
+        line[distance:] = (tokens[:-distance] + 1) * (places[distance:] >= distance)
+    return history
+
+
+def _contexts(history: np.ndarray) -> np.ndarray:
+    contexts = np.ones((len(FEATURES), history.shape[1]), np.uint64)
     for context, distances in zip(contexts, FEATURES):
         for distance in distances:
             context *= GOLDEN
-            context += spaced[places - distance]
+            context += history[distance - 1]
     return mix(contexts)
