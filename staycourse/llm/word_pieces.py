@@ -8,8 +8,9 @@ at which node their remainder stands. So no byte is read twice, and no piece is
 from __future__ import annotations
 
 import base64
+import functools
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,9 @@ from staycourse.llm.arrays import record, run_sums
 from staycourse.llm.tasks import text_function, with_fields
 from staycourse.llm.words import AS_WRITTEN, Words
 
-# Larger chunks repeat more words, and a word is walked once per chunk.
+# A word is looked up once per chunk, and a process remembers so many words.
 _CHUNK_BYTES = 2**22
+_REMEMBERED_WORDS = 2**18
 _WORD_START, _CONTINUATION = 0, 1
 
 
@@ -79,7 +81,7 @@ class PieceCounter:
         words = Words.of(texts, AS_WRITTEN)
         coded = words.strings().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        pieces = np.fromiter(map(self.pieces_in, distinct), np.int64)[coded.indices.to_numpy()]
+        pieces = np.fromiter(map(_remembering(self), distinct), np.int64)[coded.indices.to_numpy()]
         unknown = run_sums((pieces == 0).astype(np.int64), words.bounds)
         tokens = run_sums(pieces, words.bounds) + unknown
         return record(n_words=words.counts, n_tokens=tokens, n_unknown=unknown)
@@ -114,3 +116,8 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
 
     returns = "n_words bigint, n_tokens bigint, n_unknown bigint"
     return with_fields(docs, text_function(docs.sparkSession, count, returns, _CHUNK_BYTES)("text"))
+
+
+@functools.lru_cache(maxsize=1)
+def _remembering(counter: PieceCounter) -> Callable[[bytes], int]:
+    return functools.lru_cache(_REMEMBERED_WORDS)(counter.pieces_in)
