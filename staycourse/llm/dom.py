@@ -100,7 +100,7 @@ class Page:
         self._linked_chars, self._in_link = 0, False
         # An open inline element that is furniture, once for each level of its tag.
         self._muted: list[str] = []
-        parts = _MARKUP.split((markup or "").removeprefix("﻿"))
+        parts = _MARKUP.split((markup or "").removeprefix("\ufeff"))
         self._text(parts[0])
         for closing, tag, attributes, text in zip(*(parts[n::5] for n in (2, 3, 4, 5))):
             if closing:

@@ -158,23 +158,23 @@ def _without_digits(text: str) -> str:
 
 
 def _main_text(page: Page, template: frozenset[int]) -> str:
-    blocks = _undeclared_as_furniture(page)
+    blocks, root = _undeclared_as_furniture(page), page.elements[0]
     news = [block for block in blocks if block.element.key not in template]
-    if news:
-        # The place with the most new text is the article. Its paragraphs and ancestors stay,
-        # however much template surrounds it.
-        article = _densest(news)
-        spine, removed = set(article.lineage()), set()
-        for element in page.elements:
-            stays = element in spine or element.parent is article and element.tag in PARAGRAPHS
-            if element.parent in removed or element.key in template and not stays:
-                removed.add(element)
-        if article.parent is None:
-            blocks = news
-        blocks = [block for block in blocks if block.element not in removed]
-    elif page.elements[0].key not in template:
-        blocks = [block for block in blocks if _in_article(block.element)]
-    return "\n\n".join(block.text for block in blocks)
+    if not news:
+        # A host with nothing but copies of one page has no template that could be told from it.
+        kept = (block for block in blocks if root.key in template or _in_article(block.element))
+        return "\n\n".join(block.text for block in kept)
+
+    # The place with the most new text is the article, unless that is a mere counter in a template.
+    # Its paragraphs and ancestors stay, however much template surrounds it.
+    article, spine, removed = _densest(news), set(), set()
+    if root.key in template or sum(len(block.text) for block in news) > _SHORT_BLOCK:
+        spine = set(article.lineage())
+    for element in page.elements:
+        own = element.parent is article and article is not root and element.tag in PARAGRAPHS
+        if element.parent in removed or element.key in template and not (own or element in spine):
+            removed.add(element)
+    return "\n\n".join(block.text for block in blocks if block.element not in removed)
 
 
 def _undeclared_as_furniture(page: Page) -> list[Block]:
