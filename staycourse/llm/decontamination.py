@@ -59,7 +59,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return searched.withColumn("text", F.coalesce(shortened, "text")).drop(finding)
 
 
-class _WindowSet:
+class WindowSet:
     """The hashed windows of some items, behind a table of bits that turns most others away."""
 
     def __init__(self, items: pa.Table, window: int) -> None:
@@ -132,7 +132,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, finding: str)
     docs = docs.withColumn(finding, nothing)
     for number in range(passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number)
-        windows = spark.sparkContext.broadcast(_WindowSet(share.toArrow(), window))
+        windows = spark.sparkContext.broadcast(WindowSet(share.toArrow(), window))
         docs = docs.withColumn(finding, _search(windows, F.col(finding)))
         if number < passes - 1:
             docs = materialize(docs)
@@ -148,7 +148,7 @@ def _search(windows: Broadcast, so_far: Column) -> Column:
     return F.arrow_udf(search, _FINDING).asNondeterministic()("text", so_far)
 
 
-def _extended(windows: _WindowSet, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
+def _extended(windows: WindowSet, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
     """The findings of earlier passes together with those of this one."""
     words = Words.of(texts, ALPHANUMERIC)
     is_hit = np.zeros(words.bounds[-1], bool)

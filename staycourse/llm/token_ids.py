@@ -20,7 +20,7 @@ from staycourse.llm.words import AS_WRITTEN, Words
 # Unaccented or Latin-1 letters and at most one closing mark: normalising only lower-cases these.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 # Shortcuts are taken only for a tokenizer that gives this text the same ids with them.
-_PROBE = " The  QUICK\tbrown fox's\r\nStraße, Élan. naïve 1,234 x-ray... é ́東京 🙂\n"
+_PROBE = " The  QUICK\tbrown fox's\r\nStraße, Élan. naïve 1,234 x-ray... e\u0301 \u0301東京 🙂\n"
 _TEXTS_AT_ONCE = 256
 
 Ids = tuple[np.ndarray, np.ndarray]
