@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.cluster import broadcast_if_small, materialize, shuffle_tasks
+from staycourse.cluster import broadcast_if_small, materialize
 from staycourse.llm.arrays import bounds_of, chunk_slices, lists, mix, ranges, sigmoid
 from staycourse.llm.tasks import text_function, unused_name
 from staycourse.llm.words import ALPHANUMERIC, Words
@@ -73,7 +73,10 @@ class WindowRule:
     ordinary_rate: float
 
     def evidence(self, savings: pa.ListArray) -> np.ndarray:
-        """Per text, the log-likelihood ratio of its most toxic run and its length, as logs."""
+        """Per text, the log-likelihood ratio of its most toxic run, on a compressed scale.
+
+        The ratio is divided by the number of places at which such a run could begin by chance.
+        """
         suspect = math.log(self.toxic_rate / self.ordinary_rate)
         plain = math.log((1 - self.toxic_rate) / (1 - self.ordinary_rate))
         ratios = np.where(savings.flatten().to_numpy() >= self.least_saving, suspect, plain)
@@ -83,7 +86,7 @@ class WindowRule:
             so_far = np.cumsum(ratios[begin:end])
             lowest = np.minimum.accumulate(np.minimum(so_far, 0))
             strongest[text] = (so_far - lowest).max(initial=0)
-        return np.log1p(np.column_stack([strongest, windows]))
+        return np.arcsinh(strongest - np.log1p(windows))
 
 
 @dataclass(frozen=True)
@@ -92,13 +95,14 @@ class ToxicityModel:
 
     dictionaries: Dictionaries
     rule: WindowRule
-    # Of a logistic curve: the weights of the two columns of evidence, then the intercept.
-    calibration: np.ndarray
+    # Of a logistic curve over the evidence.
+    slope: float
+    intercept: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
         evidence = self.rule.evidence(self.dictionaries.savings(texts))
-        return pa.array(sigmoid(evidence @ self.calibration[:-1] + self.calibration[-1]))
+        return pa.array(sigmoid(self.slope * evidence + self.intercept))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 20_000) -> ToxicityModel:
@@ -120,7 +124,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 20_000)
 
     measured = materialize(_map_folds(examples, unseen_savings, "savings array<smallint>"))
     rule = _window_rule(measured)
-    return ToxicityModel(counts.dictionaries(), rule, _calibration(measured, rule, weights))
+    return ToxicityModel(counts.dictionaries(), rule, *_calibration(measured, rule, weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -155,7 +159,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, np.ndarray]:
-    """The stored sample, and for how many labelled rows one of each label stands."""
+    """The sample, and for how many labelled rows one of each label stands."""
     valid = labels.selectExpr("doc_id", "int(toxic) AS toxic")
     valid = valid.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = materialize(valid.groupBy("doc_id").agg(F.expr("max(toxic) AS toxic")))
@@ -177,9 +181,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataF
     )
     # Drawn once more, because one id may have any number of texts.
     sample = families.join(drawn(families.drop("text"), "family"), ["toxic", "family"])
-    sample = sample.repartition(shuffle_tasks(docs), "family")
     examples = sample.selectExpr("toxic", f"int(pmod(family, {FOLDS})) AS fold", "text")
-    return materialize(examples), np.array([max(1, sizes.get(n, 0) / per_label) for n in (0, 1)])
+    return examples, np.array([max(1, sizes.get(n, 0) / per_label) for n in (0, 1)])
 
 
 def _lowest_shingle(texts: pa.Array) -> pa.Array:
@@ -272,19 +275,18 @@ def _calibration(measured: DataFrame, rule: WindowRule, label_weights: np.ndarra
     """Logistic regression of the sample's labels on its evidence, by penalised Newton steps."""
 
     def evidence(savings: pa.Array) -> pa.Array:
-        return lists(rule.evidence(savings).ravel(), 2 * np.arange(len(savings) + 1))
+        return pa.array(rule.evidence(savings))
 
-    sample = measured.select("toxic", F.arrow_udf(evidence, "array<double>")("savings")).toArrow()
+    sample = measured.select("toxic", F.arrow_udf(evidence, "double")("savings")).toArrow()
     toxic = sample[0].to_numpy()
-    inputs = pc.list_flatten(sample[1]).to_numpy().reshape(-1, 2)
-    inputs, weights = np.column_stack([inputs, np.ones(len(toxic))]), label_weights[toxic]
+    inputs, weights = np.vander(sample[1].to_numpy(), 2), label_weights[toxic]
     # Unless the sample says otherwise, evidence counts against a text and none clears it.
-    prior, penalty = np.array([1.0, 0.0, -2.0]), 0.5
+    prior, penalty = np.array([1.0, -2.0]), 0.5
     fitted = prior.copy()
     for _ in range(100):
         chance = sigmoid(inputs @ fitted)
         slope = inputs.T @ (weights * (chance - toxic)) + penalty * (fitted - prior)
-        curvature = (inputs.T * weights * chance * (1 - chance)) @ inputs + penalty * np.eye(3)
+        curvature = (inputs.T * weights * chance * (1 - chance)) @ inputs + penalty * np.eye(2)
         step = np.linalg.solve(curvature, slope)
         fitted -= step / max(1, 2 * np.abs(step).max())
     return fitted
