@@ -168,7 +168,7 @@ def _main_text(page: Page, template: frozenset[int]) -> str:
     # The place with the most new text is the article, unless that is a mere counter in a template.
     # Its paragraphs and ancestors stay, however much template surrounds it.
     article, spine, removed = _densest(news), set(), set()
-    if root.key in template or sum(len(block.text) for block in news) > _SHORT_BLOCK:
+    if any(block.element.tag == "p" or len(block.text) > _SHORT_BLOCK for block in news):
         spine = set(article.lineage())
     for element in page.elements:
         own = element.parent is article and article is not root and element.tag in PARAGRAPHS
