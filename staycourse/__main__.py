@@ -27,6 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("--result", help="new folder for the whole result, in place of a preview")
     parser.add_argument("--validate-only", action="store_true", help="check, but do not train")
     parser.add_argument("--master", help="Spark master; by default that of the Spark settings")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     given = parser.parse_args(arguments)
 
     job = jobs[given.job]
@@ -35,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for name in options.keys() - inspect.signature(job).parameters:
         parser.error(f"{given.job} does not take --{name.replace('_', '-')}")
 
-    result = job(build_session(given.master), given.data_dir, **options)
+    settings = dict(setting.partition("=")[::2] for setting in given.conf)
+    result = job(build_session(given.master, settings), given.data_dir, **options)
     if given.result:
         result.write.parquet(given.result)
     else:

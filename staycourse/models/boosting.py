@@ -1,51 +1,39 @@
-"""Multiclass gradient boosting on histograms, with one Spark pass over the records per round.
+"""Multiclass gradient boosting on histograms, grown leaf by leaf.
 
-MLlib boosts only two classes and has no penalty on leaf values. Here tasks sum the slope and
-curvature of the log loss per tree node and bin; the sums, whose size does not depend on the number
-of records, are added up over the cluster and the best splits are read off them. Several settings
-that are fitted on the same records share their passes.
-
-Growing a tree level by level would cost a pass per level. Instead each outcome keeps one draft
-tree of every depth, and a pass deepens them all. The deepest is then finished, with leaf values
-from the current gradients; only its upper splits were chosen a few rounds earlier.
+MLlib boosts only two classes and has no penalty on leaf values. A model here is some twenty
+thousand splits, each depending on the one before, so a Spark pass per split would be all overhead.
+Instead every setting and fold is one task over the bounded fitting sample.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from staycourse import policy
 from staycourse.models.ensembles import BroadcastTrees
 from staycourse.models.predictors import TreePredictor
-from staycourse.models.training_set import NO_FEATURE, Cells, TrainingSet
-from staycourse.models.trees import OUTPUTS, blank_nodes, trees_to_arrow
-from staycourse.operators.array_sums import Blocks
+from staycourse.models.training_set import TrainingSet, TreeSample
+from staycourse.models.trees import OUTPUTS, TREE_SCHEMA, blank_nodes, trees_to_arrow
 from staycourse.operators.encoding import Feature
-from staycourse.operators.matrices import log_softmax, matrix_from_arrow
-
-# The rows' running scores are stored this often; a pass adds the rounds since then itself.
-CHECKPOINT_ROUNDS = 25
-
-_CLASSES = len(OUTPUTS)
-_NO_SPLIT = -1
+from staycourse.operators.matrices import log_softmax
 
-# Gradients are whole multiples of this, so their sums do not depend on how rows are partitioned.
-_GRADIENT_UNIT = 2.0**-20
+# Gradients are whole multiples of this, so that their sums and differences are exact.
+_GRADIENT_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Class-balanced boosted trees.
+    """Class-balanced boosted trees of any depth.
 
-    A ``check_share`` of the training records is kept out of the gradients. Boosting stops once
-    ``patience`` rounds have lowered their mean log loss by less than ``tolerance``.
+    A numeric input with more than ``max_bins`` values is cut at so many quantiles. A
+    ``check_share`` of the records is kept out of the gradients. Boosting stops once ``patience``
+    rounds have lowered their mean log loss by less than ``tolerance``.
     """
 
     shares_passes: ClassVar[bool] = True
@@ -53,6 +41,7 @@ class Boosting:
     learning_rate: float = 0.05
     max_leaves: int = 31
     max_rounds: int = 250
+    max_bins: int = 255
     l2_penalty: float = 1.0
     min_leaf_curvature: float = 3.0
     check_share: float = 0.1
@@ -65,213 +54,140 @@ class Boosting:
         training: TrainingSet, fits: Sequence[tuple[Boosting, Sequence[Feature]]]
     ) -> list[TreePredictor]:
         """Boost several models side by side, each until it stops improving."""
-        runs = [_Run(number, *fit, training) for number, fit in enumerate(fits)]
-        blocks = Blocks(training.binned.rows, _Block.pack)
-        while active := [run for run in runs if not run.is_finished]:
-            requests = [run.request() for run in active]
-            for run, sums in zip(active, blocks.sum_each(requests)):
-                run.advance(sums)
-            if len(requests[0].recent) >= CHECKPOINT_ROUNDS:
-                blocks = blocks.changed(partial(_Block.rescored, requests=requests))
-                for run, request in zip(active, requests):
-                    run.rounds_stored += len(request.recent)
-        # The settings bound a model: max_rounds x 3 trees of fewer than 2 x max_leaves nodes.
         spark = training.records.sparkSession
-        return [TreePredictor(BroadcastTrees(spark, run.trees())) for run in runs]
-
-
-class _Round(NamedTuple):
-    """One tree per outcome as full heaps. A node without a split sends everything left."""
-
-    splits: np.ndarray
-    leaf_values: np.ndarray
-    leaf_covers: np.ndarray
-
-
-class _Block(NamedTuple):
-    """Some binned rows, with each model's scores as of the last checkpoint."""
-
-    bins: np.ndarray
-    label: np.ndarray
-    copies: np.ndarray
-    tag: np.ndarray
-    scores: dict[int, np.ndarray]
-
-    @staticmethod
-    def pack(rows: pa.RecordBatch) -> Iterator[_Block]:
-        plain = (rows[name].to_numpy() for name in ("label", "copies", "tag"))
-        yield _Block(matrix_from_arrow(rows["bins"]), *plain, {})
-
-    def rescored(self, requests: Sequence[_Request]) -> _Block:
-        return self._replace(scores={one.model_no: one.scores(self) for one in requests})
-
-
-class _Request(NamedTuple):
-    """What one model asks of every block in a pass."""
-
-    model_no: int
-    settings: Boosting
-    cells: Cells
-    class_weights: np.ndarray
-    drafts: np.ndarray
-    recent: list[_Round]
-
-    @property
-    def length(self) -> int:
-        return 2 * _CLASSES * self.drafts.shape[2] * self.cells.count + 1
+        class_weights, sample = training.class_weights, training.tree_sample
 
-    def scores(self, block: _Block) -> np.ndarray:
-        """The block's stored scores plus the rounds since."""
-        scores = np.zeros((_CLASSES, len(block.label))) + block.scores.get(self.model_no, 0)
-        columns = self.cells.of(block.bins).T.copy()
-        for one in self.recent:
-            places = self._places(one.splits, columns)
-            for own, values, place in zip(scores, one.leaf_values, places):
-                own += values.take(place)
-        return scores
+        def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    trees = _boost(*fits[number], sample.value, class_weights)
+                    yield trees_to_arrow(trees, model=pa.repeat(number, len(trees)))
 
-    def measure(self, block: _Block) -> np.ndarray:
-        """Slope and curvature per outcome, open node and cell, and the kept-out rows' loss last."""
-        log_p = log_softmax(self.scores(block))
-        is_true = block.label == np.arange(_CLASSES)[:, None]
-        p, weight, kept_out = np.exp(log_p), self.class_weights[block.label], self._kept_out(block)
+        # The settings bound a model: max_rounds x 3 trees of fewer than 2 x max_leaves nodes.
+        numbers = spark.range(len(fits), numPartitions=len(fits))
+        grown = numbers.mapInArrow(boost, f"model long, {TREE_SCHEMA}").toArrow()
+        models = (grown.filter(pc.field("model") == number) for number in range(len(fits)))
+        return [TreePredictor(BroadcastTrees(spark, one.drop_columns("model"))) for one in models]
+
+
+def _boost(
+    settings: Boosting, features: Sequence[Feature], sample: TreeSample, class_weights: np.ndarray
+) -> list[np.ndarray]:
+    grower, weight = _LeafwiseGrower(settings, sample, features), class_weights[sample.label]
+    kept_out = np.random.default_rng(settings.seed).random(len(weight)) < settings.check_share
+    is_true = sample.label == np.arange(len(OUTPUTS))[:, None]
+    scores, trees, losses = np.zeros(is_true.shape), [], []
+    for _ in range(settings.max_rounds):
+        log_p = log_softmax(scores)
+        if kept_out.any():
+            losses.append(-np.average((log_p * is_true).sum(axis=0), weights=weight * kept_out))
+        earlier, recent = losses[: -settings.patience], losses[-settings.patience :]
+        if earlier and min(recent) > min(earlier) - settings.tolerance:
+            break
         # As the two parts of a complex number, slope and curvature are added in one step.
-        gradients = (p - is_true + 1j * (p * (1 - p))) * (weight * (block.copies - kept_out))
-        gradients = np.rint(gradients / _GRADIENT_UNIT) * _GRADIENT_UNIT
-        loss = -(log_p * is_true).sum(axis=0) @ (weight * kept_out)
-        return np.append(self._histograms(block, gradients).view(float), loss)
-
-    def _kept_out(self, block: _Block) -> np.ndarray:
-        mixer = np.random.default_rng(self.settings.seed).integers(2**63, dtype=np.uint64) | 1
-        lot = (block.tag.view(np.uint64) * mixer >> 11) / 2**53
-        return np.floor(block.copies * self.settings.check_share + lot)
-
-    def _histograms(self, block: _Block, gradients: np.ndarray) -> np.ndarray:
-        row_cells = self.cells.of(block.bins)
-        columns, slots = row_cells.T.copy(), row_cells.astype(np.intp)
-        sums = np.zeros((_CLASSES, self.drafts.shape[2], self.cells.count), complex)
-        for own_sums, drafts, own_gradients in zip(sums, self.drafts, gradients):
-            amounts = own_gradients.repeat(len(columns))
-            for level in range(1, len(drafts)):
-                node = self._places(drafts[None, level, : 2**level], columns).T + np.intp(2**level)
-                np.add.at(own_sums.ravel(), (slots + node * self.cells.count).ravel(), amounts)
-        sums[:, 1] = sums[:, 2] + sums[:, 3]
+        p = np.exp(log_p)
+        gradients = (p - is_true + 1j * (p * (1 - p))) * (weight * ~kept_out / _GRADIENT_UNIT)
+        trees += map(grower.grow, np.rint(gradients) * _GRADIENT_UNIT, scores, OUTPUTS)
+    return trees
+
+
+@dataclass(eq=False)
+class _Node:
+    """Some records, their slope and curvature per bin and in all, and their best split."""
+
+    rows: np.ndarray
+    histogram: np.ndarray
+    total: complex
+    bin: int
+    gain: float
+    children: tuple[_Node, ...] = ()
+
+
+class _LeafwiseGrower:
+    """Grows regression trees by always splitting the leaf that lowers the loss most."""
+
+    def __init__(self, settings: Boosting, sample: TreeSample, features: Sequence[Feature]) -> None:
+        used = sorted({feature.input_no for feature in features})
+        ends = np.flatnonzero(_ends_a_bin(sample, settings.max_bins) & np.isin(sample.input, used))
+        self._settings = settings
+        self._bins = ends.searchsorted(sample.cells[:, used]).astype(np.min_scalar_type(len(ends)))
+        self._columns = self._bins.T.copy()
+        self._input, self._is_code = sample.input[ends], sample.is_code[ends]
+        self._column = np.searchsorted(used, self._input)
+        self._first_column = self._column.searchsorted(1)
+        self._offered = sample.cell_features(features)[ends] < len(features)
+        value, above = sample.value[ends], sample.value.take(ends + 1, mode="clip")
+        middle = (value + above) / 2
+        self._cut = np.where(self._is_code | (middle >= above), value, middle)
+
+    def grow(self, gradients: np.ndarray, scores: np.ndarray, output: str) -> np.ndarray:
+        """One tree for one outcome, whose leaf values are also added to the records' scores."""
+        settings, everyone = self._settings, np.arange(len(gradients))
+        root = self._node(everyone, self._histogram(everyone, gradients))
+        leaves = [root]
+        while len(leaves) < settings.max_leaves:
+            parent = max(leaves, key=lambda leaf: leaf.gain)
+            if parent.gain <= 0:
+                break
+            parent.children = self._split(parent, gradients)
+            leaves.remove(parent)
+            leaves += parent.children
+
+        in_level_order = [root]
+        for node in in_level_order:
+            in_level_order += node.children
+        tree = blank_nodes(len(in_level_order))
+        for stored, node in zip(tree, in_level_order):
+            slope, curvature = node.total.real, node.total.imag
+            stored["cover"] = curvature + _GRADIENT_UNIT * len(node.rows)
+            if node.children:
+                stored["input"], stored["cut"] = self._input[node.bin], self._cut[node.bin]
+                stored["is_code"] = self._is_code[node.bin]
+            else:
+                stored[output] = -settings.learning_rate * slope / (curvature + settings.l2_penalty)
+                scores[node.rows] += stored[output]
+        return tree
+
+    def _split(self, parent: _Node, gradients: np.ndarray) -> tuple[_Node, ...]:
+        """Only the smaller child is counted; the larger is its parent less the smaller."""
+        bins = self._columns[self._column[parent.bin]].take(parent.rows)
+        right = bins == parent.bin if self._is_code[parent.bin] else bins > parent.bin
+        sides = parent.rows.compress(~right), parent.rows.compress(right)
+        smaller = min(sides, key=len)
+        counted = self._histogram(smaller, gradients)
+        rest = parent.histogram - counted
+        return tuple(self._node(rows, counted if rows is smaller else rest) for rows in sides)
+
+    def _histogram(self, rows: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self._input), complex)
+        # A few rows at a time, so that the repeated gradients stay in the processor's cache.
+        for begin in range(0, len(rows), 512):
+            part = rows[begin : begin + 512]
+            bins = self._bins.take(part, axis=0).astype(np.intp).ravel()
+            np.add.at(sums, bins, gradients.take(part).repeat(len(self._columns)))
         return sums
 
-    def _places(self, heaps: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Per heap of splits and row, the place from the left at which the row comes out."""
-        (low, span), width = self.cells.right, heaps.shape[1]
-        places = np.arange(width, dtype=np.min_scalar_type(width))[None, :, None]
-        while width := width // 2:
-            cell = heaps[:, width : 2 * width]
-            right = columns[self.cells.column[cell]] - low[cell, None] <= span[cell, None]
-            right[cell == _NO_SPLIT] = False
-            places = places[:, ::2] ^ right.view(np.uint8) * (places[:, ::2] ^ places[:, 1::2])
-        return places[:, 0]
-
-
-class _Run:
-    """One model being boosted: its drafts, its finished rounds and their losses."""
-
-    def __init__(
-        self, number: int, settings: Boosting, features: Sequence[Feature], training: TrainingSet
-    ) -> None:
-        self.is_finished, self.rounds_stored = False, 0
-        self._number, self._settings, self._cells = number, settings, training.cells(features)
-        self._class_weights = training.class_weights
-        self._check_weight = max(1.0, settings.check_share * training.size)
-        self._depth = max(2, math.ceil(math.log2(settings.max_leaves)))
-        self._drafts = np.full((_CLASSES, self._depth, 2**self._depth), _NO_SPLIT)
-        self._passes, self._rounds, self._losses = 0, [], []
-
-    def request(self) -> _Request:
-        recent = self._rounds[self.rounds_stored :]
-        return _Request(
-            self._number, self._settings, self._cells, self._class_weights, self._drafts, recent
-        )
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Use a pass: deepen the drafts and, once the deepest are deep enough, add a round."""
-        histograms = np.moveaxis(sums[:-1].reshape(_CLASSES, 2**self._depth, -1, 2), -1, 0)
-        finished = self._deepen(histograms.copy())
-        self._passes += 1
-        if self._passes < self._depth:
-            return
-        self._losses.append(sums[-1] / self._check_weight)
-        if self._has_stalled():
-            self.is_finished = True
-        else:
-            self._rounds.append(finished)
-            self.is_finished = len(self._rounds) >= self._settings.max_rounds
-
-    def trees(self) -> pa.Table:
-        trees = [_as_tree(one, k, self._cells) for one in self._rounds for k in range(_CLASSES)]
-        return pa.table(trees_to_arrow(trees))
-
-    def _has_stalled(self) -> bool:
-        patience = self._settings.patience
-        earlier, recent = self._losses[:-patience], self._losses[-patience:]
-        return any(earlier) and min(recent) > min(earlier) - self._settings.tolerance
-
-    def _deepen(self, histograms: np.ndarray) -> _Round:
-        """Give every draft one more level. The deepest ones become this round's trees."""
-        cells, settings = self._cells, self._settings
+    def _node(self, rows: np.ndarray, histogram: np.ndarray) -> _Node:
         # Every input's bins add up to the node, so one running sum serves all inputs.
-        whole = histograms[..., cells.column == 0].sum(axis=-1, keepdims=True)
-        left = histograms.cumsum(axis=-1) - whole * cells.column
-        np.subtract(whole, histograms, out=left, where=cells.is_code)
-        right = whole - left
-        allowed = np.minimum(left[1], right[1]) >= settings.min_leaf_curvature
-        allowed &= cells.feature != NO_FEATURE
-        gains = allowed * (self._worth(left) + self._worth(right) - self._worth(whole))
-        gain = gains.max(axis=-1)
-        best = np.where(gain > 0, gains.argmax(axis=-1), _NO_SPLIT)
-
-        deeper = self._drafts.copy()
-        for level in range(self._depth):
-            deeper[:, level, 2**level : 2 ** (level + 1)] = best[:, 2**level : 2 ** (level + 1)]
-        splits = self._within_leaf_limit(deeper[:, -1], gain)
-        self._drafts = np.roll(deeper, 1, axis=1)
-        self._drafts[:, 0] = _NO_SPLIT
-
-        chosen = np.take_along_axis(left, splits[None, ..., None], axis=-1)
-        to_left = np.where(splits[..., None] == _NO_SPLIT, whole, chosen)
-        children = np.concatenate([to_left, whole - to_left], axis=-1)
-        slope, curvature = children[:, :, splits.shape[1] // 2 :].reshape(2, _CLASSES, -1)
-        values = -settings.learning_rate * slope / (curvature + settings.l2_penalty)
-        return _Round(splits, values, curvature)
+        left = histogram.cumsum()
+        total = left[self._first_column - 1]
+        left = np.where(self._is_code, total - histogram, left - total * self._column)
+        right = total - left
+        allowed = np.minimum(left.imag, right.imag) >= self._settings.min_leaf_curvature
+        worth = (allowed & self._offered) * (self._worth(left) + self._worth(right))
+        best = int(worth.argmax())
+        return _Node(rows, histogram, total, best, worth[best] - self._worth(total))
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
-        slope, curvature = sums
-        return slope * slope / (curvature + self._settings.l2_penalty)
-
-    def _within_leaf_limit(self, splits: np.ndarray, gain: np.ndarray) -> np.ndarray:
-        """Undo the weakest splits of the last level where a tree has too many leaves."""
-        splits, last_level = splits.copy(), splits.shape[1] // 2
-        for tree, gains in zip(splits, gain):
-            room = self._settings.max_leaves - 1 - np.count_nonzero(tree[:last_level] != _NO_SPLIT)
-            tree[last_level + np.argsort(-gains[last_level:], kind="stable")[room:]] = _NO_SPLIT
-        return splits
-
-
-def _as_tree(one: _Round, outcome: int, cells: Cells) -> np.ndarray:
-    """A heap as a tree in level order, leaving out the nodes that do not split."""
-    splits, size = one.splits[outcome].tolist(), one.splits.shape[1]
-    cover = [0.0] * size + (one.leaf_covers[outcome] + _GRADIENT_UNIT).tolist()
-    real = list(range(2 * size))
-    for node in range(size - 1, 0, -1):
-        cover[node] = cover[2 * node]
-        if splits[node] == _NO_SPLIT:
-            real[node] = real[2 * node]
-        else:
-            cover[node] += cover[2 * node + 1]
-    queue = [real[1]]
-    for node in queue:
-        if node < size:
-            queue += [real[2 * node], real[2 * node + 1]]
-
-    order = np.array(queue)
-    tree, inner = blank_nodes(len(order)), order < size
-    tree["cover"] = np.take(cover, order)
-    tree[OUTPUTS[outcome]][~inner] = one.leaf_values[outcome, order[~inner] - size]
-    return cells.with_splits(tree, inner, one.splits[outcome, order[inner]])
+        return sums.real**2 / (sums.imag + self._settings.l2_penalty)
+
+
+def _ends_a_bin(sample: TreeSample, max_bins: int) -> np.ndarray:
+    """Which cells close a bin: all of an input with few, else those where a quantile is reached."""
+    records, counts = len(sample.label), np.bincount(sample.cells.ravel())
+    upto = counts.cumsum()
+    at_quantile = upto * max_bins // records > (upto - counts) * max_bins // records
+    # A crowded value, such as "all units approved", is not mixed with those below it.
+    before_crowd = np.append(counts[1:] * max_bins >= records, True)
+    has_few = np.bincount(sample.input)[sample.input] <= max_bins
+    return sample.is_code | has_few | at_quantile | before_crowd

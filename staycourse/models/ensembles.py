@@ -1,7 +1,7 @@
 """Applying many trees to many records.
 
-A small ensemble is broadcast. A fully grown forest is as large as its training data, so it stays
-a table, and records are joined to the parts of it that they need.
+A small ensemble is broadcast. A fully grown forest has millions of nodes, so it stays a table in a
+fixed number of groves, and every record visits each grove once.
 
 Both kinds add up a per-tree function over their trees. Records come with the array ``inputs``,
 which is replaced by the array ``totals``; the remaining columns must identify a row.
@@ -9,28 +9,24 @@ which is replaced by the array ``totals``; the remaining columns must identify a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import ClassVar
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from staycourse.cluster import broadcast_if_small, shuffle_tasks
+from staycourse.cluster import shuffle_tasks
 from staycourse.models.shapley import Players, shapley_values
 from staycourse.models.trees import (
     OUTPUTS,
-    SMALL_TREE,
     TREE_SCHEMA,
-    hung_under,
-    joined,
     leaf_outputs,
     trees_from_arrow,
-    trees_to_arrow,
     varied_outputs,
 )
 from staycourse.operators.matrices import matrix_from_arrow, matrix_to_arrow
@@ -40,37 +36,22 @@ from staycourse.sources.outputs import OutputFolder
 # An ensemble of up to this many nodes (about 50 bytes each) may be broadcast.
 BROADCAST_NODES = 500_000
 
-# A region is a node of a grove's crown, numbered as in a heap: the children of r are 2r, 2r + 1.
-REGION = ["grove", "region"]
-ROOT = 1
-
-SUBTREE_SCHEMA = f"grove int, region long, tree_no long, {TREE_SCHEMA}"
+NUMBERED_TREES = f"tree_no long, {TREE_SCHEMA}"
 
+# A task applies one of so many groves to so many records.
+GROVES = 16
 RECORDS_PER_TASK = 100_000
 
-# Many more joins than this would be generated as one method too long for the JVM to compile.
-JOINS_IN_A_ROW = 5
-
 TreeFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
-Grow = Callable[[pa.Table], pa.Table]
-
-
-class BroadcastTrees:
-    """Trees that every executor holds. Applying them shuffles nothing and works on streams."""
 
-    def __init__(self, spark: SparkSession, trees: pa.Table) -> None:
-        ship_package(spark)
-        self._table = trees
-        unpacked = list(trees_from_arrow(trees))
-        self._shared = spark.sparkContext.broadcast(unpacked)
-        self.can_vary = all(len(tree) <= SMALL_TREE for tree in unpacked)
 
+class _Ensemble:
     def outputs(self, encoded: DataFrame) -> DataFrame:
         """The sum of the leaves that each record reaches."""
         return self._add_up(encoded, leaf_outputs, len(OUTPUTS))
 
     def varied_outputs(self, encoded: DataFrame, grids: Mapping[int, np.ndarray]) -> DataFrame:
-        """If the trees ``can_vary``: ``outputs`` at every grid value of some inputs, end to end."""
+        """``outputs`` at every grid value of some inputs, end to end."""
         width = len(OUTPUTS) * sum(map(len, grids.values()))
         return self._add_up(encoded, partial(varied_outputs, grids=grids), width)
 
@@ -78,6 +59,18 @@ class BroadcastTrees:
         """The summed Shapley values of each record, and the expected output last."""
         return self._add_up(encoded, partial(shapley_values, players=players), len(players) + 1)
 
+    def _add_up(self, encoded: DataFrame, function: TreeFunction, width: int) -> DataFrame:
+        raise NotImplementedError
+
+
+class BroadcastTrees(_Ensemble):
+    """Trees that every executor holds. Applying them shuffles nothing and works on streams."""
+
+    def __init__(self, spark: SparkSession, trees: pa.Table) -> None:
+        ship_package(spark)
+        self._table = trees
+        self._shared = spark.sparkContext.broadcast(list(trees_from_arrow(trees)))
+
     def save(self, folder: OutputFolder) -> dict:
         """Store the trees; return what ``load_trees`` needs besides."""
         numbered = self._table.append_column("position", pa.array(range(len(self._table)), "int32"))
@@ -95,182 +88,58 @@ class BroadcastTrees:
 
 
 @dataclass(frozen=True)
-class TreeTable:
-    """A forest as two tables.
-
-    The trees of a grove share their top ``splits``, the crown, which is ``depth`` levels deep and
-    may be absent. ``parts`` holds what each tree does in each region below the crown. In a forest
-    that is not saved yet it holds each region's training rows instead, from which ``grow`` makes
-    the subtrees, always the same ones. So a forest that only scores one fold is never stored.
-    """
-
-    can_vary: ClassVar[bool] = False
-
-    parts: DataFrame
-    groves: int
-    splits: DataFrame | None = None
-    split_count: int = 0
-    depth: int = 0
-    grow: Grow | None = None
-
-    @property
-    def subtrees(self) -> DataFrame:
-        """One row per tree and region."""
-        if self.grow is None:
-            return self.parts
-        tasks = min(self.groves + self.split_count, shuffle_tasks(self.parts))
-        return _dealt(self.parts, self.groves, tasks, ["region"]).applyInArrow(
-            self.grow, SUBTREE_SCHEMA
-        )
-
-    def outputs(self, encoded: DataFrame) -> DataFrame:
-        """The sum of the leaves that each record reaches; a record visits one region a grove."""
-        visits = in_every_grove(encoded, self.groves)
-        for level in range(self.depth):
-            if level % JOINS_IN_A_ROW == 0:
-                # Merges no partitions, but starts a new generated method.
-                visits = visits.coalesce(np.iinfo(np.int32).max)
-            visits = descend(visits, self._crowns(), "inputs", "cut")
-        return self._add_up(visits, self.parts, leaf_outputs, len(OUTPUTS), self.grow)
+class TreeTable(_Ensemble):
+    """A forest of ``count`` trees as a table with one row per tree."""
 
-    def contributions(self, encoded: DataFrame, players: Players) -> DataFrame:
-        """The summed Shapley values of each record, and the expected output last.
-
-        Exact values depend on every leaf, so here a record visits all subtrees, bundle by bundle.
-        A tree is the sum of its subtrees, each hung under its own path through the crown.
-        """
-        bundles = 1 + self.split_count // self.groves
-        every_bundle = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bundles - 1)))
-        visits = in_every_grove(encoded, self.groves).withColumn("region", every_bundle)
-        bundled = self._with_paths().withColumn("region", F.pmod(F.xxhash64("region"), bundles))
-        explain = partial(shapley_values, players=players)
-        return self._add_up(visits, bundled, explain, len(players) + 1)
+    trees: DataFrame
+    count: int
 
     def save(self, folder: OutputFolder) -> dict:
-        """Store both tables; return what ``load_trees`` needs besides."""
-        stored = folder.write_table("trees", self.subtrees)
-        (nodes,) = stored.selectExpr("sum(size(input))").first()
-        if self.depth:
-            folder.write_table("crowns", self.splits)
-        shape = {"groves": self.groves, "split_count": self.split_count, "depth": self.depth}
-        return {"layout": "table", "shape": shape, "nodes": nodes}
+        """Store the trees; return what ``load_trees`` needs besides."""
+        (nodes,) = folder.write_table("trees", self.trees).selectExpr("sum(size(input))").first()
+        return {"layout": "table", "count": self.count, "nodes": nodes}
 
     def broadcast(self) -> BroadcastTrees:
-        """A forest of few nodes as whole trees on every executor."""
-        crowns = self.splits.toArrow().to_pylist() if self.depth else []
-        splits = {(split["grove"], split["region"]): split for split in crowns}
-        table = self.subtrees.toArrow()
-        places = zip(*(table[name].to_pylist() for name in ("tree_no", *REGION)))
-        subtrees = dict(zip(places, trees_from_arrow(table)))
-
-        def whole(tree_no: int, grove: int, region: int = ROOT) -> np.ndarray:
-            if (grove, region) not in splits:
-                return subtrees[tree_no, grove, region]
-            sides = (whole(tree_no, grove, 2 * region + side) for side in (0, 1))
-            return joined(splits[grove, region], *sides)
-
-        trees = [whole(*tree) for tree in sorted({place[:2] for place in subtrees})]
-        return BroadcastTrees(self.parts.sparkSession, pa.table(trees_to_arrow(trees)))
-
-    def _crowns(self) -> DataFrame:
-        return broadcast_if_small(self.splits, self.split_count)
-
-    def _with_paths(self) -> DataFrame:
-        """The subtrees with the crown splits above them, nearest first, as ``path``."""
-        if not self.depth:
-            return self.subtrees
-        steps = (
-            self.parts.selectExpr("grove", "region AS start")
-            .distinct()
-            .selectExpr("*", f"explode(sequence(1, {self.depth})) AS up")
-            .selectExpr("*", "shiftright(start, up) AS region")
-            .selectExpr("*", "getbit(start, up - 1) = 1 AS went_right")
-        )
-        share = F.expr("IF(went_right, right_share, 1 - right_share)").alias("share")
-        step = F.struct("up", "input", "is_code", "cut", "went_right", share)
-        paths = (
-            steps.join(self._crowns(), REGION)
-            .groupBy("grove", F.col("start").alias("region"))
-            .agg(F.sort_array(F.collect_list(step)).alias("path"))
-        )
-        return self.subtrees.join(paths, REGION, "left")
-
-    def _add_up(
-        self,
-        visits: DataFrame,
-        parts: DataFrame,
-        function: TreeFunction,
-        width: int,
-        grow: Grow | None = None,
-    ) -> DataFrame:
-        """Meet records and subtrees by region; a busy region is salted into bounded shards."""
-        ship_package(visits.sparkSession)
-        own = visits.drop(*REGION)
-        identity = own.drop("inputs").columns
-        load = visits.groupBy(*REGION).agg(F.expr(f"ceil(count(*) / {RECORDS_PER_TASK}) AS shards"))
-        load, tasks = broadcast_if_small(load, self.groves + self.split_count), shuffle_tasks(own)
-
-        def in_shards(frame: DataFrame, shard: Column) -> GroupedData:
-            salted = frame.join(load, REGION).withColumn("shard", shard).drop("shards")
-            return _dealt(salted, self.groves, tasks, ["region", "shard"])
-
-        def apply(records: pa.Table, region: pa.Table) -> pa.Table:
-            trees = _whole_trees((grow(region) if grow else region).sort_by("tree_no"))
+        """A forest of few nodes on every executor."""
+        in_order = self.trees.toArrow().sort_by("tree_no")
+        return BroadcastTrees(self.trees.sparkSession, in_order.drop_columns("tree_no"))
+
+    def _add_up(self, encoded: DataFrame, function: TreeFunction, width: int) -> DataFrame:
+        ship_package(encoded.sparkSession)
+        identity, tasks = encoded.drop("inputs").columns, shuffle_tasks(encoded)
+        groves = min(self.count, GROVES)
+        shards = max(1, math.ceil(encoded.count() / RECORDS_PER_TASK))
+
+        def dealt(rows: DataFrame, grove: str, shard: str) -> GroupedData:
+            # These groups are few bytes but much work, so they must not be merged or piled up.
+            placed = rows.selectExpr("*", f"int({grove}) AS grove", f"int({shard}) AS shard")
+            placed = placed.withColumn("task", F.expr(f"(grove + {groves} * shard) % {tasks}"))
+            return placed.repartitionById(tasks, "task").groupBy("task", "grove", "shard")
+
+        def apply(records: pa.Table, grove: pa.Table) -> pa.Table:
+            trees = trees_from_arrow(grove.sort_by("tree_no"))
             return _with_totals(records.select([*identity, "inputs"]), trees, function, width)
 
-        partial_sums = (
-            in_shards(visits, F.pmod(F.xxhash64(*identity), F.col("shards")))
-            .cogroup(in_shards(parts, F.expr("explode(sequence(0L, shards - 1))")))
-            .applyInArrow(apply, _totals_schema(own))
-        )
+        own_shard = f"pmod(xxhash64({', '.join(identity)}), {shards})"
+        visits = dealt(_copies(encoded, groves), "copy", own_shard)
+        trees = dealt(_copies(self.trees, shards), f"pmod(tree_no, {groves})", "copy")
+        partial_sums = visits.cogroup(trees).applyInArrow(apply, _totals_schema(encoded))
         sums = ", ".join(f"sum(totals[{position}])" for position in range(width))
         return partial_sums.groupBy(*identity).agg(F.expr(f"array({sums}) AS totals"))
 
 
 def load_trees(folder: OutputFolder, document: dict) -> BroadcastTrees | TreeTable:
     """The ensemble that ``save`` stored, broadcast if it has few enough nodes."""
+    stored = folder.read_table("trees")
     if document["layout"] == "broadcast":
-        in_order = folder.read_table("trees").toArrow().sort_by("position")
+        in_order = stored.toArrow().sort_by("position")
         return BroadcastTrees(folder.spark, in_order.drop_columns("position"))
-    table = load_tree_table(folder, document)
+    table = TreeTable(stored, document["count"])
     return table.broadcast() if document["nodes"] <= BROADCAST_NODES else table
 
 
-def load_tree_table(folder: OutputFolder, document: dict) -> TreeTable:
-    """The forest that ``TreeTable.save`` stored, as tables whatever its size."""
-    shape = document["shape"]
-    splits = folder.read_table("crowns") if shape["depth"] else None
-    return TreeTable(folder.read_table("trees"), splits=splits, **shape)
-
-
-def in_every_grove(rows: DataFrame, groves: int) -> DataFrame:
-    """Each row at the root of each grove."""
-    at_root = f"bigint({ROOT}) AS region"
-    return rows.selectExpr("*", f"explode(sequence(0, {groves - 1})) AS grove", at_root)
-
-
-def descend(rows: DataFrame, splits: DataFrame, values: str, cut: str) -> DataFrame:
-    """Move rows one level down the crowns, by comparing their ``values`` with a split's ``cut``."""
-    value = f"get({values}, input)"
-    child = f"2 * region + int(IF(is_code, {value} = {cut}, {value} > {cut}))"
-    moved = rows.join(splits, REGION, "left").withColumn("region", F.expr(f"nvl({child}, region)"))
-    return moved.select(*rows.columns)
-
-
-def _dealt(rows: DataFrame, groves: int, tasks: int, keys: list[str]) -> GroupedData:
-    """Group by grove and keys, dealing the groves evenly to the tasks.
-
-    These groups are few bytes but much work, so Spark must not merge or pile them up by hash.
-    """
-    task = F.pmod(F.col("grove") + F.hash(*keys).cast("long") * groves, tasks).cast("int")
-    dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "grove", *keys)
-
-
-def _whole_trees(trees: pa.Table) -> Iterator[np.ndarray]:
-    paths = trees["path"].to_pylist() if "path" in trees.column_names else [None] * len(trees)
-    for subtree, path in zip(trees_from_arrow(trees), paths):
-        yield reduce(hung_under, path or [], subtree)
+def _copies(rows: DataFrame, count: int) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {count - 1})) AS copy")
 
 
 def _with_totals(rows, trees: Iterable[np.ndarray], function: TreeFunction, width: int):

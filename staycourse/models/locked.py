@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 
 from staycourse.cluster import collect_at_most
 from staycourse.functions.features import CATEGORICAL_PREFIX, NUMERIC_PREFIX
-from staycourse.models.ensembles import BROADCAST_NODES, ROOT, BroadcastTrees, TreeTable
+from staycourse.models.ensembles import BROADCAST_NODES, NUMBERED_TREES, BroadcastTrees, TreeTable
 from staycourse.models.predictors import TreePredictor
 from staycourse.models.risk_model import RiskModel
-from staycourse.models.trees import LEAF, NODE, TREE_SCHEMA, trees_to_arrow
+from staycourse.models.trees import LEAF, NODE, trees_to_arrow
 from staycourse.operators.encoding import MAX_FEATURES, Feature, RawInputs
 from staycourse.schema import PROBABILITIES, STUDENT_ROLES
 from staycourse.shipping import ship_package
@@ -25,7 +24,7 @@ def load_locked_forest(forest: DataFrame, broadcast_nodes: int = BROADCAST_NODES
     """A model from ``tree_id`` and ``nodes``. A forest that reads forbidden columns is refused.
 
     The trees read unscaled, unfilled columns. They are broadcast if they have few enough nodes;
-    otherwise they stay a table, in groves of about that size.
+    otherwise they stay a table.
     """
     tests = forest.select(F.inline("nodes")).groupBy("feature", "code").count()
     census = collect_at_most(tests, MAX_FEATURES, "features in the locked forest")
@@ -44,7 +43,7 @@ def load_locked_forest(forest: DataFrame, broadcast_nodes: int = BROADCAST_NODES
         converted = _convert(forest.toArrow().sort_by("tree_id"), inputs)
         trees = BroadcastTrees(forest.sparkSession, pa.table(converted))
     else:
-        trees = _as_table(forest, inputs, groves=math.ceil(nodes / broadcast_nodes))
+        trees = TreeTable(_converted(forest, inputs), tree_count)
     features = sorted(_feature(column, code, inputs) for column, code in players)
     return RiskModel(RawInputs(list(inputs)), features, TreePredictor(trees, tree_count))
 
@@ -54,15 +53,12 @@ def _feature(column: str, code: int | None, inputs: Sequence[str]) -> Feature:
     return Feature(name, column, inputs.index(column), code)
 
 
-def _as_table(forest: DataFrame, inputs: Sequence[str], groves: int) -> TreeTable:
+def _converted(forest: DataFrame, inputs: Sequence[str]) -> DataFrame:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_convert(batch, inputs) for batch in batches)
 
     ship_package(forest.sparkSession)
-    subtrees = forest.mapInArrow(convert, f"tree_no long, {TREE_SCHEMA}").selectExpr(
-        "*", f"int(pmod(hash(tree_no), {groves})) AS grove", f"bigint({ROOT}) AS region"
-    )
-    return TreeTable(subtrees, groves)
+    return forest.mapInArrow(convert, NUMBERED_TREES)
 
 
 def _convert(rows: pa.Table | pa.RecordBatch, inputs: Sequence[str]) -> pa.RecordBatch:

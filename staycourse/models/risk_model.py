@@ -92,10 +92,10 @@ class RiskModel:
     def responses(self, records: DataFrame, grids: response.Grids) -> DataFrame:
         """``score`` for every record with one numeric input at a time set to each grid value.
 
-        Small trees answer for all grid points in one visit; other models score every variant.
+        Trees answer for all grid points in one visit; other models score every variant.
         """
         predictor, encoder = self.predictor, self.encoder
-        if not (isinstance(predictor, TreePredictor) and predictor.trees.can_vary):
+        if not isinstance(predictor, TreePredictor):
             return self.score(response.variants(records, grids), ["record_id", *response.POINT])
         numbered = zip(map(encoder.input_columns.index, grids), grids.values())
         scaled = {no: np.array(encoder.scaled(no, grid)) for no, grid in numbered}

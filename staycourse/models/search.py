@@ -100,8 +100,8 @@ class CrossValidation:
 
         def fit_and_score(job: tuple[list[Candidate], int]) -> str:
             team, fold = job
-            settings = hashlib.sha256(repr(team).encode()).hexdigest()[:16]
-            name = f"{settings}-fold{fold}-of{self._folds}"
+            settings = hashlib.sha256(f"{team} {self._sets[fold].settings}".encode()).hexdigest()
+            name = f"{settings[:16]}-fold{fold}-of{self._folds}"
             if name not in finished:
                 fits.write_table(name, self._score_fold(team, fold))
             return fits.path(name)

@@ -3,65 +3,57 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycourse.cluster import in_busy_tasks, materialize
 from staycourse.functions.features import outcome_index
 from staycourse.operators.encoding import Encoder, Feature, TrainingCounts
-from staycourse.operators.matrices import matrix_from_arrow, matrix_to_arrow
+from staycourse.operators.matrices import matrix_from_arrow
 from staycourse.operators.records import labelled
+from staycourse.operators.sampling import stratified_sample
+from staycourse.schema import OUTCOMES
+from staycourse.settings import FitSettings
 from staycourse.shipping import ship_package
 
-NO_FEATURE = -1
 
+class TreeSample(NamedTuple):
+    """The records that trees learn from. A cell is one distinct value of one input.
 
-class BinnedRows(NamedTuple):
-    """Distinct rows of ``bins`` and ``label``, with their ``copies`` and a random ``tag``."""
-
-    rows: DataFrame
-    count: int
-
-
-class Cells(NamedTuple):
-    """The bins of the inputs that a tree may read, laid end to end, one entry per bin.
-
-    A cell with a ``feature`` is a possible split. ``column`` numbers the inputs that are present.
+    Cells are numbered input by input in rising order of value.
     """
 
+    # Per record.
+    cells: np.ndarray
+    label: np.ndarray
+    # Per cell.
     input: np.ndarray
-    bin: np.ndarray
+    value: np.ndarray
     is_code: np.ndarray
-    cut: np.ndarray
-    feature: np.ndarray
-    column: np.ndarray
-
-    @property
-    def count(self) -> int:
-        """The number of cells."""
-        return len(self.input)
-
-    @property
-    def right(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per split ``low`` and ``span``: a cell goes right if ``cell - low <= span``, unsigned."""
-        low = np.arange(self.count) + ~self.is_code
-        return low.astype(np.uint16), np.where(self.is_code, 0, self.count).astype(np.uint16)
-
-    def of(self, bins: np.ndarray) -> np.ndarray:
-        """For rows of bins, the cell that each falls into in every column."""
-        first = np.flatnonzero(self.bin == 0)
-        return (bins.take(self.input[first], axis=1) + first).astype(np.uint16)
 
-    def with_splits(self, nodes: np.ndarray, inner: np.ndarray, cell: np.ndarray) -> np.ndarray:
-        """Tree nodes, the ``inner`` ones filled in with the tests of the given cells."""
-        for name in ("input", "is_code", "cut"):
-            nodes[name][inner] = getattr(self, name)[cell]
-        return nodes
+    @classmethod
+    def of(cls, inputs: np.ndarray, label: np.ndarray, coded_inputs: int) -> TreeSample:
+        """The sample of encoded records, in an order that depends on their values alone."""
+        order = np.lexsort([label, *inputs.T])
+        values, ranks = zip(*(np.unique(one[order], return_inverse=True) for one in inputs.T))
+        sizes = np.array(list(map(len, values)))
+        cells = np.column_stack(ranks) + (sizes.cumsum() - sizes)
+        input_no = np.arange(len(sizes)).repeat(sizes)
+        narrow = cells.astype(np.min_scalar_type(sizes.sum()))
+        return cls(narrow, label[order], input_no, np.concatenate(values), input_no < coded_inputs)
+
+    def cell_features(self, features: Sequence[Feature]) -> np.ndarray:
+        """Which of the features each cell belongs to; their number if it belongs to none."""
+        owner = np.full(len(self.input), len(features))
+        for number, feature in enumerate(features):
+            cells = slice(*self.input.searchsorted([feature.input_no, feature.input_no + 1]))
+            own = slice(None) if feature.level is None else self.value[cells] == feature.level
+            owner[cells][own] = number
+        return owner
 
 
 class TrainingSet:
@@ -75,10 +67,11 @@ class TrainingSet:
     ) -> None:
         counts = counts or TrainingCounts(records)
         self.records = labelled(records).withColumn("label", outcome_index())
+        self.settings = FitSettings.of(records.sparkSession)
         self.encoder: Encoder = counts.encoders[set_no]
         self.class_counts = np.array(counts.class_counts[set_no])
-        self._binned: BinnedRows | None = None
-        self._binning = threading.Lock()
+        self._sample: Broadcast | None = None
+        self._sampling = threading.Lock()
 
     @property
     def size(self) -> int:
@@ -87,52 +80,27 @@ class TrainingSet:
 
     @property
     def class_weights(self) -> np.ndarray:
-        """The weight per outcome that makes the outcomes that occur count equally."""
-        occurring = np.count_nonzero(self.class_counts)
-        if occurring < 2:
+        """The weight per outcome that gives each a third of the number of records."""
+        if np.count_nonzero(self.class_counts) < 2:
             raise ValueError("a model needs training records of at least two outcomes")
-        return self.size / (occurring * np.maximum(self.class_counts, 1))
+        return self.size / (len(OUTCOMES) * np.maximum(self.class_counts, 1))
 
     @property
-    def binned(self) -> BinnedRows:
-        """The records as trees see them, computed once for all fits. Equal rows are merged."""
-        with self._binning:
-            self._binned = self._binned or self._bin()
-        return self._binned
-
-    def cells(self, features: Sequence[Feature]) -> Cells:
-        """The layout of the bins, offering splits on the given features only."""
-        number = {(one.input_no, one.level): index for index, one in enumerate(features)}
-        cells = []
-        for column, input_no in enumerate(sorted({one.input_no for one in features})):
-            coding = self.encoder.codings[input_no]
-            is_code = input_no < len(self.encoder.categories)
-            cuts = range(len(coding.codes) + 1) if is_code else [*coding.encoded_bin_ends(), np.inf]
-            for position, cut in enumerate(cuts):
-                feature = number.get((input_no, position if is_code else None), NO_FEATURE)
-                cells.append((input_no, position, is_code, float(cut), feature, column))
-        return Cells(*map(np.array, zip(*cells)))
-
-    def _bin(self) -> BinnedRows:
-        ship_package(self.records.sparkSession)
-        coded = len(self.encoder.categories)
-        ends = [np.array(scaling.encoded_bin_ends()) for scaling in self.encoder.numbers]
-
-        def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = matrix_from_arrow(batch["inputs"]).T
-                bins = [*columns[:coded], *map(np.searchsorted, ends, columns[coded:])]
-                packed = matrix_to_arrow(np.column_stack(bins).astype(np.int16))
-                yield pa.record_batch({"label": batch["label"], "bins": packed})
-
-        merged = (
-            self.encoder.encode(self.records, ["label"])
-            .mapInArrow(to_bins, "label int, bins array<smallint>")
-            .groupBy("label", "bins")
-            .agg(F.count("*").alias("copies"), F.xxhash64("label", "bins").alias("tag"))
-        )
-        rows = materialize(in_busy_tasks(merged, self.size))
-        return BinnedRows(rows, rows.count())
+    def tree_sample(self) -> Broadcast[TreeSample]:
+        """At most ``max_fitting_rows`` records, sent to the executors once for all fits."""
+        with self._sampling:
+            self._sample = self._sample or self._draw_sample()
+        return self._sample
+
+    def _draw_sample(self) -> Broadcast[TreeSample]:
+        spark = self.records.sparkSession
+        ship_package(spark)
+        encoded = self.encoder.encode(self.records, ["record_id", "outcome", "label"])
+        drawn = stratified_sample(encoded, self.class_counts, self.settings.max_fitting_rows)
+        rows = drawn.select("inputs", "label").toArrow()
+        inputs, label = matrix_from_arrow(rows["inputs"]), rows["label"].to_numpy()
+        sample = TreeSample.of(inputs, label, len(self.encoder.categories))
+        return spark.sparkContext.broadcast(sample)
 
 
 def training_sets(

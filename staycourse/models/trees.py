@@ -8,7 +8,6 @@ of a tree take the records as ``columns``: a matrix with one line per input.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -83,41 +82,23 @@ def leaf_outputs(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
 def varied_outputs(
     tree: np.ndarray, columns: np.ndarray, grids: Mapping[int, np.ndarray]
 ) -> np.ndarray:
-    """A small tree's ``leaf_outputs`` side by side, with each input in turn at each grid value.
+    """``leaf_outputs`` side by side, with each input in turn at each value of its grid.
 
-    Only the nodes at and above a test of the varied input are worked out more than once.
+    In a small tree only the nodes at and above a test of that input are worked out more than once.
     """
     records, reached = columns.shape[1], []
     for input_no, grid in grids.items():
-        varied = [*columns[:input_no], grid[:, None], *columns[input_no + 1 :]]
-        reached.append(np.broadcast_to(_by_testing_all(tree, varied), (len(grid), records)))
+        if len(tree) <= SMALL_TREE:
+            varied = [*columns[:input_no], grid[:, None], *columns[input_no + 1 :]]
+            reached.append(np.broadcast_to(_by_testing_all(tree, varied), (len(grid), records)))
+        else:
+            varied = columns.copy()
+            for value in grid:
+                varied[input_no] = value
+                reached.append(_by_walking(tree, varied)[None])
     return _outputs_at(tree, np.concatenate(reached).T).reshape(records, -1)
 
 
-def joined(split: dict, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Two trees as the sides of a split."""
-    root = blank_nodes(1)
-    for name in ("input", "is_code", "cut"):
-        root[name] = split[name]
-    root["cover"] = left["cover"][0] + right["cover"][0]
-    below = zip_longest(_levels(left), _levels(right), fillvalue=blank_nodes(0))
-    return np.concatenate([root, *chain.from_iterable(below)], dtype=NODE)
-
-
-def hung_under(tree: np.ndarray, split: dict) -> np.ndarray:
-    """The tree as one side of a split whose other side contributes nothing."""
-    sibling = blank_nodes(1)
-    sibling["cover"] = tree["cover"][0] * (1 / split["share"] - 1)
-    return joined(split, sibling, tree) if split["went_right"] else joined(split, tree, sibling)
-
-
-def _levels(tree: np.ndarray) -> Iterator[np.ndarray]:
-    start, width = 0, 1
-    while width:
-        yield (level := tree[start : start + width])
-        start, width = start + width, 2 * np.count_nonzero(level["input"] != LEAF)
-
-
 def _outputs_at(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return np.column_stack([tree[name] for name in OUTPUTS]).take(nodes, axis=0)
 

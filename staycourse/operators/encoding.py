@@ -18,7 +18,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staycourse import policy
 from staycourse.cluster import collect_at_most, materialize, run_concurrently
 from staycourse.functions.arithmetic import add_up
 from staycourse.functions.features import (
@@ -33,13 +32,11 @@ from staycourse.operators.frames import join_uneven
 from staycourse.operators.quantiles import interpolated, ranked_near, value_at, value_counts
 from staycourse.operators.records import labelled
 from staycourse.schema import OUTCOMES, STUDENT_ROLES, ColumnRoles, require_columns
+from staycourse.settings import FitSettings
 
-# A dense model matrix wider than this is refused; a higher ``min_category_rows`` narrows it.
+# A dense model matrix wider than this is refused; ``FitSettings.min_category_rows`` narrows it.
 MAX_FEATURES = 30_000
 
-# Trees split a numeric input at the ends of this many equally filled bins.
-TREE_BINS = 64
-
 CLASS_COUNTS = tuple(f"rows_{outcome.lower()}" for outcome in OUTCOMES)
 SERIES = ("set_no", "column_name")
 
@@ -83,12 +80,11 @@ class CategoryCoding:
 
 @dataclass(frozen=True)
 class NumericScaling:
-    """One numeric input: its training median, interquartile range and bin ends."""
+    """One numeric input: its training median and interquartile range."""
 
     column: str
     median: float
     scale: float
-    bin_ends: list[float]
 
     def filled_sql(self) -> str:
         """The input with the training median in place of null."""
@@ -102,10 +98,6 @@ class NumericScaling:
         """Values of the input on the encoded scale."""
         return [(value - self.median) / self.scale for value in values]
 
-    def encoded_bin_ends(self) -> list[float]:
-        """The bin ends on the encoded scale."""
-        return self.scaled(self.bin_ends)
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -247,11 +239,10 @@ class TrainingCounts:
         roles: ColumnRoles = STUDENT_ROLES,
         part: str | None = None,
         sets: Sequence[Collection[int]] = (),
-        min_category_rows: int = policy.MIN_CATEGORY_ROWS,
     ) -> None:
         self.roles = roles
         self.set_count = len(sets) if part else 1
-        self._min_category_rows = min_category_rows
+        self._min_category_rows = FitSettings.of(records.sparkSession).min_category_rows
         marked = labelled(records).withColumns(
             {"set_no": F.col(part) if part else F.lit(0), "label": outcome_index()}
         )
@@ -309,7 +300,8 @@ class TrainingCounts:
         own_code = F.when(F.col("frequent"), F.col("code")).alias("code")
         features = self.vocabulary().select(*SERIES, "fill", own_code, "encoded_feature").distinct()
         found: dict[tuple, list[Row]] = {}
-        for row in collect_at_most(features, MAX_FEATURES * self.set_count, "one-hot features"):
+        too_many = "one-hot features; raise min_category_rows"
+        for row in collect_at_most(features, MAX_FEATURES * self.set_count, too_many):
             found.setdefault((row.set_no, row.column_name), []).append(row)
         return found
 
@@ -321,18 +313,13 @@ class TrainingCounts:
         )
         filled = "known_total + missing_total"
         q1, q3 = (interpolated(q, filled, _filled_at) for q in (0.25, 0.75))
-        # The bin ends include the median; a quartile lies before or after the filled values.
-        positions = [f"known_total * {end / TREE_BINS}D - 0.5" for end in range(1, TREE_BINS + 1)]
+        # The median, and the quartiles, which lie before or after the filled values.
+        positions = ["0.5D * (known_total - 1)"]
         for q, skipped in product((0.25, 0.75), ("0", "missing_total")):
             positions.append(f"{q}D * ({filled} - 1) - {skipped}")
         ranked = ranked_near(counts, positions, SERIES)
-        below_top, bins = "known_upto < known_total", f"* {TREE_BINS} DIV known_total"
-        ends_bin = f"{below_top} AND known_upto {bins} > (known_upto - known) {bins}"
         statistics = ranked.groupBy(*SERIES).agg(
-            F.expr(f"{_MEDIAN} AS median"),
-            F.expr(f"{q3} - {q1} AS spread"),
-            F.expr(f"collect_list(value) FILTER (WHERE {ends_bin}) AS bin_ends"),
-            F.expr(f"max(value) FILTER (WHERE {below_top}) AS second_highest"),
+            F.expr(f"{_MEDIAN} AS median"), F.expr(f"{q3} - {q1} AS spread")
         )
         return {(row.set_no, row.column_name): row for row in statistics.collect()}
 
@@ -381,10 +368,8 @@ def _coding(column: str, features: list[Row]) -> CategoryCoding:
 
 def _scaling(column: str, found: Row | None) -> NumericScaling:
     if found is None or found.median is None:
-        return NumericScaling(column, 0.0, 1.0, [])
-    # The highest value gets a bin of its own: it is often a crowded one, like "all approved".
-    ends = sorted({*found.bin_ends, found.second_highest} - {None})
-    return NumericScaling(column, found.median, found.spread or 1.0, ends)
+        return NumericScaling(column, 0.0, 1.0)
+    return NumericScaling(column, found.median, found.spread or 1.0)
 
 
 def _struct_array(rows: Sequence[str], fields: str) -> str:

@@ -8,7 +8,7 @@ The hash is one-to-one on bigint ids, which makes the sizes exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staycourse import policy
 from staycourse.cluster import materialize
 from staycourse.functions.arithmetic import add_up, flag, random_key
-from staycourse.operators.frames import literal_frame
+from staycourse.operators.frames import literal_frame, stack
 from staycourse.operators.records import labelled
 from staycourse.schema import OUTCOMES
 
@@ -66,6 +66,28 @@ def random_records(records: DataFrame, count: int, seed: int = policy.SEED) -> D
     return records.orderBy(random_key(seed, "sample", "record_id")).limit(count)
 
 
+def stratified_sample(
+    records: DataFrame, counts: Sequence[int], most: int, seed: int = policy.SEED
+) -> DataFrame:
+    """At most ``most`` records: of each outcome its share, by lowest hash of the id.
+
+    ``counts`` are the records per outcome. Every outcome that occurs keeps at least one.
+    """
+    total = int(sum(counts))
+    if total <= most:
+        return records
+    key, room = random_key(seed, "fitting", "record_id"), max(0, most - len(OUTCOMES))
+
+    def drawn(outcome: str, count: int) -> DataFrame:
+        quota = 1 + count * room // total
+        # The quota lies among the lowest hashes by eight deviations, so tasks send only those.
+        share = (quota + 8 * math.sqrt(quota) + 64) / max(1, count)
+        likely = key <= min(2**63 - 1, int(share * 2**64) - 2**63)
+        return records.where((F.col("outcome") == outcome) & likely).orderBy(key).limit(quota)
+
+    return stack(map(drawn, OUTCOMES, map(int, counts)))
+
+
 def class_weights(records: DataFrame) -> DataFrame:
     """Per outcome that occurs, its ``class_rows`` and the weight that evens the outcomes out."""
     counts = labelled(records).groupBy("outcome").agg(F.count("*").alias("class_rows"))

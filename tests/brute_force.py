@@ -42,7 +42,7 @@ def logistic_minimiser(matrix: np.ndarray, labels: np.ndarray, c: float) -> np.n
     weight = c * len(labels) / (3 * np.bincount(labels)[labels])
     penalty = np.r_[np.ones(x.shape[1] - 1), 0]
     beta = np.zeros((3, x.shape[1]))
-    for step in [0.3] * 10 + [1.0] * 15:
+    for step in [0.3] * 10 + [1.0] * 30:
         p = softmax(x @ beta.T)
         slope = ((p - np.eye(3)[labels]) * weight[:, None]).T @ x + beta * penalty
         blocks = [

@@ -15,9 +15,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycourse import cluster
 from staycourse.operators import frames, ordering
+from staycourse.settings import PREFIX
+from staycourse.sources.outputs import OutputFolder
 from staycourse.sources.tables import SCHEMAS, table_path
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
@@ -67,6 +70,37 @@ def size_checks_failing(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@contextmanager
+def fit_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one of the library's settings for a while."""
+    spark.conf.set(PREFIX + name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(PREFIX + name)
+
+
+def failures(report: DataFrame) -> set[str]:
+    """The names of a report's failed checks."""
+    return {row.check_name for row in report.where("NOT passed").collect()}
+
+
+def changed(frame: DataFrame, column: str, where: str, value: object) -> DataFrame:
+    """A frame with another value in some rows of one column."""
+    return frame.withColumn(column, F.when(F.expr(where), value).otherwise(F.col(column)))
+
+
+@contextmanager
+def damaged(output: OutputFolder, table: str, *change: object) -> Iterator[None]:
+    """Store a table with a ``changed`` value for a while."""
+    whole = cluster.materialize(output.read_table(table))
+    output.write_table(table, changed(whole, *change))
+    try:
+        yield
+    finally:
+        output.write_table(table, whole)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order; doubles may differ by rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -7,7 +7,7 @@ from tests.helpers import SMALL
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    monkeypatch.setattr(command_line, "build_session", lambda master, settings: spark)
 
 
 def test_a_result_is_shown_or_stored(tmp_path, capsys):

@@ -7,7 +7,8 @@ from staycourse.models.forest import Forest
 from staycourse.models.linear import Logistic, Prior
 from staycourse.models.locked import load_locked_forest
 from staycourse.models.risk_model import RiskModel
-from staycourse.operators import checks, response
+from staycourse.models.trees import SMALL_TREE
+from staycourse.operators import checks, response, response
 from staycourse.plans.common_sql import HOLDOUT
 from staycourse.plans.explanation import ice_curves, partial_dependence, tree_shap_values
 from staycourse.plans.scoring import score_locked_model
@@ -76,26 +77,19 @@ def test_a_forest_too_large_to_broadcast_gives_the_same_results(spark, holdout,
     assert_same_rows(joined.explain(holdout), broadcast.explain(holdout))
 
 
-def test_a_tree_is_explained_alike_whether_stored_whole_or_in_pieces(training, holdout):
-    settings = {"trees": 1, "min_leaf": 40, "max_features": 1.0, "max_depth": 3, "bootstrap": False}
-    numeric = [feature.name for feature in training.encoder.features if feature.level is None]
-    whole, pieces = (
-        RiskModel.fit(Forest(**settings, task_rows=rows), training, numeric) for rows in (9999, 300)
-    )
-    assert pieces.predictor.trees.depth > 1
-    assert_same_rows(pieces.explain(holdout), whole.explain(holdout))
+def test_large_trees_give_the_responses_of_scoring_every_variant(training, holdout, monkeypatch):
+    monkeypatch.setattr(ensembles, "RECORDS_PER_TASK", 100)
+    model = RiskModel.fit(Forest.extra_trees(trees=3, min_leaf=1), training)
+    assert model.predictor.trees.trees.where(f"size(input) > {SMALL_TREE}").count() == 3
+    grids, key = response.response_grids(holdout), ["record_id", *response.POINT]
+    one_by_one = model.score(response.variants(holdout, grids), key)
+    assert_same_rows(model.responses(holdout, grids).select(*one_by_one.columns), one_by_one)
 
 
 @pytest.mark.parametrize(
     "learner",
-    [
-        Prior(),
-        Logistic(),
-        Forest(trees=20),
-        Forest(trees=5, task_rows=500),
-        Boosting(max_rounds=15),
-    ],
-    ids=["prior", "logistic", "forest", "crowned_forest", "boosting"],
+    [Prior(), Logistic(), Forest(trees=20), Forest.extra_trees(trees=5), Boosting(max_rounds=15)],
+    ids=["prior", "logistic", "forest", "extra_trees", "boosting"],
 )
 def test_every_saved_model_family_is_explained_additively(training, holdout, output, learner):
     fitted = RiskModel.fit(learner, training)

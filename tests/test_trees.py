@@ -1,13 +1,10 @@
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycourse import cluster
-from staycourse.models import boosting, ensembles
+from staycourse.models import ensembles, forest
 from staycourse.models.boosting import Boosting
-from staycourse.models.forest import Forest, gini_importance
+from staycourse.models.forest import Forest
 from staycourse.models.risk_model import RiskModel
 from staycourse.models.training_set import TrainingSet
 from staycourse.operators.array_sums import sum_over_batches
@@ -18,7 +15,7 @@ from staycourse.plans.feature_study import extra_trees_importance, select_top_fe
 from staycourse.plans.inputs import training_students
 from staycourse.schema import OUTCOMES, PROBABILITIES, ColumnRoles
 from tests.brute_force import gain_over_approval_rate, softmax
-from tests.helpers import MEDIUM, assert_same_rows, load
+from tests.helpers import MEDIUM, assert_same_rows, fit_setting, load
 
 
 def probabilities(scores) -> np.ndarray:
@@ -29,10 +26,21 @@ def split_options(training):
     """The training labels, and for every allowed split which records it sends right."""
     encoded = training.encoder.encode(training.records, ["record_id", "label"]).toPandas()
     encoded = encoded.sort_values("record_id")
-    inputs, cells = np.stack(encoded["inputs"]), training.cells(training.encoder.features)
-    values = inputs[:, cells.input]
-    right = np.where(cells.is_code, values == cells.cut, values > cells.cut)
-    return encoded["label"].to_numpy(), right.T[cells.feature >= 0]
+    inputs, options = np.stack(encoded["inputs"]), []
+    for feature in training.encoder.features:
+        values = inputs[:, feature.input_no]
+        if feature.level is None:
+            options += [values > cut for cut in np.unique(values)]
+        else:
+            options.append(values == feature.level)
+    return encoded["label"].to_numpy(), np.array(options)
+
+
+def one_input(spark, rows, grade, outcome):
+    records = spark.range(rows).selectExpr(
+        "id AS record_id", f"{grade} AS sem1_grade", f"{outcome} AS outcome"
+    )
+    return TrainingSet(records, TrainingCounts(records, ColumnRoles(numeric=("sem1_grade",))))
 
 
 def greedy_leaves(options, members, depth, cost):
@@ -44,8 +52,7 @@ def greedy_leaves(options, members, depth, cost):
     return [leaf for side in sides for leaf in side]
 
 
-@pytest.mark.parametrize("task_rows", [20, 250, 10_000])
-def test_a_tree_is_the_greedy_gini_tree_wherever_its_nodes_are_split(spark, awkward, task_rows):
+def test_a_tree_is_the_greedy_gini_tree_over_all_distinct_values(spark, awkward):
     training = TrainingSet(training_students(spark, awkward))
     labels, options = split_options(training)
 
@@ -59,35 +66,50 @@ def test_a_tree_is_the_greedy_gini_tree_wherever_its_nodes_are_split(spark, awkw
     expected = np.empty((len(labels), 3))
     for leaf in greedy_leaves(options, np.ones(len(labels), bool), 3, gini):
         expected[leaf] = weights(leaf) / weights(leaf).sum()
-    model = RiskModel.fit(replace(Forest.single_tree(3), task_rows=task_rows), training)
+    model = RiskModel.fit(Forest.single_tree(3), training)
     assert np.allclose(probabilities(model.score(training.records)), expected)
 
 
-def test_the_first_boosting_round_is_a_penalised_newton_step(training):
+def test_a_small_share_of_the_lowest_values_is_separated_without_error(spark):
+    training = one_input(spark, 20_000, "id / 1000", "IF(id < 100, 'Dropout', 'Graduate')")
+    scores = RiskModel.fit(Forest.single_tree(30), training).score(training.records)
+    assert scores.where("p_dropout <> int(record_id < 100)").isEmpty()
+
+
+def test_a_node_draws_on_until_a_feature_can_split_it(training):
+    constant = {name: F.lit(1) for name in training.encoder.input_columns if name != "sem1_grade"}
+    model = RiskModel.fit(Forest(trees=20), TrainingSet(training.records.withColumns(constant)))
+    assert model.predictor.trees.trees.where("size(input) < 100").isEmpty()
+
+
+def test_boosting_rounds_equal_best_first_trees_on_the_current_gradients(training):
     labels, options = split_options(training)
-    weight = training.class_weights[labels]
-    scores = np.zeros((len(labels), 3))
-    for outcome in range(3):
-        slope, curvature = weight * (1 / 3 - (labels == outcome)), weight * 2 / 9
-
-        def loss(members, slope=slope, curvature=curvature):
-            room = curvature[members].sum()
-            return -slope[members].sum() ** 2 / (room + 1) if room >= 3 else np.inf
-
-        for leaf in greedy_leaves(options, np.ones(len(labels), bool), 2, loss):
-            scores[leaf, outcome] = -0.05 * slope[leaf].sum() / (curvature[leaf].sum() + 1)
-    model = RiskModel.fit(Boosting(max_leaves=4, max_rounds=1, check_share=0), training)
+    weight, scores = training.class_weights[labels], np.zeros((len(labels), 3))
+
+    def best_split(leaf, gradients):
+        whole, right = leaf @ gradients, (options & leaf) @ gradients
+        worth = sum(side[:, 0] ** 2 / (side[:, 1] + 1) for side in (right, whole - right))
+        worth[np.minimum(right, whole - right)[:, 1] < 3] = 0
+        return worth.max() - whole[0] ** 2 / (whole[1] + 1), leaf, options[worth.argmax()]
+
+    for _ in range(3):
+        for outcome, p in enumerate(softmax(scores).T):
+            gradients = (weight * [p - (labels == outcome), p * (1 - p)]).T
+            leaves = [best_split(np.ones(len(labels), bool), gradients)]
+            while len(leaves) < 31 and leaves[-1][0] > 0:
+                _, leaf, right = leaves.pop()
+                leaves += [best_split(leaf & side, gradients) for side in (right, ~right)]
+                leaves.sort(key=lambda entry: entry[0])
+            for _, leaf, _ in leaves:
+                slope, curvature = leaf @ gradients
+                scores[leaf, outcome] -= 0.05 * slope / (curvature + 1)
+    model = RiskModel.fit(Boosting(max_rounds=3, max_bins=len(labels), check_share=0), training)
     assert np.allclose(probabilities(model.score(training.records)), softmax(scores), atol=1e-6)
 
 
-def test_boosting_is_the_same_alone_or_shared_and_in_few_tasks_or_many(
-    training, holdout, output, monkeypatch
-):
+def test_boosting_is_the_same_alone_or_beside_another_fit(training, holdout, output):
     settings = Boosting(max_rounds=24, max_leaves=7)
     alone = RiskModel.fit(settings, training)
-
-    monkeypatch.setattr(cluster, "BUSY_ROWS", 100)
-    monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 5)
     partner = Boosting(max_rounds=8, learning_rate=0.1), ["numeric__approval_rate"]
     _, shared = RiskModel.fit_all(TrainingSet(training.records), [partner, (settings, None)])
     assert_same_rows(shared.save(output).score(holdout), alone.score(holdout))
@@ -96,15 +118,11 @@ def test_boosting_is_the_same_alone_or_shared_and_in_few_tasks_or_many(
 
 
 def test_a_record_with_more_copies_than_a_narrow_counter_holds_counts_in_full(spark):
-    records = spark.range(100_000).selectExpr(
-        "id AS record_id",
-        "IF(id < 90000, 0, id % 50) AS sem1_grade",
-        "IF(id < 80000, 'Dropout', 'Graduate') AS outcome",
-    )
-    training = TrainingSet(records, TrainingCounts(records, ColumnRoles(numeric=("sem1_grade",))))
+    outcome = "IF(id < 80000, 'Dropout', 'Graduate')"
+    training = one_input(spark, 100_000, "IF(id < 90000, 0, id % 50)", outcome)
     tree = RiskModel.fit(Forest.single_tree(4), training)
     dropouts, graduates = 80_000 / 80_000, 10_200 / 20_000
-    assert tree.score(records.limit(1)).first().p_dropout == pytest.approx(
+    assert tree.score(training.records.limit(1)).first().p_dropout == pytest.approx(
         dropouts / (dropouts + graduates)
     )
 
@@ -116,36 +134,43 @@ def test_sums_are_whole_through_several_tiers_of_tasks(spark):
     assert list(sum_over_batches(spark.range(0, 9, 1, 12), count_and_total, fan_in=2)) == [9, 36]
 
 
-def test_a_forest_ignores_row_order_and_respects_its_leaf_size(training, holdout):
-    reordered = TrainingSet(training.records.repartition(3, "course"))
-    forest = Forest(trees=20, min_leaf=5)
-    one, other = (RiskModel.fit(forest, rows).score(holdout) for rows in (training, reordered))
-    assert np.array_equal(probabilities(one), probabilities(other))
+def test_a_forest_ignores_row_order_and_task_size_and_respects_its_leaf_size(
+    training, holdout, monkeypatch
+):
+    settings = Forest(trees=20, min_leaf=5)
+    one = RiskModel.fit(settings, training)
+    monkeypatch.setattr(forest, "parallelism", lambda _: 3)
+    other = RiskModel.fit(settings, TrainingSet(training.records.repartition(3, "course")))
+    assert np.array_equal(*(probabilities(model.score(holdout)) for model in (one, other)))
+    assert one.predictor.trees.trees.selectExpr("cover[0]").distinct().count() > 15
 
     tree = RiskModel.fit(Forest.extra_trees(trees=1, min_leaf=5), training)
     assert tree.score(training.records).groupBy(*PROBABILITIES).count().where("count < 5").isEmpty()
 
 
-def test_a_forest_with_shared_crowns_is_as_good_as_one_without(training, holdout, output):
-    plain = RiskModel.fit(Forest(trees=60), training)
-    crowned = RiskModel.fit(Forest(trees=60, task_rows=400), training)
-    assert crowned.predictor.trees.depth > 1
-    one, other = (probabilities(model.score(holdout)) for model in (plain, crowned))
-    assert np.allclose(other.sum(axis=1), 1)
-    assert np.corrcoef(one[:, 0], other[:, 0])[0, 1] > 0.9
-    importance = gini_importance(crowned.save(output), output)
-    assert importance.toPandas()["importance"].sum() == pytest.approx(1)
+def test_a_forest_stops_growing_at_the_fitting_bound_but_scores_everyone(spark):
+    def nodes(rows):
+        outcome = "IF(id = 0, 'Enrolled', IF(id % 4 = 0, 'Dropout', 'Graduate'))"
+        with fit_setting(spark, "max_fitting_rows", 2000):
+            training = one_input(spark, rows, "hash(id) / 1e8", outcome)
+        sample = np.bincount(training.tree_sample.value.label)
+        assert sample.sum() <= 2000 and list(sample) == pytest.approx([499, 1, 1499], abs=1)
+        model = RiskModel.fit(Forest(trees=8), training)
+        assert model.score(training.records).count() == rows
+        return model.predictor.trees.trees.selectExpr("sum(size(input))").first()[0]
+
+    assert nodes(40_000) == pytest.approx(nodes(2000), rel=0.15)
 
 
 def test_a_saved_forest_scores_alike_whether_broadcast_or_joined(
     training, holdout, output, monkeypatch
 ):
-    fitted = RiskModel.fit(Forest(trees=4, max_groves=2, task_rows=500), training)
+    fitted = RiskModel.fit(Forest(trees=20), training)
     broadcast = fitted.save(output)
     monkeypatch.setattr(ensembles, "BROADCAST_NODES", 0)
     as_tables = RiskModel.load(output)
     assert isinstance(broadcast.predictor.trees, ensembles.BroadcastTrees)
-    assert as_tables.predictor.trees.depth > 0
+    assert isinstance(as_tables.predictor.trees, ensembles.TreeTable)
     for saved in (broadcast, as_tables):
         assert_same_rows(saved.score(holdout), fitted.score(holdout))
 
