@@ -20,6 +20,9 @@ CONCURRENT_JOBS = 8
 BUSY_ROWS = 4096
 _SMALL_TASKS_PER_CORE = 32
 
+# The streams keep every id that they have seen, so their state must not live on the heap.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -34,6 +37,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,12 +1,12 @@
 """Parquet tables that are filled batch by batch and stay readable when a writer stops.
 
 A batch is a folder of its own that counts only once Spark has marked it finished. Finished
-folders are never changed or removed, so readers need no locks and a retried batch is harmless.
+folders are never changed, so readers need no locks and a retried batch is harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,8 @@ class UpsertTable:
 
     An upsert writes only its own rows. Among the versions of a key, the highest ``precedence``
     columns win (null lowest), then the later batch. Every ``compact_after`` batches the changes
-    are folded into a new snapshot, which keeps reading cheap.
+    are folded into a new snapshot, which keeps reading cheap. Of the snapshots that it has made
+    itself, a writer keeps the newest two; it never touches those of another run.
     """
 
     def __init__(
@@ -68,6 +69,7 @@ class UpsertTable:
         self._key = list(key)
         self._precedence = [*precedence, _BATCH]
         self._compact_after = compact_after
+        self._own_snapshots: list[Callable[[], None]] = []
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the first content, one row per key, unless the table already has some."""
@@ -81,12 +83,19 @@ class UpsertTable:
             batch_no = max(earlier, default=_STARTING_BATCH) + 1
         self._changes.append(_stamped(rows, batch_no), batch_no)
         if len({*earlier, batch_no}) % self._compact_after == 0:
-            self._snapshots.append(self._current(before=batch_no + 1), batch_no)
+            self._compact(batch_no)
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The current rows, or the rows as they stood before a given batch."""
         return self._current(before).drop(_BATCH)
 
+    def _compact(self, batch_no: int) -> None:
+        discard = self._snapshots.folder.claim(f"batch={batch_no}")
+        self._snapshots.append(self._current(before=batch_no + 1), batch_no)
+        self._own_snapshots += [discard] if discard else []
+        if len(self._own_snapshots) > 2:
+            self._own_snapshots.pop(0)()
+
     def _current(self, before: float) -> DataFrame:
         newest = [number for number in self._snapshots.batches() if number < before][-1:]
         since = max(newest, default=_STARTING_BATCH)

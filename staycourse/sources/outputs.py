@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +98,34 @@ class OutputFolder:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
+    def claim(self, name: str) -> Callable[[], None] | None:
+        """Make a new folder and return the only way to discard it; None if the name is taken."""
+        file_system, path = self._locate(name)
+        if file_system.exists(path) or not file_system.mkdirs(path):
+            return None
+
+        def discard() -> None:
+            # The marker goes first, so that a half-removed table never counts as finished.
+            file_system.delete(path.suffix("/_SUCCESS"), False)
+            file_system.delete(path, True)
+
+        return discard
+
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        file_system, path = self._locate("")
+        return file_system.getContentSummary(path).getLength()
+
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def json_leaves(document: object, *path: object) -> Iterator[tuple[str, object]]:
+    """Every plain value of a document under its keys and list positions, from 1, joined by dots."""
+    if isinstance(document, dict | list):
+        entries = document.items() if isinstance(document, dict) else enumerate(document, start=1)
+        for key, value in entries:
+            yield from json_leaves(value, *path, key)
+    else:
+        yield ".".join(map(str, path)), document

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -15,39 +16,43 @@ from staycourse.sources.tables import SCHEMAS, read_table, table_path
 # Work through everything that has landed, then stop. A service passes a ``processingTime``.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+# A batch takes files up to this size in all. Even a small log is replayed in several batches.
+BATCH_BYTES = 2**36
 REPLAY_BATCHES = 3
 
-_REPLAY_FILE_ROWS = 5_000_000
+_LANDED_FILE_BYTES = 2**27
 
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[DataFrame, int], None]
 
 
 def landing_stream(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
+    spark: SparkSession, table: str, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark passes over a new file whose time stamp is a week older than the others'.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 def replay(
-    data_dir: str, table: str, output: OutputFolder, batches: int = REPLAY_BATCHES
+    data_dir: str, table: str, output: OutputFolder, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A stored log as a stream of several batches, to backfill a streaming job.
+    """A stored log as a stream of bounded batches, to backfill a streaming job or catch it up.
 
-    A log of enough files is read where it lies. One of fewer files is first cut, unchanged and in
-    its own order, into the folder ``landing``; a restart finds that folder and carries on.
+    A batch cannot be less than a file. So an intake stream first copies every file of the log that
+    it has not seen, unchanged and cut to size, to the folder ``landing``, which the job reads.
     """
-    log = read_table(output.spark, data_dir, table)
-    folder, files = table_path(data_dir, table), len(log.inputFiles())
-    if files < batches:
-        folder = output.path("landing")
-        if not output.has_table("landing"):
-            file_rows = min(math.ceil(log.count() / batches), _REPLAY_FILE_ROWS)
-            log.write.option("maxRecordsPerFile", file_rows).parquet(folder, "overwrite")
-        files = len(output.spark.read.schema(log.schema).parquet(folder).inputFiles())
-    return landing_stream(output.spark, table, folder, math.ceil(files / batches))
+    spark, source, landing = output.spark, table_path(data_dir, table), output.child("landing")
+    rows, size = read_table(spark, data_dir, table).count(), OutputFolder(spark, source).size()
+    file_rows = math.ceil(rows / max(REPLAY_BATCHES, size / min(batch_bytes, _LANDED_FILE_BYTES)))
+    # Written as a pattern, the path may be that of one file as well as that of a folder.
+    intake = landing_stream(spark, table, re.sub(".$", r"[\g<0>]", source)).writeStream.options(
+        checkpointLocation=output.path("intake"), maxRecordsPerFile=file_rows
+    )
+    finish([intake.trigger(**UNTIL_CAUGHT_UP).start(landing.root, "parquet")])
+    share = math.ceil(landing.size() / REPLAY_BATCHES)
+    return landing_stream(spark, table, landing.root, max(1, min(batch_bytes, share)))
 
 
 def each_once(stream: DataFrame, key: Sequence[str]) -> DataFrame:

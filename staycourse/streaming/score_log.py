@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staycourse.cluster import materialize, run_concurrently
+from staycourse.cluster import broadcast_if_small, materialize, run_concurrently
 from staycourse.functions.arithmetic import flag, holds
 from staycourse.functions.dates import utc_date
 from staycourse.functions.decisions import is_alert, is_dropout, is_probability
@@ -111,6 +111,7 @@ class FairnessMonitor:
     Invalid events, and those of unknown or ungroupable students, go to ``quarantine``. Each batch
     is first stored in ``events`` and joined to the students from there: a stateful stream runs
     without adaptive execution, which is what splits a much-scored student's events in that join.
+    Only the batch's own students take part in it, and only the rows that it changes are written.
     """
 
     _KEY = ("month_start", *fairness.GROUP)
@@ -140,11 +141,16 @@ class FairnessMonitor:
         """The current monthly figures, without the helper counts that carry them forward."""
         return self.monthly_groups.read().drop("other_events", "true_alerts", "false_alerts")
 
+    def with_groups(self, events: DataFrame) -> DataFrame:
+        """Stored events with the groups of their students, who are picked out before a shuffle."""
+        ids = broadcast_if_small(materialize(events.select("record_id").distinct()))
+        return events.join(self._groups.join(ids, "record_id", "left_semi"), "record_id", "left")
+
     def _store(self, events: DataFrame, batch_no: int) -> None:
         self.events.append(events, batch_no)
         unknown, ungroupable = F.isnull("groupable"), ~F.col("groupable")
         reason = _invalid_reason().when(unknown, "unknown").when(ungroupable, "ungroupable")
-        joined = self.events.read([batch_no]).join(self._groups, "record_id", "left")
+        joined = self.with_groups(self.events.read([batch_no]))
         judged = materialize(joined.withColumn("reason", reason))
         rejected = judged.dropna(subset="reason").select(*events.columns, "reason")
         earlier = self.monthly_groups.read(before=batch_no)
@@ -179,9 +185,12 @@ class FairnessMonitor:
         }
         return (
             fairness.per_dimension(cells)
-            .unionByName(earlier.select(*self._KEY, *counted))
+            .withColumn("touched", F.lit(True))
+            .unionByName(earlier.select(*self._KEY, *counted), allowMissingColumns=True)
             .groupBy(*self._KEY)
-            .agg(*[F.sum(name).alias(name) for name in counted])
+            .agg(*[F.sum(name).alias(name) for name in counted], F.max("touched").alias("touched"))
+            .where("touched")
+            .drop("touched")
             .withColumns(rates)
         )
 

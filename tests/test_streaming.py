@@ -1,10 +1,14 @@
+from itertools import product
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from staycourse.plans.ingestion_sql import INGEST_STUDENT_EXTRACTS
 from staycourse.sources.incremental import AppendTable
 from staycourse.sources.outputs import OutputFolder
-from staycourse.sources.tables import SCHEMAS
+from staycourse.sources.tables import SCHEMAS, read_table
 from staycourse.streaming import deliveries, record_feed, runner, score_log
 from staycourse.streaming.score_log_sql import STREAM_WEEKLY_ALERT_RATES
 from tests.helpers import SMALL, ask_duckdb, assert_same_rows, load, make_data
@@ -39,6 +43,36 @@ def test_a_stop_in_the_second_batch_loses_and_repeats_nothing(
     assert_same_rows(job(spark, awkward, output.root), ask_duckdb(statement_for(job), awkward))
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_a_resumed_job_takes_in_every_file_of_a_growing_log(spark, tmp_path, output, job):
+    logs = {name: load(name) for name in ("extract_files", "student_updates", "score_events")}
+    for name in SCHEMAS:
+        if name in logs:
+            (tmp_path / f"{name}.parquet").mkdir()
+        else:
+            pq.write_table(load(name), tmp_path / f"{name}.parquet")
+    for new_files in ([0], [1], [2, 3]):
+        for (name, log), number in product(logs.items(), new_files):
+            quarter = log.take(list(range(number, log.num_rows, 4)))
+            pq.write_table(quarter, tmp_path / f"{name}.parquet" / f"{number}.parquet")
+        expected = ask_duckdb(statement_for(job), str(tmp_path))
+        assert_same_rows(job(spark, str(tmp_path), output.root), expected)
+
+
+def test_the_fairness_monitor_shuffles_and_writes_only_what_a_batch_touches(spark, output, capsys):
+    score_log.stream_fairness_monitor(spark, SMALL, output.root)
+    changes = spark.read.parquet(output.path("monthly_groups/changes"))
+    months = dict(changes.groupBy("batch").agg(F.count_distinct("month_start")).collect())
+    assert max(months.values()) < changes.select("month_start").distinct().count()
+
+    cautious = spark.newSession()
+    cautious.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monitor = score_log.FairnessMonitor(output, read_table(cautious, SMALL, "holdout_students"))
+    monitor.with_groups(read_table(cautious, SMALL, "score_events")).explain()
+    below_semi_join = capsys.readouterr().out.split("LeftSemi, BuildRight")[1]
+    assert "holdout_students" in below_semi_join and "hashpartitioning" not in below_semi_join
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_an_empty_log_gives_no_rows(spark, tmp_path, job):
     data = make_data(tmp_path, extract_files=[], student_updates=[], score_events=[])

@@ -26,6 +26,15 @@ def test_the_later_batch_wins_before_and_after_compaction(spark, output):
         assert sorted(table.read().collect()) == sorted(expected.items())
 
 
+def test_a_writer_retires_its_own_old_snapshots_and_no_others(spark, output):
+    for batches in (range(1), range(1, 5)):
+        table = UpsertTable(output, SCHEMA, ["key"], compact_after=1)
+        for number in batches:
+            table.upsert(literal_frame(spark, [(number, "value")], SCHEMA))
+    assert output.child("snapshots").finished_tables() == ["batch=0", "batch=3", "batch=4"]
+    assert (table.read().count(), table.read(before=3).count()) == (5, 3)
+
+
 def test_a_half_written_batch_is_ignored_and_then_redone(spark, output):
     table = UpsertTable(output, SCHEMA, ["key"])
     table.upsert(literal_frame(spark, [(1, "first")], SCHEMA), 0)
