@@ -88,6 +88,16 @@ def with_position(
     """
     in_order = _sliced(frame, order, by).sortWithinPartitions(*by, *order)
     sliced = materialize(in_order.withColumn("_row", F.monotonically_increasing_id()))
+    return _numbered(sliced, by, name)
+
+
+def with_stored_position(stored: DataFrame, name: str = "position") -> DataFrame:
+    """``with_position`` for a checkpoint that is already in order, partition after partition."""
+    place = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return _numbered(stored.withColumns({"_group": F.lit(0), **place}), (), name)
+
+
+def _numbered(sliced: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     pieces = sliced.groupBy(*_PIECE).agg(F.expr("count(*) AS rows"), F.expr("min(_row) AS first"))
     offsets = _accumulated(pieces, ["rows"], ["_slice"], ["_group"]).selectExpr(
         *_PIECE, "rows_upto - rows + 1 - first AS _shift", "rows_total AS group_size"

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse import policy
+from staycourse.cluster import broadcast_if_small, materialize
 from staycourse.functions.arithmetic import total_where
 from staycourse.functions.decisions import (
     default_prediction,
@@ -20,6 +21,8 @@ from staycourse.functions.decisions import (
 from staycourse.operators.ordering import with_position, with_running_totals
 from staycourse.schema import PROBABILITIES
 
+_RISK_BANDS = 4096
+
 
 def with_risk_rank(
     scores: DataFrame, by: Sequence[str] = (), capacity_pct: int = policy.CAPACITY_PCT
@@ -59,9 +62,37 @@ def outreach_lists(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def capacity_yield(
     scores: DataFrame, by: Sequence[str] = (), capacity_pct: int = policy.CAPACITY_PCT
 ) -> DataFrame:
-    """Per group, the dropouts that its riskiest share captures, with precision and lift."""
-    narrow = scores.select(*by, "record_id", "outcome", "p_dropout")
-    return flagged_yield(with_risk_rank(narrow, by, capacity_pct), by)
+    """Per group, the dropouts that its riskiest share captures, with precision and lift.
+
+    Records are counted in narrow bands of risk. Only the band in which the places end is ranked.
+    """
+    banded = scores.select(
+        # As one struct, group keys match in a join even where they are null.
+        F.struct(*by, F.lit(0).alias("everyone")).alias("group"),
+        F.floor(F.col("p_dropout") * _RISK_BANDS).alias("band"),
+        *["record_id", "p_dropout", is_dropout().alias("dropout")],
+    )
+    in_group, sizes = Window.partitionBy("group"), F.sum("size")
+    bands = materialize(
+        banded.groupBy("group", "band")
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(dropout) AS dropouts"))
+        .withColumn("above", sizes.over(in_group.orderBy(F.desc("band"))) - F.col("size"))
+        .withColumn("n", sizes.over(in_group))
+        .withColumn("places", outreach_places("n", capacity_pct) - F.col("above"))
+    )
+    last = bands.where("places > 0 AND places < size").select("group", "band", "places")
+    contenders = materialize(banded.join(broadcast_if_small(last), ["group", "band"]))
+    placed = with_position(contenders, _riskiest_first(), ["group"]).where("position <= places")
+    parts = bands.selectExpr(
+        "group", "size", "dropouts", "IF(places >= size, struct(size, dropouts), NULL) AS flagged"
+    ).union(placed.selectExpr("group", "0", "0", "struct(1L, bigint(dropout))"))
+    counts = parts.groupBy(*[F.col("group")[name].alias(name) for name in by]).agg(
+        F.expr("nvl(sum(size), 0) AS n"),
+        F.expr("nvl(sum(flagged.size), 0) AS students_flagged"),
+        F.expr("nvl(sum(flagged.dropouts), 0) AS dropouts_captured"),
+        F.expr("nvl(sum(dropouts), 0) AS total_dropouts"),
+    )
+    return _with_yield_rates(counts)
 
 
 def flagged_yield(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,6 +104,10 @@ def flagged_yield(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(flagged & is_dropout()).alias("dropouts_captured"),
         F.count_if(is_dropout()).alias("total_dropouts"),
     )
+    return _with_yield_rates(counts)
+
+
+def _with_yield_rates(counts: DataFrame) -> DataFrame:
     rates = {
         "capture_rate": F.try_divide("dropouts_captured", "total_dropouts"),
         "precision_at_capacity": F.try_divide("dropouts_captured", "students_flagged"),

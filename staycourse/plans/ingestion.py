@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staycourse.cluster import materialize
 from staycourse.functions.arithmetic import holds
-from staycourse.operators.ordering import with_position
+from staycourse.operators.ordering import with_stored_position
 from staycourse.schema import RECORD_COLUMNS, RECORD_SCHEMA, SOURCE_COLUMNS
 from staycourse.sources import dictionaries
 from staycourse.sources.extracts import parse_deliveries
@@ -30,7 +30,7 @@ def ingest_student_extracts(
     """
     output = OutputFolder.for_job(spark, "ingest_student_extracts", output_dir)
     parsed = parse_deliveries(read_table(spark, data_dir, "extract_files"))
-    numbered = with_position(parsed.records(), ["file_id", "line_no"], name="record_id")
+    numbered = with_stored_position(parsed.records(), name="record_id")
     records = numbered.select("file_id", "line_no", "record_id", *SOURCE_COLUMNS)
     return output.write_tables({"records": records, "quarantine": parsed.quarantine()})["records"]
 

@@ -64,7 +64,10 @@ class ParsedDeliveries(NamedTuple):
 
 
 def parse_deliveries(deliveries: DataFrame) -> ParsedDeliveries:
-    """Check each file's header, and read the lines of good files against the source schema."""
+    """Check each file's header, and read the lines of good files against the source schema.
+
+    The lines are shuffled once, which spreads a large file, and are stored in their order.
+    """
     text = F.col("csv_text")
     judged = deliveries.withColumn(
         "status",
@@ -79,7 +82,8 @@ def parse_deliveries(deliveries: DataFrame) -> ParsedDeliveries:
         .select("file_id", F.posexplode(F.split(text, _LINE_END)).alias("position", "line"))
         .where((F.col("position") > 0) & ~is_blank(F.col("line")))
         .select("file_id", (F.col("position") + 1).alias("line_no"), "line")
-        .repartition("file_id", "line_no")
+        .repartitionByRange("file_id", "line_no")
+        .sortWithinPartitions("file_id", "line_no")
     )
     return ParsedDeliveries(files, materialize(_parse_lines(lines)))
 
