@@ -2,16 +2,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycourse.models import linear
 from staycourse.models.linear import Logistic
 from staycourse.models.risk_model import ModelBundle, RiskModel
 from staycourse.models.training_set import TrainingSet
+from staycourse.operators.components import Components
 from staycourse.plans import training as jobs
 from staycourse.plans.explanation import linear_shap_values
+from staycourse.plans.representations import compare_feature_representations
 from staycourse.schema import OUTCOMES, PROBABILITIES, STUDENT_ROLES, LeakageError, SchemaError
 from staycourse.sources.tables import read_table
 from tests.brute_force import gain_over_approval_rate, logistic_minimiser, model_matrices, softmax
-from tests.helpers import MEDIUM, SMALL, assert_same_rows, load, make_data, roc_area
+from tests.helpers import MEDIUM, SMALL, assert_same_rows, fit_setting, load, make_data, roc_area
 
 
 def exact_fit(data_dir):
@@ -20,10 +21,10 @@ def exact_fit(data_dir):
     return beta, train, holdout, holdout.to_numpy() @ beta[:, :-1].T + beta[:, -1]
 
 
-@pytest.mark.parametrize("widest", [linear.NEWTON_FEATURES, 0], ids=["newton", "mllib"])
-def test_probabilities_are_those_of_the_true_minimiser(spark, awkward, output, monkeypatch, widest):
-    monkeypatch.setattr(linear, "NEWTON_FEATURES", widest)
-    found = jobs.train_logistic_regression(spark, awkward, output.root).toPandas()
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_probabilities_are_those_of_the_true_minimiser(spark, awkward, output, solver):
+    with fit_setting(spark, "logistic_solver", solver):
+        found = jobs.train_logistic_regression(spark, awkward, output.root).toPandas()
     found = found.sort_values("record_id")
     *_, scores = exact_fit(awkward)
     assert np.allclose(found[list(PROBABILITIES)], softmax(scores), rtol=0.005, atol=1e-5)
@@ -31,6 +32,49 @@ def test_probabilities_are_those_of_the_true_minimiser(spark, awkward, output, m
     assert output.read_json("convergence.json")["converged"]
 
 
+def test_an_outcome_weighs_a_third_even_if_only_two_occur(spark, tmp_path):
+    data = make_data(tmp_path, students=load("students").to_pandas().query("outcome != 'Enrolled'"))
+    found = jobs.train_logistic_regression(spark, data).toPandas().sort_values("record_id")
+    expected = softmax(exact_fit(data)[-1])
+    assert np.allclose(found[list(PROBABILITIES)], expected, rtol=0.005, atol=1e-4)
+
+
+def test_the_least_rows_of_a_category_can_be_set_for_any_job(spark, training):
+    with fit_setting(spark, "min_category_rows", 100):
+        narrow = TrainingSet(training.records).encoder
+    assert 31 < len(narrow.features) < len(training.encoder.features) / 2
+
+
+def test_a_regression_on_components_is_the_minimiser_on_their_scores(training, holdout):
+    train, labels, later = model_matrices(SMALL)
+    standard, unseen = ((rows - train.mean()) / train.std(ddof=0) for rows in (train, later))
+    directions = np.linalg.svd(standard, full_matrices=False)[2][:12]
+    beta = logistic_minimiser(standard.to_numpy() @ directions.T, labels, c=0.1)
+    expected = softmax(unseen.to_numpy() @ directions.T @ beta[:, :-1].T + beta[:, -1])
+
+    encoder = training.encoder
+    basis = Components.fit(encoder.encode(training.records), encoder.features).basis(12)
+    found = RiskModel.fit(Logistic(basis=basis), training).score(holdout).toPandas()
+    assert np.allclose(found.sort_values("record_id")[list(PROBABILITIES)], expected, atol=1e-5)
+
+
+def test_the_best_representation_is_saved_and_tested_once(spark, holdout, output):
+    report = compare_feature_representations(spark, SMALL, output.root).toPandas()
+    widths = report.sort_values("features")["representation"]
+    assert list(widths) == ["top_30", "pca_80", "pca_90", "pca_95", "all"]
+    assert report.sort_values("representation_rank")["cv_dropout_f2"].is_monotonic_decreasing
+    assert report["cv_weighted_auc"].min() > 0.65
+    assert report["holdout_macro_f1"].notna().equals(report["selected"])
+
+    (chosen,) = report.query("selected").itertuples()
+    assert output.read_json("model/representation.json")["name"] == chosen.representation
+    scores = RiskModel.load(output.child("model")).score(holdout, ["record_id", "outcome"])
+    known = scores.toPandas().query("outcome in @OUTCOMES")
+    truths = [known["outcome"] == outcome for outcome in OUTCOMES]
+    areas = [true.mean() * roc_area(known[p], true) for p, true in zip(PROBABILITIES, truths)]
+    assert chosen.holdout_weighted_auc == pytest.approx(sum(areas))
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(training):
     assert not RiskModel.fit(Logistic(max_iterations=2), training).predictor.converged
 
