@@ -17,7 +17,9 @@ from staycourse.plans import (
     ingestion,
     preparation,
     profiling,
+    reconciliation,
     release,
+    representations,
     scoring,
     training,
     tuning,
@@ -30,6 +32,7 @@ _JOB_MODULES = (
     profiling,
     preparation,
     feature_study,
+    representations,
     training,
     scoring,
     tuning,
@@ -39,6 +42,7 @@ _JOB_MODULES = (
     fairness,
     audit,
     validation,
+    reconciliation,
     full_study,
     deliveries,
     record_feed,

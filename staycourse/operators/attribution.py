@@ -15,6 +15,8 @@ from staycourse.operators.records import usable_scores
 REASONS_SHOWN = 12
 ADDITIVITY_TOLERANCE = 1e-8
 
+_CASE = ("record_id", "outcome", "p_dropout")
+
 
 def encoded_importance(attributions: DataFrame) -> DataFrame:
     """Mean size and direction of each encoded feature's contribution, ranked by size."""
@@ -51,28 +53,36 @@ def telling_cases(
     attributions: DataFrame, scores: DataFrame, threshold: float = policy.ALERT_THRESHOLD
 ) -> DataFrame:
     """The strongest reasons for the riskiest correct alert, false alert and missed dropout."""
+    explained = _known(attributions).select("record_id").distinct()
+    cases = riskiest_cases(scores.join(explained, "record_id", "left_semi"), threshold)
+    return case_reasons(attributions, cases)
+
+
+def riskiest_cases(scores: DataFrame, threshold: float) -> DataFrame:
+    """The riskiest correct alert, false alert and missed dropout, as far as there are any."""
     alert, dropout = is_alert(threshold), is_dropout()
     case_type = (
         F.when(alert & dropout, "true_positive")
         .when(alert, "false_positive")
         .when(dropout, "false_negative")
     )
-    known = _known(attributions)
-    shown = ("record_id", "outcome", "p_dropout")
-    riskiest = F.min_by(F.struct(*shown), F.struct(-F.col("p_dropout"), "record_id"))
-    three_cases = (
+    riskiest = F.min_by(F.struct(*_CASE), F.struct(-F.col("p_dropout"), "record_id"))
+    return (
         usable_scores(scores)
         .where(alert | dropout)
-        .join(known.select("record_id").distinct(), "record_id", "left_semi")
         .groupBy(case_type.alias("case_type"))
         .agg(riskiest.alias("record"))
         .select("case_type", "record.*")
     )
-    explained = known.join(F.broadcast(three_cases), "record_id")
+
+
+def case_reasons(attributions: DataFrame, three_cases: DataFrame) -> DataFrame:
+    """The strongest reasons for each of the ``riskiest_cases``."""
+    explained = _known(attributions).join(F.broadcast(three_cases), "record_id")
     return _strongest(explained, "rank_in_case").select(
         "case_type",
         "rank_in_case",
-        *shown,
+        *_CASE,
         "encoded_feature",
         "feature_value",
         "shap_value",

@@ -6,15 +6,19 @@ Checks report rather than raise. A ``*_offences`` function lists each ``record_i
 
 from __future__ import annotations
 
+import logging
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse import policy
+from staycourse.cluster import map_concurrently
 from staycourse.functions.arithmetic import add_up, holds, safe_divide, total_where
 from staycourse.functions.decisions import (
     has_probabilities,
@@ -32,9 +36,19 @@ from staycourse.operators.frames import attach, literal_frame, one_row_each, sta
 from staycourse.operators.response import GRID_POINTS, VARIED_FEATURES
 from staycourse.schema import OUTCOMES, PROBABILITIES, STUDENT_ROLES
 
+logger = logging.getLogger(__name__)
+
+# What reading a missing or damaged table or document can raise.
+UNREADABLE = (OSError, ValueError, LookupError, TypeError, PySparkException, Py4JJavaError)
+
+REPORT_SCHEMA = "check_name string, observed double, passed boolean"
+_VERDICT_SCHEMA = "check_name string, checked long, failed long, passed boolean"
+
 MAX_SHARE_DRIFT = 0.002
 SUM_TOLERANCE = 1e-5
 
+ID_CHECKS = ("repeated_ids", "shared_ids", "lost_ids")
+
 # Checks that judge quality. Missing one is reported, but does not mean that anything is broken.
 QUALITY_TARGETS = (
     "train_share_drift",
@@ -45,7 +59,8 @@ QUALITY_TARGETS = (
     "wide_generalization_gaps",
 )
 
-_RECOMPUTATION_TOLERANCE = 1e-12
+# Figures that are summed again from stored tables must agree this closely.
+RECONCILED_WITHIN = 1e-9
 
 
 class IntegrityError(RuntimeError):
@@ -63,7 +78,45 @@ def require_intact(report: DataFrame) -> None:
 def zero_report(spark: SparkSession, **counts: int) -> DataFrame:
     """Report rows for counts that are already known, passing at 0."""
     rows = [(name, float(count), count == 0) for name, count in counts.items()]
-    return literal_frame(spark, rows, "check_name string, observed double, passed boolean")
+    return literal_frame(spark, rows, REPORT_SCHEMA)
+
+
+def gathered_report(
+    spark: SparkSession, parts: Mapping[Sequence[str], Callable[[], DataFrame]]
+) -> DataFrame:
+    """The rows of several reports. One that cannot read its input fails its named checks."""
+
+    def rows(names: Sequence[str]) -> list[Sequence]:
+        try:
+            return parts[names]().collect()
+        except UNREADABLE as error:
+            logger.warning("checks %s cannot read their input: %s", names, error)
+            return [(name, None, False) for name in names]
+
+    found = map_concurrently(spark, rows, parts)
+    return literal_frame(spark, [row for part in found for row in part], REPORT_SCHEMA)
+
+
+def verdict_report(
+    spark: SparkSession,
+    verdicts: Mapping[str, Callable[[], DataFrame | Iterable[bool]]],
+    due: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Per check the items ``checked`` and ``failed``. One that cannot read its input fails all.
+
+    ``due`` says how many items each check should find; by default those it finds count.
+    """
+
+    def row(name: str) -> tuple[str, int, int, bool]:
+        try:
+            checked, failed = checked_and_failed(verdicts[name]())
+        except UNREADABLE as error:
+            logger.warning("check %s cannot read its input: %s", name, error)
+            checked = failed = max(1, due[name]) if due else 1
+        return name, due[name] if due else checked, failed, failed == 0
+
+    rows = map_concurrently(spark, row, verdicts)
+    return literal_frame(spark, rows, _VERDICT_SCHEMA)
 
 
 def count_report(offences: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -86,26 +139,30 @@ def partition_offences(stored: Mapping[str, DataFrame], lost: DataFrame) -> Data
 
 def partition_report(stored: Mapping[str, DataFrame], offences: DataFrame) -> DataFrame:
     """The id checks, the column checks, and each dataset's drift from the joint outcome shares."""
+    ids = count_report(offences, ID_CHECKS)
+    return stack([ids, column_report(offences.sparkSession, stored), drift_report(stored)])
+
+
+def column_report(spark: SparkSession, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """How many future columns any dataset has, and how many audit columns any lacks."""
     columns = [set(rows.columns) for rows in stored.values()]
-    column_report = zero_report(
-        offences.sparkSession,
+    return zero_report(
+        spark,
         future_columns=len(set(STUDENT_ROLES.future) & set.union(*columns)),
         missing_audit_columns=len(set(STUDENT_ROLES.audit_only) - set.intersection(*columns)),
     )
 
+
+def drift_report(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Each dataset's largest difference from the outcome shares of all together."""
+
     def drift(name: str) -> Column:
         indicators = [(F.col("outcome") == outcome).cast("double") for outcome in OUTCOMES]
         gaps = [F.abs(F.avg(F.when(F.col("home") == name, one)) - F.avg(one)) for one in indicators]
         return F.greatest(*gaps).alias(f"{name}_share_drift")
 
     both = _pooled(stored, "outcome")
-    return stack(
-        [
-            count_report(offences, ["repeated_ids", "shared_ids", "lost_ids"]),
-            column_report,
-            _as_report(both.agg(*map(drift, stored)), F.col("observed") < MAX_SHARE_DRIFT),
-        ]
-    )
+    return _as_report(both.agg(*map(drift, stored)), F.col("observed") < MAX_SHARE_DRIFT)
 
 
 def selected_columns_match(table: DataFrame, names: Sequence[str]) -> bool:
@@ -159,15 +216,20 @@ def rank_report(ranked: DataFrame, rank: str = "risk_rank") -> DataFrame:
     return _as_report(missing, F.col("observed") == 0)
 
 
-def target_report(predictions: DataFrame, threshold: float) -> DataFrame:
-    """Recall, precision and capture recomputed from stored predictions, against their targets."""
-    alert, dropout = is_alert(threshold), is_dropout()
+def release_rates(predictions: DataFrame, alert: Column) -> DataFrame:
+    """The recall and precision of some alerts, and the capture of the stored flags, in one row."""
+    dropout = is_dropout()
     found, dropouts = F.count_if(alert & dropout), F.count_if(dropout)
-    rates = predictions.agg(
+    return predictions.agg(
         safe_divide(found, dropouts).alias("dropout_recall"),
         safe_divide(found, F.count_if(alert)).alias("dropout_precision"),
         safe_divide(F.count_if(F.col("top_risk_flag") & dropout), dropouts).alias("capture_rate"),
     )
+
+
+def target_report(predictions: DataFrame, threshold: float) -> DataFrame:
+    """Recall, precision and capture recomputed from stored predictions, against their targets."""
+    rates = release_rates(predictions, is_alert(threshold))
     name = F.col("check_name")
     target = (
         F.when(name == "dropout_recall", policy.MIN_RECALL)
@@ -211,7 +273,9 @@ def curve_points(average: DataFrame, individual: DataFrame, curves: int) -> Data
     return _verdicts(wanted.join(valid, point, "left"), F.col("valid"))
 
 
-def same_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+def same_rows(
+    stored: DataFrame, fresh: DataFrame, key: Sequence[str], tolerance: float = 1e-12
+) -> DataFrame:
     """Per key in either frame: it is stored once, with the values that were computed afresh."""
     values = [(name, kind) for name, kind in fresh.dtypes if name not in key]
     row = F.struct(*[name for name, _ in values])
@@ -221,7 +285,7 @@ def same_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFr
     def agrees(name: str, kind: str) -> Column:
         one, other = F.col(f"stored.{name}"), F.col(f"fresh.{name}")
         if kind == "double":
-            return one.eqNullSafe(other) | (F.abs(one - other) <= _RECOMPUTATION_TOLERANCE)
+            return one.eqNullSafe(other) | (F.abs(one - other) <= tolerance)
         return one.eqNullSafe(other)
 
     in_both = (F.col("copies") == 1) & F.isnotnull("fresh")
@@ -255,9 +319,12 @@ def flag_counts(gaps: DataFrame, summary: Mapping) -> DataFrame:
     return _verdicts(kinds, F.col("agrees"))
 
 
-def checked_and_failed(verdicts: DataFrame) -> tuple[int, int]:
+def checked_and_failed(verdicts: DataFrame | Iterable[bool]) -> tuple[int, int]:
     """How many items a check examined, and how many of them broke the rule."""
-    return tuple(verdicts.agg(F.count("*"), F.count_if(~F.col("ok"))).first())
+    if isinstance(verdicts, DataFrame):
+        return tuple(verdicts.agg(F.count("*"), F.count_if(~F.col("ok"))).first())
+    failures = [not ok for ok in verdicts]
+    return len(failures), sum(failures)
 
 
 def _pooled(datasets: Mapping[str, DataFrame], column: str) -> DataFrame:

@@ -166,6 +166,13 @@ def group_gaps(
     )
 
 
+def reference_groups(metrics: DataFrame) -> dict[str, str | None]:
+    """The group that each dimension's others are compared with: a fixed one, or its largest."""
+    largest = F.min_by("group_name", F.struct(-F.col("n"), "group_name"))
+    found = dict(metrics.groupBy("dimension").agg(largest).collect())
+    return {name: REFERENCE_GROUPS.get(name, found.get(name)) for name in DIMENSIONS}
+
+
 def audit_rollup(
     metrics: DataFrame, by: Sequence[str] = (), references: Mapping[str, str] = REFERENCE_GROUPS
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse import policy
@@ -69,19 +69,12 @@ def choose_threshold(
     Thresholds that meet both targets come first, then those that meet the precision floor, then
     the rest. Among them dropout F2 decides, then macro F1, recall, and the lower threshold.
     """
-    precise = F.col("dropout_precision") >= min_precision
-    sensitive = F.col("dropout_recall") >= min_recall
+    merit = _merit(min_precision, min_recall)
     reason = (
-        F.when(precise & sensitive, "both_targets")
-        .when(precise, "precision_only")
+        F.when(merit["on_target"], "both_targets")
+        .when(merit["precise"], "precision_only")
         .otherwise("unconstrained")
     )
-    merit = F.struct(
-        precise,
-        precise & sensitive,
-        *[F.round(name, 12) for name in ("dropout_f2", "macro_f1", "dropout_recall")],
-        -F.col("threshold_pct"),
-    )
     row = F.struct(
         (F.col("threshold_pct") / 100).alias("alert_threshold"),
         reason.alias("reason"),
@@ -89,3 +82,19 @@ def choose_threshold(
     )
     best = swept.groupBy(*by).agg(F.max_by(row, merit).alias("best"))
     return best.where(F.col("best").isNotNull()).select(*by, "best.*")
+
+
+def with_choice_marked(swept: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A sweep with the row that ``choose_threshold`` takes in each group marked ``selected``."""
+    merit = _merit(policy.MIN_PRECISION, policy.MIN_RECALL)
+    return swept.withColumn("selected", merit == F.max(merit).over(Window.partitionBy(*by)))
+
+
+def _merit(min_precision: float, min_recall: float) -> Column:
+    precise = F.col("dropout_precision") >= min_precision
+    return F.struct(
+        precise.alias("precise"),
+        (precise & (F.col("dropout_recall") >= min_recall)).alias("on_target"),
+        *[F.round(name, 12) for name in ("dropout_f2", "macro_f1", "dropout_recall")],
+        -F.col("threshold_pct"),
+    )

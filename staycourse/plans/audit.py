@@ -2,30 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.cluster import map_concurrently, materialize, run_concurrently
+from staycourse.cluster import materialize, run_concurrently
 from staycourse.functions.groups import REFERENCE_GROUPS
 from staycourse.models.risk_model import RiskModel
 from staycourse.operators import attribution, checks, fairness, response
 from staycourse.operators.frames import attach, literal_frame
 from staycourse.plans.inputs import holdout_students, locked_forest
 from staycourse.schema import STUDENT_ROLES
-from staycourse.sources.outputs import OutputFolder
-
-logger = logging.getLogger(__name__)
+from staycourse.sources.outputs import OutputFolder, json_leaves
 
-# What reading a missing or damaged table or document can raise.
-UNREADABLE = (OSError, ValueError, KeyError, PySparkException, Py4JJavaError)
+LEADING_FEATURES = 10
 
-_REPORT_SCHEMA = "check_name string, checked long, failed long, passed boolean"
 _SUMMARY_COLUMNS = (
     "records_explained",
     "records_audited",
@@ -53,6 +44,23 @@ def run_locked_model_audit(
     return audit_model(locked_forest(spark, data_dir), holdout_students(spark, data_dir), output)
 
 
+def publish_audit_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Audit the locked forest and publish its findings as one nested JSON document.
+
+    ``findings.json`` holds the ten leading risk drivers, the reference groups, the review flags,
+    the largest gap and the small groups. Returns it as read back, one row per leaf.
+    """
+    output = OutputFolder.for_job(spark, "publish_audit_summary", output_dir)
+    audit_model(locked_forest(spark, data_dir), holdout_students(spark, data_dir), output)
+    leaves = (
+        (path, None, value) if value is None or isinstance(value, str) else (path, value, None)
+        for path, value in json_leaves(output.read_json("findings.json"))
+    )
+    return literal_frame(spark, leaves, "json_path string, figure double, label string")
+
+
 def validate_audit_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, validate_only: bool = False
 ) -> DataFrame:
@@ -96,6 +104,7 @@ def audit_model(
         "reference_groups": REFERENCE_GROUPS,
     }
     output.write_json("configuration.json", configuration)
+    output.write_json("findings.json", audit_findings(output))
     return stored
 
 
@@ -106,14 +115,12 @@ def check_audit(
     threshold: float = policy.ALERT_THRESHOLD,
 ) -> DataFrame:
     """Eight checks of an audit's stored outputs. One that cannot read its tables fails."""
-    spark, stored = output.spark, output.read_table
-    fresh = materialize(_scores(model, records))
+    stored, fresh = output.read_table, materialize(_scores(model, records))
     frame = fairness.audit_table(fairness.audited_scores(fresh, records), threshold)
 
-    def model_inputs() -> DataFrame:
+    def model_inputs() -> list[bool]:
         used = {*model.columns_used, *output.read_json("configuration.json")["model_inputs"]}
-        allowed = [[name in STUDENT_ROLES.model_inputs] for name in used]
-        return literal_frame(spark, allowed, "ok boolean")
+        return [name in STUDENT_ROLES.model_inputs for name in used]
 
     def curve_points() -> DataFrame:
         curves = min(response.INDIVIDUAL_CURVES, fresh.count())
@@ -130,17 +137,35 @@ def check_audit(
         "gaps": lambda: checks.gap_rows(stored("gaps"), stored("group_metrics")),
         "flag_counts": lambda: checks.flag_counts(stored("gaps"), output.read_json("summary.json")),
     }
-    rows = map_concurrently(spark, lambda item: _run_check(*item), verdicts.items())
-    return literal_frame(spark, rows, _REPORT_SCHEMA)
+    return checks.verdict_report(output.spark, verdicts)
 
 
-def _run_check(name: str, verdicts: Callable[[], DataFrame]) -> tuple[str, int, int, bool]:
-    try:
-        checked, failed = checks.checked_and_failed(verdicts())
-    except UNREADABLE as error:
-        logger.warning("check %s cannot read its input: %s", name, error)
-        checked, failed = 1, 1
-    return name, checked, failed, failed == 0
+def audit_findings(output: OutputFolder) -> dict:
+    """What a stored audit has found, as one nested document. An undefined figure is None."""
+    summary, groups = output.read_json("summary.json"), output.read_table("group_metrics")
+    leading = output.read_table("grouped_importance").orderBy("feature_rank").selectExpr(
+        "original_feature AS name", "mean_absolute_shap importance", "encoded_components components"
+    )
+    small = groups.where("small_sample").orderBy(*fairness.GROUP)
+    small = small.selectExpr("dimension", "group_name AS group", "n", "dropouts")
+    references = fairness.reference_groups(groups)
+    return {
+        "model": {
+            "alert_threshold": output.read_json("configuration.json")["alert_threshold"],
+            "records_audited": summary["records_audited"],
+        },
+        "explanation": {name: summary[name] for name in ("records_explained", "expected_value")},
+        "top_features": [row.asDict() for row in leading.head(LEADING_FEATURES)],
+        "reference_groups": references,
+        "flags": {name: summary[f"{name}_flags"] for name in ("four_fifths", "equalized_odds")},
+        "largest_gap": {
+            "dimension": summary["largest_gap_dimension"],
+            "group": summary["largest_gap_group"],
+            "reference_group": references.get(summary["largest_gap_dimension"]),
+            "gap": summary["largest_gap"],
+        },
+        "small_groups": [row.asDict() for row in small.collect()],
+    }
 
 
 def _scores(model: RiskModel, records: DataFrame) -> DataFrame:

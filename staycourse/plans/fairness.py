@@ -86,16 +86,16 @@ def out_of_fold_recalibration(
 
 
 def reweighting_experiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 3
 ) -> DataFrame:
     """Whether group-aware weighting or resampling narrows error-rate gaps, and at what price.
 
     One row per strategy, evaluation ('nested_cv' or 'new_cohort') and audit dimension. Writes the
-    underlying ``scores`` and the ``report``.
+    underlying ``scores`` and the ``report``. Nesting fits a model for every pair of ``folds``.
     """
     output = OutputFolder.for_job(spark, "reweighting_experiment", output_dir)
     train, later = training_students(spark, data_dir), holdout_students(spark, data_dir)
-    scores = output.write_table("scores", mitigation.mitigation_scores(train, later))
+    scores = output.write_table("scores", mitigation.mitigation_scores(train, later, folds=folds))
     return output.write_table("report", mitigation.mitigation_report(scores))
 
 

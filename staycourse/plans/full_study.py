@@ -16,12 +16,14 @@ from staycourse.models.search import Candidate, candidate_grid
 from staycourse.operators import checks
 from staycourse.operators.frames import fingerprint, literal_frame, stack
 from staycourse.operators.sampling import held_back, outcome_counts
-from staycourse.plans.audit import UNREADABLE, audit_model, check_audit
+from staycourse.plans.audit import audit_model, check_audit
 from staycourse.plans.feature_study import study_features
 from staycourse.plans.inputs import training_students
 from staycourse.plans.preparation import SPLITS
+from staycourse.plans.reconciliation import check_explanations, check_model_selection
 from staycourse.plans.release import compare_with_training, select_model
 from staycourse.plans.validation import check_predictions, check_selection
+from staycourse.settings import FitSettings
 from staycourse.sources.outputs import OutputFolder
 
 logger = logging.getLogger(__name__)
@@ -44,7 +46,8 @@ def run_full_study(
     output = OutputFolder.for_job(spark, "run_full_study", output_dir)
     records = training_students(spark, data_dir)
     study = _Study(records, output, candidates or candidate_grid())
-    inputs = hashlib.sha256(f"{fingerprint(records)} {study.candidates}".encode()).hexdigest()
+    described = f"{fingerprint(records)} {study.candidates} {FitSettings.of(spark)}"
+    inputs = hashlib.sha256(described.encode()).hexdigest()
     progress = _Progress(output.child("progress"), inputs, may_run=not validate_only)
 
     counts = outcome_counts(records)
@@ -84,7 +87,7 @@ class _Progress:
         name = f"{stage}.json"
         try:
             marker = self._folder.read_json(name)
-        except UNREADABLE:
+        except checks.UNREADABLE:
             marker = {}
         if marker.get("built_on") != self._upstream:
             if not self._may_run:
@@ -126,21 +129,22 @@ class _Study:
         self._conclude("features", partitions, selection)
 
     def check_models(self) -> None:
-        bundle, test = self._bundle(), self._dataset("test")
-        predictions = self.output.read_table("models/predictions")
-        folder = self.output.child("checks")
-        report = check_predictions(predictions, predictions, test, folder, bundle.alert_threshold)
-        rescored = checks.same_rows(predictions, bundle.score(test), ["record_id"])
-        _, stale = checks.checked_and_failed(rescored)
-        self._conclude("models", report, checks.zero_report(folder.spark, stale_predictions=stale))
+        test, models = self._dataset("test"), self.output.child("models")
+        stored, threshold = models.read_table("predictions"), self._bundle().alert_threshold
+        self._conclude(
+            "models",
+            check_predictions(lambda: stored, stored, test, self.output.child("checks"), threshold),
+            _as_counts(check_model_selection(test, models, self.candidates)),
+        )
 
     def check_audit(self) -> None:
         bundle, audit = self._bundle(), self.output.child("audit")
-        report = check_audit(bundle.model, self._dataset("test"), audit, bundle.alert_threshold)
+        audited = bundle.model, self._dataset("test"), audit, bundle.alert_threshold
         too_wide = audit.read_table("generalization_gaps").where(~F.col("within_limits")).count()
         self._conclude(
             "audit",
-            report.selectExpr("check_name", "double(failed) AS observed", "passed"),
+            _as_counts(check_audit(*audited)),
+            _as_counts(check_explanations(*audited)),
             checks.zero_report(audit.spark, wide_generalization_gaps=too_wide),
         )
 
@@ -152,3 +156,7 @@ class _Study:
 
     def _bundle(self) -> ModelBundle:
         return ModelBundle.load(self.output.child("models/bundle"))
+
+
+def _as_counts(verdicts: DataFrame) -> DataFrame:
+    return verdicts.selectExpr("check_name", "double(failed) AS observed", "passed")

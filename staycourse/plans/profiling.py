@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from staycourse.schema import (
     PREDICTORS,
     STUDENT_ROLES,
 )
-from staycourse.sources.outputs import OutputFolder
+from staycourse.sources.outputs import OutputFolder, json_leaves
 from staycourse.sources.tables import read_table
 
 REVIEWED_FOR_OUTLIERS = (*STUDENT_ROLES.numeric, "age_at_enrollment")
@@ -135,7 +133,7 @@ def publish_data_summary(
     long = (long_form(row, row.columns).toDF("json_path", "figure") for row in wide.values())
     tables = output.write_tables(dict(zip(wide, long)))
     output.write_json("summary.json", _nested(dict(stack(tables.values()).collect())))
-    figures = _flattened(output.read_json("summary.json"))
+    figures = json_leaves(output.read_json("summary.json"))
     return literal_frame(spark, figures, "json_path string, figure double")
 
 
@@ -162,11 +160,3 @@ def _nested(figures: dict[str, float | None]) -> dict:
             place = place.setdefault(parent, {})
         place[key] = figure
     return document
-
-
-def _flattened(document: dict, prefix: str = "") -> Iterator[tuple[str, float | None]]:
-    for key, value in document.items():
-        if isinstance(value, dict):
-            yield from _flattened(value, f"{prefix}{key}.")
-        else:
-            yield prefix + key, value

@@ -100,7 +100,7 @@ def select_model(
     finalists = [one for one in candidates if (one.model_name, one.params) in best]
 
     def refit(candidate: Candidate) -> tuple[str, RiskModel]:
-        folder = output.child("models/" + re.sub(r"\W+", "_", candidate.model_name.lower()))
+        folder = family_folder(output, candidate.model_name)
         return candidate.model_name, folds.refit(candidate).save(folder)
 
     models = dict(map_concurrently(output.spark, refit, finalists))
@@ -138,6 +138,11 @@ def select_model(
     )
 
 
+def family_folder(output: OutputFolder, model_name: str) -> OutputFolder:
+    """Where a model selection keeps the refitted model of a family."""
+    return output.child("models/" + re.sub(r"\W+", "_", model_name.lower()))
+
+
 def run_release_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -209,7 +214,8 @@ def _choose(
     """The stored family comparison and the choice. Also writes the winner's threshold search."""
     families = output.write_table("model_comparison", comparison.family_comparison(grid))
     swept = thresholds.sweep(comparison.selected_scores(tuning, families), comparison.CANDIDATE)
-    search = output.write_table("threshold_search", swept)
+    marked = thresholds.with_choice_marked(swept, comparison.CANDIDATE)
+    search = output.write_table("threshold_search", marked)
     best = thresholds.choose_threshold(search, comparison.CANDIDATE).select(*Choice._fields).first()
     return families, best and Choice(*best)
 

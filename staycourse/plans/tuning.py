@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycourse.cluster import materialize
 from staycourse.operators import comparison, curves, thresholds
 from staycourse.operators.comparison import CANDIDATE
 from staycourse.plans.inputs import tuning_scores
@@ -22,7 +23,10 @@ def cv_grid_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output = OutputFolder.for_job(spark, "cv_grid_results", output_dir)
     grid = comparison.grid_summary(cv_fold_metrics(spark, data_dir)).drop("scored_rows")
-    return output.write_table("grid_results", grid, partition_by=["model_name"])
+    # Not read back, because a folder name cannot tell an empty family name from a null one.
+    grid = materialize(grid)
+    output.write_table("grid_results", grid, partition_by=["model_name"])
+    return grid
 
 
 def cv_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,17 @@ checks what an earlier run left in ``output_dir``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.cluster import run_concurrently
+from staycourse.cluster import materialize
 from staycourse.operators import attribution, checks, outreach
-from staycourse.operators.frames import stack
+from staycourse.operators.frames import literal_frame, stack
 from staycourse.operators.records import first_semester_view, usable_scores
 from staycourse.plans.feature_study import select_top_features
 from staycourse.plans.inputs import all_students, holdout_students, training_students
@@ -26,15 +27,10 @@ from staycourse.sources.tables import read_table
 # The dropout probability from which the logged SHAP values are measured.
 LOGGED_BASE_VALUE = 0.33
 
-_PREDICTION_COUNTS = (
-    "bad_probabilities",
-    "bad_sums",
-    "unknown_records",
-    "unscored_students",
-    "outcome_mismatches",
-    "wrong_flags",
-    "wrong_predictions",
-)
+_OFFENCE_SCHEMA = "record_id bigint, check_name string, offences bigint"
+
+# Some checks by name, and how to compute what they share.
+Parts = Mapping[Sequence[str], Callable[[], DataFrame]]
 
 
 def validate_prepared_data(
@@ -52,10 +48,21 @@ def validate_prepared_data(
     }
     if not validate_only:
         output.write_tables(given)
-    stored = {name: output.read_table(name) for name in given}
-    lost = stack(given[name].join(stored[name], "record_id", "left_anti") for name in given)
-    offences = output.write_table("offending_ids", checks.partition_offences(stored, lost))
-    return output.write_table("check_report", checks.partition_report(stored, offences))
+
+    @cache
+    def stored() -> dict[str, DataFrame]:
+        return {name: output.read_table(name) for name in given}
+
+    def id_offences() -> DataFrame:
+        lost = stack(given[name].join(stored()[name], "record_id", "left_anti") for name in given)
+        return checks.partition_offences(stored(), lost)
+
+    figures = {
+        ("future_columns", "missing_audit_columns"): lambda: checks.column_report(spark, stored()),
+        ("train_share_drift", "test_share_drift"): lambda: checks.drift_report(stored()),
+    }
+    report = _report_and_list({checks.ID_CHECKS: id_offences}, figures, output)
+    return output.write_table("check_report", report)
 
 
 def validate_selected_features(
@@ -75,25 +82,35 @@ def validate_selected_features(
 
 def check_selection(datasets: Mapping[str, DataFrame], output: OutputFolder) -> DataFrame:
     """Six checks of a stored feature selection and of the datasets that were narrowed to it."""
-    names = output.read_json("selected_features.json")
-    ranking = output.read_table("information_ranking").orderBy("feature_rank")
-    best = [row.encoded_feature for row in ranking.head(policy.SELECTED_FEATURES)]
-    narrowed = {name: output.read_table(f"{name}_selected") for name in datasets}
-    matching = [one for one in narrowed.values() if checks.selected_columns_match(one, names)]
-    lost = stack(datasets[name].join(narrowed[name], "record_id", "left_anti") for name in datasets)
-    forbidden = ranking.where(~F.col("source_column").isin(*STUDENT_ROLES.model_inputs))
+    table, names = cache(output.read_table), partial(output.read_json, "selected_features.json")
+    ranking = partial(table, "information_ranking")
+
+    def matching() -> list[DataFrame]:
+        narrowed = (table(f"{name}_selected") for name in datasets)
+        return [one for one in narrowed if checks.selected_columns_match(one, names())]
+
+    def wrong_names() -> int:
+        best = ranking().orderBy("feature_rank").head(policy.SELECTED_FEATURES)
+        pairs = zip_longest(names(), (row["encoded_feature"] for row in best))
+        return sum(saved != ranked for saved, ranked in pairs)
+
+    def lost(name: str) -> int:
+        return datasets[name].join(table(f"{name}_selected"), "record_id", "left_anti").count()
+
+    def counted(name: str) -> DataFrame:
+        return checks.zero_report(output.spark, **{name: counters[name]()})
+
+    forbidden = ~F.col("source_column").isin(*STUDENT_ROLES.model_inputs)
     counters = {
-        "forbidden_features": forbidden.count,
-        "lost_records": lost.count,
-        "unfilled_records": lambda: sum(checks.not_finite(one, names).count() for one in matching),
+        "wrong_names": wrong_names,
+        "wrong_tables": lambda: len(datasets) - len(matching()),
+        "forbidden_features": lambda: ranking().where(forbidden).count(),
+        "lost_records": lambda: sum(map(lost, datasets)),
+        "unfilled_records": lambda: sum(checks.not_finite(t, names()).count() for t in matching()),
     }
-    counts = checks.zero_report(
-        output.spark,
-        wrong_names=sum(saved != ranked for saved, ranked in zip_longest(names, best)),
-        wrong_tables=len(narrowed) - len(matching),
-        **dict(zip(counters, run_concurrently(output.spark, *counters.values()))),
-    )
-    return counts.unionByName(checks.rank_report(ranking, "feature_rank"))
+    parts = {(name,): partial(counted, name) for name in counters}
+    parts["missing_ranks",] = lambda: checks.rank_report(ranking(), "feature_rank")
+    return checks.gathered_report(output.spark, parts)
 
 
 def validate_predictions(
@@ -107,30 +124,33 @@ def validate_predictions(
     logged, students = (read_table(spark, data_dir, name) for name in ("risk_scores", "students"))
     if not validate_only:
         output.write_table("predictions", outreach.prediction_table(usable_scores(logged)))
-    stored = output.read_table("predictions")
+    stored = partial(output.read_table, "predictions")
     return output.write_table("check_report", check_predictions(stored, logged, students, output))
 
 
 def check_predictions(
-    predictions: DataFrame,
+    predictions: Callable[[], DataFrame],
     scores: DataFrame,
     students: DataFrame,
     output: OutputFolder,
     threshold: float = policy.ALERT_THRESHOLD,
 ) -> DataFrame:
-    """Eleven checks of a stored prediction table and the scores behind it."""
-    found = [
-        checks.probability_offences(scores),
-        checks.reconciliation_offences(scores, students),
-        checks.decision_offences(predictions, threshold),
-    ]
-    offences = output.write_table("offending_ids", stack(found))
-    reports = [
-        checks.count_report(offences, _PREDICTION_COUNTS),
-        checks.rank_report(predictions),
-        checks.target_report(predictions, threshold),
-    ]
-    return stack(reports)
+    """Eleven checks of the table that ``predictions`` reads, and of the scores behind it."""
+    reconciled = partial(checks.reconciliation_offences, scores, students)
+    offences = {
+        ("bad_probabilities", "bad_sums"): partial(checks.probability_offences, scores),
+        ("unknown_records", "unscored_students", "outcome_mismatches"): reconciled,
+        ("wrong_flags", "wrong_predictions"): lambda: checks.decision_offences(
+            predictions(), threshold
+        ),
+    }
+    figures = {
+        ("missing_ranks",): lambda: checks.rank_report(predictions()),
+        ("dropout_recall", "dropout_precision", "capture_rate"): lambda: checks.target_report(
+            predictions(), threshold
+        ),
+    }
+    return _report_and_list(offences, figures, output)
 
 
 def validate_attributions(
@@ -146,3 +166,17 @@ def validate_attributions(
     stored = output.write_table("review", review)
     output.write_table("failing_records", stored.where(~F.col("passed")))
     return stored
+
+
+def _report_and_list(offences: Parts, figures: Parts, output: OutputFolder) -> DataFrame:
+    """The report of counted offences and other figures. Writes the ids that could be found."""
+    listed = [literal_frame(output.spark, [], _OFFENCE_SCHEMA)]
+
+    def counted(names: Sequence[str]) -> DataFrame:
+        listed.append(found := materialize(offences[names]()))
+        return checks.count_report(found, names)
+
+    counts = {names: partial(counted, names) for names in offences}
+    report = checks.gathered_report(output.spark, counts | figures)
+    output.write_table("offending_ids", stack(listed))
+    return report

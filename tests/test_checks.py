@@ -8,16 +8,39 @@ from pyspark.sql import functions as F
 from staycourse.cluster import materialize
 from staycourse.operators import checks, outreach
 from staycourse.plans import audit, explanation, fairness_sql, inputs, scoring_sql, validation
+from staycourse.plans.reconciliation import check_explanations, validate_explanation_reports
 from staycourse.sources.tables import read_table
-from tests.helpers import SMALL, ask_duckdb, load, make_data
+from tests.helpers import SMALL, ask_duckdb, changed, damaged, failures, load, make_data
 
 
-def failures(report):
-    return {row.check_name for row in report.where(~F.col("passed")).collect()}
+def corrupt(output, table):
+    for part in Path(output.path(table)).glob("part-*"):
+        part.write_text("no longer Parquet")
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "needing_column", "needing_table"),
+    [
+        (validation.validate_predictions, "predictions", "outcome", 3, 6),
+        (validation.validate_prepared_data, "train", "outcome", 2, 7),
+        (validation.validate_selected_features, "information_ranking", "feature_rank", 2, 3),
+    ],
+)
+def test_an_unreadable_table_fails_its_checks_and_no_others(
+    spark, output, job, table, column, needing_column, needing_table
+):
+    names = sorted(row.check_name for row in job(spark, SMALL, output.root).collect())
 
+    def unanswered(folder=output):
+        job(spark, SMALL, folder.root, validate_only=True)
+        report = folder.read_table("check_report").collect()
+        assert sorted(row.check_name for row in report) == names
+        return sum(row.observed is None and not row.passed for row in report)
 
-def changed(frame, column, where, value):
-    return frame.withColumn(column, F.when(F.expr(where), value).otherwise(F.col(column)))
+    output.write_table(table, materialize(output.read_table(table)).drop(column))
+    assert unanswered() == needing_column
+    corrupt(output, table)
+    assert unanswered() == needing_table <= unanswered(output.child("absent"))
 
 
 def test_partition_checks_count_and_list_the_offences(spark):
@@ -58,7 +81,7 @@ def test_a_damaged_prediction_fails_its_check(spark, output, column, value, chec
     scores, students = inputs.heldout_scores(spark, SMALL), read_table(spark, SMALL, "students")
     whole = outreach.prediction_table(scores)
     before, after = (
-        failures(validation.check_predictions(table, scores, students, output))
+        failures(validation.check_predictions(lambda: table, scores, students, output))
         for table in (whole, changed(whole, column, "risk_rank = 1", value))
     )
     assert after - before == {check}
@@ -85,8 +108,8 @@ def test_each_damage_to_a_feature_selection_fails_its_check(spark, output):
     assert [row.observed for row in report.collect()] == [1] * 6
 
 
-def test_the_audit_summary_agrees_with_its_parts(spark, tmp_path, awkward):
-    summary = audit.run_locked_model_audit(spark, awkward).first().asDict()
+def test_the_audit_summary_and_findings_agree_with_their_parts(spark, tmp_path, awkward, output):
+    summary = audit.run_locked_model_audit(spark, awkward, output.root).first().asDict()
 
     values = explanation.tree_shap_values(spark, awkward).toPandas()
     records = values["record_id"].nunique()
@@ -106,6 +129,33 @@ def test_the_audit_summary_agrees_with_its_parts(spark, tmp_path, awkward):
     }
     assert summary == pytest.approx({name: expected[name] for name in summary})
 
+    published = audit.publish_audit_summary(spark, awkward, output.root).collect()
+    leaves = {path: label if figure is None else figure for path, figure, label in published}
+    leading = [leaves[f"top_features.{place}.name"] for place in range(1, 11)]
+    assert leading == list(importance.nlargest(10).index)
+    gaps = ask_duckdb(fairness_sql.FAIRNESS_GAPS, as_logged).to_pylist()
+    assert all(leaves[f"reference_groups.{g['dimension']}"] == g["reference_group"] for g in gaps)
+    assert leaves["largest_gap.gap"] == pytest.approx(expected["largest_gap"])
+    assert len(leaves) == 4 + 3 * 10 + 6 + 2 + 4 + 4 * expected["small_groups"]
+
+
+def test_each_damage_to_an_explanation_report_fails_the_matching_checks(spark, holdout, output):
+    report = validate_explanation_reports(spark, SMALL, output.root)
+    forest = inputs.locked_forest(spark, SMALL)
+    features, columns = len(forest.features), len(forest.columns_used)
+    due = sorted(row.checked for row in report.where("passed").collect())
+    assert due == sorted([features, columns, features, columns, 1, 3, 36])
+
+    with (
+        damaged(output, "encoded_importance", "mean_signed_shap", "feature_rank = 5", 0.5),
+        damaged(output, "grouped_importance", "feature_rank", "feature_rank = 1", 99),
+        damaged(output, "local_cases", "effect", "rank_in_case = 12", "none"),
+    ):
+        report = check_explanations(forest, holdout, output).where("NOT passed")
+        failed = dict(report.select("check_name", "failed").collect())
+    assert failed == dict(encoded_importance=1, grouped_ranks=1, top_feature=1, local_rows=3)
+    assert len(failures(check_explanations(forest, holdout, output.child("absent")))) == 7
+
 
 def test_each_damage_to_an_audit_fails_the_matching_checks(spark, holdout, output):
     report = audit.validate_audit_outputs(spark, SMALL, output.root)
@@ -132,14 +182,11 @@ def test_each_damage_to_an_audit_fails_the_matching_checks(spark, holdout, outpu
         ("group_metrics", "dropout_recall", one_group, -0.1, {"group_rates", "gaps"}),
         ("gaps", "four_fifths_flag", one_group, flipped, {"gaps", "flag_counts"}),
     ]
-    for table, column, where, value, expected in damages:
-        whole = materialize(output.read_table(table))
-        output.write_table(table, changed(whole, column, where, value))
-        assert failures(audit.check_audit(forest, holdout, output)) == expected
-        output.write_table(table, whole)
+    for *damage, expected in damages:
+        with damaged(output, *damage):
+            assert failures(audit.check_audit(forest, holdout, output)) == expected
 
-    for part in Path(output.path("average_curves")).glob("part-*"):
-        part.write_text("no longer Parquet")
+    corrupt(output, "average_curves")
     rechecked = audit.validate_audit_outputs(spark, SMALL, output.root, validate_only=True)
     assert failures(rechecked) == {"curve_points"}
     assert failures(audit.check_audit(forest, holdout, output.child("absent"))) == set(checked)

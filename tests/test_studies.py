@@ -17,8 +17,18 @@ from staycourse.models.search import Candidate, CrossValidation, candidate_grid
 from staycourse.plans import full_study, inputs, release, tuning_sql
 from staycourse.plans.fairness import reweighting_experiment
 from staycourse.plans.feature_study import run_feature_study
+from staycourse.plans.reconciliation import validate_model_selection
 from staycourse.schema import PREDICTORS
-from tests.helpers import SMALL, ask_duckdb, assert_same_rows, load, make_data
+from tests.helpers import (
+    MEDIUM,
+    SMALL,
+    ask_duckdb,
+    assert_same_rows,
+    damaged,
+    failures,
+    load,
+    make_data,
+)
 
 CANDIDATES = [
     Candidate("Dummy Baseline", {}, Prior()),
@@ -81,6 +91,48 @@ def test_model_selection_agrees_with_what_it_wrote(spark, tmp_path, output):
     assert chosen.holdout_capture == pytest.approx(written["top_risk_flag"][dropout].mean())
 
 
+def test_each_damage_to_a_model_selection_fails_the_matching_check(spark, output):
+    def validated(folder=output, **options):
+        return validate_model_selection(spark, SMALL, folder.root, candidates=CANDIDATES, **options)
+
+    due = [row.checked for row in validated().where("passed").collect()]
+    assert sorted(due) == [2, 2, 3, 3, 3, 3, 31, 91, output.read_table("predictions").count()]
+
+    summary = output.read_json("summary.json")
+    output.write_json("summary.json", summary | {"meets_recall": not summary["meets_recall"]})
+    output.write_bytes("configuration.json", b"{ cut off")
+    with (
+        damaged(output, "model_comparison", "cv_accuracy", "model_rank = 2", 0.1),
+        damaged(output, "threshold_search", "threshold_pct", "threshold_pct = 95", 94),
+        damaged(output, "predictions", "p_enrolled", "risk_rank = 9", 0.999),
+        damaged(output, "capacity", "dropouts_captured", "scope = 'holdout'", 1),
+        damaged(output, "metrics", "dropout_recall", "true", 0.01),
+    ):
+        report = validated(validate_only=True).where("NOT passed")
+        assert dict(report.select("check_name", "failed").collect()) == {
+            "model_comparison": 1,
+            "threshold_search": 2,
+            "locked_choice": 1,
+            "predictions": 1,
+            "capacity": 1,
+            "metrics": 1,
+            "targets": 1,
+        }
+    assert len(failures(validated(output.child("absent"), validate_only=True))) == 9
+
+
+def test_the_real_grid_passes_all_stages_and_beats_the_approval_rate(spark, output):
+    stages = full_study.run_full_study(spark, MEDIUM, output.root)
+    assert [row.status for row in stages.collect()] == ["ok"] * 6
+    grid = output.read_table("models/grid_results").toPandas()
+    assert len(grid) == 29 and (grid["mean_weighted_auc"] > 0.65).sum() == 28
+
+    test = output.read_table("features/test").toPandas().fillna({"approval_rate": 0})
+    dropouts = test.sort_values(["approval_rate", "record_id"])["outcome"] == "Dropout"
+    simple_capture = dropouts[: -(-3 * len(test) // 10)].sum() / dropouts.sum()
+    assert output.read_json("models/summary.json")["capture_rate"] >= simple_capture
+
+
 def test_the_baseline_alone_is_never_released(spark, tmp_path):
     baseline = load("cv_scores").to_pandas().query("model_name == 'Dummy Baseline'")
     data = make_data(tmp_path, cv_scores=baseline)
@@ -125,6 +177,8 @@ def test_the_full_study_stops_restarts_and_validates(spark, awkward, output, mon
     assert sizes == [labelled, tested, tested] * 2
     assert statuses(awkward, validate_only=True)[0] == "failed"
 
+    with damaged(output, "audit/local_cases", "shap_value", "rank_in_case = 1", 0.0):
+        assert statuses(validate_only=True) == ["ok"] * 5 + ["failed"]
     predictions = materialize(output.read_table("models/predictions"))
     output.write_table("models/predictions", predictions.where("risk_rank <> 7"))
     assert statuses(validate_only=True) == ["ok"] * 4 + ["failed", "not_run"]
