@@ -2,11 +2,12 @@
 
 Every window of a text is compressed with a dictionary learnt from toxic text and with one learnt
 from ordinary text. A window is suspect if the first saves a calibrated number of bytes over the
-second, and the strongest run of suspect windows gives the document's score.
+second, and the suspect windows, in all and in their densest run, give the document's score.
 
 Abuse is mostly ordinary prose with a few other words, and two dictionaries of ordinary prose
 differ by chance far more than by those words. So each dictionary keeps only what sets its class
-apart, and words are recoded to eight bytes each, so that parts of words cannot match by chance.
+apart. And a word is recoded to eight bytes for itself and eight for its stem, so that other parts
+of words cannot match by chance, while unseen forms of a known insult still do.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import functools
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -26,12 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.cluster import broadcast_if_small, materialize
-from staycourse.llm.arrays import bounds_of, chunk_slices, lists, mix, ranges, sigmoid
+from staycourse.llm.arrays import bounds_of, chunk_slices, lists, mix, ranges, run_sums, sigmoid
 from staycourse.llm.tasks import text_function, unused_name
 from staycourse.llm.words import ALPHANUMERIC, Words
 
 WINDOW_WORDS = 16
-# A dictionary holds at most this many words.
+STEM_BYTES = 5
+# A dictionary holds at most this many words and stems.
 DICTIONARY_WORDS = 8192
 FOLDS = 5
 
@@ -39,7 +41,7 @@ FOLDS = 5
 _LIFT = 15
 _EVIDENCE = 8
 # Zeros around a window make it compressible, so zstandard never stores it as it is.
-_MARGIN_WORDS = 4
+_MARGIN_CODES = 4
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,10 @@ class Dictionaries:
         """For every window of every text, how many bytes the toxic dictionary saves."""
         words = Words.of(texts, ALPHANUMERIC)
         bounds = bounds_of(-(-words.counts // WINDOW_WORDS))
-        codes = np.zeros(bounds[-1] * WINDOW_WORDS, np.uint64)
-        codes[ranges(bounds[:-1] * WINDOW_WORDS, words.counts)] = mix(words.hashes())
-        framed = np.pad(codes.reshape(-1, WINDOW_WORDS), [(0, 0), (_MARGIN_WORDS, _MARGIN_WORDS)])
+        codes = np.zeros((bounds[-1] * WINDOW_WORDS, 2), np.int64)
+        codes[ranges(bounds[:-1] * WINDOW_WORDS, words.counts)] = _codes(words)
+        margins = [(0, 0), (_MARGIN_CODES, _MARGIN_CODES)]
+        framed = np.pad(codes.reshape(-1, 2 * WINDOW_WORDS), margins)
         windows = framed.view(f"V{framed.shape[1] * 8}").ravel().tolist()
         ordinary, toxic = (
             np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int16)
@@ -73,9 +76,9 @@ class WindowRule:
     ordinary_rate: float
 
     def evidence(self, savings: pa.ListArray) -> np.ndarray:
-        """Per text, the log-likelihood ratio of its most toxic run, on a compressed scale.
+        """Per text, on a compressed scale, the log-likelihood ratio of its being toxic.
 
-        The ratio is divided by the number of places at which such a run could begin by chance.
+        It may be so throughout, or in one run, whose ratio is shared among all possible runs.
         """
         suspect = math.log(self.toxic_rate / self.ordinary_rate)
         plain = math.log((1 - self.toxic_rate) / (1 - self.ordinary_rate))
@@ -86,7 +89,8 @@ class WindowRule:
             so_far = np.cumsum(ratios[begin:end])
             lowest = np.minimum.accumulate(np.minimum(so_far, 0))
             strongest[text] = (so_far - lowest).max(initial=0)
-        return np.arcsinh(strongest - np.log1p(windows))
+        throughout = run_sums(ratios, bounds_of(windows))
+        return np.arcsinh(np.logaddexp(throughout, strongest - 2 * np.log1p(windows)))
 
 
 @dataclass(frozen=True)
@@ -146,6 +150,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
+def _codes(words: Words) -> np.ndarray:
+    """For every word, its own code and that of its stem."""
+    stems = replace(words, ends=np.minimum(words.ends, words.starts + STEM_BYTES))
+    return mix(np.column_stack([words.hashes(), ~stems.hashes()])).view(np.int64)
+
+
 @functools.lru_cache(maxsize=2 * (FOLDS + 1))
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # The fast strategy with a target length leaves literals uncoded: only matches save bytes.
@@ -210,21 +220,30 @@ def _map_folds(
 
 
 class _WordCounts:
-    """In how many texts of each label and fold the most one-sided words occur."""
+    """In how many texts of each label and fold the most one-sided words occur.
+
+    A stem counts once for each of its words. A word that keeps the same neighbours is part of a
+    shared passage, whatever the labels of its texts, and is left out.
+    """
 
     def __init__(self, examples: DataFrame) -> None:
         def texts_per_word(texts: pa.Array, _: int) -> dict:
             words = Words.of(texts, ALPHANUMERIC)
-            runs = np.split(mix(words.hashes()).view(np.int64), words.bounds[1:-1])
-            once = [run[np.diff(run, prepend=~run[:1]) != 0] for run in map(np.sort, runs)]
-            codes, counts = np.unique(np.concatenate(once), return_counts=True)
-            return {"code": codes, "texts": counts}
+            codes, spans = _codes(words), pairwise(words.bounds)
+            neighbours = mix((np.roll(codes[:, 0], 1) - np.roll(codes[:, 0], -1)).view(np.uint64))
+            once = [at + np.unique(codes[at:end, 0], return_index=True)[1] for at, end in spans]
+            firsts = np.concatenate(once)
+            distinct, which = np.unique(codes[firsts].ravel(), return_inverse=True)
+            contexts = np.zeros(len(distinct), np.uint64)
+            np.bitwise_or.at(contexts, which, (1 << (neighbours[firsts] & 63)).repeat(2))
+            return {"code": distinct, "texts": np.bincount(which), "contexts": contexts.view("i8")}
 
         cells = [(toxic, fold) for toxic in (0, 1) for fold in range(FOLDS)]
         names = [f"texts_{toxic}_{fold}" for toxic, fold in cells]
         sums = [f"sum(if(toxic = {toxic} AND fold = {fold}, texts, 0))" for toxic, fold in cells]
-        per_word = _map_folds(examples, texts_per_word, "code bigint, texts bigint").groupBy("code")
-        counts = materialize(per_word.agg(*map(F.expr, sums)).toDF("code", *names))
+        counted = _map_folds(examples, texts_per_word, "code bigint, texts bigint, contexts bigint")
+        per_word = counted.groupBy("code").agg(*map(F.expr, [*sums, "bit_count(bit_or(contexts))"]))
+        counts = materialize(per_word.toDF("code", *names, "contexts"))
         totals = counts.groupBy().sum(*names).first()
         self._totals = np.reshape([total or 0 for total in totals], (2, FOLDS))
 
@@ -234,6 +253,7 @@ class _WordCounts:
             odds = (self._totals[label].sum() + 1) / (self._totals[1 - label].sum() + 1)
             # Half the lift, so that words are at hand which qualify only without one fold.
             likely = counts.where(own >= other * float(odds * _LIFT / 2))
+            likely = likely.where(2 * F.col("contexts") > F.least(own, F.lit(16))).drop("contexts")
             return likely.orderBy(own.desc(), "code").limit(4 * DICTIONARY_WORDS)
 
         self._candidates = [one_sided(label).toArrow() for label in (0, 1)]
