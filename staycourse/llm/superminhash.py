@@ -14,7 +14,7 @@ from staycourse.llm.words import LOWER_CASE, Words
 # A prime, so that any stride visits every slot once.
 SLOTS = 251
 
-_EMPTY = np.iinfo(np.uint64).max
+_EMPTY = np.uint64(2**64 - 1)
 
 
 @dataclass(frozen=True)
