@@ -139,8 +139,9 @@ def _class_links(docs: DataFrame, classes: DataFrame, similarity: Similarity) ->
     groups = smallest_reachable(map_tiles(around_pivots, comparison.link_with_pivots, LINKS))
 
     grouped = contenders.join(broadcast_if_small(groups), F.expr("doc_id = node"), "left")
-    grouped = grouped.selectExpr("class_id", "signature", "coalesce(component_id, doc_id) AS group")
-    mixed = _mixed_tiles(materialize(members.join(grouped, "class_id")))
+    grouped = materialize(grouped.selectExpr("class_id", "coalesce(component_id, doc_id) AS group"))
+    labelled = members.join(broadcast_if_small(grouped), "class_id")
+    mixed = _mixed_tiles(labelled, contenders.select("class_id", "signature"))
     screened = map_tiles(mixed, comparison.screen, mixed.schema.toDDL())
     across = map_tiles(screened.join(texts, "class_id"), comparison.link_across_groups, LINKS)
     return across.union(groups)
@@ -159,10 +160,18 @@ def _shared_buckets(classes: DataFrame, band_slots: int) -> DataFrame:
         f"explode(array({', '.join(buckets)})) AS bucket",
     )
     totals = banded.groupBy("bucket").agg(
-        F.expr("count(*) AS size"), F.expr("sum(weight) AS load"), F.expr("min(class_id) AS pivot")
+        F.expr("count(*) AS size"),
+        F.expr("sum(weight) AS load"),
+        F.expr("min(class_id) AS pivot"),
+        F.expr("max(class_id) AS last"),
     )
     shared = materialize(totals.where("size > 1"))
-    return join_uneven(banded, shared, ["bucket"], "size").where("size > 1")
+    # Most buckets hold two classes, which the totals already name. Only the others are looked up.
+    couples = shared.where("size = 2").selectExpr(
+        "bucket", "load", "pivot", "explode(array(pivot, last)) AS class_id", "load DIV 2 AS weight"
+    )
+    crowds = join_uneven(banded, shared.where("size > 2"), ["bucket"], "size").where("size > 2")
+    return couples.union(crowds.select(*couples.columns))
 
 
 def _blocks(load: str) -> Column:
@@ -179,7 +188,7 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return others.selectExpr("tile", sides).distinct()
 
 
-def _mixed_tiles(members: DataFrame) -> DataFrame:
+def _mixed_tiles(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """Tiles of the buckets with several groups. A bucket's largest group never meets itself."""
     parts = members.groupBy("bucket", "group").agg(F.expr("sum(weight) AS weight"))
     totals = parts.groupBy("bucket").agg(
@@ -192,7 +201,7 @@ def _mixed_tiles(members: DataFrame) -> DataFrame:
     block = F.when(is_major, minor_blocks + F.pmod(draw, major_blocks))
     block = block.otherwise(F.pmod(draw, minor_blocks))
     partners = F.when(is_major, minor_blocks).otherwise(minor_blocks + major_blocks)
-    dealt = deal_to_tiles(rows, F.col("bucket"), block, partners)
+    dealt = deal_to_tiles(rows.join(signatures, "class_id"), F.col("bucket"), block, partners)
     return dealt.select("tile", "left", "right", "class_id", "group", "signature")
 
 
