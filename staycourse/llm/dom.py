@@ -98,8 +98,9 @@ class Page:
         self._open = self.elements[:]
         self._pending: list[str] = []
         self._linked_chars, self._in_link = 0, False
-        # An open inline element that is furniture, once for each level of its tag.
+        # An open inline element that is furniture, once for each level of its tag, and its block.
         self._muted: list[str] = []
+        self._muted_in = self.elements[0]
         parts = _MARKUP.split((markup or "").removeprefix("\ufeff"))
         self._text(parts[0])
         for closing, tag, attributes, text in zip(*(parts[n::5] for n in (2, 3, 4, 5))):
@@ -127,6 +128,7 @@ class Page:
         elif tag in _VOID or tag in ("html", "head", "body") or attributes.endswith("/"):
             return
         elif tag in self._muted[:1] or not self._muted and _is_inline_furniture(tag, attributes):
+            self._muted_in = self._muted_in if self._muted else self._open[-1]
             self._muted.append(tag)
 
     def _open_element(self, tag: str, label: str, furniture: bool) -> None:
@@ -144,8 +146,6 @@ class Page:
                 if self._open[depth].tag == tag:
                     del self._open[depth:]
                     break
-            if self._muted and self._muted[0] not in _FURNITURE:
-                self._muted.clear()
         elif tag == "a":
             self._in_link = False
         elif tag in self._muted[:1]:
@@ -153,7 +153,9 @@ class Page:
 
     def _text(self, text: str) -> None:
         if self._muted:
-            return
+            if self._muted_in in self._open:
+                return
+            self._muted.clear()
         if "&" in text:
             text = html.unescape(_HUGE_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
         self._pending.append(text)

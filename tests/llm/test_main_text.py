@@ -62,6 +62,7 @@ def test_odd_markup_has_its_stated_text(spark):
         "<header>Site</header><form><div class='with-sidebar'><article><header><h1>Title</h1>"
         "</header><p>Body<div id='comments-3'><article>First!</article></div></article>"
         "<div>We use cookies</div></div></form>": "Title\n\nBody",
+        "<div>a<svg>never closed</div><p>b<i hidden>nor this<p>c": "a\n\nb\n\nc",
         "<div>" * 20_000 + "deep": "deep",
         "<p>" + "long " * 400_000 + "<p>end<!-- open": "long " * 399_999 + "long\n\nend",
         "&#" + "9" * 5000 + ";" + "<a b='" * 20_000: "\ufffd",
