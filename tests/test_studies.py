@@ -98,6 +98,7 @@ def test_each_damage_to_a_model_selection_fails_the_matching_check(spark, output
     due = [row.checked for row in validated().where("passed").collect()]
     assert sorted(due) == [2, 2, 3, 3, 3, 3, 31, 91, output.read_table("predictions").count()]
 
+    # All this damage is made up for the test.
     summary = output.read_json("summary.json")
     output.write_json("summary.json", summary | {"meets_recall": not summary["meets_recall"]})
     output.write_bytes("configuration.json", b"{ cut off")
