@@ -28,7 +28,7 @@ from staycourse.functions.features import (
     look_up,
     outcome_index,
 )
-from staycourse.operators.frames import join_uneven
+from staycourse.operators.frames import join_by_own_counts
 from staycourse.operators.quantiles import interpolated, ranked_near, value_at, value_counts
 from staycourse.operators.records import labelled
 from staycourse.schema import OUTCOMES, STUDENT_ROLES, ColumnRoles, require_columns
@@ -339,7 +339,7 @@ def one_hot_long(records: DataFrame, encoder: Encoder, vocabulary: DataFrame) ->
     cells = records.selectExpr("record_id", *filled).unpivot("record_id", None, *key)
     known = vocabulary.select(*key, "training_rows", "encoded_feature")
     pooled = {coding.column: coding.features_by_level().get(0) for coding in encoder.categories}
-    return join_uneven(cells, known, key, "training_rows").select(
+    return join_by_own_counts(cells, known, key).select(
         "record_id",
         "column_name",
         F.coalesce("encoded_feature", look_up("column_name", pooled)).alias("encoded_feature"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staycourse.cluster import may_broadcast
+from staycourse.cluster import materialize, may_broadcast
 
 # A key is common if it has more than one in so many uses. So fewer keys than this can be common.
 COMMON_KEYS = 20_000
@@ -71,6 +71,17 @@ def join_uneven(
     )
 
 
+def join_by_own_counts(frame: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``join_uneven`` for a lookup that cannot tell which keys are common in the frame.
+
+    Unless the lookup is small, a first pass counts the frame's keys, those without an entry too.
+    """
+    if may_broadcast(lookup):
+        return frame.join(F.broadcast(lookup), list(key), "left")
+    used = frame.groupBy(*key).agg(F.count("*").alias("_uses")).join(lookup, list(key), "left")
+    return join_uneven(frame, materialize(used), key, "_uses").drop("_uses")
+
+
 def one_row_each(frame: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Exactly the named rows of a report, with nulls for those that the data did not produce."""
     wanted = literal_frame(frame.sparkSession, [[name] for name in names], f"{column} string")
