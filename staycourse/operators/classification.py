@@ -41,22 +41,7 @@ _LOG_LOSS_MARGIN = 2.0**-52
 
 def confusion_counts(scores: DataFrame, threshold: float = policy.ALERT_THRESHOLD) -> DataFrame:
     """Students per prediction rule, actual and predicted outcome, empty cells included."""
-    rules = {"default": default_prediction(), "thresholded": thresholded_prediction(threshold)}
-    cell = ["prediction_rule", "actual", "predicted"]
-    counts = (
-        scores.withColumns(rules)
-        .groupBy(F.col("outcome").alias("actual"), *rules)
-        .count()
-        .unpivot(["actual", "count"], list(rules), "prediction_rule", "predicted")
-        .groupBy(*cell)
-        .agg(F.sum("count").alias("students"))
-    )
-    cells = literal_frame(
-        scores.sparkSession,
-        product(rules, OUTCOMES, OUTCOMES),
-        "prediction_rule string, actual string, predicted string",
-    )
-    return cells.join(F.broadcast(counts), cell, "left").fillna(0, ["students"])
+    return _cell_sums(scores, threshold, students=F.lit(1))
 
 
 def rule_measures(confusion: DataFrame, names: Sequence[str] = PANEL_MEASURES) -> DataFrame:
@@ -69,8 +54,13 @@ def metric_panel(scores: DataFrame, threshold: float = policy.ALERT_THRESHOLD) -
     """Per rule, ten measures of the predictions and three of the probabilities themselves."""
     of_truth = F.get(F.array(*PROBABILITIES), outcome_index())
     loss = -F.log(clip(of_truth, _LOG_LOSS_MARGIN, 1 - _LOG_LOSS_MARGIN))
-    panel = rule_measures(confusion_counts(scores, threshold))
-    return attach(attach(panel, scores.agg(F.avg(loss).alias("log_loss"))), mean_roc_areas(scores))
+    panel = (
+        _cell_sums(scores, threshold, students=F.lit(1), loss=loss)
+        .groupBy("prediction_rule")
+        .agg(*_tally_cells(), F.expr("try_divide(sum(loss), sum(students)) AS log_loss"))
+        .select("prediction_rule", *measures.named(*PANEL_MEASURES), "log_loss")
+    )
+    return attach(panel, mean_roc_areas(scores))
 
 
 def outcome_report(confusion: DataFrame, rule: str = "thresholded") -> DataFrame:
@@ -115,5 +105,26 @@ def alert_quality(
     return rates.join(areas.selectExpr(*by, "auc AS dropout_auc"), list(by), "left")
 
 
+def _cell_sums(scores: DataFrame, threshold: float, **amounts: Column) -> DataFrame:
+    """The sums of some amounts in every cell of both rules' confusion matrices, from one scan."""
+    rules = {"default": default_prediction(), "thresholded": thresholded_prediction(threshold)}
+    cell = ["prediction_rule", "actual", "predicted"]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    filled = (
+        scores.withColumns(rules | amounts)
+        .groupBy(F.col("outcome").alias("actual"), *rules)
+        .agg(*sums)
+        .unpivot(["actual", *amounts], list(rules), "prediction_rule", "predicted")
+        .groupBy(*cell)
+        .agg(*sums)
+    )
+    cells = literal_frame(
+        scores.sparkSession,
+        product(rules, OUTCOMES, OUTCOMES),
+        "prediction_rule string, actual string, predicted string",
+    )
+    return cells.join(F.broadcast(filled), cell, "left").fillna(0, list(amounts))
+
+
 def _tally_cells() -> list[Column]:
     return measures.tally("actual", "predicted", "students")

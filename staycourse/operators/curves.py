@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staycourse import policy
 from staycourse.cluster import broadcast_if_small, materialize
 from staycourse.functions.decisions import is_dropout
-from staycourse.operators.ordering import ordered_pairs, with_running_totals
+from staycourse.operators.ordering import ordered_pairs, with_edges_below, with_running_totals
 from staycourse.schema import OUTCOMES, PROBABILITIES
 
 # The sketched area cuts the positives' scores into 2 ** 9 bands, placed with a rank error of 1e-4.
@@ -24,12 +24,10 @@ _SKETCH_ACCURACY = 10_000
 
 def one_against_rest(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each record once per ``outcome``: its ``score`` for it and whether it is a ``positive``."""
-    renamed = [f"{probability} AS {name}" for probability, name in zip(PROBABILITIES, OUTCOMES)]
-    return (
-        scores.selectExpr(*by, "outcome AS actual", *renamed)
-        .unpivot([*by, "actual"], None, "outcome", "score")
-        .selectExpr(*by, "outcome", "score", "actual = outcome AS positive")
-    )
+    views = (f"'{name}', {p}, outcome = '{name}'" for name, p in zip(OUTCOMES, PROBABILITIES))
+    # Not ``unpivot``: after that, Spark does not share a shuffle that a plan reads twice.
+    stacked = f"stack({len(OUTCOMES)}, {', '.join(views)}) AS (outcome, score, positive)"
+    return scores.selectExpr(*by, stacked)
 
 
 def dropout_against_rest(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +38,9 @@ def dropout_against_rest(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame
 def score_steps(binary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct score: ``positives``, ``negatives`` and ``points``, accumulated from the top."""
     counts = binary.groupBy(*by, "score").agg(*_class_counts(), F.lit(1).alias("points"))
-    return with_running_totals(counts, ["positives", "negatives", "points"], [F.desc("score")], by)
+    counts = counts.withColumn("falling", -F.col("score"))
+    steps = with_running_totals(counts, ["positives", "negatives", "points"], ["falling"], by)
+    return steps.drop("falling")
 
 
 def roc_areas(binary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,11 +71,7 @@ def sketched_roc_areas(binary: DataFrame, by: Sequence[str]) -> DataFrame:
     edges = materialize(binary.groupBy(*by).agg(F.expr(sketch).alias("edges")))
     edges = broadcast_if_small(edges, edges.count() * bands)
 
-    # A binary search for the number of edges below the score.
-    located = binary.join(edges, list(by)).withColumn("below", F.lit(0))
-    for bit in reversed(range(_BAND_BITS)):
-        step = f"IF(get(edges, below + {2**bit - 1}) < score, {2**bit}, 0)"
-        located = located.withColumn("below", F.expr(f"below + {step}"))
+    located = with_edges_below(binary.join(edges, list(by)), "edges", "score", bands - 1, "below")
     band = F.expr("2 * below + int(get(edges, below) <=> score)")
 
     counts = located.groupBy(*by, band.alias("band")).agg(*_class_counts())

@@ -1,9 +1,9 @@
 """Exact ranks and running totals that never gather a table, or a group, in one task.
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned by group and
-order together, so a large group spans many slices. Each slice is handled on its own and shifted
-by the totals of the slices before it. Slices that are read twice are checkpointed, because their
-bounds come from a sample and would move if they were computed again.
+A plain window sends a whole group to one task. Here the rows are cut into ranges of their order,
+so a large group spans many slices. Each slice is handled on its own and shifted by the totals of
+the slices before it. Slices that are read twice are checkpointed, because their bounds come from a
+sample and would move if they were computed again.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from staycourse.cluster import broadcast_if_small, has_at_most, materialize, shuffle_tasks
 
@@ -21,11 +22,13 @@ Order = Sequence[Column | str]
 WINDOW_ROWS = 100_000
 
 _PIECE = ["_group", "_slice"]
+# A sketched bound is off by at most one in so many rows of a slice.
+_BOUND_ACCURACY = 10
 
 
-def fits_window(stored: DataFrame) -> bool:
-    """Whether a stored frame is so small that its groups may be ordered without slicing."""
-    return has_at_most(stored, WINDOW_ROWS)
+def fits_window(rows: DataFrame | int) -> bool:
+    """Whether the groups of a stored frame, or of so many rows, may be ordered without slicing."""
+    return has_at_most(rows, WINDOW_ROWS) if isinstance(rows, DataFrame) else rows <= WINDOW_ROWS
 
 
 def with_running_totals(
@@ -41,20 +44,20 @@ def with_running_totals(
     """
     if by and small:
         return _accumulated(frame, amounts, order, by)
-    sliced = materialize(_sliced(frame, order, by))
+    sliced = materialize(_sliced_in_place(frame, order, by))
     subtotals = sliced.groupBy(*_PIECE).sum(*amounts).toDF(*_PIECE, *amounts)
     offsets = _accumulated(subtotals, amounts, ["_slice"], ["_group"]).selectExpr(
         *_PIECE,
         *[f"{name}_upto - {name} AS {name}_before" for name in amounts],
         *[f"{name}_total" for name in amounts],
     )
-    so_far = _so_far(_PIECE, order)
-    within_slice = _task_per_slice(sliced, max(1, sliced.rdd.getNumPartitions())).withColumns(
+    so_far = _so_far(["_task", *_PIECE], order)
+    within_slice = _task_per_slice(sliced).withColumns(
         {f"{name}_upto": F.sum(name).over(so_far) for name in amounts}
     )
     shifted = {f"{name}_upto": F.expr(f"{name}_upto + {name}_before") for name in amounts}
     totals = _with_offsets(within_slice, offsets, by).withColumns(shifted)
-    return totals.drop(*_PIECE, *[f"{name}_before" for name in amounts])
+    return totals.drop("_task", *_PIECE, *[f"{name}_before" for name in amounts])
 
 
 def ordered_pairs(
@@ -65,27 +68,40 @@ def ordered_pairs(
     Pairs within one row count half. The slices are read only once, so they need no checkpoint.
     """
 
-    def pairs(rows: DataFrame, order: Order, key: Sequence[str], own: str) -> DataFrame:
+    def pairs(
+        rows: DataFrame, order: Order, key: Sequence[str], own: str, *more: Column
+    ) -> DataFrame:
         earlier = F.sum(first).over(_so_far(key, order)) - F.col(first)
         # In doubles: the number of pairs outgrows a bigint from a few billion records on.
         sums = {first: first, second: second, "pairs": f"double(earlier) * {second} + {own}"}
         totals = [F.expr(f"sum({amount}) AS {name}") for name, amount in sums.items()]
-        return rows.withColumn("earlier", earlier).groupBy(*key).agg(*totals)
+        return rows.withColumn("earlier", earlier).groupBy(*key).agg(*totals, *more)
 
-    sliced = frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = _task_per_slice(sliced, shuffle_tasks(frame))
-    per_slice = pairs(sliced, order, [*by, "_slice"], f"{first} / 2 * {second}")
-    return pairs(per_slice, ["_slice"], by, "pairs")
+    sliced = _task_per_slice(_sliced_in_place(frame, order, by))
+    per_slice = pairs(sliced, order, ["_task", *by, "_slice"], f"{first} / 2 * {second}")
+    # The group is returned as an aggregate, so that no later join pushes a filter on it down to the
+    # rows. They would then differ from those that give the bounds, and be computed twice.
+    group = F.any_value(F.struct(*by)).alias("_group")
+    per_group = pairs(per_slice, ["_slice"], by, "pairs", group)
+    return per_group.select("_group.*", first, second, "pairs")
 
 
 def with_position(
-    frame: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position"
+    frame: DataFrame,
+    order: Order,
+    by: Sequence[str] = (),
+    name: str = "position",
+    small: bool = False,
 ) -> DataFrame:
     """Number the rows of each group from 1 as ``name``, and add the ``group_size``.
 
     ``order`` must tell all rows of a group apart. Without groups the rows are shuffled only once
-    and come out in order, partition after partition.
+    and come out in order, partition after partition. ``small`` is what ``fits_window`` found.
     """
+    if by and small:
+        counted = _accumulated(frame.withColumn("_row", F.lit(1)), ["_row"], order, by)
+        added = {"group_size": F.col("_row_total"), name: F.col("_row_upto")}
+        return counted.withColumns(added).drop("_row", "_row_upto", "_row_total")
     in_order = _sliced(frame, order, by).sortWithinPartitions(*by, *order)
     sliced = materialize(in_order.withColumn("_row", F.monotonically_increasing_id()))
     return _numbered(sliced, by, name)
@@ -127,11 +143,38 @@ def report_rank(
     return F.row_number().over(Window.partitionBy(*by).orderBy(compared.desc(), tie_break))
 
 
-def _sliced(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+def with_edges_below(frame: DataFrame, edges: str, value: str, most: int, name: str) -> DataFrame:
+    """Add how many of at ``most`` ascending ``edges`` lie below ``value``, by binary search."""
+    below, located = F.col(name), frame.withColumn(name, F.lit(0))
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        passed = F.get(edges, below + (step - 1)) < F.col(value)
+        located = located.withColumn(name, below + F.when(passed, step).otherwise(0))
+    return located
+
+
+def _group(by: Sequence[str]) -> Column:
     # As one struct, group keys match in a join even where they are null.
-    group = F.struct(*by) if by else F.lit(0)
+    return F.struct(*by) if by else F.lit(0)
+
+
+def _sliced(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
     ranged = frame.repartitionByRange(*by, *order)
-    return ranged.withColumns({"_group": group, "_slice": F.spark_partition_id()})
+    return ranged.withColumns({"_group": _group(by), "_slice": F.spark_partition_id()})
+
+
+def _sliced_in_place(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    """Like ``_sliced``, but rows in the order of one numeric column need no shuffle for it."""
+    key, *further = order
+    is_number = isinstance(key, str) and isinstance(frame.schema[key].dataType, NumericType)
+    if further or not is_number:
+        return _sliced(frame, order, by)
+    slices = max(2, shuffle_tasks(frame))
+    # One task merges the sketches, so they see only one task's share of the rows.
+    drawn = F.when(F.pmod(F.xxhash64(*frame.columns), slices) == 0, F.col(key))
+    shares = F.expr(f"array({', '.join(f'{edge / slices}D' for edge in range(1, slices))})")
+    edges = frame.agg(F.percentile_approx(drawn, shares, _BOUND_ACCURACY * slices)).scalar()
+    bounded = frame.withColumns({"_group": _group(by), "_edges": edges})
+    return with_edges_below(bounded, "_edges", key, slices - 1, "_slice").drop("_edges")
 
 
 def _so_far(by: Sequence[str], order: Order) -> WindowSpec:
@@ -149,13 +192,15 @@ def _accumulated(
     return frame.withColumns(upto | total)
 
 
-def _task_per_slice(sliced: DataFrame, tasks: int) -> DataFrame:
-    # Hashed, as a window would do by itself, several slices would pile up in some tasks.
-    return sliced.repartitionById(tasks, "_slice")
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    # Hashed, as a window would do by itself, several slices of a group would pile up in some tasks.
+    tasks = shuffle_tasks(sliced)
+    task = (F.pmod(F.hash("_group"), tasks) + F.col("_slice")) % tasks
+    return sliced.withColumn("_task", task).repartitionById(tasks, "_task")
 
 
 def _with_offsets(sliced: DataFrame, offsets: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
-        # One offset per partition.
+        # One offset per slice.
         return sliced.join(F.broadcast(offsets), _PIECE)
     return sliced.join(broadcast_if_small(materialize(offsets)), _PIECE)

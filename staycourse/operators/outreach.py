@@ -18,7 +18,7 @@ from staycourse.functions.decisions import (
     outreach_places,
     thresholded_prediction,
 )
-from staycourse.operators.ordering import with_position, with_running_totals
+from staycourse.operators.ordering import fits_window, with_position, with_running_totals
 from staycourse.schema import PROBABILITIES
 
 _RISK_BANDS = 4096
@@ -80,9 +80,13 @@ def capacity_yield(
         .withColumn("n", sizes.over(in_group))
         .withColumn("places", outreach_places("n", capacity_pct) - F.col("above"))
     )
-    last = bands.where("places > 0 AND places < size").select("group", "band", "places")
-    contenders = materialize(banded.join(broadcast_if_small(last), ["group", "band"]))
-    placed = with_position(contenders, _riskiest_first(), ["group"]).where("position <= places")
+    last = bands.where("places > 0 AND places < size")
+    groups, records = last.selectExpr("count(*)", "nvl(sum(size), 0)").first()
+    places = broadcast_if_small(last.select("group", "band", "places"), groups)
+    contenders, few = banded.join(places, ["group", "band"]), fits_window(records)
+    placed = with_position(
+        contenders if few else materialize(contenders), _riskiest_first(), ["group"], small=few
+    ).where("position <= places")
     parts = bands.selectExpr(
         "group", "size", "dropouts", "IF(places >= size, struct(size, dropouts), NULL) AS flagged"
     ).union(placed.selectExpr("group", "0", "0", "struct(1L, bigint(dropout))"))

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staycourse.operators.frames import fingerprint, join_uneven, literal_frame
+from staycourse.operators.frames import fingerprint, join_by_own_counts, join_uneven, literal_frame
 from staycourse.operators.ordering import (
     latest_per_key,
     ordered_pairs,
@@ -54,6 +54,42 @@ def test_ordered_pairs_equal_a_plain_window(rows, by):
     assert_same_rows(ordered_pairs(rows, "amount", "score", order, by), expected)
 
 
+@pytest.mark.parametrize("by", [[], ["team"]])
+def test_slices_of_one_crowded_number_keep_totals_and_pairs_exact(rows, as_if_large, by):
+    odd = "array(NULL, double('NaN'), double('inf'), double('-inf'), 0D, 1e300)"
+    rows = rows.selectExpr("*", f"IF(id < 6, get({odd}, int(id)), 0.3 + id * 1e-15) AS value")
+    group = Window.partitionBy(*by)
+    expected = rows.withColumn("amount_upto", F.sum("amount").over(group.orderBy("value")))
+    expected = expected.withColumn("amount_total", F.sum("amount").over(group))
+    assert_same_rows(
+        with_running_totals(rows, ["amount"], ["value"], by).drop("value"), expected.drop("value")
+    )
+    sums = {"amount": "amount", "score": "score", "pairs": "(amount_upto - amount / 2) * score"}
+    pairs = expected.groupBy(*by).agg(*[F.expr(f"sum({sums[name]}) AS {name}") for name in sums])
+    assert_same_rows(ordered_pairs(rows, "amount", "score", ["value"], by), pairs)
+
+
+def test_crowded_numbers_are_accumulated_in_even_tasks(rows):
+    crowded = rows.selectExpr("amount", "IF(id = 0, -1e300, 0.3 + id * 1e-15) AS value")
+    totals = with_running_totals(crowded, ["amount"], ["value"])
+    placed = totals.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed["task"].value_counts(normalize=True).max() < 0.25
+
+
+def test_few_rows_get_the_same_positions_without_slices(rows):
+    sliced = with_position(rows, ["score", "id"], ["team"])
+    assert_same_rows(with_position(rows, ["score", "id"], ["team"], small=True), sliced)
+
+
+@pytest.mark.parametrize("listed", ["team < 40", "team > 0"])
+def test_a_hot_key_is_spread_whether_or_not_the_lookup_knows_it(rows, as_if_large, listed):
+    lookup = rows.where(listed).selectExpr("team", "team + 1 AS label").distinct()
+    joined = join_by_own_counts(rows, lookup, ["team"])
+    assert_same_rows(joined, rows.join(lookup, "team", "left").select(*joined.columns))
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.query("team == 0")["task"].nunique() > 2
+
+
 def test_a_lookup_too_large_to_broadcast_meets_a_hot_key_in_several_tasks(rows, as_if_large):
     lookup = rows.where("team < 40").groupBy("team").agg(F.count("*").alias("uses"))
     joined = join_uneven(rows, lookup, ["team"], "uses", lookup.count())

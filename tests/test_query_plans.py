@@ -7,7 +7,15 @@ import pytest
 from staycourse.models.linear import Logistic
 from staycourse.models.risk_model import RiskModel
 from staycourse.operators.encoding import feature_array
-from staycourse.plans import evaluation, explanation, fairness, preparation, profiling, tuning
+from staycourse.plans import (
+    evaluation,
+    explanation,
+    fairness,
+    ingestion,
+    preparation,
+    profiling,
+    tuning,
+)
 from staycourse.plans.inputs import holdout_students
 from tests.helpers import SMALL
 
@@ -24,6 +32,20 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The frames that are checkpointed, whose plans no longer show in a result."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def recorded(frame):
+        frames.append(frame.select("*"))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(kind, "checkpoint", recorded)
+    return frames
+
+
 def columns_read(plan):
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
@@ -64,6 +86,33 @@ def test_a_global_rank_is_not_computed_in_one_partition(spark, plan_of):
     assert "SinglePartition" not in plan_of(evaluation.capture_curve(spark, SMALL))
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"), [(tuning.cv_fold_metrics, 1), (evaluation.heldout_metric_panel, 2)]
+)
+def test_roc_areas_count_once_and_need_no_range_shuffle(spark, plan_of, job, scans):
+    unadapted = spark.newSession()
+    unadapted.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = plan_of(job(unadapted, SMALL))
+    assert "rangepartitioning" not in plan
+    assert len(re.findall(r"Arguments: hashpartitioning\(.*score#", plan)) == 1
+    assert plan.count("ReadSchema") == scans
+
+
+def test_curves_are_sliced_without_a_range_shuffle(spark, plan_of, checkpointed):
+    points = evaluation.roc_curves(spark, SMALL)
+    assert not any("rangepartitioning" in plan_of(frame) for frame in [*checkpointed, points])
+
+
+def test_capacity_stores_counts_but_no_records(spark, checkpointed):
+    evaluation.capacity_metrics(spark, SMALL)
+    assert checkpointed and not any("record_id" in frame.columns for frame in checkpointed)
+
+
+def test_ingested_lines_are_shuffled_and_checkpointed_once(spark, plan_of, checkpointed):
+    ingestion.ingest_student_extracts(spark, SMALL)
+    assert [plan_of(frame, "simple").count("Exchange") for frame in checkpointed] == [1]
+
+
 def test_wide_projections_stay_short_enough_to_be_compiled(spark, plan_of, training):
     model = RiskModel.fit(Logistic(), training)
     unadapted = spark.newSession()
