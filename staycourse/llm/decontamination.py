@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from staycourse.cluster import materialize
 from staycourse.llm.arrays import GOLDEN, chunk_slices, lists, ranges, record
-from staycourse.llm.tasks import unused_name, with_fields
+from staycourse.llm.tasks import prepare_text_tasks, unused_name, with_fields
 from staycourse.llm.words import ALPHANUMERIC, Words
-from staycourse.shipping import ship_package
 
 # So much benchmark text is broadcast at once. A larger benchmark is searched in several passes.
 BROADCAST_BYTES = 2**24
@@ -123,7 +122,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, finding: str)
     if window < 1:
         raise ValueError("a window needs a word")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     items = benchmark.selectExpr("string(item_id) AS item_id", "text")
     items = materialize(items.where("text IS NOT NULL").distinct())
     size = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)))").first()[0]

@@ -25,10 +25,9 @@ from pyspark.sql.types import StructType
 from staycourse.cluster import materialize
 from staycourse.llm.arrays import chunk_slices
 from staycourse.llm.dom import PARAGRAPHS, Block, Element, Page, fingerprint
-from staycourse.llm.tasks import unused_name
+from staycourse.llm.tasks import prepare_text_tasks, unused_name
 from staycourse.llm.urls import host_of
 from staycourse.operators.frames import join_uneven
-from staycourse.shipping import ship_package
 
 _SIGHTINGS = (
     "site bigint, lineage array<bigint>, is_style boolean, feature bigint, chars bigint, "
@@ -57,7 +56,7 @@ def style_tree(pages: DataFrame, rule: StyleRule = StyleRule()) -> DataFrame:
 
     ``site`` is a hash of the host. Pages without a host belong to no tree.
     """
-    ship_package(pages.sparkSession)
+    prepare_text_tasks(pages.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(_SIGHTINGS))
 
     def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,20 @@ from staycourse.shipping import ship_package
 
 TileWork = Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
+
+
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the package, and limit the session's Arrow batches unless it has a limit of its own.
+
+    Texts fill Spark's default batch of 64 MB. The executor and its Python workers each keep several
+    copies of a batch outside the heap, and hold on to that memory from one stage to the next.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def text_function(
     spark: SparkSession,
@@ -28,7 +42,7 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         return by_chunks(kernel, texts, chunk_bytes)
 
-    ship_package(spark)
+    prepare_text_tasks(spark)
     # Marked so that the optimiser does not evaluate it a second time for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
 
