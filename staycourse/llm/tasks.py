@@ -10,15 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycourse.cluster import shuffle_tasks
+from staycourse.cluster import BATCH_BYTES, BATCH_SETTING, prefer_setting, shuffle_tasks
 from staycourse.llm.arrays import CHUNK_BYTES, by_chunks
 from staycourse.shipping import ship_package
 
 TileWork = Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch]
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**23
-
 
 def prepare_text_tasks(spark: SparkSession) -> None:
     """Ship the package, and limit the session's Arrow batches unless it has a limit of its own.
@@ -27,8 +24,7 @@ def prepare_text_tasks(spark: SparkSession) -> None:
     copies of a batch outside the heap, and hold on to that memory from one stage to the next.
     """
     ship_package(spark)
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    prefer_setting(spark, BATCH_SETTING, BATCH_BYTES)
 
 
 def text_function(
