@@ -122,3 +122,12 @@ def test_wide_projections_stay_short_enough_to_be_compiled(spark, plan_of, train
     for frame in (matrix, model.score(records)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_stored_ids_are_not_broadcast_to_find_lost_records(spark, plan_of, monkeypatch):
+    reports = []
+    monkeypatch.setattr(preparation.checks, "require_intact", reports.append)
+    preparation.prepare_study_datasets(spark, SMALL)
+    (report,) = reports
+    report.collect()
+    assert set(re.findall(r"(\w+Join) .*LeftAnti", plan_of(report, "simple"))) == {"SortMergeJoin"}
