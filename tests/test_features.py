@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -147,3 +149,18 @@ def test_projection_equals_a_singular_value_decomposition(spark, awkward):
         leading = direction[abs(direction) > abs(direction).max() - 1e-9][0]
         expected = pd.concat([holdout, train]) @ direction * np.sign(leading)
         assert np.allclose(found[name], expected, rtol=0, atol=1e-7)
+
+
+def test_a_slice_is_settled_in_little_more_memory_than_its_records_take(monkeypatch):
+    ticks = {"tick": np.arange(100.0), "counts": [np.array([3000, 1000, 1000])] * 100}
+    pieces = pd.DataFrame(ticks).assign(series=0, slice=0, noise_from=0, noise_to=2**50)
+    pieces["class_sizes"] = pieces["counts"] * 100
+    tracemalloc.start()
+    try:
+        in_parts = neighbours._settle(pieces, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 500_000 * 50
+    monkeypatch.setattr(neighbours, "_RECORDS_AT_ONCE", 500_000)
+    pd.testing.assert_frame_equal(in_parts, neighbours._settle(pieces, 5), rtol=1e-12)
