@@ -28,8 +28,13 @@ SMOOTHING = 0.5
 # Larger chunks repeat more words, and the vocabulary is indexed once per chunk.
 _CHUNK_BYTES = 2**22
 _LONGEST_OUTPUT = 64
-# Each training task sends one update, in so many blocks that are summed side by side.
+# The weights grow with the corpus, from 6 MB to the 50 MB that every task can hold twice.
+_TOKENS_PER_ROW = 128
+_LEAST_HASH_BITS, _MOST_HASH_BITS = 15, 18
+# Each training task sends one update, in so many blocks that are summed side by side. A core gets
+# several tasks only if each then has so many tokens, which outweigh its update.
 _TASKS_PER_CORE = 8
+_TASK_TOKENS = 2**25
 _UPDATE_BLOCKS = 256
 _UPDATE = "block int, numbers binary"
 _SCORED = "n_tokens bigint, base_score double, score double, rare array<binary>"
@@ -66,21 +71,29 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, outputs: int = 2**18, levels: int = 2, hash_bits: int = 15, epochs: int = 1
+    docs: DataFrame,
+    outputs: int = 2**18,
+    levels: int = 2,
+    hash_bits: int | None = None,
+    epochs: int = 1,
 ) -> LanguageModel:
     """Learn from every token of every ``text``; a null text is an empty one.
 
-    The ``outputs`` commonest tokens fall, by spelling, into ``16 ** levels`` classes that are
-    predicted from the context, with ``2 ** hash_bits`` rows of weights for each kind of feature.
-    Time grows with the levels. In an epoch every task descends the gradient over its own texts,
-    and the changes are merged by how often each task visited each row. So the weights, but not the
-    counts, depend a little on how the rows are partitioned.
+    Each of the ``outputs`` commonest tokens is predicted from the context, through as many nested
+    classes as it takes to single it out; the outer ``levels`` go by spelling, the others by count.
+    Each kind of feature has ``2 ** hash_bits`` rows of weights, by default more for more tokens.
+    In an epoch every task descends the gradient over its own texts, and the changes are merged by
+    how often each task visited each row. So the weights, but not the counts, depend a little on
+    how the rows are partitioned.
     """
     prepare_text_tasks(docs.sparkSession)
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_tokens, "token binary, count bigint")
     counts = materialize(counted.groupBy("token").agg(F.expr("sum(count) AS count")))
     vocabulary = _vocabulary(counts, outputs)
+    if hash_bits is None:
+        filled = (vocabulary.total // _TOKENS_PER_ROW).bit_length() - 1
+        hash_bits = min(max(filled, _LEAST_HASH_BITS), _MOST_HASH_BITS)
     maxent = MaxEnt.untrained(vocabulary.masses, levels, hash_bits)
     for _ in range(epochs):
         maxent = maxent.updated(_evidence(texts, vocabulary, maxent))
@@ -162,10 +175,12 @@ def _evidence(texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEnt) -> np.nd
         for tokens, sizes in map(_tokens, _chunks(batches)):
             own.descend(known.number(tokens), sizes, visits)
         if visits.any():
-            evidence = own.evidence_against(start, visits).ravel()
-            yield _as_update(dict(enumerate(np.array_split(evidence, _UPDATE_BLOCKS))))
+            for block, rows in enumerate(np.array_split(np.arange(len(visits)), _UPDATE_BLOCKS)):
+                yield _as_update({block: own.evidence_against(start, visits, rows)})
 
-    updates = texts.coalesce(_TASKS_PER_CORE * parallelism(texts)).mapInArrow(learn, _UPDATE)
+    cores = parallelism(texts)
+    per_core = min(max(1, vocabulary.total // (cores * _TASK_TOKENS)), _TASKS_PER_CORE)
+    updates = texts.coalesce(per_core * cores).mapInArrow(learn, _UPDATE)
     sums = updates.repartition(shuffle_tasks(texts), "block").mapInArrow(_sum_blocks, _UPDATE)
     numbers = b"".join(sums.toArrow().sort_by("block")["numbers"].to_pylist())
     shared.destroy()

@@ -4,8 +4,9 @@ A word is reached through nested classes (Goodman, 2001), each level a softmax o
 subclasses, so a token costs a few small softmaxes instead of one over the vocabulary. The logits of
 a choice are the log frequencies of the subclasses plus one row of weights per feature of the
 context. Rows are found by hashing feature and class (Mikolov et al., 2011), so the model has a
-fixed size. The innermost classes have about equal mass: a common word has one to itself, and rarer
-neighbours share one by their frequencies. With all weights zero this is the unigram model.
+fixed size. A class is divided into subclasses of about equal mass until every word is alone, so the
+context predicts the word itself: a common one in a choice or two, a rare one in more. With all
+weights zero this is the unigram model.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ _LARGEST_WEIGHT = 8.0
 
 
 class _Choices(NamedTuple):
-    """One level of the classes of a batch of tokens, and the model's probabilities there."""
+    """One choice on the way to each of some tokens, and the model's probabilities there."""
 
-    tokens: slice
+    tokens: np.ndarray
     rows: np.ndarray
     taken: np.ndarray
     chances: np.ndarray
@@ -43,33 +44,46 @@ class _Choices(NamedTuple):
 class MaxEnt:
     """The classes of the words, and the hashed weights with an equal share of rows per feature.
 
-    Classes are numbered as in a heap: the subclasses of ``c`` start at ``CHOICES * c + 1``.
+    Class 0 holds all words. A word or class has the place ``CHOICES * c + i`` if it is subclass
+    ``i`` of class ``c``.
     """
 
-    levels: int
-    # Per word: its innermost class, and the log10 of its share there.
-    classes: np.ndarray
-    log10_shares: np.ndarray
+    word_places: np.ndarray
+    class_places: np.ndarray
     # Per class and subclass; minus infinity for an empty one.
     log_priors: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def untrained(cls, masses: np.ndarray, levels: int, hash_bits: int) -> MaxEnt:
-        """The unigram model of words with these positive masses. Neighbours share classes."""
-        chances, innermost = masses / masses.sum(), CHOICES**levels
-        places = ((chances.cumsum() - chances / 2) * innermost).astype(int).clip(0, innermost - 1)
-        totals = np.bincount(places, chances, innermost)
-        nested = [totals.reshape(CHOICES**n, CHOICES, -1).sum(axis=2) for n in range(levels)]
+        """The unigram model of words with these positive masses.
+
+        On the first ``levels`` levels neighbours share classes; further in, words of like mass do.
+        """
+        words, own = np.arange(len(masses)), np.zeros(len(masses), int)
+        word_places, class_places, shares = np.empty_like(words), [[-1]], []
+        while len(words):
+            if len(shares) == levels:
+                words = words[np.lexsort([-masses[words], own])]
+            first, sizes = sum(map(len, shares)), np.bincount(own)
+            share = masses[words] / np.bincount(own, masses[words])[own]
+            middle = share.cumsum() - share / 2 - own
+            by_mass = (middle * CHOICES).astype(int).clip(0, CHOICES - 1)
+            places = CHOICES * own + np.where(sizes[own] > CHOICES, by_mass, ranges(0, sizes))
+            shares.append(np.bincount(places, share, CHOICES * len(sizes)))
+            word_places[words] = first + places
+            in_company = np.bincount(places)[places] > 1
+            divided, own = np.unique(places[in_company], return_inverse=True)
+            class_places.append(first + divided)
+            words = words[in_company]
         with np.errstate(divide="ignore"):
-            log_priors = np.log(np.concatenate(nested)).astype(np.float32)
-        classes, shares = (len(log_priors) + places).astype(np.int32), chances / totals[places]
+            log_priors = np.log(np.concatenate(shares)).astype(np.float32).reshape(-1, CHOICES)
         weights = np.zeros((len(FEATURES) << hash_bits, CHOICES), np.float32)
-        return cls(levels, classes, np.log10(shares), log_priors, weights)
+        return cls(word_places, np.concatenate(class_places), log_priors, weights)
 
     def log10_chances(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log probability of every token of texts of these sizes, given those before it."""
-        logs = self.log10_shares.take(tokens)
+        logs = np.zeros(len(tokens))
         for batch in self._batches(tokens, sizes):
             logs[batch.tokens] += np.log10(batch.chances.take(batch.taken).clip(1e-37, 1))
         return logs
@@ -91,10 +105,11 @@ class MaxEnt:
                     np.add.at(column, rows, amounts)
         self.weights.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=self.weights)
 
-    def evidence_against(self, start: MaxEnt, visits: np.ndarray) -> np.ndarray:
+    def evidence_against(self, start: MaxEnt, visits: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Each row's change since ``start`` times its precision, then its visits. These add up."""
-        change = (self.weights - start.weights) * (PRECISION + CURVATURE * visits[:, None])
-        return np.column_stack([change, visits]).astype(np.float32)
+        precision = PRECISION + CURVATURE * visits[rows, None]
+        change = (self.weights[rows] - start.weights[rows]) * precision
+        return np.column_stack([change, visits[rows]]).astype(np.float32)
 
     def updated(self, evidence: np.ndarray) -> MaxEnt:
         """After the summed evidence of all tasks: rare rows add their changes, common ones mix."""
@@ -106,10 +121,10 @@ class MaxEnt:
         share, history = len(self.weights) // len(FEATURES), _history(tokens, sizes)
         firsts, ones = share * np.arange(len(FEATURES))[:, None], np.ones(CHOICES, np.float32)
         for begin in range(0, len(tokens), _BATCH_TOKENS):
-            part = slice(begin, begin + _BATCH_TOKENS)
-            contexts, classes = _contexts(history[:, part]), self.classes.take(tokens[part])
-            for _ in range(self.levels):
-                classes, chosen = (classes - 1) // CHOICES, classes - 1
+            part = np.arange(begin, min(begin + _BATCH_TOKENS, len(tokens)))
+            contexts, places = _contexts(history.take(part, 1)), self.word_places.take(tokens[part])
+            while len(part):
+                classes = places // CHOICES
                 hashes = contexts + mix(classes.astype(np.uint64))
                 rows = (hashes.view(np.int64) & (share - 1)) + firsts
                 chances = self.log_priors.take(classes, axis=0)
@@ -117,8 +132,11 @@ class MaxEnt:
                     chances += self.weights.take(feature_rows, axis=0)
                 np.exp(chances, out=chances)
                 chances /= (chances @ ones)[:, None]
-                taken = CHOICES * (np.arange(len(classes)) - classes) + chosen
+                taken = CHOICES * (np.arange(len(classes)) - classes) + places
                 yield _Choices(part, rows, taken, chances)
+                inner = np.flatnonzero(classes)
+                part, contexts = part.take(inner), contexts.take(inner, 1)
+                places = self.class_places.take(classes.take(inner))
 
 
 def _history(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:

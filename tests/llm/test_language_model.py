@@ -59,3 +59,21 @@ def test_a_model_of_no_rows_knows_nothing(spark):
     model = train_language_model(docs.limit(0))
     assert score_texts(docs, model).collect() == [(0, 3, 0, 0.0, 0.0)]
     assert score_texts(docs.limit(0), model).isEmpty()
+
+
+def test_the_context_tells_apart_words_that_are_neighbours_in_spelling(spark):
+    # Made-up texts: each key is always followed by its own value, and all are equally common.
+    pairs = [f"key{n:04} value{n:04}" for n in range(2000)]
+    texts = [" ".join(random.Random(seed).sample(pairs, len(pairs))) for seed in range(30)]
+    model = train_language_model(documents(spark, texts))
+    unseen = [f"key{n:04} value{n + shift:04}" for n in range(1000, 1020) for shift in (0, 1)]
+    scored = sorted(score_texts(documents(spark, unseen), model).collect())
+    for right, wrong in zip(scored[::2], scored[1::2]):
+        assert right.base_score == pytest.approx(wrong.base_score)
+    assert np.median(-np.diff([row.score for row in scored])[::2]) > 0.5
+
+
+@pytest.mark.parametrize("levels", [0, 2])
+def test_every_word_has_a_choice_of_its_own(levels):
+    model = MaxEnt.untrained(1 / np.arange(1, 100_001) ** 1.5, levels, hash_bits=4)
+    assert len({*model.word_places, *model.class_places}) == 100_000 + len(model.class_places)
