@@ -65,6 +65,7 @@ def mitigation_scores(
 
     left_out = [set(out) for size in range(3) for out in combinations(range(folds), size)]
     sets, _ = training_sets(known, "fold", [set(range(folds)) - out for out in left_out])
+    tuned = ["strategy", "tunes"]
 
     def fit_and_score(job: tuple[set[int], TrainingSet]) -> DataFrame:
         out, training = job
@@ -75,23 +76,24 @@ def mitigation_scores(
             model.score(unseen, keep).withColumn("strategy", F.lit(strategy))
             for strategy, model in zip(STRATEGIES, RiskModel.fit_all(training, fits))
         )
-        # The outer fold whose threshold these scores help to choose.
-        tunes = {0: F.lit(None), 1: F.lit(_NEW_COHORT), 2: sum(out) - F.col("fold")}[len(out)]
-        return materialize(scored.withColumns({"tunes": tunes, "is_inner": F.lit(len(out) == 2)}))
-
-    scores = stack(map_concurrently(records.sparkSession, fit_and_score, zip(left_out, sets)))
-
-    tuned = ["strategy", "tunes"]
-    swept = thresholds.sweep(scores.dropna(subset="tunes"), tuned)
+        if len(out) < 2:
+            return materialize(scored.drop("dropout_score"))
+        # Inner scores only tune the threshold of the other fold left out, so their counts will do.
+        inner = scored.withColumn("tunes", sum(out) - F.col("fold"))
+        return materialize(thresholds.risk_bands(inner, tuned))
+
+    stored = map_concurrently(records.sparkSession, fit_and_score, zip(left_out, sets))
+    scores = stack(rows for out, rows in zip(left_out, stored) if len(out) < 2)
+    bands = [rows for out, rows in zip(left_out, stored) if len(out) == 2]
+    outer = scores.where(F.col("fold") != _NEW_COHORT).withColumn("tunes", F.lit(_NEW_COHORT))
+    bands.append(thresholds.risk_bands(outer, tuned))
+
+    swept = thresholds.sweep_bands(stack(bands), tuned, thresholds.SWEEP_MEASURES)
     chosen = thresholds.choose_threshold(swept, tuned)
     per_fold = chosen.select("strategy", F.col("tunes").alias("fold"), "alert_threshold")
     evaluation = F.when(F.col("fold") == _NEW_COHORT, "new_cohort").otherwise("nested_cv")
-    return (
-        scores.where(~F.col("is_inner"))
-        .join(F.broadcast(per_fold), ["strategy", "fold"])
-        .withColumn("evaluation", evaluation)
-        .drop("tunes", "is_inner", "dropout_score")
-    )
+    with_threshold = scores.join(F.broadcast(per_fold), ["strategy", "fold"])
+    return with_threshold.withColumn("evaluation", evaluation)
 
 
 def mitigation_report(scores: DataFrame) -> DataFrame:
