@@ -2,10 +2,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staycourse.cluster import materialize
 from staycourse.models.linear import Logistic
+from staycourse.models.newton import fit_by_newton
 from staycourse.models.risk_model import ModelBundle, RiskModel
 from staycourse.models.training_set import TrainingSet
+from staycourse.operators import array_sums
 from staycourse.operators.components import Components
+from staycourse.operators.encoding import Feature
 from staycourse.plans import training as jobs
 from staycourse.plans.explanation import linear_shap_values
 from staycourse.plans.representations import compare_feature_representations
@@ -157,3 +161,19 @@ def test_a_reloaded_bundle_scores_identically_and_guards_its_inputs(spark, outpu
     folder.write_json("model.json", document)
     with pytest.raises(LeakageError, match="sem2_grade"):
         ModelBundle.load(folder)
+
+
+def test_a_fit_rereads_far_fewer_bytes_than_its_encoded_records_take(spark, monkeypatch):
+    stored = []
+
+    def recorded(frame):
+        stored.append(kept := materialize(frame))
+        return kept
+
+    monkeypatch.setattr(array_sums, "materialize", recorded)
+    inputs = "transform(sequence(0, 30), no -> double(pmod(hash(id, no), 20))) AS inputs"
+    examples = spark.range(0, 30_000, 1, 1).selectExpr(inputs, "id % 3 label", "array(1D) weights")
+    features = [Feature(f"input_{no}", f"input_{no}", no, None) for no in range(31)]
+    (fitted,) = fit_by_newton(examples, [(Logistic(), features)])
+    (blocks,) = stored
+    assert fitted.converged and blocks.selectExpr("sum(length(bytes))").first()[0] < 30_000 * 40
