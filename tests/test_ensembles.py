@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -50,3 +52,10 @@ def test_every_record_meets_every_tree_once(spark, table, monkeypatch, count):
     monkeypatch.setattr(ensembles, "_RECORDS_AT_ONCE", 12_000)
     records = made_up_records(spark, count)
     assert_same_rows(table.outputs(records), table.broadcast().outputs(records))
+
+
+def test_many_records_are_not_copied_to_more_groves_than_needed(spark, table, capsys):
+    table.outputs(made_up_records(spark, 20_000_000)).explain("extended")
+    trees_copied = 20_000_000 // ensembles.RECORDS_PER_TASK
+    copies = re.findall(r"explode\(sequence\(0, (\d+)", capsys.readouterr().out)
+    assert {int(last) + 1 for last in copies} == {1, trees_copied}
