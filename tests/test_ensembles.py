@@ -59,3 +59,20 @@ def test_many_records_are_not_copied_to_more_groves_than_needed(spark, table, ca
     trees_copied = 20_000_000 // ensembles.RECORDS_PER_TASK
     copies = re.findall(r"explode\(sequence\(0, (\d+)", capsys.readouterr().out)
     assert {int(last) + 1 for last in copies} == {1, trees_copied}
+
+
+def test_a_stored_forest_scores_a_large_cohort_without_moving_it(
+    spark, table, output, monkeypatch, capsys
+):
+    monkeypatch.setattr(ensembles, "BROADCAST_NODES", 0)
+    stored = ensembles.load_trees(output, table.save(output))
+
+    def shuffles():
+        stored.outputs(made_up_records(spark, 20_000_000)).explain()
+        return capsys.readouterr().out.count("Exchange")
+
+    records = made_up_records(spark, 60_000)
+    assert_same_rows(stored.outputs(records), table.outputs(records))
+    assert shuffles() == 0
+    monkeypatch.setattr(ensembles, "PACKED_NODES", stored.nodes - 1)
+    assert shuffles() == 2
