@@ -7,6 +7,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -151,3 +152,14 @@ def map_concurrently[Item, Result](
 def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side and return their results in order."""
     return map_concurrently(spark, lambda step: step(), steps)
+
+
+def once[Result](work: Callable[..., Result]) -> Callable[..., Result]:
+    """Let concurrent steps share a result: the first to ask computes it. A failure is not kept."""
+    lock, remembered = threading.Lock(), cache(work)
+
+    def shared(*arguments: object) -> Result:
+        with lock:
+            return remembered(*arguments)
+
+    return shared

@@ -9,6 +9,7 @@ from staycourse import policy
 from staycourse.functions.arithmetic import holds
 from staycourse.functions.decisions import is_alert, is_dropout, is_probability
 from staycourse.functions.features import original_feature
+from staycourse.operators.frames import literal_frame
 from staycourse.operators.ordering import report_rank
 from staycourse.operators.records import usable_scores
 
@@ -78,7 +79,11 @@ def riskiest_cases(scores: DataFrame, threshold: float) -> DataFrame:
 
 def case_reasons(attributions: DataFrame, three_cases: DataFrame) -> DataFrame:
     """The strongest reasons for each of the ``riskiest_cases``."""
-    explained = _known(attributions).join(F.broadcast(three_cases), "record_id")
+    rows = three_cases.collect()
+    cases = literal_frame(three_cases.sparkSession, rows, three_cases.schema.toDDL())
+    # Unlike a join, a list of ids reaches the scan, which skips the pages that cannot hold them.
+    own = attributions.where(F.col("record_id").isin([row.record_id for row in rows]))
+    explained = _known(own).join(F.broadcast(cases), "record_id")
     return _strongest(explained, "rank_in_case").select(
         "case_type",
         "rank_in_case",

@@ -25,6 +25,14 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def small_report(report: DataFrame) -> DataFrame:
+    """Compute a report once, with a row per feature, group or case rather than per record.
+
+    It comes back as one partition, so ranking, grouping or comparing it needs no shuffle.
+    """
+    return literal_frame(report.sparkSession, report.collect(), report.schema.toDDL()).coalesce(1)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.cluster import map_concurrently, materialize
+from staycourse.cluster import map_concurrently, materialize, once
 from staycourse.functions.decisions import release_targets
 from staycourse.models.risk_model import ModelBundle, RiskModel
 from staycourse.models.search import Candidate, candidate_grid
 from staycourse.operators import attribution, checks, comparison, outreach, thresholds
+from staycourse.operators.frames import small_report
 from staycourse.operators.ordering import report_rank
 from staycourse.operators.records import labelled
 from staycourse.plans.audit import audit_model
@@ -88,7 +89,7 @@ def check_explanations(
 ) -> DataFrame:
     """Seven checks of the feature rankings and local cases that ``audit_model`` has stored."""
     scores = materialize(model.score(records, ["record_id", "outcome"]))
-    cases = materialize(attribution.riskiest_cases(scores, threshold))
+    cases = small_report(attribution.riskiest_cases(scores, threshold))
     stored = _StoredExplanations(output, model, scores.count(), cases)
     features, columns = (len(stored.due(kind)) for kind in ("encoded", "original"))
     due = {
@@ -209,14 +210,20 @@ class _StoredSelection:
         return checks.release_rates(self._judged(), F.expr("thresholded_prediction = 'Dropout'"))
 
 
-@dataclass(frozen=True)
 class _StoredExplanations:
-    """The checks of an audit's stored explanation reports, each giving a verdict per item."""
+    """The checks of an audit's stored explanation reports, each giving a verdict per item.
 
-    output: OutputFolder
-    model: RiskModel
-    records: int
-    cases: DataFrame
+    The checks share what they read. Nothing is read before one of them asks for it, so that an
+    unreadable table fails only those that need it.
+    """
+
+    def __init__(
+        self, output: OutputFolder, model: RiskModel, records: int, cases: DataFrame
+    ) -> None:
+        self.output, self.model, self.records, self.cases = output, model, records, cases
+        self._report = once(lambda name: small_report(output.read_table(name)))
+        self._values = once(lambda: output.read_table("shap_values"))
+        self._shared_means = once(lambda: small_report(self._means()))
 
     def due(self, kind: str) -> Sequence[str]:
         """The model's encoded or original features. Without records nothing is ranked."""
@@ -224,12 +231,12 @@ class _StoredExplanations:
         return (encoded if kind == "encoded" else self.model.columns_used) if self.records else []
 
     def encoded_importance(self) -> list[bool]:
-        stored = self.output.read_table("encoded_importance")
-        return _reconciled(stored, self._means(), "encoded_feature", self.due("encoded"))
+        stored = self._report("encoded_importance")
+        return _reconciled(stored, self._shared_means(), "encoded_feature", self.due("encoded"))
 
     def grouped_importance(self) -> list[bool]:
-        stored = self.output.read_table("grouped_importance")
-        fresh = attribution.grouped_importance(self._means()).drop("feature_rank")
+        stored = self._report("grouped_importance")
+        fresh = attribution.grouped_importance(self._shared_means()).drop("feature_rank")
         return _reconciled(stored, fresh, "original_feature", self.due("original"))
 
     def encoded_ranks(self) -> list[bool]:
@@ -240,27 +247,27 @@ class _StoredExplanations:
 
     def top_feature(self) -> list[bool]:
         first = F.min_by("original_feature", "feature_rank").alias("top_feature")
-        leader = self.output.read_table("grouped_importance").agg(first)
+        leader = self._report("grouped_importance").agg(first)
         return _agree(self.output.read_json("summary.json"), _only_row(leader))
 
     def local_cases(self) -> DataFrame:
-        stored = self.output.read_table("local_cases").select(*self.cases.columns).distinct()
+        stored = self._report("local_cases").select(*self.cases.columns).distinct()
         return checks.same_rows(stored, self.cases, ["case_type"], checks.RECONCILED_WITHIN)
 
     def local_rows(self) -> DataFrame:
-        stored, values = map(self.output.read_table, ("local_cases", "shap_values"))
+        stored, values = self._report("local_cases"), self._values()
         key, fresh = ["record_id", "rank_in_case"], attribution.case_reasons(values, self.cases)
         fresh = fresh.select(*key, "encoded_feature", "shap_value", "effect")
         return checks.same_rows(stored, fresh, key, checks.RECONCILED_WITHIN)
 
     def _means(self) -> DataFrame:
-        values = self.output.read_table("shap_values")
+        values = self._values()
         return values.groupBy("encoded_feature", "original_feature").agg(
             F.expr(f"try_divide(sum(abs(shap_value)), {self.records}) AS mean_absolute_shap"),
             F.expr(f"try_divide(sum(shap_value), {self.records}) AS mean_signed_shap"),
         )
 
     def _ranks(self, table: str, kind: str) -> list[bool]:
-        stored, key = self.output.read_table(table), f"{kind}_feature"
+        stored, key = self._report(table), f"{kind}_feature"
         fresh = stored.select(key, report_rank("mean_absolute_shap", key).alias("feature_rank"))
         return _reconciled(stored, fresh, key, self.due(kind))

@@ -27,3 +27,15 @@ def test_a_materialised_frame_lies_in_the_shared_folder_and_no_longer_changes(sp
 def test_one_failing_step_fails_the_steps_that_run_beside_it(spark):
     with pytest.raises(ZeroDivisionError):
         cluster.run_concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_concurrent_steps_compute_a_shared_result_once(spark):
+    asked = []
+
+    @cluster.once
+    def counted(rows):
+        asked.append(rows)
+        return spark.range(rows).count()
+
+    assert cluster.map_concurrently(spark, counted, [3, 3, 5, 3]) == [3, 3, 5, 3]
+    assert sorted(asked) == [3, 5]
