validate_audit_outputs: stop repeating the join of scores and students

Symptom: The audit and its checks joined the scores to the students five times, and the checks read the group and gap tables five times.
Evidence: On 250,000 students the group metrics redid the join behind the audit frame, and group_totals redid the one behind audit_probabilities only to count its rows.
Fix: Groups are measured from the stored audit frame, a frame that matches the fresh rows supplies their number (otherwise they are still counted), and the checks share one read of each small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1130 -> 1111 s, shuffle 0.30 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 4.33 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 4548 -> 4527 s, shuffle 3.42 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 47.96 -> 25.56 GB, longest task 144 -> 155 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1069 -> 1162 s, shuffle 0.30 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 4.31 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -11,6 +11,7 @@ import math
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -67,6 +68,13 @@ class IntegrityError(RuntimeError):
     """Stored results are incomplete or contradict each other."""
 
 
+class Tally(NamedTuple):
+    """The verdicts of a check, counted."""
+
+    checked: int
+    failed: int
+
+
 def require_intact(report: DataFrame) -> None:
     """Raise if a report holds a failed check that is more than a missed quality target."""
     failed = report.where(~F.col("passed") & ~F.col("check_name").isin(*QUALITY_TARGETS))
@@ -99,7 +107,7 @@ def gathered_report(
 
 def verdict_report(
     spark: SparkSession,
-    verdicts: Mapping[str, Callable[[], DataFrame | Iterable[bool]]],
+    verdicts: Mapping[str, Callable[[], DataFrame | Iterable[bool] | Tally]],
     due: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Per check the items ``checked`` and ``failed``. One that cannot read its input fails all.
@@ -318,7 +326,9 @@ def group_rates(metrics: DataFrame) -> DataFrame:
 
 def gap_rows(gaps: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per comparison: its differences and flags follow from the group table."""
-    return same_rows(gaps, fairness.group_gaps(metrics), fairness.GROUP)
+    # In a table of one partition, this sort serves both the reference groups and the comparison.
+    in_order = metrics.sortWithinPartitions(*fairness.GROUP)
+    return same_rows(gaps, fairness.group_gaps(in_order), fairness.GROUP)
 
 
 def flag_counts(gaps: DataFrame, summary: Mapping) -> DataFrame:
@@ -328,12 +338,14 @@ def flag_counts(gaps: DataFrame, summary: Mapping) -> DataFrame:
     return _verdicts(kinds, F.col("agrees"))
 
 
-def checked_and_failed(verdicts: DataFrame | Iterable[bool]) -> tuple[int, int]:
+def checked_and_failed(verdicts: DataFrame | Iterable[bool] | Tally) -> Tally:
     """How many items a check examined, and how many of them broke the rule."""
+    if isinstance(verdicts, Tally):
+        return verdicts
     if isinstance(verdicts, DataFrame):
-        return tuple(verdicts.agg(F.count("*"), F.count_if(~F.col("ok"))).first())
+        return Tally(*verdicts.agg(F.count("*"), F.count_if(~F.col("ok"))).first())
     failures = [not ok for ok in verdicts]
-    return len(failures), sum(failures)
+    return Tally(len(failures), sum(failures))
 
 
 def _pooled(datasets: Mapping[str, DataFrame], column: str) -> DataFrame:

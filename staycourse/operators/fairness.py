@@ -108,9 +108,14 @@ def group_metrics(
     by: Sequence[str] = (),
     threshold: float | Column = policy.ALERT_THRESHOLD,
     dimensions: Sequence[str] = DIMENSIONS,
+    truth: str | None = None,
 ) -> DataFrame:
-    """Alert rates, error rates and probability quality of every group; null where undefined."""
-    judged = audited.withColumns({"alert": is_alert(threshold), "dropout": is_dropout()})
+    """Alert rates, error rates and probability quality of every group; null where undefined.
+
+    For records without an ``outcome``, ``truth`` names the column that says who dropped out.
+    """
+    dropout = F.col(truth) if truth else is_dropout()
+    judged = audited.withColumns({"alert": is_alert(threshold), "dropout": dropout})
     sums = {
         "n": "count(*)",
         "dropouts": "count_if(dropout)",

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse import policy
-from staycourse.cluster import materialize, run_concurrently
+from staycourse.cluster import materialize, once, run_concurrently
 from staycourse.functions.groups import REFERENCE_GROUPS
 from staycourse.models.risk_model import RiskModel
 from staycourse.operators import attribution, checks, fairness, response
-from staycourse.operators.frames import attach, literal_frame
+from staycourse.operators.frames import attach, literal_frame, small_report
 from staycourse.plans.inputs import holdout_students, locked_forest
 from staycourse.schema import STUDENT_ROLES
 from staycourse.sources.outputs import OutputFolder, json_leaves
@@ -116,6 +118,7 @@ def check_audit(
 ) -> DataFrame:
     """Eight checks of an audit's stored outputs. One that cannot read its tables fails."""
     stored, fresh = output.read_table, materialize(_scores(model, records))
+    report = once(lambda name: small_report(stored(name)))
     frame = fairness.audit_table(fairness.audited_scores(fresh, records), threshold)
 
     def model_inputs() -> list[bool]:
@@ -123,19 +126,32 @@ def check_audit(
         return [name in STUDENT_ROLES.model_inputs for name in used]
 
     def curve_points() -> DataFrame:
-        curves = min(response.INDIVIDUAL_CURVES, fresh.count())
+        curves = len(fresh.head(response.INDIVIDUAL_CURVES))
         return checks.curve_points(stored("average_curves"), stored("individual_curves"), curves)
 
-    features, key = len(model.features), ["record_id"]
+    @once
+    def audit_probabilities() -> checks.Tally:
+        compared = checks.same_rows(stored("audit_frame"), frame, ["record_id"])
+        return checks.checked_and_failed(compared)
+
+    def audited() -> int:
+        # A stored frame that passes has exactly the fresh rows, so they are counted already.
+        with suppress(*checks.UNREADABLE):
+            checked, failed = audit_probabilities()
+            if not failed:
+                return checked
+        return frame.count()
+
+    features = len(model.features)
     verdicts = {
         "model_inputs": model_inputs,
         "shap_additivity": lambda: checks.additivity(stored("shap_values"), fresh, features),
         "curve_points": curve_points,
-        "audit_probabilities": lambda: checks.same_rows(stored("audit_frame"), frame, key),
-        "group_totals": lambda: checks.group_totals(stored("group_metrics"), frame.count()),
-        "group_rates": lambda: checks.group_rates(stored("group_metrics")),
-        "gaps": lambda: checks.gap_rows(stored("gaps"), stored("group_metrics")),
-        "flag_counts": lambda: checks.flag_counts(stored("gaps"), output.read_json("summary.json")),
+        "audit_probabilities": audit_probabilities,
+        "group_totals": lambda: checks.group_totals(report("group_metrics"), audited()),
+        "group_rates": lambda: checks.group_rates(report("group_metrics")),
+        "gaps": lambda: checks.gap_rows(report("gaps"), report("group_metrics")),
+        "flag_counts": lambda: checks.flag_counts(report("gaps"), output.read_json("summary.json")),
     }
     return checks.verdict_report(output.spark, verdicts)
 
@@ -196,16 +212,16 @@ def _write_explanations(
 def _write_fairness(
     records: DataFrame, scores: DataFrame, threshold: float, output: OutputFolder
 ) -> DataFrame:
-    audited = fairness.audited_scores(scores, records)
     tables = {
-        "audit_frame": fairness.audit_table(audited, threshold),
+        "audit_frame": fairness.audit_table(fairness.audited_scores(scores, records), threshold),
         "quarantine": fairness.unaudited_scores(scores, records),
-        "group_metrics": fairness.group_metrics(audited, threshold=threshold),
     }
-    stored = output.write_tables(tables)
-    output.write_table("gaps", fairness.group_gaps(stored["group_metrics"]))
-    alerts = stored["audit_frame"].agg(F.count_if("dropout_alert").alias("alerts"))
-    rollup = fairness.audit_rollup(stored["group_metrics"])
+    frame = output.write_tables(tables)["audit_frame"]
+    metrics = fairness.group_metrics(frame, threshold=threshold, truth="actual_dropout")
+    groups = output.write_table("group_metrics", metrics)
+    output.write_table("gaps", fairness.group_gaps(groups))
+    alerts = frame.agg(F.count_if("dropout_alert").alias("alerts"))
+    rollup = fairness.audit_rollup(groups)
     return attach(rollup.withColumnRenamed("records", "records_audited"), alerts)
 
 

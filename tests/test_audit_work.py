@@ -7,15 +7,16 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from staycourse.cluster import materialize
 from staycourse.models.locked import load_locked_forest
-from staycourse.operators import attribution
+from staycourse.operators import attribution, fairness
 from staycourse.operators.frames import literal_frame
 from staycourse.plans import audit
 from staycourse.plans.inputs import holdout_students
 from staycourse.plans.reconciliation import check_explanations
 from staycourse.sources.outputs import OutputFolder
 from staycourse.sources.tables import read_table
-from tests.helpers import SMALL, damaged, failures, load, make_data
+from tests.helpers import SMALL, assert_same_rows, damaged, failures, load, make_data
 
 VALUES = "record_id long, encoded_feature string, feature_value double, shap_value double"
 
@@ -122,3 +123,52 @@ def test_case_reasons_keep_repeats_and_match_no_null_id(spark):
     found = reasons.select("record_id", "encoded_feature", "effect").collect()
     assert found == [(1, None, "lowers"), (1, "a", "raises"), (1, "a", "raises")]
     assert attribution.case_reasons(values, cases.limit(0)).isEmpty()
+
+
+def test_audit_checks_join_fresh_scores_to_students_once(spark, forest, usual):
+    with recorded_plans(spark) as plans:
+        report = audit.check_audit(forest, *usual)
+    assert not failures(report)
+    read = scans(plans)
+    assert read.pop("holdout_students") == 2
+    assert list(read.values()) == [1] * 6
+    (gaps,) = (plan for plan in plans if "Window" in plan)
+    assert gaps.count("Sort [") == 2 and "Exchange" not in gaps
+
+
+def test_groups_are_measured_without_another_join(spark, forest, holdout, output):
+    with recorded_plans(spark) as plans:
+        audit.audit_model(forest, holdout, output)
+    (measuring,) = (plan for plan in plans if "rightly_quiet" in plan)
+    assert scans([measuring]) == {"audit_frame": 1} and "Join" not in measuring
+
+
+def test_stored_groups_are_those_of_the_joined_scores(usual, odd, empty):
+    for records, output in (usual, odd, empty):
+        joined = fairness.audited_scores(output.read_table("scores"), records)
+        assert_same_rows(output.read_table("group_metrics"), fairness.group_metrics(joined))
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda frame: frame.limit(5),
+        lambda frame: frame.union(frame.withColumn("record_id", -1 - frame.record_id)),
+        lambda frame: frame.drop("p_dropout"),
+    ],
+    ids=["missing_rows", "surplus_rows", "unreadable"],
+)
+def test_group_totals_do_not_depend_on_a_damaged_audit_frame(forest, usual, damage):
+    records, output = usual
+    whole = materialize(output.read_table("audit_frame"))
+    output.write_table("audit_frame", damage(whole))
+    try:
+        assert failures(audit.check_audit(forest, records, output)) == {"audit_probabilities"}
+    finally:
+        output.write_table("audit_frame", whole)
+
+
+def test_repeated_and_null_ids_fail_only_the_checks_per_record(forest, odd, empty):
+    report = audit.check_audit(forest, *odd).where("NOT passed").drop("passed")
+    assert sorted(report.collect()) == [("audit_probabilities", 5, 4), ("shap_additivity", 7, 4)]
+    assert failures(audit.check_audit(forest, *empty)) == {"curve_points"}
