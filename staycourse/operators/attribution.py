publish_audit_summary: summarise the SHAP values in one whole pass

Symptom: The audit went back to its largest tables for facts it already had: which records are explained, the expected value and the number of alerts.
Evidence: On 250,000 students, two of the passes over 23.25M SHAP rows only listed the ids and took one maximum, and the semi-join on those ids was the task with the most memory.
Fix: The expected value comes from the importance pass, the cases are chosen from the scores because the audit explains every record, and the other summary tables and the alert count are built from the small feature and group reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1034 -> 744 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 2.50 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 4099 -> 3915 s, shuffle 1.81 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 36.67 -> 14.38 GB, longest task 156 -> 142 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 1130 -> 921 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 2.48 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -19,8 +19,11 @@ ADDITIVITY_TOLERANCE = 1e-8
 _CASE = ("record_id", "outcome", "p_dropout")
 
 
-def encoded_importance(attributions: DataFrame) -> DataFrame:
-    """Mean size and direction of each encoded feature's contribution, ranked by size."""
+def encoded_importance(attributions: DataFrame, *further: Column) -> DataFrame:
+    """Mean size and direction of each encoded feature's contribution, ranked by size.
+
+    Any ``further`` aggregates per feature are computed in the same pass.
+    """
     value = F.col("feature_value")
     paired = F.when(value.isNotNull(), F.col("shap_value"))
     both_vary = (F.min(value) < F.max(value)) & (F.min(paired) < F.max(paired))
@@ -36,6 +39,7 @@ def encoded_importance(attributions: DataFrame) -> DataFrame:
             F.avg(F.abs("shap_value")).alias("mean_absolute_shap"),
             F.avg("shap_value").alias("mean_signed_shap"),
             correlation.alias("value_correlation"),
+            *further,
         )
     )
     return features.withColumn("feature_rank", report_rank("mean_absolute_shap", "encoded_feature"))
@@ -51,12 +55,22 @@ def grouped_importance(encoded: DataFrame) -> DataFrame:
 
 
 def telling_cases(
-    attributions: DataFrame, scores: DataFrame, threshold: float = policy.ALERT_THRESHOLD
+    attributions: DataFrame,
+    scores: DataFrame,
+    threshold: float = policy.ALERT_THRESHOLD,
+    all_explained: bool = False,
 ) -> DataFrame:
-    """The strongest reasons for the riskiest correct alert, false alert and missed dropout."""
-    explained = _known(attributions).select("record_id").distinct()
-    cases = riskiest_cases(scores.join(explained, "record_id", "left_semi"), threshold)
-    return case_reasons(attributions, cases)
+    """The strongest reasons for the riskiest correct alert, false alert and missed dropout.
+
+    Only explained records with an id are chosen. If the scored records are ``all_explained``,
+    finding them takes no pass over the attributions.
+    """
+    if all_explained:
+        candidates = scores.where(F.col("record_id").isNotNull())
+    else:
+        explained = _known(attributions).select("record_id").distinct()
+        candidates = scores.join(explained, "record_id", "left_semi")
+    return case_reasons(attributions, riskiest_cases(candidates, threshold))
 
 
 def riskiest_cases(scores: DataFrame, threshold: float) -> DataFrame:

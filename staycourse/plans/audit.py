@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staycourse import policy
 from staycourse.cluster import materialize, once, run_concurrently
-from staycourse.functions.groups import REFERENCE_GROUPS
+from staycourse.functions.groups import DIMENSIONS, REFERENCE_GROUPS
 from staycourse.models.risk_model import RiskModel
 from staycourse.operators import attribution, checks, fairness, response
 from staycourse.operators.frames import attach, literal_frame, small_report
@@ -158,7 +158,8 @@ def check_audit(
 
 def audit_findings(output: OutputFolder) -> dict:
     """What a stored audit has found, as one nested document. An undefined figure is None."""
-    summary, groups = output.read_json("summary.json"), output.read_table("group_metrics")
+    summary = output.read_json("summary.json")
+    groups = small_report(output.read_table("group_metrics"))
     leading = output.read_table("grouped_importance").orderBy("feature_rank").selectExpr(
         "original_feature AS name", "mean_absolute_shap importance", "encoded_components components"
     )
@@ -192,12 +193,14 @@ def _write_explanations(
     model: RiskModel, records: DataFrame, scores: DataFrame, threshold: float, output: OutputFolder
 ) -> DataFrame:
     values = output.write_table("shap_values", model.explain(records))
+    expected = F.max("expected_value")
+    encoded = small_report(attribution.encoded_importance(values, expected.alias("expected_value")))
     reports = {
-        "encoded_importance": attribution.encoded_importance(values),
-        "local_cases": attribution.telling_cases(values, scores, threshold),
+        "encoded_importance": encoded.drop("expected_value"),
+        "grouped_importance": attribution.grouped_importance(encoded),
+        "local_cases": attribution.telling_cases(values, scores, threshold, all_explained=True),
     }
-    encoded = output.write_tables(reports)["encoded_importance"]
-    grouped = output.write_table("grouped_importance", attribution.grouped_importance(encoded))
+    grouped = output.write_tables(reports)["grouped_importance"]
     top = grouped.agg(
         F.min_by("original_feature", "feature_rank").alias("top_feature"),
         F.min_by("mean_absolute_shap", "feature_rank").alias("top_importance"),
@@ -205,7 +208,7 @@ def _write_explanations(
     return top.select(
         "*",
         scores.agg(F.count("*")).scalar().alias("records_explained"),
-        values.agg(F.max("expected_value")).scalar().alias("expected_value"),
+        encoded.agg(expected).scalar().alias("expected_value"),
     )
 
 
@@ -218,9 +221,11 @@ def _write_fairness(
     }
     frame = output.write_tables(tables)["audit_frame"]
     metrics = fairness.group_metrics(frame, threshold=threshold, truth="actual_dropout")
-    groups = output.write_table("group_metrics", metrics)
-    output.write_table("gaps", fairness.group_gaps(groups))
-    alerts = frame.agg(F.count_if("dropout_alert").alias("alerts"))
+    groups = small_report(metrics)
+    output.write_tables({"group_metrics": groups, "gaps": fairness.group_gaps(groups)})
+    # The groups of any one dimension hold every audited record once.
+    everyone = groups.where(F.col("dimension") == DIMENSIONS[0])
+    alerts = everyone.agg(F.expr("coalesce(sum(alerts), 0) AS alerts"))
     rollup = fairness.audit_rollup(groups)
     return attach(rollup.withColumnRenamed("records", "records_audited"), alerts)
 

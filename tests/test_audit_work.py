@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from staycourse.cluster import materialize
 from staycourse.models.locked import load_locked_forest
@@ -15,10 +16,11 @@ from staycourse.plans import audit
 from staycourse.plans.inputs import holdout_students
 from staycourse.plans.reconciliation import check_explanations
 from staycourse.sources.outputs import OutputFolder
-from staycourse.sources.tables import read_table
+from staycourse.sources.tables import SCHEMAS, read_table
 from tests.helpers import SMALL, assert_same_rows, damaged, failures, load, make_data
 
 VALUES = "record_id long, encoded_feature string, feature_value double, shap_value double"
+BY_ID = r"PushedFilters: .*In\(record_id"
 
 
 @contextmanager
@@ -92,7 +94,7 @@ def test_explanation_checks_read_each_report_once_and_sum_the_values_once(spark,
     with recorded_plans(spark) as plans:
         report = check_explanations(forest, *usual)
     assert not failures(report)
-    lookups = [plan for plan in plans if re.search(r"PushedFilters: .*In\(record_id", plan)]
+    lookups = [plan for plan in plans if re.search(BY_ID, plan)]
     assert scans(lookups) == {"shap_values": 1}
     stored = ("shap_values", "encoded_importance", "grouped_importance", "local_cases")
     assert scans(plans) - scans(lookups) == Counter(["holdout_students", *stored])
@@ -172,3 +174,32 @@ def test_repeated_and_null_ids_fail_only_the_checks_per_record(forest, odd, empt
     report = audit.check_audit(forest, *odd).where("NOT passed").drop("passed")
     assert sorted(report.collect()) == [("audit_probabilities", 5, 4), ("shap_additivity", 7, 4)]
     assert failures(audit.check_audit(forest, *empty)) == {"curve_points"}
+
+
+def test_publishing_takes_one_whole_pass_over_the_values(spark, output):
+    with recorded_plans(spark) as plans:
+        audit.publish_audit_summary(spark, SMALL, output.root)
+    read = scans(plan for plan in plans if not re.search(BY_ID, plan))
+    assert [read[name] for name in ("shap_values", "audit_frame", "group_metrics")] == [1, 1, 1]
+    assert not any("LeftSemi" in plan for plan in plans)
+
+
+def test_the_summary_and_reports_follow_from_the_tables_per_record(usual, odd, empty):
+    for _, output in (usual, odd, empty):
+        values, frame = map(output.read_table, ("shap_values", "audit_frame"))
+        summary = output.read_json("summary.json")
+        assert summary["alerts"] == frame.where("dropout_alert").count()
+        assert summary["expected_value"] == values.agg(F.max("expected_value")).first()[0]
+        encoded = attribution.encoded_importance(values)
+        assert_same_rows(output.read_table("encoded_importance"), encoded)
+        cases = attribution.telling_cases(values, output.read_table("scores"))
+        assert_same_rows(output.read_table("local_cases"), cases)
+
+
+@pytest.mark.parametrize("all_explained", [False, True])
+def test_a_record_without_an_id_is_never_the_telling_case(spark, all_explained):
+    rows = [(None, "Dropout", 0.9, 0.1, 0.0), (1, "Dropout", 0.8, 0.1, 0.1)]
+    scores = literal_frame(spark, rows, SCHEMAS["risk_scores"])
+    values = literal_frame(spark, [(None, "a", 0.0, 0.6), (1, "a", 0.0, 0.5)], VALUES)
+    cases = attribution.telling_cases(values, scores, all_explained=all_explained)
+    assert cases.select("case_type", "record_id").collect() == [("true_positive", 1)]
